@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlens.operators import role_models
-from matchlens.plans.feature_jobs import FEATURES, points, role_feature_matrix
+from matchlens.plans.feature_jobs import points, role_feature_matrix
 
 # Number of k-means clusters per role.
 ROLE_K = {"JUNGLE": 8, "TOP": 9, "MIDDLE": 9, "BOTTOM": 6, "UTILITY": 5}
@@ -153,12 +153,10 @@ def closest_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     d = (a.join(b, ["team_position", "feature"]).filter(F.col("cluster") != F.col("other_cluster"))
          .groupBy("team_position", "cluster", "other_cluster")
          .agg(F.sqrt(F.sum((F.col("centre") - F.col("other_centre")) ** 2)).alias("distance")))
-    role = Window.partitionBy("team_position")
     sep = d.filter(F.col("cluster") < F.col("other_cluster")).groupBy("team_position").agg(
         F.avg("distance").alias("mean_separation"), F.min("distance").alias("min_separation"))
     w = Window.partitionBy("team_position", "cluster").orderBy("distance", "other_cluster")
     ranked = d.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= 3)
-    del role
     return ranked.join(sep, "team_position", "left").select(
         "team_position", "cluster", F.col("rank").cast("int"), "other_cluster", "distance",
         "mean_separation", "min_separation")
@@ -220,9 +218,9 @@ def cluster_feature_consistency(spark: SparkSession, base_dir: str) -> DataFrame
                     F.coalesce(F.col("mean_cv") > 0.5, F.lit(False)).alias("problematic")))
 
 
-def cluster_representatives(spark: SparkSession, base_dir: str,
-                            exclude: str | None = None) -> DataFrame:
-    """Per cluster, the three members closest to the centre (smallest squared residual)."""
+def cluster_representatives_all(spark: SparkSession, base_dir: str,
+                                exclude: str | None = None) -> DataFrame:
+    """Every member ranked by squared residual from its cluster centre (1 = most typical)."""
     matrix = role_feature_matrix(spark, base_dir)
     assign = assignment(spark, base_dir)
     c = centres(matrix, assign).select("team_position", "cluster", "feature", "centre")
@@ -233,9 +231,14 @@ def cluster_representatives(spark: SparkSession, base_dir: str,
     if exclude is not None:
         score = score.filter(F.col("champion_name") != exclude)
     w = Window.partitionBy("team_position", "cluster").orderBy("score", "champion_name")
-    return (score.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= 3)
-            .select("team_position", "cluster", F.col("rank").cast("int"), "champion_name",
-                    "score"))
+    return score.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+def cluster_representatives(spark: SparkSession, base_dir: str,
+                            exclude: str | None = None) -> DataFrame:
+    """Per cluster, the three members closest to the centre (smallest squared residual)."""
+    return (cluster_representatives_all(spark, base_dir, exclude).filter(F.col("rank") <= 3)
+            .select("team_position", "cluster", "rank", "champion_name", "score"))
 
 
 def _residual_similarity_kernel(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -277,6 +280,3 @@ def residual_similarity(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.groupBy("team_position").applyInPandas(
         _residual_similarity_kernel,
         "team_position string, champion_name string, other_champion string, similarity double")
-
-
-FEATURE_INDEX = {f: i for i, f in enumerate(FEATURES)}
