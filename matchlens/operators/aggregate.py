@@ -105,3 +105,61 @@ def require_roles(counts: dict[str, int], roles: Sequence[str] = ROLES) -> None:
     if missing:
         raise ValueError(f"no participant rows for role(s) {', '.join(missing)}; "
                          "refusing to write an empty role partition")
+
+
+# Participant fields that are identifiers or slots, not performance measures.
+NON_MEASURE_FIELDS = {"participant_id", "team_id", "champion_id", "summoner1_id", "summoner2_id",
+                      "item0", "item1", "item2", "item3", "item4", "item5", "item6",
+                      "profile_icon"}
+
+
+def catalogue_aggregates(numeric_fields: Sequence[str], flag_fields: Sequence[str],
+                         challenge_fields: Sequence[str], objectives: Sequence[str],
+                         spells: Sequence[str], tags: Sequence[str],
+                         extra_avgs: Sequence[str]) -> list[tuple[str, Column]]:
+    """The complete measure catalogue, generated by rule from the declared schema.
+
+    avg_<field> for numeric participant fields, pct_of_games_<flag> for boolean
+    flags, avg_challenges_<key> for challenge keys, team first-objective rates
+    and kill averages, spell shares and tag counts.
+    """
+    out: list[tuple[str, Column]] = [
+        ("total_games_played_in_role", F.count(F.lit(1))),
+        ("total_wins", F.sum(F.col("win").cast("long"))),
+    ]
+    out += [(f"avg_{c}", F.avg(c)) for c in numeric_fields if c not in NON_MEASURE_FIELDS]
+    out += [(f"pct_of_games_{c}", F.avg(F.col(c).cast("int")) * 100.0) for c in flag_fields]
+    out += [(f"avg_challenges_{c}", F.avg(f"challenges_{c}")) for c in challenge_fields]
+    for o in objectives:
+        out += [(f"pct_of_games_team_took_first_{o}",
+                 F.avg(F.col(f"team_{o}_first").cast("int")) * 100.0),
+                (f"avg_{o}_kills_by_team", F.avg(f"team_{o}_kills"))]
+    out += [(f"avg_{c}", F.avg(c)) for c in extra_avgs]
+    for s in spells:
+        took = (F.coalesce(F.col("summoner_spell_1") == s, F.lit(False))
+                | F.coalesce(F.col("summoner_spell_2") == s, F.lit(False)))
+        out.append((f"pct_of_matches_with_{s}", F.avg(took.cast("int")) * 100.0))
+    for t in tags:
+        # Filters are built eagerly, so each lambda sees its own tag.
+        out.append((f"_tag_{t}", F.avg(F.size(F.filter("item_tags", lambda x: x == F.lit(t))))))
+    return out
+
+
+def catalogue_measures(fact: DataFrame, aggregates: Sequence[tuple[str, Column]],
+                       tags: Sequence[str], keys: Sequence[str] = ROLE_KEYS,
+                       champion_keys: Sequence[str] = CHAMPION_KEYS) -> DataFrame:
+    """One wide row per group: every catalogue measure plus the derived ratios."""
+    g = aggregate_measures(fact, keys, champion_keys, aggregates)
+    games = F.col("total_games_played_in_role")
+    derived = [
+        pct(games, F.col("total_games_per_champion")).alias("role_play_rate"),
+        pct(F.col("total_wins"), games).alias("win_rate"),
+        ratio(F.col("avg_kills") + F.col("avg_assists"), F.col("avg_deaths")).alias("kda"),
+        (F.col("avg_total_minions_killed") + F.col("avg_neutral_minions_killed")).alias("avg_cs"),
+        ratio(F.col("avg_total_minions_killed") + F.col("avg_neutral_minions_killed"),
+              F.col("avg_time_played") / 60.0).alias("avg_cs_per_minute"),
+    ]
+    derived += [pct(F.col(f"_tag_{t}"), F.col("avg_items_completed"))
+                .alias(f"pct_of_matches_with_{t}") for t in tags]
+    keep = [c for c in g.columns if not c.startswith("_tag_")]
+    return g.select(*keep, *derived)

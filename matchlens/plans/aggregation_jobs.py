@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from matchlens.functions.numeric import pct
 from matchlens.operators import aggregate, enrich, ingest, lookups
 from matchlens.plans.ingest_jobs import participants
+from matchlens.functions.numeric import ratio
+from matchlens.sources.match_schema import CHALLENGE_COLUMNS, PARTICIPANT_COLUMNS
 from matchlens.sources.tables import read_table
 
 PLAYER_KEYS = ["puuid", *aggregate.ROLE_KEYS]
@@ -140,3 +142,102 @@ def champion_role_game_volume(spark: SparkSession, base_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("games"),
                  F.count_distinct("puuid").alias("players"),
                  F.count_distinct("match_id").alias("matches")))
+
+
+def full_measure_catalogue_aggregation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every per champion-role measure of the catalogue (about 250 columns) in one pass."""
+    e = enriched(spark, base_dir)
+    tags = lookups.tag_list(item_lookup(spark, base_dir))
+    types = dict((f.name, f.dataType.typeName()) for f in e.schema.fields)
+    numeric = [c for c in PARTICIPANT_COLUMNS if types.get(c) in ("integer", "long", "double")]
+    flags = [c for c in PARTICIPANT_COLUMNS if types.get(c) == "boolean" and c != "win"]
+    extra = [*enrich.DRAGON_WINDOWS, "had_dragon_takedown", enrich.LATE_DRAGON_FLAG,
+             "items_completed", *[n for spec, _ in enrich.ROLE_ONLY for n in spec]]
+    aggs = aggregate.catalogue_aggregates(numeric, flags, CHALLENGE_COLUMNS,
+                                          ingest.SNAKE_OBJECTIVES,
+                                          list(lookups.SUMMONER_SPELLS.values()), tags, extra)
+    return aggregate.catalogue_measures(e, aggs, tags)
+
+
+# Item tags as the catalogue writes them, for the legacy tag shares.
+def _raw_tag_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    cat = read_table(spark, base_dir, "item_catalog")
+    return (cat.filter(F.col("builds_into").isNull() | (F.size("builds_into") == 0))
+            .select(F.col("item_id").cast("int"), F.coalesce("tags", F.array().cast("array<string>"))
+                    .alias("tags")))
+
+
+LEGACY_WINDOWS = {"5to7": (300, 420), "7to11": (420, 660), "11to15": (660, 900)}
+
+
+def legacy_champion_aggregation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Older aggregation variant: legacy names, values rounded to 2 decimals.
+
+    Keeps champion-roles with at least 5 % of the champion's distinct matches,
+    adds modes of the reported positions, per-minute rates, first-dragon
+    window shares among games with a takedown (half-open windows), tag shares
+    over completed items with catalogue tag names, and summoner spell shares.
+    """
+    raw_map = lookups.lookup_map(_raw_tag_lookup(spark, base_dir), "item_id", "tags")
+    f = enrich.enrich(fact(spark, base_dir), raw_map)
+    raw_tags = sorted(r[0] for r in _raw_tag_lookup(spark, base_dir)
+                      .select(F.explode("tags")).distinct().collect())
+    champ = (f.groupBy("champion_id").agg(F.count_distinct("match_id").alias("_cm")))
+    role = (f.groupBy("champion_id", "team_position")
+            .agg(F.count_distinct("match_id").alias("_rm")))
+    valid = (role.join(champ, "champion_id")
+             .filter(100.0 * F.col("_rm") / F.col("_cm") >= 5.0)
+             .select("champion_id", "team_position"))
+    f = f.join(valid, ["champion_id", "team_position"], "left_semi")
+    t = F.col("challenges_earliest_dragon_takedown")
+    windows = {k: F.when(t.isNotNull() & (t > lo) & (t <= hi), 1).otherwise(0)
+               for k, (lo, hi) in LEGACY_WINDOWS.items()}
+    windows["15+"] = F.when(t > 900, 1).otherwise(0)
+    aggs = [F.count(F.lit(1)).alias("total_games_played_in_role"),
+            F.avg("kills").alias("avg_kills"), F.avg("deaths").alias("avg_deaths"),
+            F.avg("assists").alias("avg_assists"),
+            F.sum(F.col("win").cast("int")).alias("total_wins"),
+            F.avg("total_minions_killed").alias("avg_cs"),
+            F.avg("neutral_minions_killed").alias("avg_neutral_monsters_cs"),
+            F.avg("time_played").alias("avg_time_played_per_game"),
+            F.avg("gold_earned").alias("avg_gold_earned_per_game"),
+            F.avg("total_damage_dealt_to_champions").alias("avg_dmg_dealt_to_champions"),
+            F.sum(F.when(t.isNotNull(), 1).otherwise(0)).alias("_drag"),
+            F.sum("items_completed").alias("_items"),
+            F.mode("individual_position", True).alias("mode_individual_position"),
+            F.mode("lane", True).alias("mode_lane"), F.mode("role", True).alias("mode_role"),
+            F.mode("team_position", True).alias("mode_team_position")]
+    aggs += [F.sum(c).alias(f"_w{k}") for k, c in windows.items()]
+    aggs += [F.sum(F.size(F.filter("item_tags", lambda x: x == F.lit(tag)))).alias(f"_t{i}")
+             for i, tag in enumerate(raw_tags)]
+    for s in lookups.SUMMONER_SPELLS.values():
+        took = (F.coalesce(F.col("summoner_spell_1") == s, F.lit(False))
+                | F.coalesce(F.col("summoner_spell_2") == s, F.lit(False)))
+        aggs.append(F.sum(took.cast("int")).alias(f"_s_{s}"))
+    g = f.groupBy(F.col("champion_id").alias("championId"),
+                  F.col("champion_name").alias("championName"),
+                  F.col("team_position").alias("teamPosition")).agg(*aggs)
+    minutes = F.col("avg_time_played_per_game") / 60.0
+    games = F.col("total_games_played_in_role")
+
+    def r2(c):
+        return F.round(c, 2)
+
+    cols = [
+        "championId", "championName", "teamPosition", "total_games_played_in_role",
+        r2(F.col("avg_kills")).alias("avg_kills"), r2(F.col("avg_deaths")).alias("avg_deaths"),
+        r2(F.col("avg_assists")).alias("avg_assists"),
+        r2(ratio(F.col("avg_kills") + F.col("avg_assists"), F.col("avg_deaths"))).alias("kda"),
+        r2(ratio(F.col("total_wins"), games)).alias("winrate"),
+        r2(ratio(F.col("avg_cs") + F.col("avg_neutral_monsters_cs"), minutes)).alias("cs_per_minute"),
+        r2(ratio(F.col("avg_gold_earned_per_game"), minutes)).alias("gold_per_minute"),
+        r2(ratio(F.col("avg_dmg_dealt_to_champions"), minutes)).alias("damage_per_minute"),
+        "mode_individual_position", "mode_lane", "mode_role", "mode_team_position",
+    ]
+    cols += [r2(pct(F.col(f"_w{k}"), F.col("_drag"))).alias(f"pct_first_drag_tkd_min_{k}")
+             for k in windows]
+    cols += [r2(pct(F.col(f"_t{i}"), F.col("_items"))).alias(f"pct_items_{tag.lower()}_tag")
+             for i, tag in enumerate(raw_tags)]
+    cols += [r2(pct(F.col(f"_s_{s}"), games)).alias(f"pct_games_w_{s}")
+             for s in lookups.SUMMONER_SPELLS.values()]
+    return g.select(*cols)
