@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.operators import ingest
+from matchlens.sources import batch_files
 from matchlens.sources.silver import silver
+from matchlens.sources.tables import read_table
 
 MATCH_INGEST_COLUMNS = [
     "match_id", "participant_id", "team_id", "puuid", "handle_name", "champion_id",
@@ -91,3 +93,8 @@ def write_ingest_tables(spark: SparkSession, base_dir: str, out_dir: str,
      .write.mode("overwrite").partitionBy("patch").parquet(f"{out_dir}/teams"))
     quarantine(spark, base_dir, queue_id, patch).write.mode("overwrite").json(
         f"{out_dir}/quarantine")
+
+
+def snake_case_batch_rewrite(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every raw batch row with all JSON keys of its document renamed to snake_case."""
+    return batch_files.snake_case_rewrite(read_table(spark, base_dir, "match_batches"))
