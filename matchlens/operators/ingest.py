@@ -109,12 +109,31 @@ def row_status(statuses: DataFrame, queue_ids: Iterable[int] = (RANKED_SOLO_QUEU
     return base.filter(F.col("status") != "pass").unionByName(passing)
 
 
-def first_copies(classified: DataFrame) -> DataFrame:
-    """One row per match id: its earliest structurally valid copy."""
-    return (classified.filter(F.col("pre_status") == "parsed")
-            .withColumn("_copy", copy_rank())
-            .filter(F.col("_copy") == 1)
-            .drop("_copy"))
+def acceptance_key(queue_ids: Iterable[int]) -> str:
+    """Name of an acceptance rule: its sorted queue ids joined by commas."""
+    return ",".join(str(q) for q in sorted(set(queue_ids)))
+
+
+def first_copies(classified: DataFrame, queue_sets: Iterable[Iterable[int]],
+                 patch: str) -> DataFrame:
+    """Parsed rows that are the chosen copy of their match under some acceptance rule.
+
+    For every rule (a set of queues and the patch) the chosen copy of a match is
+    its earliest passing row (ingested_at, then batch_file). All rules are
+    ranked in one pass over the rows partitioned by match_id, and
+    `accepted_for` lists the rules a row was chosen for; rows chosen by none
+    are dropped. Copies of one match may differ (another queue, patch or a
+    truncated text), so ranking happens after the checks, never before.
+    """
+    rows = classified.filter(F.col("pre_status") == "parsed")
+    flags = []
+    for qs in queue_sets:
+        ok = passes(qs, patch)
+        w = Window.partitionBy("match_id").orderBy(
+            (~ok).asc(), F.col("ingested_at").asc_nulls_last(), F.col("batch_file").asc_nulls_last())
+        flags.append(F.when(ok & (F.row_number().over(w) == 1), F.lit(acceptance_key(qs))))
+    chosen = F.filter(F.array(*flags), lambda x: x.isNotNull())
+    return rows.withColumn("accepted_for", chosen).filter(F.size("accepted_for") > 0)
 
 
 def documents_table(first: DataFrame) -> DataFrame:
@@ -123,7 +142,7 @@ def documents_table(first: DataFrame) -> DataFrame:
     return first.select(
         "match_id", "batch_file", "ingested_at", "summoner_id",
         F.col("puuid").alias("source_puuid"),
-        "patch", "queue_id", "game_version",
+        "patch", "queue_id", "game_version", "accepted_for",
         F.col("doc.metadata").alias("metadata"),
         info["end_of_game_result"].alias("end_of_game_result"),
         F.timestamp_millis(info["game_creation"]).alias("game_creation"),
@@ -149,7 +168,8 @@ def participants_table(documents: DataFrame) -> DataFrame:
     """
     exploded = documents.select(
         "match_id", "patch", "queue_id", "game_version", "game_creation", "ingested_at",
-        "batch_file", F.posexplode("participants").alias("participant_pos", "p"), "teams")
+        "batch_file", "accepted_for",
+        F.posexplode("participants").alias("participant_pos", "p"), "teams")
     cols = [F.col("p")[c].alias(c) for c in PARTICIPANT_COLUMNS]
     chal = [F.col("p.challenges")[c].alias(f"challenges_{c}") for c in CHALLENGE_COLUMNS]
     team_rows = F.filter("teams", lambda t: t["team_id"] == F.col("p.team_id"))
@@ -158,12 +178,12 @@ def participants_table(documents: DataFrame) -> DataFrame:
         "match_id", "participant_pos", *cols, F.col("p.perks").alias("perks"),
         F.col("p.challenges").isNull().alias("challenges_missing"), *chal,
         "game_version", "game_creation", "queue_id", "ingested_at", "batch_file",
-        team_rows.alias("team_rows"), "patch", role.alias("role_key"))
+        "accepted_for", team_rows.alias("team_rows"), "patch", role.alias("role_key"))
 
 
 def teams_table(documents: DataFrame) -> DataFrame:
     """One row per team element of every document with flattened objectives."""
-    exploded = documents.select("match_id", "patch", "queue_id", "game_version",
+    exploded = documents.select("match_id", "patch", "queue_id", "game_version", "accepted_for",
                                 F.posexplode("teams").alias("team_pos", "t"))
     obj = []
     for o in SNAKE_OBJECTIVES:
@@ -171,7 +191,7 @@ def teams_table(documents: DataFrame) -> DataFrame:
                 F.col("t.objectives")[o]["kills"].alias(f"{o}_kills")]
     return exploded.select("match_id", "team_pos", F.col("t.team_id").alias("team_id"),
                            F.col("t.win").alias("win"), *obj, F.col("t.bans").alias("bans"),
-                           "queue_id", "game_version", "patch")
+                           "queue_id", "game_version", "accepted_for", "patch")
 
 
 def has_role(col: Column) -> Column:
@@ -181,13 +201,12 @@ def has_role(col: Column) -> Column:
 
 def select_matches(df: DataFrame, queue_ids: Iterable[int] = (RANKED_SOLO_QUEUE,),
                    patch: str = CURRENT_PATCH) -> DataFrame:
-    """Rows of the silver layer that belong to the given queues and patch.
+    """Rows of the silver layer chosen under the rule (queue_ids, patch).
 
     `patch` is the partition column, so the patch filter prunes partitions.
     """
     return df.filter((F.col("patch") == patch)
-                     & F.col("queue_id").isin(list(queue_ids))
-                     & version_matches(F.col("game_version"), patch))
+                     & F.array_contains("accepted_for", acceptance_key(queue_ids)))
 
 
 def merged_fact(participants: DataFrame) -> DataFrame:

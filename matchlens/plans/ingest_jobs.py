@@ -26,7 +26,8 @@ def all_participants(spark: SparkSession, base_dir: str,
                      queue_ids=(ingest.RANKED_SOLO_QUEUE,),
                      patch: str = ingest.CURRENT_PATCH) -> DataFrame:
     """Every participant of the accepted documents, blank roles included."""
-    return ingest.select_matches(silver(spark, base_dir).participants, queue_ids, patch)
+    return ingest.select_matches(silver(spark, base_dir, queue_ids, patch).participants,
+                                 queue_ids, patch)
 
 
 def participants(spark: SparkSession, base_dir: str,
@@ -40,12 +41,14 @@ def participants(spark: SparkSession, base_dir: str,
 def accepted_documents(spark: SparkSession, base_dir: str,
                        queue_ids=(ingest.RANKED_SOLO_QUEUE,),
                        patch: str = ingest.CURRENT_PATCH) -> DataFrame:
-    return ingest.select_matches(silver(spark, base_dir).documents, queue_ids, patch)
+    return ingest.select_matches(silver(spark, base_dir, queue_ids, patch).documents,
+                                 queue_ids, patch)
 
 
 def teams(spark: SparkSession, base_dir: str, queue_ids=(ingest.RANKED_SOLO_QUEUE,),
           patch: str = ingest.CURRENT_PATCH) -> DataFrame:
-    return ingest.select_matches(silver(spark, base_dir).teams, queue_ids, patch)
+    return ingest.select_matches(silver(spark, base_dir, queue_ids, patch).teams,
+                                 queue_ids, patch)
 
 
 def match_ingest(spark: SparkSession, base_dir: str, queue_id: int = ingest.RANKED_SOLO_QUEUE,
@@ -66,14 +69,16 @@ def match_teams(spark: SparkSession, base_dir: str, queue_id: int = ingest.RANKE
 def raw_row_triage(spark: SparkSession, base_dir: str, queue_id: int = ingest.RANKED_SOLO_QUEUE,
                    patch: str = ingest.CURRENT_PATCH) -> DataFrame:
     """Rows of each batch file accepted, duplicated or rejected, by reason."""
-    statuses = ingest.row_status(silver(spark, base_dir).statuses, (queue_id,), patch)
+    statuses = ingest.row_status(silver(spark, base_dir, (queue_id,), patch).statuses,
+                                 (queue_id,), patch)
     return statuses.groupBy("batch_file", "status").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def quarantine(spark: SparkSession, base_dir: str, queue_id: int = ingest.RANKED_SOLO_QUEUE,
                patch: str = ingest.CURRENT_PATCH) -> DataFrame:
     """Rejected raw rows with their reason, in the collector's failure-log shape."""
-    statuses = ingest.row_status(silver(spark, base_dir).statuses, (queue_id,), patch)
+    statuses = ingest.row_status(silver(spark, base_dir, (queue_id,), patch).statuses,
+                                 (queue_id,), patch)
     return (statuses.filter(F.col("status").isin(ingest.REJECT_STATUSES))
             .select(F.lit("match_data").alias("req_type"),
                     F.col("match_id").alias("request_id"),

@@ -25,7 +25,11 @@ from pyspark.sql.utils import AnalysisException
 from matchlens.operators import ingest
 from matchlens.sources.tables import read_table
 
-LAYOUT_VERSION = "silver-v1"
+LAYOUT_VERSION = "silver-v2"
+
+# Acceptance rules prepared in every build: ranked solo queue, and the queue
+# sets a player profile may draw on (draft, ranked with flex, all three).
+DEFAULT_QUEUE_SETS = ((ingest.RANKED_SOLO_QUEUE,), (400,), (420, 440), (400, 420, 440))
 
 
 @dataclass
@@ -44,10 +48,11 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return root.rstrip("/") if root else None
 
 
-def _fingerprint(raw: DataFrame, base_dir: str) -> str:
+def _fingerprint(raw: DataFrame, base_dir: str, rules: str) -> str:
     files = sorted(raw.inputFiles())
     h = hashlib.sha1(LAYOUT_VERSION.encode())
     h.update(base_dir.encode())
+    h.update(rules.encode())
     for f in files:
         h.update(f.encode())
     return h.hexdigest()[:20]
@@ -64,17 +69,26 @@ def _complete(spark: SparkSession, path: str) -> bool:
 _SESSION_CACHE: dict[tuple[int, str], Silver] = {}
 
 
-def silver(spark: SparkSession, base_dir: str) -> Silver:
-    """Silver tables for the match_batches table of `base_dir`, built on first use."""
+def silver(spark: SparkSession, base_dir: str, queue_ids=(ingest.RANKED_SOLO_QUEUE,),
+           patch: str = ingest.CURRENT_PATCH) -> Silver:
+    """Silver tables for the match_batches table of `base_dir`, built on first use.
+
+    One build serves the default acceptance rules for `patch`; a rule outside
+    them (another queue set) gets a build of its own.
+    """
+    sets = DEFAULT_QUEUE_SETS
+    if ingest.acceptance_key(queue_ids) not in {ingest.acceptance_key(q) for q in sets}:
+        sets = (tuple(queue_ids),)
+    rules = patch + "|" + ";".join(ingest.acceptance_key(q) for q in sets)
     raw = read_table(spark, base_dir, "match_batches")
-    key = (id(spark), _fingerprint(raw, base_dir))
+    key = (id(spark), _fingerprint(raw, base_dir, rules))
     if key in _SESSION_CACHE:
         return _SESSION_CACHE[key]
     root = checkpoint_root(spark)
     if root is None:
-        result = _build_lazy(raw)
+        result = _build_lazy(raw, sets, patch)
     else:
-        result = _build_materialised(spark, raw, f"{root}/matchlens/{key[1]}")
+        result = _build_materialised(spark, raw, f"{root}/matchlens/{key[1]}", sets, patch)
     _SESSION_CACHE[key] = result
     return result
 
@@ -86,21 +100,22 @@ def _frames(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return classified, statuses
 
 
-def _build_lazy(raw: DataFrame) -> Silver:
+def _build_lazy(raw: DataFrame, sets, patch: str) -> Silver:
     classified, statuses = _frames(raw)
-    documents = ingest.documents_table(ingest.first_copies(classified))
+    documents = ingest.documents_table(ingest.first_copies(classified, sets, patch))
     return Silver(statuses, documents, ingest.participants_table(documents),
                   ingest.teams_table(documents))
 
 
-def _build_materialised(spark: SparkSession, raw: DataFrame, path: str) -> Silver:
+def _build_materialised(spark: SparkSession, raw: DataFrame, path: str, sets,
+                        patch: str) -> Silver:
     names = ["statuses", "documents", "participants", "teams"]
     if not all(_complete(spark, f"{path}/{n}") for n in names):
         classified, statuses = _frames(raw)
         classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             statuses.write.mode("overwrite").parquet(f"{path}/statuses")
-            (ingest.documents_table(ingest.first_copies(classified))
+            (ingest.documents_table(ingest.first_copies(classified, sets, patch))
              .write.mode("overwrite").partitionBy("patch").parquet(f"{path}/documents"))
         finally:
             classified.unpersist()

@@ -120,7 +120,8 @@ def process_batch(batch: DataFrame, batch_id: int, out: StreamOutputs,
         try:
             _write(new.select("match_id", F.col("ingested_at").alias("first_ingested_at"),
                               "batch_file"), out.keys, batch_id)
-            docs = ingest.documents_table(new)
+            docs = ingest.documents_table(new.withColumn(
+                "accepted_for", F.array(F.lit(ingest.acceptance_key((queue_id,))))))
             parts = (ingest.participants_table(docs)
                      .filter(ingest.has_role(F.col("team_position")))
                      .select("match_id", "participant_id", "puuid", "champion_name",
