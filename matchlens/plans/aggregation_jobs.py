@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from matchlens.functions.numeric import pct
 from matchlens.operators import aggregate, enrich, ingest, lookups
+from matchlens.plans import ingest_jobs
 from matchlens.plans.ingest_jobs import participants
 from matchlens.functions.numeric import ratio
 from matchlens.sources.match_schema import CHALLENGE_COLUMNS, PARTICIPANT_COLUMNS
@@ -241,3 +242,79 @@ def legacy_champion_aggregation(spark: SparkSession, base_dir: str) -> DataFrame
     cols += [r2(pct(F.col(f"_s_{s}"), games)).alias(f"pct_games_w_{s}")
              for s in lookups.SUMMONER_SPELLS.values()]
     return g.select(*cols)
+
+
+# Reference SQL (DuckDB) for the champion x role aggregation.
+CHAMPION_ROLE_AGGREGATION_SQL = ingest_jobs.ACCEPTED_MATCHES_SQL + """
+, fact AS (
+  SELECT p.*, t.dragon_first, t.dragon_kills, t.tower_kills
+  FROM participants p LEFT JOIN teams t ON p.match_id = t.match_id AND p.team_id = t.team_id
+), g AS (
+  SELECT champion_id, champion_name, team_position,
+    count(*) AS games, sum(win::INTEGER) AS wins,
+    avg(kills) AS avg_kills, avg(deaths) AS avg_deaths, avg(assists) AS avg_assists,
+    avg(kill_participation) AS avg_kill_participation,
+    avg(total_damage_dealt_to_champions) AS avg_damage_dealt_to_champions,
+    avg(magic_damage_dealt_to_champions) AS avg_magic_damage_dealt_to_champions,
+    avg(physical_damage_dealt_to_champions) AS avg_physical_damage_dealt_to_champions,
+    avg(true_damage_dealt_to_champions) AS avg_true_damage_dealt_to_champions,
+    avg(gold_earned) AS avg_gold_earned_per_game, avg(vision_score) AS avg_vision_score,
+    avg(total_minions_killed) + avg(neutral_minions_killed) AS avg_cs,
+    avg(time_played) / 60.0 AS avg_time_played_per_game_minutes,
+    100.0 * avg(first_blood_kill::INTEGER) AS pct_of_games_first_blood_kill,
+    sum((highest_champion_damage = 1)::INTEGER) AS highest_damage_games,
+    100.0 * avg(dragon_first::INTEGER) AS pct_of_games_team_took_first_dragon,
+    avg(dragon_kills) AS avg_dragon_kills_by_team, avg(tower_kills) AS avg_tower_kills_by_team
+  FROM fact GROUP BY champion_id, champion_name, team_position
+)
+SELECT champion_id, champion_name, team_position,
+  games AS total_games_played_in_role,
+  sum(games) OVER (PARTITION BY champion_id, champion_name) AS total_games_per_champion,
+  100.0 * games / sum(games) OVER (PARTITION BY champion_id, champion_name) AS role_play_rate,
+  wins AS total_wins, 100.0 * wins / games AS win_rate,
+  avg_kills, avg_deaths, avg_assists,
+  CASE WHEN avg_deaths <> 0 THEN (avg_kills + avg_assists) / avg_deaths END AS kda,
+  avg_kill_participation, avg_damage_dealt_to_champions, avg_magic_damage_dealt_to_champions,
+  avg_physical_damage_dealt_to_champions, avg_true_damage_dealt_to_champions,
+  avg_gold_earned_per_game, avg_vision_score, avg_cs,
+  CASE WHEN avg_time_played_per_game_minutes <> 0
+       THEN avg_cs / avg_time_played_per_game_minutes END AS avg_cs_per_minute,
+  avg_time_played_per_game_minutes, pct_of_games_first_blood_kill,
+  100.0 * highest_damage_games / games AS pct_of_games_with_highest_damage_dealt,
+  pct_of_games_team_took_first_dragon, avg_dragon_kills_by_team, avg_tower_kills_by_team
+FROM g
+"""
+
+MIN_PLAY_RATE_FILTER_SQL = (
+    "SELECT champion_name, team_position, total_games_played_in_role, role_play_rate FROM ("
+    + CHAMPION_ROLE_AGGREGATION_SQL + ") agg_rows WHERE role_play_rate >= 5")
+
+POSITION_MODES_SQL = ingest_jobs.ACCEPTED_MATCHES_SQL + """
+, counted AS (
+  SELECT champion_name, team_position, 'ip' AS k, individual_position AS v, count(*) AS n
+  FROM participants WHERE individual_position IS NOT NULL GROUP BY ALL
+  UNION ALL
+  SELECT champion_name, team_position, 'lane', lane, count(*) FROM participants
+  WHERE lane IS NOT NULL GROUP BY ALL
+  UNION ALL
+  SELECT champion_name, team_position, 'role', role, count(*) FROM participants
+  WHERE role IS NOT NULL GROUP BY ALL
+), best AS (
+  SELECT *, row_number() OVER (PARTITION BY champion_name, team_position, k
+                               ORDER BY n DESC, v) AS r FROM counted
+)
+SELECT g.champion_name, g.team_position,
+  max(CASE WHEN k = 'ip' THEN v END) AS mode_individual_position,
+  max(CASE WHEN k = 'lane' THEN v END) AS mode_lane,
+  max(CASE WHEN k = 'role' THEN v END) AS mode_role
+FROM (SELECT DISTINCT champion_name, team_position FROM participants) g
+LEFT JOIN best b ON b.champion_name = g.champion_name AND b.team_position = g.team_position
+  AND b.r = 1
+GROUP BY g.champion_name, g.team_position
+"""
+
+CHAMPION_ROLE_GAME_VOLUME_SQL = ingest_jobs.ACCEPTED_MATCHES_SQL + """
+SELECT CAST(game_creation AS DATE) AS day, champion_name, team_position, count(*) AS games,
+  count(DISTINCT puuid) AS players, count(DISTINCT match_id) AS matches
+FROM participants GROUP BY ALL
+"""

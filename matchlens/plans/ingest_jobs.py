@@ -103,3 +103,102 @@ def write_ingest_tables(spark: SparkSession, base_dir: str, out_dir: str,
 def snake_case_batch_rewrite(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every raw batch row with all JSON keys of its document renamed to snake_case."""
     return batch_files.snake_case_rewrite(read_table(spark, base_dir, "match_batches"))
+
+
+# Reference SQL (DuckDB, over the input tables as views) used to test the jobs above.
+# Common part: raw row statuses, the chosen copy of each accepted match, its
+# participants (all, and with a role) and teams.
+ACCEPTED_MATCHES_SQL = r"""
+WITH checked AS (
+  SELECT match_id, batch_file, ingested_at, match_data, try(match_data::JSON) AS doc,
+    CASE
+      WHEN match_data IS NULL THEN 'null'
+      WHEN length(regexp_replace(match_data, '^\s+|\s+$', '', 'g')) <= 10 THEN 'short'
+      WHEN regexp_matches(match_data, 'Patch Error: Patch \d+(\.\d+)?') THEN 'patch_error'
+      WHEN try(match_data::JSON) IS NULL THEN 'malformed'
+      WHEN json_type(try(match_data::JSON)) <> 'OBJECT' THEN 'malformed'
+      WHEN coalesce(json_type(try(match_data::JSON), '$.info.participants'), '') <> 'ARRAY'
+        THEN 'malformed'
+      WHEN coalesce(json_type(try(match_data::JSON), '$.info.queueId'), '') NOT IN ('UBIGINT', 'BIGINT')
+        OR (try(match_data::JSON)->>'$.info.queueId')::BIGINT <> 420 THEN 'wrong_queue'
+      WHEN NOT coalesce(starts_with(try(match_data::JSON)->>'$.info.gameVersion', '15.6.'), FALSE)
+        THEN 'wrong_patch'
+      ELSE 'pass'
+    END AS status
+  FROM match_batches
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY ingested_at, batch_file) AS copy_no
+  FROM checked WHERE status = 'pass'
+),
+accepted AS (SELECT match_id, batch_file, ingested_at, doc FROM ranked WHERE copy_no = 1),
+all_participants AS (
+  SELECT a.match_id, a.doc, u.p
+  FROM accepted a, unnest(json_extract(a.doc, '$.info.participants[*]')) AS u(p)
+),
+participants AS (
+  SELECT match_id,
+    (p->>'$.participantId')::INTEGER AS participant_id,
+    (p->>'$.teamId')::INTEGER AS team_id,
+    p->>'$.puuid' AS puuid,
+    p->>'$.handleName' AS handle_name,
+    (p->>'$.championId')::INTEGER AS champion_id,
+    p->>'$.championName' AS champion_name,
+    p->>'$.teamPosition' AS team_position,
+    p->>'$.individualPosition' AS individual_position,
+    p->>'$.lane' AS lane,
+    p->>'$.role' AS role,
+    (p->>'$.win')::BOOLEAN AS win,
+    (p->>'$.kills')::INTEGER AS kills,
+    (p->>'$.deaths')::INTEGER AS deaths,
+    (p->>'$.assists')::INTEGER AS assists,
+    (p->>'$.timePlayed')::INTEGER AS time_played,
+    (p->>'$.totalDamageDealtToChampions')::BIGINT AS total_damage_dealt_to_champions,
+    (p->>'$.magicDamageDealtToChampions')::BIGINT AS magic_damage_dealt_to_champions,
+    (p->>'$.physicalDamageDealtToChampions')::BIGINT AS physical_damage_dealt_to_champions,
+    (p->>'$.trueDamageDealtToChampions')::BIGINT AS true_damage_dealt_to_champions,
+    (p->>'$.goldEarned')::INTEGER AS gold_earned,
+    (p->>'$.totalMinionsKilled')::INTEGER AS total_minions_killed,
+    (p->>'$.neutralMinionsKilled')::INTEGER AS neutral_minions_killed,
+    (p->>'$.visionScore')::INTEGER AS vision_score,
+    (p->>'$.firstBloodKill')::BOOLEAN AS first_blood_kill,
+    (p->>'$.summoner1Id')::INTEGER AS summoner1_id,
+    (p->>'$.summoner2Id')::INTEGER AS summoner2_id,
+    (p->>'$.item0')::INTEGER AS item0, (p->>'$.item1')::INTEGER AS item1,
+    (p->>'$.item2')::INTEGER AS item2, (p->>'$.item3')::INTEGER AS item3,
+    (p->>'$.item4')::INTEGER AS item4, (p->>'$.item5')::INTEGER AS item5,
+    (p->>'$.challenges.killParticipation')::DOUBLE AS kill_participation,
+    (p->>'$.challenges.earliestDragonTakedown')::DOUBLE AS earliest_dragon_takedown,
+    (p->>'$.challenges.highestChampionDamage')::INTEGER AS highest_champion_damage,
+    doc->>'$.info.gameVersion' AS game_version,
+    make_timestamp(((doc->>'$.info.gameCreation')::BIGINT) * 1000) AS game_creation
+  FROM all_participants
+  WHERE length(regexp_replace(coalesce(p->>'$.teamPosition', ''), '^\s+|\s+$', '', 'g')) > 0
+),
+teams AS (
+  SELECT a.match_id,
+    (t->>'$.teamId')::INTEGER AS team_id,
+    (t->>'$.win')::BOOLEAN AS win,
+    (t->>'$.objectives.dragon.first')::BOOLEAN AS dragon_first,
+    (t->>'$.objectives.dragon.kills')::INTEGER AS dragon_kills,
+    (t->>'$.objectives.tower.kills')::INTEGER AS tower_kills
+  FROM accepted a, unnest(json_extract(a.doc, '$.info.teams[*]')) AS u(t)
+)
+"""
+
+MATCH_INGEST_SQL = ACCEPTED_MATCHES_SQL + """
+SELECT match_id, participant_id, team_id, puuid, handle_name, champion_id, champion_name,
+  team_position, individual_position, win, kills, deaths, assists, time_played,
+  total_damage_dealt_to_champions, gold_earned, total_minions_killed, neutral_minions_killed,
+  vision_score, first_blood_kill, summoner1_id, summoner2_id, item0, item1, item2, item3,
+  item4, item5, kill_participation, earliest_dragon_takedown, game_version, game_creation
+FROM participants
+"""
+
+RAW_ROW_TRIAGE_SQL = ACCEPTED_MATCHES_SQL + """
+SELECT batch_file, status, count(*) AS rows FROM (
+  SELECT batch_file, status FROM checked WHERE status <> 'pass'
+  UNION ALL
+  SELECT batch_file, CASE WHEN copy_no = 1 THEN 'accepted' ELSE 'duplicate' END FROM ranked
+) GROUP BY batch_file, status
+"""
