@@ -244,13 +244,14 @@ def legacy_champion_aggregation(spark: SparkSession, base_dir: str) -> DataFrame
     return g.select(*cols)
 
 
-# Reference SQL (DuckDB) for the champion x role aggregation.
-CHAMPION_ROLE_AGGREGATION_SQL = ingest_jobs.ACCEPTED_MATCHES_SQL + """
+# Reference SQL (DuckDB) for the champion x role (x player) aggregation; {keys}
+# are the group keys and {champion} the keys of the champion total.
+_MEASURES_SQL = """
 , fact AS (
   SELECT p.*, t.dragon_first, t.dragon_kills, t.tower_kills
   FROM participants p LEFT JOIN teams t ON p.match_id = t.match_id AND p.team_id = t.team_id
 ), g AS (
-  SELECT champion_id, champion_name, team_position,
+  SELECT {keys},
     count(*) AS games, sum(win::INTEGER) AS wins,
     avg(kills) AS avg_kills, avg(deaths) AS avg_deaths, avg(assists) AS avg_assists,
     avg(kill_participation) AS avg_kill_participation,
@@ -265,12 +266,12 @@ CHAMPION_ROLE_AGGREGATION_SQL = ingest_jobs.ACCEPTED_MATCHES_SQL + """
     sum((highest_champion_damage = 1)::INTEGER) AS highest_damage_games,
     100.0 * avg(dragon_first::INTEGER) AS pct_of_games_team_took_first_dragon,
     avg(dragon_kills) AS avg_dragon_kills_by_team, avg(tower_kills) AS avg_tower_kills_by_team
-  FROM fact GROUP BY champion_id, champion_name, team_position
+  FROM fact GROUP BY {keys}
 )
-SELECT champion_id, champion_name, team_position,
+SELECT {keys},
   games AS total_games_played_in_role,
-  sum(games) OVER (PARTITION BY champion_id, champion_name) AS total_games_per_champion,
-  100.0 * games / sum(games) OVER (PARTITION BY champion_id, champion_name) AS role_play_rate,
+  sum(games) OVER (PARTITION BY {champion}) AS total_games_per_champion,
+  100.0 * games / sum(games) OVER (PARTITION BY {champion}) AS role_play_rate,
   wins AS total_wins, 100.0 * wins / games AS win_rate,
   avg_kills, avg_deaths, avg_assists,
   CASE WHEN avg_deaths <> 0 THEN (avg_kills + avg_assists) / avg_deaths END AS kda,
@@ -285,6 +286,13 @@ SELECT champion_id, champion_name, team_position,
 FROM g
 """
 
+CHAMPION_ROLE_AGGREGATION_SQL = ingest_jobs.ACCEPTED_MATCHES_SQL + _MEASURES_SQL.format(
+    keys="champion_id, champion_name, team_position", champion="champion_id, champion_name")
+
+CHAMPION_ROLE_PLAYER_AGGREGATION_SQL = ingest_jobs.ACCEPTED_MATCHES_SQL + _MEASURES_SQL.format(
+    keys="puuid, champion_id, champion_name, team_position",
+    champion="puuid, champion_id, champion_name")
+
 MIN_PLAY_RATE_FILTER_SQL = (
     "SELECT champion_name, team_position, total_games_played_in_role, role_play_rate FROM ("
     + CHAMPION_ROLE_AGGREGATION_SQL + ") agg_rows WHERE role_play_rate >= 5")
@@ -318,3 +326,18 @@ SELECT CAST(game_creation AS DATE) AS day, champion_name, team_position, count(*
   count(DISTINCT puuid) AS players, count(DISTINCT match_id) AS matches
 FROM participants GROUP BY ALL
 """
+
+ITEM_TAG_LOOKUP_SQL = r"""
+SELECT item_id::INTEGER AS item_id,
+  list_transform(tags, lambda t: lower(regexp_replace(regexp_replace(t, '(.)([A-Z][a-z]+)', '\1_\2', 'g'),
+                                                  '([a-z0-9])([A-Z])', '\1_\2', 'g'))) AS tags
+FROM item_catalog
+WHERE (builds_into IS NULL OR len(builds_into) = 0) AND item_id <> 0
+UNION ALL SELECT 0, []::VARCHAR[]
+"""
+
+TAG_UNIVERSE_SQL = """
+SELECT tag, count(DISTINCT item_id) AS items
+FROM (SELECT item_id, unnest(tags) AS tag FROM (""" + ITEM_TAG_LOOKUP_SQL + """))
+GROUP BY tag
+"""

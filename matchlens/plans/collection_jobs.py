@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from matchlens.functions.text import numeric_suffix
 from matchlens.operators import ingest
 from matchlens.operators.topk import top_k_per_group
+from matchlens.plans import ingest_jobs
 from matchlens.plans.ingest_jobs import accepted_documents
 from matchlens.sources.tables import read_table
 
@@ -156,3 +157,76 @@ def batch_file_rollover(spark: SparkSession, base_dir: str, rows_per_file: int =
     return numbered.select(
         "match_id", "row_number", batch.alias("batch_no"),
         F.format_string(f"patch_{patch}_rows_%d_to_%d.csv", first, last).alias("file_name"))
+
+
+# Reference SQL (DuckDB, over the input tables as views) used to test the jobs above.
+COLLECTION_RESUME_WORKLIST_SQL = r"""
+WITH ids AS (SELECT match_id, min(puuid) AS puuid FROM match_ids GROUP BY match_id),
+fails AS (
+  SELECT request_id AS match_id,
+    max((error_msg IN ('patch_error', 'response_structure_error', 'HTTPError 404'))::INTEGER)
+      AS permanent
+  FROM request_failures WHERE req_type = 'match_data' GROUP BY request_id
+),
+todo AS (
+  SELECT i.match_id, i.puuid, CASE WHEN f.permanent IS NULL THEN 'new' ELSE 'retry' END AS reason
+  FROM ids i LEFT JOIN fails f ON i.match_id = f.match_id
+  WHERE i.match_id NOT IN (SELECT match_id FROM match_batches WHERE match_id IS NOT NULL)
+    AND coalesce(f.permanent, 0) = 0
+)
+SELECT match_id, puuid, reason,
+  row_number() OVER (ORDER BY TRY_CAST(regexp_extract(match_id, '(\d+)$', 1) AS BIGINT),
+                     match_id) AS position
+FROM todo
+"""
+
+LATEST_MATCHES_PER_PLAYER_SQL = r"""
+SELECT puuid, rank::INTEGER AS rank, match_id FROM (
+  SELECT puuid, match_id, row_number() OVER (
+    PARTITION BY puuid
+    ORDER BY TRY_CAST(regexp_extract(match_id, '(\d+)$', 1) AS BIGINT) DESC, match_id DESC) AS rank
+  FROM (SELECT DISTINCT puuid, match_id FROM match_ids)
+) WHERE rank <= 5
+"""
+
+SUMMONER_ID_UNION_SQL = """
+SELECT summoner_id,
+  bool_or(source_list = 'apex') AS in_apex,
+  bool_or(source_list = 'division') AS in_division,
+  CASE min(CASE tier WHEN 'CHALLENGER' THEN 1 WHEN 'GRANDMASTER' THEN 2 WHEN 'MASTER' THEN 3
+                     WHEN 'DIAMOND' THEN 4 END)
+    WHEN 1 THEN 'CHALLENGER' WHEN 2 THEN 'GRANDMASTER' WHEN 3 THEN 'MASTER'
+    WHEN 4 THEN 'DIAMOND' END AS best_tier
+FROM league_entries GROUP BY summoner_id
+"""
+
+UNRESOLVED_SUMMONERS_SQL = """
+WITH unresolved AS (
+  SELECT summoner_id FROM league_entries GROUP BY summoner_id HAVING count(puuid) = 0
+), fails AS (
+  SELECT request_id AS summoner_id, count(*) AS failures
+  FROM request_failures WHERE req_type = 'puuid' GROUP BY request_id
+)
+SELECT u.summoner_id, f.failures IS NOT NULL AS failed_before,
+  coalesce(f.failures, 0) AS failures
+FROM unresolved u LEFT JOIN fails f ON u.summoner_id = f.summoner_id
+"""
+
+FAILURE_SUMMARY_SQL = """
+SELECT req_type, error_msg, count(*) AS log_lines, count(DISTINCT request_id) AS distinct_requests,
+  min(logged_at) AS first_logged, max(logged_at) AS last_logged
+FROM request_failures GROUP BY req_type, error_msg
+"""
+
+BATCH_FILE_ROLLOVER_SQL = ingest_jobs.ACCEPTED_MATCHES_SQL + """
+, numbered AS (
+  SELECT match_id, row_number() OVER (ORDER BY ingested_at, match_id) AS row_number
+  FROM accepted
+), batched AS (
+  SELECT *, CAST(ceil(row_number / 100.0) AS BIGINT) AS batch_no FROM numbered
+)
+SELECT match_id, row_number, batch_no,
+  'patch_15.6_rows_' || min(row_number) OVER (PARTITION BY batch_no) || '_to_'
+    || max(row_number) OVER (PARTITION BY batch_no) || '.csv' AS file_name
+FROM batched
+"""

@@ -179,8 +179,19 @@ teams AS (
   SELECT a.match_id,
     (t->>'$.teamId')::INTEGER AS team_id,
     (t->>'$.win')::BOOLEAN AS win,
+    (t->>'$.objectives.baron.first')::BOOLEAN AS baron_first,
+    (t->>'$.objectives.baron.kills')::INTEGER AS baron_kills,
+    (t->>'$.objectives.champion.first')::BOOLEAN AS champion_first,
+    (t->>'$.objectives.champion.kills')::INTEGER AS champion_kills,
     (t->>'$.objectives.dragon.first')::BOOLEAN AS dragon_first,
     (t->>'$.objectives.dragon.kills')::INTEGER AS dragon_kills,
+    (t->>'$.objectives.horde.first')::BOOLEAN AS horde_first,
+    (t->>'$.objectives.horde.kills')::INTEGER AS horde_kills,
+    (t->>'$.objectives.inhibitor.first')::BOOLEAN AS inhibitor_first,
+    (t->>'$.objectives.inhibitor.kills')::INTEGER AS inhibitor_kills,
+    (t->>'$.objectives.riftHerald.first')::BOOLEAN AS rift_herald_first,
+    (t->>'$.objectives.riftHerald.kills')::INTEGER AS rift_herald_kills,
+    (t->>'$.objectives.tower.first')::BOOLEAN AS tower_first,
     (t->>'$.objectives.tower.kills')::INTEGER AS tower_kills
   FROM accepted a, unnest(json_extract(a.doc, '$.info.teams[*]')) AS u(t)
 )
@@ -202,3 +213,10 @@ SELECT batch_file, status, count(*) AS rows FROM (
   SELECT batch_file, CASE WHEN copy_no = 1 THEN 'accepted' ELSE 'duplicate' END FROM ranked
 ) GROUP BY batch_file, status
 """
+
+MATCH_TEAMS_SQL = ACCEPTED_MATCHES_SQL + """
+SELECT match_id, team_id, win, baron_first, baron_kills, champion_first, champion_kills,
+  dragon_first, dragon_kills, horde_first, horde_kills, inhibitor_first, inhibitor_kills,
+  rift_herald_first, rift_herald_kills, tower_first, tower_kills
+FROM teams
+"""

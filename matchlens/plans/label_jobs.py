@@ -84,3 +84,18 @@ def label_generation_job(spark: SparkSession, base_dir: str,
 def write_labels(parsed: DataFrame, out_dir: str) -> None:
     """Entity and cluster label tables as Parquet partitioned by role."""
     parsed.write.mode("overwrite").partitionBy("kind", "role").parquet(out_dir)
+
+
+# Reference SQL (DuckDB) used to test the score parsing.
+PARSE_SCORES_SQL = r"""
+WITH s AS (
+  SELECT response_id, batch_no, candidate,
+    CASE WHEN regexp_matches(regexp_replace(response_text, '^\s+|\s+$', '', 'g'),
+                             '^[+-]?[0-9]+(\.[0-9]+)?$')
+         THEN CAST(regexp_replace(response_text, '^\s+|\s+$', '', 'g') AS DOUBLE)
+         ELSE 0.0 END AS score
+  FROM label_responses WHERE kind = 'score'
+)
+SELECT *, row_number() OVER (PARTITION BY batch_no ORDER BY score DESC, response_id)::INTEGER
+  AS rank FROM s
+"""

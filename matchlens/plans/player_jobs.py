@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from matchlens.functions.numeric import pct, ratio, round_half_away
 from matchlens.operators import matchups, role_models
+from matchlens.plans import aggregation_jobs, ingest_jobs
 from matchlens.plans.aggregation_jobs import (
     champion_role_aggregation,
     champion_role_player_aggregation,
@@ -377,3 +378,58 @@ def recommendation_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.to_json(F.struct("puuid", F.col("team_position").alias("role"), "seeds",
                                        "recommendations")).alias("payload")))
 
+
+
+# Reference SQL (DuckDB) used to test the jobs above.
+MOST_ACTIVE_PLAYER_ROLE_SQL = ingest_jobs.ACCEPTED_MATCHES_SQL + """
+, g AS (SELECT puuid, team_position, count(*) AS games FROM participants GROUP BY ALL)
+SELECT puuid, team_position, games, share FROM (
+  SELECT *, games / sum(games) OVER (PARTITION BY puuid) AS share,
+    row_number() OVER (PARTITION BY puuid ORDER BY games DESC, team_position) AS r FROM g
+) WHERE r = 1
+"""
+
+PLAYER_TOP_CHAMPIONS_SQL = """
+SELECT puuid, team_position, rank::INTEGER AS rank, champion_name, games, win_rate FROM (
+  SELECT puuid, team_position, champion_name, total_games_played_in_role AS games, win_rate,
+    row_number() OVER (PARTITION BY puuid, team_position
+                       ORDER BY total_games_played_in_role DESC, champion_name) AS rank
+  FROM (""" + aggregation_jobs.CHAMPION_ROLE_PLAYER_AGGREGATION_SQL + """) player_rows
+  WHERE total_games_played_in_role >= 5
+) WHERE rank <= 3
+"""
+
+PLAYER_VS_GLOBAL_DELTA_SQL = """
+SELECT p.puuid, p.champion_name, p.team_position, p.total_games_played_in_role AS player_games,
+  p.win_rate AS player_win_rate, g.win_rate AS global_win_rate, p.win_rate - g.win_rate AS delta
+FROM (""" + aggregation_jobs.CHAMPION_ROLE_PLAYER_AGGREGATION_SQL + """) p
+LEFT JOIN (""" + aggregation_jobs.CHAMPION_ROLE_AGGREGATION_SQL + """) g
+  ON p.champion_name = g.champion_name AND p.team_position = g.team_position
+WHERE p.total_games_played_in_role >= 1
+"""
+
+MATCHUP_STATS_SQL = ingest_jobs.ACCEPTED_MATCHES_SQL + """
+, d AS (SELECT DISTINCT match_id, team_id, team_position, champion_name, win FROM participants)
+SELECT a.team_position, a.champion_name, b.champion_name AS opp_champion_name,
+  count(*) AS number_of_games, sum(a.win::INTEGER) AS wins,
+  CASE WHEN count(*) >= 10 THEN 100.0 * sum(a.win::INTEGER) / count(*) END AS win_rate
+FROM d a JOIN d b ON a.match_id = b.match_id AND a.team_position = b.team_position
+  AND a.team_id <> b.team_id
+GROUP BY ALL
+"""
+
+COUNTER_STATS_JOB_SQL = ingest_jobs.ACCEPTED_MATCHES_SQL + """
+, g AS (
+  SELECT *, count(*) OVER (PARTITION BY match_id, team_position) AS n,
+    row_number() OVER (PARTITION BY match_id, team_position ORDER BY participant_id) AS i
+  FROM participants
+), o AS (
+  SELECT a.champion_name || '_' || a.team_position AS name_role,
+    CASE WHEN a.n = 2 THEN b.champion_name ELSE 'Opp Champ Error' END AS opp_champion_name,
+    a.win
+  FROM g a LEFT JOIN g b ON a.n = 2 AND a.match_id = b.match_id
+    AND a.team_position = b.team_position AND a.i <> b.i
+)
+SELECT name_role, opp_champion_name, count(*) AS number_of_games, avg(win::INTEGER) AS win_rate
+FROM o GROUP BY ALL
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from matchlens.functions.text import trim_ws
 from matchlens.operators import ingest
+from matchlens.plans import ingest_jobs
 from matchlens.plans.ingest_jobs import accepted_documents, participants
 from matchlens.sources.match_schema import CHALLENGE_COLUMNS, PARTICIPANT_COLUMNS
 from matchlens.sources.tables import read_table
@@ -175,3 +176,35 @@ def match_schema_discovery(spark: SparkSession, base_dir: str) -> DataFrame:
                .agg(F.max("occurrences").alias("occurrences")))
     return per_doc.groupBy("key_path", "value_type").agg(
         F.count(F.lit(1)).alias("documents"), F.sum("occurrences").alias("occurrences"))
+
+
+# Reference SQL (DuckDB) used to test the checks above.
+MATCH_CARDINALITY_CHECK_SQL = ingest_jobs.ACCEPTED_MATCHES_SQL + """
+SELECT match_id, participants, teams FROM (
+  SELECT match_id, json_array_length(doc, '$.info.participants')::INTEGER AS participants,
+    coalesce(json_array_length(doc, '$.info.teams'), 0)::INTEGER AS teams
+  FROM accepted
+) WHERE participants <> 10 OR teams <> 2
+"""
+
+MATCH_QUALITY_SUMMARY_SQL = ingest_jobs.ACCEPTED_MATCHES_SQL + r"""
+, p AS (
+  SELECT p->>'$.teamPosition' AS tp, p->>'$.individualPosition' AS ip,
+    (p->>'$.challenges.killParticipation')::DOUBLE AS kp,
+    (p->>'$.magicDamageDealtToChampions')::BIGINT + (p->>'$.physicalDamageDealtToChampions')::BIGINT
+      + (p->>'$.trueDamageDealtToChampions')::BIGINT AS typed,
+    (p->>'$.totalDamageDealtToChampions')::BIGINT AS total,
+    json_type(p, '$.challenges') AS ct
+  FROM all_participants
+)
+SELECT (SELECT count(*) FROM accepted) AS accepted_matches,
+  count(*) AS participant_rows,
+  count(*) FILTER (WHERE length(regexp_replace(coalesce(tp, ''), '^\s+|\s+$', '', 'g')) = 0)
+    AS blank_role_rows,
+  count(*) FILTER (WHERE length(regexp_replace(coalesce(tp, ''), '^\s+|\s+$', '', 'g')) > 0
+                   AND tp IS DISTINCT FROM ip) AS position_disagreements,
+  count(*) FILTER (WHERE kp < 0 OR kp > 1) AS kill_participation_out_of_range,
+  count(*) FILTER (WHERE typed <> total) AS damage_sum_mismatches,
+  count(*) FILTER (WHERE ct IS NULL OR ct = 'NULL') AS missing_challenges
+FROM p
+"""

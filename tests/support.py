@@ -8,6 +8,7 @@ import os
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["match_batches", "match_ids", "league_entries", "request_failures", "label_responses",
@@ -35,17 +36,14 @@ def _norm(v):
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
-    if hasattr(v, "item") and not isinstance(v, (list, dict, str, bytes)):
-        try:
-            return _norm(v.item())
-        except (ValueError, AttributeError):
-            pass
+    if isinstance(v, np.ndarray):
+        return [_norm(x) for x in v.tolist()]
+    if isinstance(v, np.generic):
+        return _norm(v.item())
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
         return datetime.datetime(v.year, v.month, v.day)
-    if hasattr(v, "tolist"):
-        return [_norm(x) for x in v.tolist()]
     if isinstance(v, (list, tuple)):
         return [_norm(x) for x in v]
     return v
