@@ -27,30 +27,32 @@ def flag_sum(col: Column) -> Column:
     return F.sum(col.cast("int"))
 
 
-# Core measures of the aggregation job (name, aggregate over participant rows).
-CORE_AGGREGATES: list[tuple[str, Column]] = [
-    ("total_games_played_in_role", F.count(F.lit(1))),
-    ("total_wins", F.sum(F.col("win").cast("long"))),
-    ("avg_kills", F.avg("kills")),
-    ("avg_deaths", F.avg("deaths")),
-    ("avg_assists", F.avg("assists")),
-    ("avg_kill_participation", F.avg("challenges_kill_participation")),
-    ("avg_damage_dealt_to_champions", F.avg("total_damage_dealt_to_champions")),
-    ("avg_magic_damage_dealt_to_champions", F.avg("magic_damage_dealt_to_champions")),
-    ("avg_physical_damage_dealt_to_champions", F.avg("physical_damage_dealt_to_champions")),
-    ("avg_true_damage_dealt_to_champions", F.avg("true_damage_dealt_to_champions")),
-    ("avg_gold_earned_per_game", F.avg("gold_earned")),
-    ("avg_vision_score", F.avg("vision_score")),
-    ("_avg_minions", F.avg("total_minions_killed")),
-    ("_avg_monsters", F.avg("neutral_minions_killed")),
-    ("avg_time_played_per_game_minutes", F.avg("time_played") / 60.0),
-    ("pct_of_games_first_blood_kill", F.avg(F.col("first_blood_kill").cast("int")) * 100.0),
-    ("_highest_damage_games", flag_sum(F.col("challenges_highest_champion_damage") == 1)),
-    ("pct_of_games_team_took_first_dragon",
-     F.avg(F.col("team_dragon_first").cast("int")) * 100.0),
-    ("avg_dragon_kills_by_team", F.avg("team_dragon_kills")),
-    ("avg_tower_kills_by_team", F.avg("team_tower_kills")),
-]
+def core_aggregates() -> list[tuple[str, Column]]:
+    """Core measures of the aggregation job (name, aggregate over participant rows)."""
+    return [
+        ("total_games_played_in_role", F.count(F.lit(1))),
+        ("total_wins", F.sum(F.col("win").cast("long"))),
+        ("avg_kills", F.avg("kills")),
+        ("avg_deaths", F.avg("deaths")),
+        ("avg_assists", F.avg("assists")),
+        ("avg_kill_participation", F.avg("challenges_kill_participation")),
+        ("avg_damage_dealt_to_champions", F.avg("total_damage_dealt_to_champions")),
+        ("avg_magic_damage_dealt_to_champions", F.avg("magic_damage_dealt_to_champions")),
+        ("avg_physical_damage_dealt_to_champions", F.avg("physical_damage_dealt_to_champions")),
+        ("avg_true_damage_dealt_to_champions", F.avg("true_damage_dealt_to_champions")),
+        ("avg_gold_earned_per_game", F.avg("gold_earned")),
+        ("avg_vision_score", F.avg("vision_score")),
+        ("_avg_minions", F.avg("total_minions_killed")),
+        ("_avg_monsters", F.avg("neutral_minions_killed")),
+        ("avg_time_played_per_game_minutes", F.avg("time_played") / 60.0),
+        ("pct_of_games_first_blood_kill", F.avg(F.col("first_blood_kill").cast("int")) * 100.0),
+        ("_highest_damage_games", flag_sum(F.col("challenges_highest_champion_damage") == 1)),
+        ("pct_of_games_team_took_first_dragon",
+         F.avg(F.col("team_dragon_first").cast("int")) * 100.0),
+        ("avg_dragon_kills_by_team", F.avg("team_dragon_kills")),
+        ("avg_tower_kills_by_team", F.avg("team_tower_kills")),
+    ]
+
 
 CORE_COLUMNS = [
     "total_games_played_in_role", "total_games_per_champion", "role_play_rate", "total_wins",
@@ -76,7 +78,7 @@ def aggregate_measures(fact: DataFrame, keys: Sequence[str], champion_keys: Sequ
 def core_measures(fact: DataFrame, keys: Sequence[str] = ROLE_KEYS,
                   champion_keys: Sequence[str] = CHAMPION_KEYS) -> DataFrame:
     """Games, wins, rates and average performance per group of `keys`."""
-    g = aggregate_measures(fact, keys, champion_keys, CORE_AGGREGATES)
+    g = aggregate_measures(fact, keys, champion_keys, core_aggregates())
     games = F.col("total_games_played_in_role")
     avg_cs = F.col("_avg_minions") + F.col("_avg_monsters")
     return g.select(

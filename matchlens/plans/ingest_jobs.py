@@ -16,10 +16,11 @@ MATCH_INGEST_COLUMNS = [
     "assists", "time_played", "total_damage_dealt_to_champions", "gold_earned",
     "total_minions_killed", "neutral_minions_killed", "vision_score", "first_blood_kill",
     "summoner1_id", "summoner2_id", "item0", "item1", "item2", "item3", "item4", "item5",
-    F.col("challenges_kill_participation").alias("kill_participation"),
-    F.col("challenges_earliest_dragon_takedown").alias("earliest_dragon_takedown"),
-    "game_version", "game_creation",
+    "kill_participation", "earliest_dragon_takedown", "game_version", "game_creation",
 ]
+# Challenge keys promoted to plain columns of the participant table view.
+PROMOTED_CHALLENGES = {"kill_participation": "challenges_kill_participation",
+                       "earliest_dragon_takedown": "challenges_earliest_dragon_takedown"}
 
 
 def all_participants(spark: SparkSession, base_dir: str,
@@ -54,7 +55,9 @@ def teams(spark: SparkSession, base_dir: str, queue_ids=(ingest.RANKED_SOLO_QUEU
 def match_ingest(spark: SparkSession, base_dir: str, queue_id: int = ingest.RANKED_SOLO_QUEUE,
                  patch: str = ingest.CURRENT_PATCH) -> DataFrame:
     """Validated, deduplicated participants of current-patch ranked matches."""
-    return participants(spark, base_dir, (queue_id,), patch).select(*MATCH_INGEST_COLUMNS)
+    cols = [F.col(PROMOTED_CHALLENGES[c]).alias(c) if c in PROMOTED_CHALLENGES else F.col(c)
+            for c in MATCH_INGEST_COLUMNS]
+    return participants(spark, base_dir, (queue_id,), patch).select(*cols)
 
 
 def match_teams(spark: SparkSession, base_dir: str, queue_id: int = ingest.RANKED_SOLO_QUEUE,

@@ -15,6 +15,7 @@ import re
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from matchlens.sources.match_schema import snake_case
 
@@ -51,7 +52,7 @@ def _snake_json(text):
     return json.dumps(_rename(value), ensure_ascii=False, separators=(",", ":"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def snake_json(texts: pd.Series) -> pd.Series:
     """JSON text with every object key renamed to snake_case; NULL for unusable text."""
     return texts.map(_snake_json)
