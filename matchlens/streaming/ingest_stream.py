@@ -35,7 +35,7 @@ RAW_SCHEMA = T.StructType([
     T.StructField("puuid", T.StringType()),
     T.StructField("match_data", T.StringType()),
     T.StructField("batch_file", T.StringType()),
-    T.StructField("ingested_at", T.TimestampType()),
+    T.StructField("ingested_at", T.TimestampNTZType()),
 ])
 
 LATE_AFTER_HOUR = "3 days"
@@ -184,7 +184,7 @@ def dead_letters(spark: SparkSession, out_dir: str) -> DataFrame:
     """The dead-letter log: one line per rejected raw row."""
     return spark.read.schema(
         "req_type string, request_id string, error_msg string, batch_file string, "
-        "ingested_at timestamp, batch int").option("timestampFormat", JSON_TIME_FORMAT).json(
+        "ingested_at timestamp_ntz, batch int").option("timestampFormat", JSON_TIME_FORMAT).json(
         StreamOutputs(out_dir).dead_letter).select(
         "req_type", "request_id", "error_msg", "batch_file", "ingested_at")
 
