@@ -8,9 +8,10 @@ Parquet partitioned by patch (and role key for participants). Later jobs read
 these tables with column pruning and partition pruning, and the written files
 cut the lineage, so a lost executor never forces a re-parse.
 
-The tables live under the cluster's shared `spark.checkpoint.dir`, in a folder
-named by a fingerprint of the input files and the layout version. Without
-that setting the same DataFrames are returned unmaterialised.
+The tables live under the cluster's shared `spark.checkpoint.dir` (or the
+folder named by `matchlens.silver.dir`), in a folder named by a fingerprint of
+the input files, the acceptance rules and the layout version. Without either
+setting the same DataFrames are returned unmaterialised.
 """
 
 from __future__ import annotations
@@ -42,10 +43,17 @@ class Silver:
     teams: DataFrame
 
 
+SILVER_DIR_CONF = "matchlens.silver.dir"
+
+
 def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names in spark.checkpoint.dir, if any."""
+    """Folder of the silver tables: `matchlens.silver.dir` if set, else a folder in the
+    shared spark.checkpoint.dir of the cluster; None when neither is set."""
+    own = spark.conf.get(SILVER_DIR_CONF, None)
+    if own:
+        return own.rstrip("/")
     root = spark.conf.get("spark.checkpoint.dir", None)
-    return root.rstrip("/") if root else None
+    return f"{root.rstrip('/')}/matchlens" if root else None
 
 
 def _fingerprint(raw: DataFrame, base_dir: str, rules: str) -> str:
@@ -88,7 +96,7 @@ def silver(spark: SparkSession, base_dir: str, queue_ids=(ingest.RANKED_SOLO_QUE
     if root is None:
         result = _build_lazy(raw, sets, patch)
     else:
-        result = _build_materialised(spark, raw, f"{root}/matchlens/{key[1]}", sets, patch)
+        result = _build_materialised(spark, raw, f"{root}/{key[1]}", sets, patch)
     _SESSION_CACHE[key] = result
     return result
 
