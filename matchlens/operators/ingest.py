@@ -59,6 +59,18 @@ def version_matches(version: Column, patch: str) -> Column:
     return F.coalesce(version.startswith(patch + "."), F.lit(False))
 
 
+def spread_for_parsing(raw: DataFrame) -> DataFrame:
+    """Spread raw rows over all cores when the scan yields fewer splits than cores.
+
+    Parsing dominates the cost, and a few large files give a few scan tasks;
+    a large input already has many splits and is left as it is (no shuffle).
+    """
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < cores:
+        return raw.repartition(cores)
+    return raw
+
+
 def classify_raw(raw: DataFrame) -> DataFrame:
     """Parse every raw row once and attach its structural status.
 
@@ -126,12 +138,16 @@ def first_copies(classified: DataFrame, queue_sets: Iterable[Iterable[int]],
     truncated text), so ranking happens after the checks, never before.
     """
     rows = classified.filter(F.col("pre_status") == "parsed")
+    # One window (one sort) serves every rule: a row is a rule's chosen copy when
+    # it passes the rule and no earlier row of its match does.
+    earlier = Window.partitionBy("match_id").orderBy(
+        F.col("ingested_at").asc_nulls_last(), F.col("batch_file").asc_nulls_last()
+    ).rowsBetween(Window.unboundedPreceding, -1)
     flags = []
     for qs in queue_sets:
         ok = passes(qs, patch)
-        w = Window.partitionBy("match_id").orderBy(
-            (~ok).asc(), F.col("ingested_at").asc_nulls_last(), F.col("batch_file").asc_nulls_last())
-        flags.append(F.when(ok & (F.row_number().over(w) == 1), F.lit(acceptance_key(qs))))
+        before = F.coalesce(F.sum(ok.cast("int")).over(earlier), F.lit(0))
+        flags.append(F.when(ok & (before == 0), F.lit(acceptance_key(qs))))
     chosen = F.filter(F.array(*flags), lambda x: x.isNotNull())
     return rows.withColumn("accepted_for", chosen).filter(F.size("accepted_for") > 0)
 

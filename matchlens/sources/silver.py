@@ -102,7 +102,7 @@ def silver(spark: SparkSession, base_dir: str, queue_ids=(ingest.RANKED_SOLO_QUE
 
 
 def _frames(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    classified = ingest.classify_raw(raw)
+    classified = ingest.classify_raw(ingest.spread_for_parsing(raw))
     statuses = classified.select("batch_file", "match_id", "ingested_at", "pre_status",
                                  "queue_id", "game_version")
     return classified, statuses
