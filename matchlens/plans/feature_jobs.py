@@ -170,8 +170,9 @@ def _pca_kernel(pdf: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(columns=["team_position", "component", "explained_variance_ratio",
                                      "cumulative_ratio", "needed_for_80"])
     cov = np.cov(x, rowvar=False, ddof=1).reshape(d, d)
-    eig = np.sort(np.clip(np.linalg.eigvalsh(cov), 0.0, None))[::-1][:min(d, n)]
-    total = eig.sum()
+    every = np.sort(np.clip(np.linalg.eigvalsh(cov), 0.0, None))[::-1]
+    total = every.sum()
+    eig = every[:min(d, n)]
     ratios = eig / total if total > 0 else np.zeros_like(eig)
     cum = np.cumsum(ratios)
     first = int(np.argmax(cum >= 0.80)) if np.any(cum >= 0.80) else len(cum) - 1

@@ -166,7 +166,6 @@ CHALLENGE_FIELDS: list[tuple[str, T.DataType]] = [
     ("highestChampionDamage", _INT),
     ("highestCrowdControlScore", _INT),
     ("mejaisFullStackInTime", _INT),
-    ("highestWardKills", _INT),
 ]
 
 PERKS_TYPE = T.StructType([
