@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from matchlens.operators import role_models
 from matchlens.plans.feature_jobs import points, role_feature_matrix
+from matchlens.sources.silver import derived_table
 
 # Number of k-means clusters per role.
 ROLE_K = {"JUNGLE": 8, "TOP": 9, "MIDDLE": 9, "BOTTOM": 6, "UTILITY": 5}
@@ -24,6 +25,8 @@ DEFAULT_K = 6
 TOP_FEATURES = 10
 
 PAIR = "array<struct<name:string,value:double>>"
+# Bump when the clustering changes so written assignments are rebuilt.
+CLUSTERING_VERSION = "kmeans-v1"
 
 
 def _kmeans_kernel(role_k: Mapping[str, int], starts: int, seed: int):
@@ -57,8 +60,13 @@ def kmeans_assignment(pts: DataFrame, role_k: Mapping[str, int] = ROLE_K, starts
 
 
 def role_clustering_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per role k-means clusters with distance to centre and top-10 strengths/weaknesses."""
-    return kmeans_assignment(points(spark, base_dir))
+    """Per role k-means clusters with distance to centre and top-10 strengths/weaknesses.
+
+    The result is written once per input snapshot; every cluster report reads
+    that written assignment.
+    """
+    return derived_table(spark, base_dir, "role_clusters", CLUSTERING_VERSION,
+                         ("match_batches",), lambda: kmeans_assignment(points(spark, base_dir)))
 
 
 def assignment(spark: SparkSession, base_dir: str) -> DataFrame:

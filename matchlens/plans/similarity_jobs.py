@@ -17,8 +17,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from matchlens.functions.vectors import dot, norm
+from matchlens.functions.vectors import norm
 from matchlens.plans.player_jobs import standardized_profiles
 
 BANDS = 24
@@ -27,9 +28,8 @@ TARGET_BUCKET = 128
 BLOCK = 512
 
 
-def _hyperplanes(dim: int, seed: int) -> list[list[float]]:
-    rng = np.random.default_rng(seed)
-    return rng.standard_normal((BANDS * MAX_BITS, dim)).tolist()
+def _hyperplanes(dim: int, seed: int) -> np.ndarray:
+    return np.random.default_rng(seed).standard_normal((BANDS * MAX_BITS, dim))
 
 
 def _bucket_kernel(k: int):
@@ -59,6 +59,25 @@ def _bucket_kernel(k: int):
     return kernel
 
 
+def _signature_udf(planes: np.ndarray, bits_by_role: dict[str, int]):
+    """Band keys of unit vectors: sign bits of random hyperplanes, vectorised per batch."""
+
+    @F.pandas_udf(T.ArrayType(T.LongType()))
+    def signatures(roles: pd.Series, units: pd.Series) -> pd.Series:
+        x = np.array([np.asarray(u, dtype=float) for u in units])
+        if len(x) == 0:
+            return pd.Series([], dtype=object)
+        signs = (x @ planes.T >= 0).reshape(len(x), BANDS, MAX_BITS)
+        out = []
+        for i, role in enumerate(roles):
+            r = bits_by_role.get(role, 1)
+            weights = 1 << np.arange(r - 1, -1, -1)
+            out.append((signs[i, :, :r] * weights).sum(axis=1).astype(np.int64).tolist())
+        return pd.Series(out)
+
+    return signatures
+
+
 def similar_profiles(profiles: DataFrame, k: int = 10, seed: int = 7) -> DataFrame:
     """For every profile, up to k other profiles of its role with high cosine similarity."""
     nrm = norm(F.col("vec"))
@@ -70,22 +89,13 @@ def similar_profiles(profiles: DataFrame, k: int = 10, seed: int = 7) -> DataFra
         return unit.sparkSession.createDataFrame(
             [], "team_position string, puuid string, champion_name string, rank int, "
                 "other_puuid string, other_champion string, similarity double")
-    dim = dim_row[0]
     counts = {r[0]: r[1] for r in unit.groupBy("team_position").count().collect()}
     bits = {role: max(1, min(MAX_BITS, int(math.log2(max(n / TARGET_BUCKET, 1.0))) + 1))
             for role, n in counts.items()}
-    bits_of = F.create_map(*[x for role, b in bits.items() for x in (F.lit(role), F.lit(b))])
-    planes = F.array(*[F.array(*[F.lit(float(v)) for v in h]) for h in _hyperplanes(dim, seed)])
-    proj = F.transform(planes, lambda h: dot(F.col("unit"), h))
-    r = F.try_element_at(bits_of, F.col("team_position"))
-    bands = F.array(*[F.struct(F.lit(b).alias("band"), F.aggregate(
-        F.slice(F.col("_proj"), b * MAX_BITS + 1, r), F.lit(0).cast("long"),
-        lambda acc, p: acc * 2 + F.when(p >= 0, 1).otherwise(0)).alias("key"))
-        for b in range(BANDS)])
-    hashed = (unit.withColumn("_proj", proj)
-              .select("team_position", "puuid", "champion_name", "unit",
-                      F.explode(bands).alias("b"))
-              .select("team_position", "puuid", "champion_name", "unit", "b.band", "b.key"))
+    planes = np.asarray(_hyperplanes(dim_row[0], seed))
+    keys = _signature_udf(planes, bits)(F.col("team_position"), F.col("unit"))
+    hashed = (unit.select("team_position", "puuid", "champion_name", "unit",
+                          F.posexplode(keys).alias("band", "key")))
     cands = hashed.groupBy("team_position", "band", "key").applyInPandas(
         _bucket_kernel(k), "team_position string, puuid string, champion_name string, "
                            "other_puuid string, other_champion string, similarity double")

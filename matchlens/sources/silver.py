@@ -17,6 +17,7 @@ setting the same DataFrames are returned unmaterialised.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -133,3 +134,30 @@ def _build_materialised(spark: SparkSession, raw: DataFrame, path: str, sets,
         ingest.teams_table(documents).write.mode("overwrite").partitionBy("patch").parquet(
             f"{path}/teams")
     return Silver(*(spark.read.parquet(f"{path}/{n}") for n in names))
+
+
+_DERIVED_CACHE: dict[tuple[int, str], DataFrame] = {}
+
+
+def derived_table(spark: SparkSession, base_dir: str, name: str, version: str,
+                  inputs: tuple[str, ...], build: Callable[[], DataFrame]) -> DataFrame:
+    """A table derived from the inputs, written once per input snapshot and read back.
+
+    Used for results that many jobs consume (a clustering assignment): they are
+    computed once, survive executor loss as files, and every consumer sees
+    the same rows. Without a silver folder the DataFrame is returned as built.
+    """
+    root = checkpoint_root(spark)
+    if root is None:
+        return build()
+    h = hashlib.sha1(f"{LAYOUT_VERSION}|{name}|{version}|{base_dir}".encode())
+    for t in inputs:
+        for f in sorted(read_table(spark, base_dir, t).inputFiles()):
+            h.update(f.encode())
+    path = f"{root}/derived/{name}-{h.hexdigest()[:20]}"
+    key = (id(spark), path)
+    if key not in _DERIVED_CACHE:
+        if not _complete(spark, path):
+            build().write.mode("overwrite").parquet(path)
+        _DERIVED_CACHE[key] = spark.read.parquet(path)
+    return _DERIVED_CACHE[key]
