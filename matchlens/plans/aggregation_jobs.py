@@ -341,3 +341,134 @@ SELECT tag, count(DISTINCT item_id) AS items
 FROM (SELECT item_id, unnest(tags) AS tag FROM (""" + ITEM_TAG_LOOKUP_SQL + """))
 GROUP BY tag
 """
+
+# Participants with the enrichment columns, as reference SQL: dragon windows,
+# item tags from the finished-item lookup, spell names, role-only metrics.
+ENRICHED_PARTICIPANTS_SQL = ingest_jobs.ACCEPTED_MATCHES_SQL + r"""
+, lookup AS (""" + ITEM_TAG_LOOKUP_SQL + """),
+spells(id, name) AS (VALUES (1, 'cleanse'), (3, 'exhaust'), (4, 'flash'), (6, 'ghost'),
+  (7, 'heal'), (11, 'smite'), (12, 'teleport'), (14, 'ignite'), (21, 'barrier')),
+slots AS (
+  SELECT p.match_id, p.participant_id, s.slot, s.item_id
+  FROM participants p, unnest([{'slot': 0, 'item_id': p.item0}, {'slot': 1, 'item_id': p.item1},
+                               {'slot': 2, 'item_id': p.item2}, {'slot': 3, 'item_id': p.item3},
+                               {'slot': 4, 'item_id': p.item4}, {'slot': 5, 'item_id': p.item5}])
+    AS u(s)
+),
+slot_tags AS (
+  SELECT s.match_id, s.participant_id,
+    flatten(list(l.tags ORDER BY s.slot) FILTER (WHERE l.item_id IS NOT NULL)) AS item_tags,
+    count(*) FILTER (WHERE l.item_id IS NOT NULL AND s.item_id <> 0) AS items_completed
+  FROM slots s LEFT JOIN lookup l ON s.item_id = l.item_id
+  GROUP BY s.match_id, s.participant_id
+),
+enriched AS (
+  SELECT p.*, a.p AS raw_p,
+    CASE WHEN p.earliest_dragon_takedown IS NOT NULL THEN 1 ELSE 0 END AS had_dragon_takedown,
+    CASE WHEN p.earliest_dragon_takedown BETWEEN 301 AND 420 THEN 1 ELSE 0 END
+      AS first_drag_takedown_min_5_to_7,
+    CASE WHEN p.earliest_dragon_takedown BETWEEN 421 AND 660 THEN 1 ELSE 0 END
+      AS first_drag_takedown_min_7_to_11,
+    CASE WHEN p.earliest_dragon_takedown BETWEEN 661 AND 900 THEN 1 ELSE 0 END
+      AS first_drag_takedown_min_11_to_15,
+    CASE WHEN p.earliest_dragon_takedown > 900 THEN 1 ELSE 0 END AS first_drag_takedown_min_15_plus,
+    coalesce(t.item_tags, []) AS item_tags, coalesce(t.items_completed, 0) AS items_completed,
+    s1.name AS summoner_spell_1, s2.name AS summoner_spell_2
+  FROM participants p
+  JOIN all_participants a ON a.match_id = p.match_id
+    AND (a.p->>'$.participantId')::INTEGER = p.participant_id
+  LEFT JOIN slot_tags t ON t.match_id = p.match_id AND t.participant_id = p.participant_id
+  LEFT JOIN spells s1 ON s1.id = p.summoner1_id
+  LEFT JOIN spells s2 ON s2.id = p.summoner2_id
+)
+"""
+
+PARTICIPANT_ENRICHMENT_SQL = ENRICHED_PARTICIPANTS_SQL + """
+SELECT match_id, participant_id, had_dragon_takedown, first_drag_takedown_min_5_to_7,
+  first_drag_takedown_min_7_to_11, first_drag_takedown_min_11_to_15,
+  first_drag_takedown_min_15_plus, item_tags, items_completed::INTEGER AS items_completed,
+  summoner_spell_1, summoner_spell_2,
+  CASE WHEN team_position = 'JUNGLE'
+    THEN coalesce((raw_p->>'$.challenges.junglerKillsEarlyJungle')::INTEGER, 0) ELSE 0 END
+    AS jungler_kills_early_jungle,
+  CASE WHEN team_position = 'JUNGLE'
+    THEN coalesce((raw_p->>'$.challenges.killsOnLanersEarlyJungleAsJungler')::INTEGER, 0) ELSE 0 END
+    AS kills_on_laners_early_jungle_as_jungler,
+  CASE WHEN team_position = 'JUNGLE'
+    THEN coalesce((raw_p->>'$.challenges.moreEnemyJungleThanOpponent')::DOUBLE, 0) ELSE 0 END
+    AS more_enemy_jungle_cs_than_opponent_as_jungler,
+  CASE WHEN team_position = 'UTILITY'
+    THEN coalesce((raw_p->>'$.challenges.completeSupportQuestInTime')::INTEGER, 0) ELSE 0 END
+    AS complete_support_quest_in_time,
+  CASE WHEN team_position IN ('TOP', 'MIDDLE', 'BOTTOM')
+    THEN coalesce((raw_p->>'$.challenges.killsOnOtherLanesEarlyJungleAsLaner')::INTEGER, 0)
+    ELSE 0 END AS kills_on_other_lanes_early_as_laner,
+  CASE WHEN team_position IN ('TOP', 'MIDDLE', 'BOTTOM')
+    THEN coalesce((raw_p->>'$.challenges.getTakedownsInAllLanesEarlyJungleAsLaner')::INTEGER, 0)
+    ELSE 0 END AS takedowns_in_all_lanes_early_as_laner
+FROM enriched
+"""
+
+SUMMONER_SPELL_USAGE_SQL = ENRICHED_PARTICIPANTS_SQL + """
+SELECT champion_name, team_position,
+  100.0 * avg(('cleanse' IN (summoner_spell_1, summoner_spell_2))::INTEGER)
+    AS pct_of_matches_with_cleanse,
+  100.0 * avg(('exhaust' IN (summoner_spell_1, summoner_spell_2))::INTEGER)
+    AS pct_of_matches_with_exhaust,
+  100.0 * avg(('flash' IN (summoner_spell_1, summoner_spell_2))::INTEGER)
+    AS pct_of_matches_with_flash,
+  100.0 * avg(('ghost' IN (summoner_spell_1, summoner_spell_2))::INTEGER)
+    AS pct_of_matches_with_ghost,
+  100.0 * avg(('heal' IN (summoner_spell_1, summoner_spell_2))::INTEGER)
+    AS pct_of_matches_with_heal,
+  100.0 * avg(('smite' IN (summoner_spell_1, summoner_spell_2))::INTEGER)
+    AS pct_of_matches_with_smite,
+  100.0 * avg(('teleport' IN (summoner_spell_1, summoner_spell_2))::INTEGER)
+    AS pct_of_matches_with_teleport,
+  100.0 * avg(('ignite' IN (summoner_spell_1, summoner_spell_2))::INTEGER)
+    AS pct_of_matches_with_ignite,
+  100.0 * avg(('barrier' IN (summoner_spell_1, summoner_spell_2))::INTEGER)
+    AS pct_of_matches_with_barrier
+FROM (SELECT champion_name, team_position, coalesce(summoner_spell_1, '') AS summoner_spell_1,
+        coalesce(summoner_spell_2, '') AS summoner_spell_2 FROM enriched)
+GROUP BY champion_name, team_position
+"""
+
+DRAGON_TIMING_SHARE_SQL = ENRICHED_PARTICIPANTS_SQL + """
+SELECT champion_name, team_position,
+  100.0 * avg(had_dragon_takedown) AS pct_of_games_had_drag_takedown,
+  100.0 * avg(first_drag_takedown_min_5_to_7) AS pct_5_to_7,
+  100.0 * avg(first_drag_takedown_min_7_to_11) AS pct_7_to_11,
+  100.0 * avg(first_drag_takedown_min_11_to_15) AS pct_11_to_15,
+  100.0 * avg(first_drag_takedown_min_15_plus) AS pct_15_plus,
+  CASE WHEN sum(had_dragon_takedown) <> 0
+    THEN 100.0 * sum(first_drag_takedown_min_5_to_7) / sum(had_dragon_takedown) END
+    AS pct_5_to_7_given_takedown,
+  CASE WHEN sum(had_dragon_takedown) <> 0
+    THEN 100.0 * sum(first_drag_takedown_min_7_to_11) / sum(had_dragon_takedown) END
+    AS pct_7_to_11_given_takedown,
+  CASE WHEN sum(had_dragon_takedown) <> 0
+    THEN 100.0 * sum(first_drag_takedown_min_11_to_15) / sum(had_dragon_takedown) END
+    AS pct_11_to_15_given_takedown,
+  CASE WHEN sum(had_dragon_takedown) <> 0
+    THEN 100.0 * sum(first_drag_takedown_min_15_plus) / sum(had_dragon_takedown) END
+    AS pct_15_plus_given_takedown
+FROM enriched GROUP BY champion_name, team_position
+"""
+
+ITEM_TAG_SHARE_SQL = ENRICHED_PARTICIPANTS_SQL + """
+, tag_list AS (SELECT DISTINCT unnest(tags) AS tag FROM lookup),
+groups AS (SELECT champion_name, team_position, count(*) AS games,
+             avg(items_completed) AS avg_items_completed FROM enriched GROUP BY ALL),
+counts AS (SELECT champion_name, team_position, tag, count(*) AS n
+           FROM (SELECT champion_name, team_position, unnest(item_tags) AS tag FROM enriched)
+           GROUP BY ALL)
+SELECT g.champion_name, g.team_position, t.tag,
+  coalesce(c.n, 0) / g.games AS avg_tag_count, g.avg_items_completed,
+  CASE WHEN g.avg_items_completed <> 0
+    THEN 100.0 * (coalesce(c.n, 0) / g.games) / g.avg_items_completed END
+    AS pct_of_matches_with_tag
+FROM groups g CROSS JOIN tag_list t
+LEFT JOIN counts c ON c.champion_name = g.champion_name AND c.team_position = g.team_position
+  AND c.tag = t.tag
+"""

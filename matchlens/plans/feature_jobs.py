@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from matchlens.functions.numeric import ratio
 from matchlens.operators import aggregate, role_models
-from matchlens.plans.aggregation_jobs import champion_role_aggregation
+from matchlens.plans.aggregation_jobs import (
+    CHAMPION_ROLE_AGGREGATION_SQL,
+    champion_role_aggregation,
+)
 
 DERIVED_FEATURES = ["popularity_in_role", "pct_magic_damage", "pct_physical_damage",
                     "pct_true_damage"]
@@ -235,3 +238,75 @@ def factor_scores(spark: SparkSession, base_dir: str, n_factors: int = 8) -> Dat
         points(spark, base_dir), _factor_kernel(n_factors),
         "team_position string, factor int, feature string, loading double, "
         "variance_explained double, communality double, kmo_ok boolean, well_defined boolean")
+
+
+# Reference SQL (DuckDB) for the feature matrix and the variance ranking.
+ROLE_FEATURE_MATRIX_SQL = """
+WITH agg AS (""" + CHAMPION_ROLE_AGGREGATION_SQL + """),
+d AS (
+  SELECT *,
+    total_games_played_in_role / sum(total_games_played_in_role) OVER (PARTITION BY team_position)
+      AS popularity_in_role,
+    CASE WHEN avg_damage_dealt_to_champions <> 0
+      THEN avg_magic_damage_dealt_to_champions / avg_damage_dealt_to_champions END
+      AS pct_magic_damage,
+    CASE WHEN avg_damage_dealt_to_champions <> 0
+      THEN avg_physical_damage_dealt_to_champions / avg_damage_dealt_to_champions END
+      AS pct_physical_damage,
+    CASE WHEN avg_damage_dealt_to_champions <> 0
+      THEN avg_true_damage_dealt_to_champions / avg_damage_dealt_to_champions END
+      AS pct_true_damage
+  FROM agg
+), kept AS (SELECT * FROM d WHERE role_play_rate > 10),
+long AS (
+  UNPIVOT (SELECT team_position, champion_name,
+             """ + ", ".join(f"coalesce({f}::DOUBLE, 0.0) AS {f}" for f in FEATURES) + """
+           FROM kept)
+  ON """ + ", ".join(FEATURES) + """ INTO NAME feature VALUE value
+)
+SELECT team_position, champion_name, feature, value,
+  CASE WHEN stddev_pop(value) OVER w = 0 OR stddev_pop(value) OVER w IS NULL THEN 0.0
+       ELSE (value - avg(value) OVER w) / stddev_pop(value) OVER w END AS scaled_value
+FROM long WINDOW w AS (PARTITION BY team_position, feature)
+"""
+
+_VARIANCE_COLUMNS = [c for c in aggregate.CORE_COLUMNS if c != "total_games_played_in_role"]
+
+FEATURE_VARIANCE_TOPK_SQL = (
+    "WITH agg AS (" + CHAMPION_ROLE_AGGREGATION_SQL + "),\n"
+    "long AS (UNPIVOT (SELECT team_position, "
+    + ", ".join(f"{c}::DOUBLE AS {c}" for c in _VARIANCE_COLUMNS)
+    + " FROM agg) ON " + ", ".join(_VARIANCE_COLUMNS) + " INTO NAME feature VALUE v),\n"
+    """var AS (SELECT team_position, feature, var_samp(v) AS variance FROM long GROUP BY ALL)
+SELECT team_position, rank::INTEGER AS rank, feature, variance FROM (
+  SELECT *, row_number() OVER (PARTITION BY team_position
+                               ORDER BY variance DESC NULLS LAST, feature) AS rank FROM var
+) WHERE rank <= 12
+""")
+
+SIMILAR_CHAMPIONS_SQL = (
+    "WITH agg AS (" + CHAMPION_ROLE_AGGREGATION_SQL + "),\n"
+    "long AS (UNPIVOT (SELECT team_position, champion_name, "
+    + ", ".join(f"coalesce({c}::DOUBLE, 0.0) AS {c}" for c in _VARIANCE_COLUMNS)
+    + " FROM agg) ON " + ", ".join(_VARIANCE_COLUMNS) + " INTO NAME feature VALUE v),\n"
+    "top AS (SELECT * FROM (" + FEATURE_VARIANCE_TOPK_SQL + ") top_rows),\n"
+    """vec AS (SELECT l.* FROM long l JOIN top t ON l.team_position = t.team_position
+                                        AND l.feature = t.feature),
+norms AS (SELECT team_position, champion_name, sqrt(sum(v * v)) AS n FROM vec GROUP BY ALL),
+dots AS (
+  SELECT a.team_position, a.champion_name, b.champion_name AS other, sum(a.v * b.v) AS d
+  FROM vec a JOIN vec b ON a.team_position = b.team_position AND a.feature = b.feature
+    AND a.champion_name <> b.champion_name
+  GROUP BY ALL
+), sims AS (
+  SELECT d.team_position, d.champion_name, d.other AS similar_champion,
+    d.d / ((na.n + 1e-12) * (nb.n + 1e-12)) AS similarity
+  FROM dots d
+  JOIN norms na ON na.team_position = d.team_position AND na.champion_name = d.champion_name
+  JOIN norms nb ON nb.team_position = d.team_position AND nb.champion_name = d.other
+)
+SELECT team_position, champion_name, rank::INTEGER AS rank, similar_champion, similarity FROM (
+  SELECT *, row_number() OVER (PARTITION BY team_position, champion_name
+                               ORDER BY similarity DESC, similar_champion) AS rank FROM sims
+) WHERE rank <= 5
+""")

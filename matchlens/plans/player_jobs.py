@@ -19,7 +19,7 @@ from matchlens.plans.aggregation_jobs import (
     champion_role_aggregation,
     champion_role_player_aggregation,
 )
-from matchlens.plans.feature_jobs import similar_champions_of
+from matchlens.plans.feature_jobs import SIMILAR_CHAMPIONS_SQL, similar_champions_of
 from matchlens.plans.ingest_jobs import accepted_documents, participants
 
 # Queue types a player profile can be built for, and the queue ids each covers.
@@ -433,3 +433,75 @@ COUNTER_STATS_JOB_SQL = ingest_jobs.ACCEPTED_MATCHES_SQL + """
 SELECT name_role, opp_champion_name, count(*) AS number_of_games, avg(win::INTEGER) AS win_rate
 FROM o GROUP BY ALL
 """
+
+CO_PLAY_RECOMMENDATION_SQL = """
+WITH p AS (
+  SELECT puuid, team_position, champion_name, total_games_played_in_role AS games
+  FROM (""" + aggregation_jobs.CHAMPION_ROLE_PLAYER_AGGREGATION_SQL + """) player_rows
+), x AS (
+  SELECT *, ln(1 + games) / sum(ln(1 + games)) OVER (PARTITION BY team_position, champion_name)
+    AS weight FROM p
+), agg AS (
+  SELECT x.team_position, x.champion_name, y.champion_name AS also_played,
+    sum(x.weight) AS weighted_score, count(DISTINCT x.puuid) AS players,
+    avg(y.games) AS avg_games
+  FROM x JOIN p y ON x.puuid = y.puuid AND x.team_position = y.team_position
+    AND x.champion_name <> y.champion_name
+  GROUP BY ALL
+)
+SELECT team_position, champion_name, rank::INTEGER AS rank, also_played, weighted_score,
+  players, avg_games FROM (
+  SELECT *, row_number() OVER (PARTITION BY team_position, champion_name
+                               ORDER BY weighted_score DESC, also_played) AS rank FROM agg
+) WHERE rank <= 3
+"""
+
+REPRESENTATIVE_CHAMPION_SQL = """
+WITH p AS (
+  SELECT * FROM (""" + aggregation_jobs.CHAMPION_ROLE_PLAYER_AGGREGATION_SQL + """) player_rows
+  WHERE total_games_per_champion >= 5 AND win_rate IS NOT NULL
+), best AS (
+  SELECT *, max(win_rate) OVER (PARTITION BY puuid, team_position) AS top FROM p
+)
+SELECT puuid, team_position, champion_name, win_rate AS value,
+  (count(*) OVER (PARTITION BY puuid, team_position))::INTEGER AS ties
+FROM best WHERE win_rate = top
+"""
+
+RECOMMEND_ALL_PLAYERS_SQL = (
+    "WITH p AS (SELECT * FROM (" + aggregation_jobs.CHAMPION_ROLE_PLAYER_AGGREGATION_SQL
+    + ") player_rows),\n"
+    "similar_list AS (SELECT * FROM (" + SIMILAR_CHAMPIONS_SQL + ") similar_rows),\n"
+    """seeds AS (
+  SELECT * FROM (
+    SELECT puuid, team_position, champion_name AS seed,
+      row_number() OVER (PARTITION BY puuid, team_position
+                         ORDER BY total_games_played_in_role DESC, champion_name) AS seed_rank
+    FROM p WHERE total_games_played_in_role >= 5
+  ) WHERE seed_rank <= 3
+), seed_lists AS (
+  SELECT puuid, team_position, list(seed ORDER BY seed_rank) AS seeds FROM seeds GROUP BY ALL
+), cands AS (
+  SELECT s.puuid, s.team_position, m.similar_champion AS champion_name, m.similarity,
+    s.seed, s.seed_rank
+  FROM seeds s JOIN similar_list m ON m.team_position = s.team_position AND m.champion_name = s.seed
+  WHERE NOT EXISTS (SELECT 1 FROM seeds x WHERE x.puuid = s.puuid
+                    AND x.team_position = s.team_position AND x.seed = m.similar_champion)
+), best AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY puuid, team_position, champion_name
+                                 ORDER BY similarity DESC, seed_rank) AS r FROM cands
+  ) WHERE r = 1
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY puuid, team_position
+                               ORDER BY similarity DESC, champion_name) AS rank FROM best
+)
+SELECT r.puuid, r.team_position, r.rank::INTEGER AS rank, r.champion_name,
+  r.similarity AS score, r.seed AS source, p.win_rate AS player_win_rate,
+  p.total_games_played_in_role AS player_games, l.seeds
+FROM ranked r
+LEFT JOIN p ON p.puuid = r.puuid AND p.team_position = r.team_position
+  AND p.champion_name = r.champion_name
+JOIN seed_lists l ON l.puuid = r.puuid AND l.team_position = r.team_position
+WHERE r.rank <= 10
+""")

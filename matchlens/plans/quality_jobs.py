@@ -208,3 +208,27 @@ SELECT (SELECT count(*) FROM accepted) AS accepted_matches,
   count(*) FILTER (WHERE ct IS NULL OR ct = 'NULL') AS missing_challenges
 FROM p
 """
+
+FIRST_EVENT_HOLDER_CHECK_SQL = ingest_jobs.ACCEPTED_MATCHES_SQL + """
+, p AS (
+  SELECT match_id, 'first_blood_kill' AS flag,
+    count(*) FILTER (WHERE (p->>'$.firstBloodKill')::BOOLEAN) AS holders, TRUE AS checked
+  FROM all_participants GROUP BY match_id
+  UNION ALL
+  SELECT match_id, 'first_tower_kill',
+    count(*) FILTER (WHERE (p->>'$.firstTowerKill')::BOOLEAN), TRUE
+  FROM all_participants GROUP BY match_id
+), t AS (
+  SELECT a.match_id, o.name || '_first' AS flag,
+    count(*) FILTER (WHERE (u.t->>('$.objectives.' || o.key || '.first'))::BOOLEAN) AS holders,
+    bool_or(coalesce((u.t->>('$.objectives.' || o.key || '.kills'))::INTEGER > 0, FALSE))
+      AS checked
+  FROM accepted a, unnest(json_extract(a.doc, '$.info.teams[*]')) AS u(t),
+    (VALUES ('baron', 'baron'), ('champion', 'champion'), ('dragon', 'dragon'),
+            ('horde', 'horde'), ('inhibitor', 'inhibitor'), ('rift_herald', 'riftHerald'),
+            ('tower', 'tower')) AS o(name, key)
+  GROUP BY a.match_id, o.name
+)
+SELECT match_id, flag, holders::INTEGER AS holders FROM (SELECT * FROM p UNION ALL SELECT * FROM t)
+WHERE checked AND holders <> 1
+"""

@@ -7,6 +7,7 @@ import pytest
 from matchlens.plans import (
     aggregation_jobs as A,
     collection_jobs as C,
+    feature_jobs as FJ,
     ingest_jobs as I,
     label_jobs as L,
     player_jobs as P,
@@ -53,6 +54,28 @@ CASES = [
     ("counter_stats_job", P.counter_stats_job, P.COUNTER_STATS_JOB_SQL,
      ["name_role", "opp_champion_name"]),
     ("parse_scores", L.parse_scores, L.PARSE_SCORES_SQL, ["response_id"]),
+    ("participant_enrichment", A.participant_enrichment, A.PARTICIPANT_ENRICHMENT_SQL,
+     ["match_id", "participant_id"]),
+    ("summoner_spell_usage", A.summoner_spell_usage, A.SUMMONER_SPELL_USAGE_SQL,
+     ["champion_name", "team_position"]),
+    ("dragon_timing_share", A.dragon_timing_share, A.DRAGON_TIMING_SHARE_SQL,
+     ["champion_name", "team_position"]),
+    ("item_tag_share", A.item_tag_share, A.ITEM_TAG_SHARE_SQL,
+     ["champion_name", "team_position", "tag"]),
+    ("first_event_holder_check", Q.first_event_holder_check, Q.FIRST_EVENT_HOLDER_CHECK_SQL,
+     ["match_id", "flag"]),
+    ("co_play_recommendation", P.co_play_recommendation, P.CO_PLAY_RECOMMENDATION_SQL,
+     ["team_position", "champion_name", "rank"]),
+    ("representative_champion", P.representative_champion, P.REPRESENTATIVE_CHAMPION_SQL,
+     ["puuid", "team_position", "champion_name"]),
+    ("feature_variance_topk", FJ.feature_variance_topk, FJ.FEATURE_VARIANCE_TOPK_SQL,
+     ["team_position", "rank"]),
+    ("role_feature_matrix", FJ.role_feature_matrix, FJ.ROLE_FEATURE_MATRIX_SQL,
+     ["team_position", "champion_name", "feature"]),
+    ("similar_champions", FJ.similar_champions, FJ.SIMILAR_CHAMPIONS_SQL,
+     ["team_position", "champion_name", "rank"]),
+    ("recommend_all_players", P.recommend_all_players, P.RECOMMEND_ALL_PLAYERS_SQL,
+     ["puuid", "team_position", "rank"]),
 ]
 
 
