@@ -111,7 +111,7 @@ def snake_case_batch_rewrite(spark: SparkSession, base_dir: str) -> DataFrame:
 # Reference SQL (DuckDB, over the input tables as views) used to test the jobs above.
 # Common part: raw row statuses, the chosen copy of each accepted match, its
 # participants (all, and with a role) and teams.
-ACCEPTED_MATCHES_SQL = r"""
+_ACCEPTED_MATCHES_TEMPLATE = r"""
 WITH checked AS (
   SELECT match_id, batch_file, ingested_at, match_data, try(match_data::JSON) AS doc,
     CASE
@@ -123,7 +123,7 @@ WITH checked AS (
       WHEN coalesce(json_type(try(match_data::JSON), '$.info.participants'), '') <> 'ARRAY'
         THEN 'malformed'
       WHEN coalesce(json_type(try(match_data::JSON), '$.info.queueId'), '') NOT IN ('UBIGINT', 'BIGINT')
-        OR (try(match_data::JSON)->>'$.info.queueId')::BIGINT <> 420 THEN 'wrong_queue'
+        OR (try(match_data::JSON)->>'$.info.queueId')::BIGINT NOT IN ({queues}) THEN 'wrong_queue'
       WHEN NOT coalesce(starts_with(try(match_data::JSON)->>'$.info.gameVersion', '15.6.'), FALSE)
         THEN 'wrong_patch'
       ELSE 'pass'
@@ -174,6 +174,7 @@ participants AS (
     (p->>'$.challenges.earliestDragonTakedown')::DOUBLE AS earliest_dragon_takedown,
     (p->>'$.challenges.highestChampionDamage')::INTEGER AS highest_champion_damage,
     doc->>'$.info.gameVersion' AS game_version,
+    (doc->>'$.info.queueId')::INTEGER AS queue_id,
     make_timestamp(((doc->>'$.info.gameCreation')::BIGINT) * 1000) AS game_creation
   FROM all_participants
   WHERE length(regexp_replace(coalesce(p->>'$.teamPosition', ''), '^\s+|\s+$', '', 'g')) > 0
@@ -200,6 +201,10 @@ teams AS (
 )
 """
 
+# Accepted matches of ranked solo queue, and of the three profile queues.
+ACCEPTED_MATCHES_SQL = _ACCEPTED_MATCHES_TEMPLATE.replace("{queues}", "420")
+ACCEPTED_PROFILE_MATCHES_SQL = _ACCEPTED_MATCHES_TEMPLATE.replace("{queues}", "400, 420, 440")
+
 MATCH_INGEST_SQL = ACCEPTED_MATCHES_SQL + """
 SELECT match_id, participant_id, team_id, puuid, handle_name, champion_id, champion_name,
   team_position, individual_position, win, kills, deaths, assists, time_played,

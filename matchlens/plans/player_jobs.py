@@ -505,3 +505,47 @@ LEFT JOIN p ON p.puuid = r.puuid AND p.team_position = r.team_position
 JOIN seed_lists l ON l.puuid = r.puuid AND l.team_position = r.team_position
 WHERE r.rank <= 10
 """)
+
+# The default subject of the single-player queries: the player with the most
+# games (ties by puuid) and that player's most played role (ties by role name).
+_DEFAULT_PLAYER_SQL = """
+, role_games AS (SELECT puuid, team_position, count(*) AS games FROM participants GROUP BY ALL),
+subject AS (
+  SELECT puuid, team_position FROM (
+    SELECT puuid, team_position, sum(games) OVER (PARTITION BY puuid) AS total,
+      row_number() OVER (PARTITION BY puuid ORDER BY games DESC, team_position) AS r
+    FROM role_games
+  ) WHERE r = 1 ORDER BY total DESC, puuid LIMIT 1
+)
+"""
+
+SINGLE_PLAYER_PROFILE_SQL = ingest_jobs.ACCEPTED_MATCHES_SQL + _DEFAULT_PLAYER_SQL + """
+, mine AS (SELECT p.* FROM participants p JOIN subject s ON p.puuid = s.puuid
+           AND p.team_position = s.team_position),
+g AS (SELECT champion_name, count(*) AS games, sum(win::INTEGER) AS wins, avg(kills) AS k,
+        avg(deaths) AS d, avg(assists) AS a, sum(kills) AS sk, sum(deaths) AS sd,
+        sum(assists) AS sa FROM mine GROUP BY champion_name)
+SELECT champion_name, games, round(100.0 * wins / games, 4) AS win_rate,
+  round(k, 4) AS avg_kills, round(d, 4) AS avg_deaths, round(a, 4) AS avg_assists,
+  CASE WHEN sd <> 0 THEN round((sk + sa) / sd, 4) END AS kda,
+  round(100.0 * games / sum(games) OVER (), 4) AS share_of_games
+FROM g WHERE games >= 1
+"""
+
+PLAYER_QUEUE_ELIGIBILITY_SQL = ingest_jobs.ACCEPTED_PROFILE_MATCHES_SQL + """
+, ranked_rows AS (SELECT * FROM participants WHERE queue_id = 420)
+""" + _DEFAULT_PLAYER_SQL.replace("FROM participants GROUP BY ALL",
+                                  "FROM ranked_rows GROUP BY ALL") + """
+, g AS (
+  SELECT champion_name, count(*) FILTER (WHERE queue_id = 400) AS q400,
+    count(*) FILTER (WHERE queue_id = 420) AS q420, count(*) FILTER (WHERE queue_id = 440) AS q440
+  FROM participants p JOIN subject s ON p.puuid = s.puuid AND p.team_position = s.team_position
+  GROUP BY champion_name
+)
+SELECT 'Ranked Solo Queue' AS queue_type, champion_name, q420 AS games FROM g WHERE q420 >= 1
+UNION ALL SELECT 'Ranked Including Flex', champion_name, q420 + q440 FROM g
+  WHERE q420 >= 1 OR q440 >= 1
+UNION ALL SELECT 'Draft', champion_name, q400 FROM g WHERE q400 >= 1
+UNION ALL SELECT 'All Queues', champion_name, q400 + q420 + q440 FROM g
+  WHERE q400 + q420 + q440 >= 1
+"""

@@ -13,7 +13,12 @@ from matchlens.functions.text import trim_ws
 from matchlens.operators import ingest
 from matchlens.plans import ingest_jobs
 from matchlens.plans.ingest_jobs import accepted_documents, participants
-from matchlens.sources.match_schema import CHALLENGE_COLUMNS, PARTICIPANT_COLUMNS
+from matchlens.sources.match_schema import (
+    CHALLENGE_COLUMNS,
+    CHALLENGE_FIELDS,
+    PARTICIPANT_COLUMNS,
+    PARTICIPANT_FIELDS,
+)
 from matchlens.sources.tables import read_table
 
 
@@ -232,3 +237,30 @@ FIRST_EVENT_HOLDER_CHECK_SQL = ingest_jobs.ACCEPTED_MATCHES_SQL + """
 SELECT match_id, flag, holders::INTEGER AS holders FROM (SELECT * FROM p UNION ALL SELECT * FROM t)
 WHERE checked AND holders <> 1
 """
+
+def _null_count(path: str, name: str) -> str:
+    return f"count(*) FILTER (WHERE coalesce(json_type(p, '{path}'), 'NULL') = 'NULL') AS {name}"
+
+
+_NULL_COUNTS = ",\n    ".join(
+    ["count(*) FILTER (WHERE match_id IS NULL) AS match_id"]
+    + [_null_count(f"$.{key}", col)
+       for (key, _), col in zip(PARTICIPANT_FIELDS, PARTICIPANT_COLUMNS)]
+    + [_null_count("$.perks", "perks")]
+    + [_null_count(f'$.challenges."{key}"', f"challenges_{col}")
+       for (key, _), col in zip(CHALLENGE_FIELDS, CHALLENGE_COLUMNS)]
+    + ["count(*) FILTER (WHERE (doc->>'$.info.gameVersion') IS NULL) AS game_version",
+       "count(*) FILTER (WHERE (doc->'$.info.gameCreation') IS NULL) AS game_creation"])
+
+NULL_REPORT_SQL = ingest_jobs.ACCEPTED_MATCHES_SQL + r"""
+, participant_rows AS (
+  SELECT * FROM all_participants
+  WHERE length(regexp_replace(coalesce(p->>'$.teamPosition', ''), '^\s+|\s+$', '', 'g')) > 0
+), counts AS (
+  SELECT count(*) AS n_rows, """ + _NULL_COUNTS + """
+  FROM participant_rows
+)
+SELECT column_name, nulls, nulls / n_rows AS share
+FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE (n_rows)) INTO NAME column_name VALUE nulls)
+WHERE nulls > 0
+"""

@@ -71,11 +71,13 @@ class StreamOutputs:
 
 # Microsecond timestamps in the JSON lines of the dead-letter log.
 JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+JSON_LOCAL_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def _write(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
     (df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").option("timestampFormat", JSON_TIME_FORMAT)
+     .option("timestampNTZFormat", JSON_LOCAL_TIME_FORMAT)
      .partitionBy("batch").format(fmt).save(path))
 
 
@@ -182,10 +184,11 @@ def ingested_participants(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def dead_letters(spark: SparkSession, out_dir: str) -> DataFrame:
     """The dead-letter log: one line per rejected raw row."""
-    return spark.read.schema(
-        "req_type string, request_id string, error_msg string, batch_file string, "
-        "ingested_at timestamp_ntz, batch int").option("timestampFormat", JSON_TIME_FORMAT).json(
-        StreamOutputs(out_dir).dead_letter).select(
+    reader = (spark.read.schema("req_type string, request_id string, error_msg string, "
+                                "batch_file string, ingested_at timestamp_ntz, batch int")
+              .option("timestampFormat", JSON_TIME_FORMAT)
+              .option("timestampNTZFormat", JSON_LOCAL_TIME_FORMAT))
+    return reader.json(StreamOutputs(out_dir).dead_letter).select(
         "req_type", "request_id", "error_msg", "batch_file", "ingested_at")
 
 

@@ -81,3 +81,13 @@ def assert_same_rows(actual, expected, keys: list[str], tol: float = 1e-9,
     for k in a:
         for c in cols:
             assert _close(a[k][c], e[k][c], tol), f"{k} column {c}: {a[k][c]!r} != {e[k][c]!r}"
+
+
+def assert_same_multiset(actual, expected, tol: float = 1e-9) -> None:
+    """Same rows with the same multiplicities, in any order (for tables without a key)."""
+    def key(r):
+        return tuple(str(v) if not isinstance(v, float) else round(v, 9) for v in r.values())
+    act = sorted((key(r) for r in rows_of(actual)), key=str)
+    exp = sorted((key(r) for r in rows_of(expected)), key=str)
+    assert act == exp, f"{len(act)} rows vs {len(exp)} expected; first differences: " + str(
+        [(a, e) for a, e in zip(act, exp) if a != e][:3])

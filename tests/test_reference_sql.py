@@ -76,6 +76,11 @@ CASES = [
      ["team_position", "champion_name", "rank"]),
     ("recommend_all_players", P.recommend_all_players, P.RECOMMEND_ALL_PLAYERS_SQL,
      ["puuid", "team_position", "rank"]),
+    ("null_report", Q.null_report, Q.NULL_REPORT_SQL, ["column_name"]),
+    ("single_player_profile", P.single_player_profile, P.SINGLE_PLAYER_PROFILE_SQL,
+     ["champion_name"]),
+    ("player_queue_eligibility", P.player_queue_eligibility, P.PLAYER_QUEUE_ELIGIBILITY_SQL,
+     ["queue_type", "champion_name"]),
 ]
 
 
