@@ -29,3 +29,14 @@ def signed_log(col: Column) -> Column:
 def round_half_away(col: Column, digits: int) -> Column:
     """Round half away from zero (Spark's `round` uses HALF_UP on the magnitude)."""
     return F.round(col, digits)
+
+
+# Digits kept when a computed double is used as a sort key: values equal in
+# exact arithmetic but summed in a different order then tie and fall through
+# to the name tie-break.
+SORT_DIGITS = 10
+
+
+def sort_key(col: Column) -> Column:
+    """A computed double rounded for ranking, so mathematical ties stay ties."""
+    return F.round(col, SORT_DIGITS)

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_POINTS_PER_ROLE = 5_000
+# Digits kept when ranking computed scores, so exact-arithmetic ties stay ties.
+SORT_DIGITS = 10
 ROLE = "team_position"
 NAME = "champion_name"
 
@@ -72,7 +74,8 @@ def rank_pairs(names: list[str], score: np.ndarray, k: int, descending: bool) ->
     pos[name_rank] = np.arange(n)
     for i in range(n):
         others = [j for j in range(n) if j != i]
-        key = sorted(others, key=lambda j: ((-score[i, j]) if descending else score[i, j], pos[j]))
+        rounded = np.round(score[i], SORT_DIGITS)
+        key = sorted(others, key=lambda j: (-rounded[j] if descending else rounded[j], pos[j]))
         for r, j in enumerate(key[:k], start=1):
             out.append((i, r, j, float(score[i, j])))
     return out

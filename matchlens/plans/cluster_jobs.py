@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from matchlens.functions.numeric import sort_key
 from matchlens.operators import role_models
 from matchlens.plans.feature_jobs import points, role_feature_matrix
 from matchlens.sources.silver import derived_table
@@ -163,7 +164,7 @@ def closest_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
          .agg(F.sqrt(F.sum((F.col("centre") - F.col("other_centre")) ** 2)).alias("distance")))
     sep = d.filter(F.col("cluster") < F.col("other_cluster")).groupBy("team_position").agg(
         F.avg("distance").alias("mean_separation"), F.min("distance").alias("min_separation"))
-    w = Window.partitionBy("team_position", "cluster").orderBy("distance", "other_cluster")
+    w = Window.partitionBy("team_position", "cluster").orderBy(sort_key(F.col("distance")), "other_cluster")
     ranked = d.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= 3)
     return ranked.join(sep, "team_position", "left").select(
         "team_position", "cluster", F.col("rank").cast("int"), "other_cluster", "distance",
@@ -187,7 +188,7 @@ def profile_of(matrix: DataFrame, assign: DataFrame) -> DataFrame:
                     .alias("importance")))
     prof = prof.withColumn("z_among_clusters",
                            F.when(F.col("_sd") != 0, F.col("driver") / F.col("_sd")))
-    w = Window.partitionBy("team_position", "cluster").orderBy(F.abs("driver").desc(), "feature")
+    w = Window.partitionBy("team_position", "cluster").orderBy(sort_key(F.abs("driver")).desc(), "feature")
     return prof.select("team_position", "cluster", "feature", "centre", "driver",
                        "z_among_clusters", "pct_diff", "importance",
                        F.row_number().over(w).cast("int").alias("driver_rank"))
@@ -201,7 +202,7 @@ def cluster_feature_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 def defining_factors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The three features with the largest |centre| per cluster, High or Low."""
     c = centres(role_feature_matrix(spark, base_dir), assignment(spark, base_dir))
-    w = Window.partitionBy("team_position", "cluster").orderBy(F.abs("centre").desc(), "feature")
+    w = Window.partitionBy("team_position", "cluster").orderBy(sort_key(F.abs("centre")).desc(), "feature")
     return (c.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= 3)
             .select("team_position", "cluster", F.col("rank").cast("int"), "feature", "centre",
                     F.when(F.col("centre") > 0, "High").otherwise("Low").alias("direction")))
@@ -238,7 +239,7 @@ def cluster_representatives_all(spark: SparkSession, base_dir: str,
              .agg(F.sum((F.col("scaled_value") - F.col("centre")) ** 2).alias("score")))
     if exclude is not None:
         score = score.filter(F.col("champion_name") != exclude)
-    w = Window.partitionBy("team_position", "cluster").orderBy("score", "champion_name")
+    w = Window.partitionBy("team_position", "cluster").orderBy(sort_key(F.col("score")), "champion_name")
     return score.withColumn("rank", F.row_number().over(w).cast("int"))
 
 

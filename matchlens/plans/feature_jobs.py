@@ -307,6 +307,6 @@ dots AS (
 )
 SELECT team_position, champion_name, rank::INTEGER AS rank, similar_champion, similarity FROM (
   SELECT *, row_number() OVER (PARTITION BY team_position, champion_name
-                               ORDER BY similarity DESC, similar_champion) AS rank FROM sims
+                               ORDER BY round(similarity, 10) DESC, similar_champion) AS rank FROM sims
 ) WHERE rank <= 5
 """)

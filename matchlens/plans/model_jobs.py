@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from matchlens.functions.numeric import sort_key
 from matchlens.operators import role_models
 from matchlens.plans import cluster_jobs
 from matchlens.plans.feature_jobs import points, role_feature_matrix
@@ -247,7 +248,7 @@ def preference_weighted(profile: DataFrame, assign: DataFrame, role: str,
                          * F.coalesce(F.col("z_among_clusters"), F.lit(0.0))).alias("score")))
     members = (assign.filter(F.col("team_position") == role).groupBy("cluster")
                .agg(F.array_sort(F.collect_list("champion_name")).alias("members")))
-    rank = Window.orderBy(F.col("score").desc(), "cluster")
+    rank = Window.orderBy(sort_key(F.col("score")).desc(), "cluster")
     return (scored.join(members, "cluster").withColumn("rank", F.row_number().over(rank))
             .filter(F.col("rank") <= 3)
             .select(F.col("rank").cast("int"), "cluster", "score", "members"))

@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchlens.functions.numeric import pct, ratio, round_half_away
+from matchlens.functions.numeric import pct, ratio, round_half_away, sort_key
 from matchlens.operators import matchups, role_models
 from matchlens.plans import aggregation_jobs, ingest_jobs
 from matchlens.plans.aggregation_jobs import (
@@ -248,7 +248,7 @@ def co_play_recommendation(spark: SparkSession, base_dir: str, k: int = 3) -> Da
         F.count_distinct("puuid").alias("players"),
         F.avg("other_games").alias("avg_games"))
     w = Window.partitionBy("team_position", "champion_name").orderBy(
-        F.col("weighted_score").desc(), "also_played")
+        sort_key(F.col("weighted_score")).desc(), "also_played")
     return (agg.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
             .select("team_position", "champion_name", F.col("rank").cast("int"), "also_played",
                     "weighted_score", "players", "avg_games"))
@@ -313,12 +313,12 @@ def similar_playstyle_players(spark: SparkSession, base_dir: str, puuid: str | N
     tnorm = sum(v * v for v in t) ** 0.5
     sim = F.try_divide(dot, norm * F.lit(tnorm))
     top = (glob.select("puuid", "champion_name", sim.alias("similarity"))
-           .orderBy(F.col("similarity").desc_nulls_last(), "puuid", "champion_name")
+           .orderBy(sort_key(F.col("similarity")).desc_nulls_last(), "puuid", "champion_name")
            .limit(top_rows))
     g = (top.groupBy("champion_name").agg(F.avg("similarity").alias("mean_similarity"),
                                           F.count(F.lit(1)).alias("rows"))
          .filter(F.col("rows") >= 3))
-    w = Window.orderBy(F.col("mean_similarity").desc(), "champion_name")
+    w = Window.orderBy(sort_key(F.col("mean_similarity")).desc(), "champion_name")
     return (g.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
             .select(F.col("rank").cast("int"), "champion_name", "mean_similarity", "rows"))
 
@@ -345,11 +345,11 @@ def recommend_all(player: DataFrame, similar: DataFrame, seeds_per_player: int =
              .join(seeds.select("puuid", "team_position", F.col("seed").alias("champion_name")),
                    ["puuid", "team_position", "champion_name"], "left_anti"))
     best = Window.partitionBy("puuid", "team_position", "champion_name").orderBy(
-        F.col("similarity").desc(), "seed_rank")
+        sort_key(F.col("similarity")).desc(), "seed_rank")
     dedup = (cands.withColumn("_r", F.row_number().over(best)).filter(F.col("_r") == 1)
              .select("puuid", "team_position", "champion_name",
                      F.col("similarity").alias("score"), F.col("seed").alias("source")))
-    rank_w = Window.partitionBy("puuid", "team_position").orderBy(F.col("score").desc(),
+    rank_w = Window.partitionBy("puuid", "team_position").orderBy(sort_key(F.col("score")).desc(),
                                                                   "champion_name")
     ranked = dedup.withColumn("rank", F.row_number().over(rank_w)).filter(F.col("rank") <= top_n)
     mine = player.select("puuid", "team_position", "champion_name",
@@ -452,7 +452,7 @@ WITH p AS (
 SELECT team_position, champion_name, rank::INTEGER AS rank, also_played, weighted_score,
   players, avg_games FROM (
   SELECT *, row_number() OVER (PARTITION BY team_position, champion_name
-                               ORDER BY weighted_score DESC, also_played) AS rank FROM agg
+                               ORDER BY round(weighted_score, 10) DESC, also_played) AS rank FROM agg
 ) WHERE rank <= 3
 """
 
@@ -490,11 +490,11 @@ RECOMMEND_ALL_PLAYERS_SQL = (
 ), best AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY puuid, team_position, champion_name
-                                 ORDER BY similarity DESC, seed_rank) AS r FROM cands
+                                 ORDER BY round(similarity, 10) DESC, seed_rank) AS r FROM cands
   ) WHERE r = 1
 ), ranked AS (
   SELECT *, row_number() OVER (PARTITION BY puuid, team_position
-                               ORDER BY similarity DESC, champion_name) AS rank FROM best
+                               ORDER BY round(similarity, 10) DESC, champion_name) AS rank FROM best
 )
 SELECT r.puuid, r.team_position, r.rank::INTEGER AS rank, r.champion_name,
   r.similarity AS score, r.seed AS source, p.win_rate AS player_win_rate,

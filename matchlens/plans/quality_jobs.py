@@ -168,17 +168,20 @@ def match_schema_discovery(spark: SparkSession, base_dir: str) -> DataFrame:
     """Key paths and JSON value types present in the chosen accepted documents.
 
     The raw text of each chosen copy is found by a semi-join on the copy's
-    (match_id, batch_file, ingested_at); each document is walked once in an
-    Arrow-batched Python task and the per-document counts are aggregated by
-    Spark. Identical twin rows of a chosen copy collapse to one document.
+    (match_id, batch_file, ingested_at); identical twin rows collapse to one
+    document; each document is walked once in an Arrow-batched Python task
+    (a small recursive helper) and Spark aggregates the counts.
     """
     keys = accepted_documents(spark, base_dir).select("match_id", "batch_file", "ingested_at")
     raw = read_table(spark, base_dir, "match_batches").select(
         "match_id", "batch_file", "ingested_at", "match_data")
-    chosen = raw.join(keys, ["match_id", "batch_file", "ingested_at"], "left_semi")
-    per_doc = (chosen.select("match_id", "match_data").mapInPandas(_key_paths, _PATH_SCHEMA)
-               .groupBy("match_id", "key_path", "value_type")
-               .agg(F.max("occurrences").alias("occurrences")))
+    # Identical twin rows share the join key; removing them reuses the join's
+    # partitioning on that key, so it adds no exchange.
+    chosen = (raw.join(keys, ["match_id", "batch_file", "ingested_at"], "left_semi")
+              .dropDuplicates(["match_id", "batch_file", "ingested_at"]))
+    per_doc = chosen.select("match_id", "match_data").mapInPandas(_key_paths, _PATH_SCHEMA)
+    # One row per document and (path, type): partial aggregation shrinks this to
+    # one row per path and type per task before the shuffle.
     return per_doc.groupBy("key_path", "value_type").agg(
         F.count(F.lit(1)).alias("documents"), F.sum("occurrences").alias("occurrences"))
 

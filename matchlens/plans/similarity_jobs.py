@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from matchlens.functions.numeric import sort_key
 from matchlens.functions.vectors import norm
 from matchlens.plans.player_jobs import standardized_profiles
 
@@ -102,7 +103,7 @@ def similar_profiles(profiles: DataFrame, k: int = 10, seed: int = 7) -> DataFra
     best = (cands.groupBy("team_position", "puuid", "champion_name", "other_puuid",
                           "other_champion").agg(F.max("similarity").alias("similarity")))
     w = Window.partitionBy("team_position", "puuid", "champion_name").orderBy(
-        F.col("similarity").desc(), "other_puuid", "other_champion")
+        sort_key(F.col("similarity")).desc(), "other_puuid", "other_champion")
     return (best.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
             .select("team_position", "puuid", "champion_name", F.col("rank").cast("int"),
                     "other_puuid", "other_champion", "similarity"))

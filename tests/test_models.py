@@ -78,7 +78,7 @@ def test_cluster_reports_agree_with_numpy(spark, folder):
         score = ((pts - centres[labels]) ** 2).sum(axis=1)
         for c in range(k):
             names = g["champion_name"].to_numpy()[labels == c]
-            order = sorted(zip(score[labels == c], names))[:3]
+            order = sorted(zip(np.round(score[labels == c], 10), names))[:3]
             got = reps[(reps.team_position == role) & (reps.cluster == c)].sort_values("rank")
             assert list(got["champion_name"]) == [n for _, n in order]
         dist = np.linalg.norm(centres[:, None] - centres[None], axis=2)
@@ -101,10 +101,11 @@ def test_similar_champions_brute_force(spark, folder):
         sim = (v @ v.T) / np.outer(nrm, nrm)
         names = list(x.index)
         for i, n in enumerate(names[:10]):
-            others = sorted(((-sim[i, j], names[j]) for j in range(len(names)) if j != i))[:5]
+            others = sorted(((-round(sim[i, j], 10), names[j]) for j in range(len(names))
+                             if j != i))[:5]
             mine = got[(got.team_position == role) & (got.champion_name == n)].sort_values("rank")
             assert list(mine["similar_champion"]) == [m for _, m in others]
-            assert np.allclose(mine["similarity"], [-s for s, _ in others])
+            assert np.allclose(mine["similarity"], [sim[i, names.index(m)] for _, m in others])
 
 
 def test_dbscan_core_points_and_noise(spark, folder):
