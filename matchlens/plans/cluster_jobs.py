@@ -110,11 +110,15 @@ def flatten_pairs(df: DataFrame, k: int = TOP_FEATURES) -> DataFrame:
     return df.select(*[c for c in df.columns if c not in ("strengths", "weaknesses")], *cols)
 
 
-def write_cluster_outputs(spark: SparkSession, base_dir: str, out_dir: str) -> None:
-    """Write per-role cluster profiles and champion residual tables as CSV (flattened)."""
-    flatten_pairs(cluster_profiles(spark, base_dir)).write.mode("overwrite").partitionBy(
+def write_cluster_outputs(spark: SparkSession, base_dir: str, out_dir: str,
+                          mode: str = "errorifexists") -> None:
+    """Write per-role cluster profiles and champion residual tables as CSV (flattened).
+
+    `mode` is the Spark save mode; pass "overwrite" to replace earlier outputs.
+    """
+    flatten_pairs(cluster_profiles(spark, base_dir)).write.mode(mode).partitionBy(
         "team_position").option("header", True).csv(f"{out_dir}/cluster_profiles")
-    flatten_pairs(role_clustering_job(spark, base_dir)).write.mode("overwrite").partitionBy(
+    flatten_pairs(role_clustering_job(spark, base_dir)).write.mode(mode).partitionBy(
         "team_position").option("header", True).csv(f"{out_dir}/champion_residuals")
 
 

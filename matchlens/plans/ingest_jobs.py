@@ -90,16 +90,17 @@ def quarantine(spark: SparkSession, base_dir: str, queue_id: int = ingest.RANKED
 
 def write_ingest_tables(spark: SparkSession, base_dir: str, out_dir: str,
                         queue_id: int = ingest.RANKED_SOLO_QUEUE,
-                        patch: str = ingest.CURRENT_PATCH) -> None:
+                        patch: str = ingest.CURRENT_PATCH, mode: str = "errorifexists") -> None:
     """Write participants (by patch and role), teams (by patch) and the quarantine log.
 
-    Overwrite mode makes a rerun over the same input leave the tables unchanged.
+    The tables are a pure function of the input, so a rerun with
+    mode="overwrite" leaves them unchanged; the default refuses to replace them.
     """
     (participants(spark, base_dir, (queue_id,), patch).drop("team_rows")
-     .write.mode("overwrite").partitionBy("patch", "role_key").parquet(f"{out_dir}/participants"))
+     .write.mode(mode).partitionBy("patch", "role_key").parquet(f"{out_dir}/participants"))
     (teams(spark, base_dir, (queue_id,), patch)
-     .write.mode("overwrite").partitionBy("patch").parquet(f"{out_dir}/teams"))
-    quarantine(spark, base_dir, queue_id, patch).write.mode("overwrite").json(
+     .write.mode(mode).partitionBy("patch").parquet(f"{out_dir}/teams"))
+    quarantine(spark, base_dir, queue_id, patch).write.mode(mode).json(
         f"{out_dir}/quarantine")
 
 

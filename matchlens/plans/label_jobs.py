@@ -81,9 +81,9 @@ def label_generation_job(spark: SparkSession, base_dir: str,
     return labels.latest_labels(labels.parse_lines(answers))
 
 
-def write_labels(parsed: DataFrame, out_dir: str) -> None:
-    """Entity and cluster label tables as Parquet partitioned by role."""
-    parsed.write.mode("overwrite").partitionBy("kind", "role").parquet(out_dir)
+def write_labels(parsed: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
+    """Entity and cluster label tables as Parquet partitioned by role (Spark save `mode`)."""
+    parsed.write.mode(mode).partitionBy("kind", "role").parquet(out_dir)
 
 
 # Reference SQL (DuckDB) used to test the score parsing.

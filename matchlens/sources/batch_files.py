@@ -64,7 +64,7 @@ def snake_case_rewrite(raw: DataFrame) -> DataFrame:
                       snake_json(F.col("match_data")).alias("match_data"), "ingested_at")
 
 
-def write_per_file(df: DataFrame, out_dir: str) -> None:
+def write_per_file(df: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
     """One quoted CSV with header per input batch file, under a folder named by it."""
-    (df.repartition("batch_file").write.mode("overwrite").partitionBy("batch_file")
+    (df.repartition("batch_file").write.mode(mode).partitionBy("batch_file")
      .option("header", True).option("quoteAll", True).option("escape", '"').csv(out_dir))

@@ -17,17 +17,19 @@ setting the same DataFrames are returned unmaterialised.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from matchlens.operators import ingest
 from matchlens.sources.tables import read_table
 
-LAYOUT_VERSION = "silver-v3"
+LAYOUT_VERSION = "silver-v4"
 
 # Acceptance rules prepared in every build: ranked solo queue, and the queue
 # sets a player profile may draw on (draft, ranked with flex, all three).
@@ -67,12 +69,28 @@ def _fingerprint(raw: DataFrame, base_dir: str, rules: str) -> str:
     return h.hexdigest()[:20]
 
 
-def _complete(spark: SparkSession, path: str) -> bool:
+def _complete_build(spark: SparkSession, folder: str) -> str | None:
+    """The first complete build below `folder` (one with a completion marker), if any.
+
+    Every build writes into a folder of its own and marks completion last, so
+    an interrupted build is never read and nothing is ever overwritten.
+    """
     try:
-        spark.read.text(f"{path}/_SUCCESS")
-        return True
+        marks = (spark.read.text(f"{folder}/build-*/complete")
+                 .select(F.input_file_name().alias("f")).distinct().collect())
     except AnalysisException:
-        return False
+        return None
+    builds = sorted({m.f.rsplit("/complete/", 1)[0] for m in marks})
+    return builds[0] if builds else None
+
+
+def _new_build(folder: str) -> str:
+    return f"{folder}/build-{uuid.uuid4().hex}"
+
+
+def _mark_complete(spark: SparkSession, build: str) -> None:
+    spark.createDataFrame([(build,)], "build string").coalesce(1).write.mode(
+        "errorifexists").text(f"{build}/complete")
 
 
 _SESSION_CACHE: dict[tuple[int, str], Silver] = {}
@@ -116,23 +134,26 @@ def _build_lazy(raw: DataFrame, sets, patch: str) -> Silver:
                   ingest.teams_table(documents))
 
 
-def _build_materialised(spark: SparkSession, raw: DataFrame, path: str, sets,
+def _build_materialised(spark: SparkSession, raw: DataFrame, folder: str, sets,
                         patch: str) -> Silver:
     names = ["statuses", "documents", "participants", "teams"]
-    if not all(_complete(spark, f"{path}/{n}") for n in names):
+    path = _complete_build(spark, folder)
+    if path is None:
+        path = _new_build(folder)
         classified, statuses = _frames(raw)
         classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            statuses.write.mode("overwrite").parquet(f"{path}/statuses")
+            statuses.write.mode("errorifexists").parquet(f"{path}/statuses")
             (ingest.documents_table(ingest.first_copies(classified, sets, patch))
-             .write.mode("overwrite").partitionBy("patch").parquet(f"{path}/documents"))
+             .write.mode("errorifexists").partitionBy("patch").parquet(f"{path}/documents"))
         finally:
             classified.unpersist()
         documents = spark.read.parquet(f"{path}/documents")
-        (ingest.participants_table(documents)
-         .write.mode("overwrite").partitionBy("patch", "role_key").parquet(f"{path}/participants"))
-        ingest.teams_table(documents).write.mode("overwrite").partitionBy("patch").parquet(
+        (ingest.participants_table(documents).write.mode("errorifexists")
+         .partitionBy("patch", "role_key").parquet(f"{path}/participants"))
+        ingest.teams_table(documents).write.mode("errorifexists").partitionBy("patch").parquet(
             f"{path}/teams")
+        _mark_complete(spark, path)
     return Silver(*(spark.read.parquet(f"{path}/{n}") for n in names))
 
 
@@ -154,10 +175,13 @@ def derived_table(spark: SparkSession, base_dir: str, name: str, version: str,
     for t in inputs:
         for f in sorted(read_table(spark, base_dir, t).inputFiles()):
             h.update(f.encode())
-    path = f"{root}/derived/{name}-{h.hexdigest()[:20]}"
-    key = (id(spark), path)
+    folder = f"{root}/derived/{name}-{h.hexdigest()[:20]}"
+    key = (id(spark), folder)
     if key not in _DERIVED_CACHE:
-        if not _complete(spark, path):
-            build().write.mode("overwrite").parquet(path)
-        _DERIVED_CACHE[key] = spark.read.parquet(path)
+        path = _complete_build(spark, folder)
+        if path is None:
+            path = _new_build(folder)
+            build().write.mode("errorifexists").parquet(f"{path}/table")
+            _mark_complete(spark, path)
+        _DERIVED_CACHE[key] = spark.read.parquet(f"{path}/table")
     return _DERIVED_CACHE[key]

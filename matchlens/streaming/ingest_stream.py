@@ -12,20 +12,24 @@ each micro-batch in `foreachBatch`:
 * hourly per champion-role counts of the new participants are appended, each
   row flagged on time when it arrived within three days after its hour closed.
 
-Every output of micro-batch `b` is written to its own `batch=b` partition
-with overwrite, so replaying a batch after a crash rewrites the same files:
-together with the checkpointed source offsets this gives exactly-once
-results across any number of stops and restarts.
+Every output of micro-batch `b` goes to a fresh `batch=b/attempt=<id>`
+folder, and a commit marker for (b, attempt) is written last. Readers keep
+one committed attempt per batch, so a batch replayed after a crash (the
+checkpointed source offsets replay exactly the unfinished batch) is counted
+once and no file is ever removed: exactly-once results across any number of
+stops and restarts.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from matchlens.operators import ingest
 
@@ -68,23 +72,44 @@ class StreamOutputs:
     def hourly(self) -> str:
         return f"{self.root}/hourly_counts"
 
+    @property
+    def commits(self) -> str:
+        return f"{self.root}/commits"
+
 
 # Microsecond timestamps in the JSON lines of the dead-letter log.
 JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 JSON_LOCAL_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
-def _write(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
-    (df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").option("timestampFormat", JSON_TIME_FORMAT)
+def _write(df: DataFrame, path: str, batch_id: int, attempt: str, fmt: str = "parquet") -> None:
+    (df.write.mode("errorifexists").option("timestampFormat", JSON_TIME_FORMAT)
      .option("timestampNTZFormat", JSON_LOCAL_TIME_FORMAT)
-     .partitionBy("batch").format(fmt).save(path))
+     .format(fmt).save(f"{path}/batch={batch_id}/attempt={attempt}"))
+
+
+def _committed(spark: SparkSession, out: StreamOutputs) -> DataFrame:
+    """One committed attempt per micro-batch (the first, if a replay committed again)."""
+    try:
+        commits = spark.read.parquet(out.commits)
+    except AnalysisException:
+        return spark.createDataFrame([], "batch int, attempt string")
+    return commits.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+
+
+def _read(spark: SparkSession, out: StreamOutputs, path: str, fmt: str = "parquet",
+          schema: str | None = None) -> DataFrame:
+    reader = spark.read.format(fmt).option("timestampFormat", JSON_TIME_FORMAT).option(
+        "timestampNTZFormat", JSON_LOCAL_TIME_FORMAT)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(path).join(_committed(spark, out), ["batch", "attempt"], "left_semi")
 
 
 def _earlier_keys(spark: SparkSession, out: StreamOutputs, batch_id: int) -> DataFrame:
     try:
-        keys = spark.read.parquet(out.keys)
-    except Exception:
+        keys = _read(spark, out, out.keys)
+    except AnalysisException:
         return spark.createDataFrame([], "match_id string")
     return keys.filter(F.col("batch") < batch_id).select("match_id")
 
@@ -94,6 +119,7 @@ def process_batch(batch: DataFrame, batch_id: int, out: StreamOutputs,
                   patch: str = ingest.CURRENT_PATCH) -> None:
     """Route one micro-batch to the dead-letter, participant, key, copy and count sinks."""
     spark = batch.sparkSession
+    attempt = "a" + uuid.uuid4().hex
     classified = ingest.classify_raw(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         status = (F.when(F.col("pre_status") != "parsed", F.col("pre_status"))
@@ -106,7 +132,7 @@ def process_batch(batch: DataFrame, batch_id: int, out: StreamOutputs,
         _write(rows.filter(F.col("status") != "pass").select(
             F.lit("match_data").alias("req_type"), F.col("match_id").alias("request_id"),
             F.col("status").alias("error_msg"), "batch_file", "ingested_at"),
-            out.dead_letter, batch_id, "json")
+            out.dead_letter, batch_id, attempt, "json")
 
         passing = rows.filter(F.col("status") == "pass")
         ranked = passing.withColumn("_copy", ingest.copy_rank())
@@ -116,12 +142,12 @@ def process_batch(batch: DataFrame, batch_id: int, out: StreamOutputs,
         seen_before = firsts.join(earlier, "match_id", "left_semi")
         copies = ranked.filter(F.col("_copy") > 1).unionByName(
             seen_before.withColumn("_copy", F.lit(1))).select("match_id", "ingested_at")
-        _write(copies, out.copies, batch_id)
+        _write(copies, out.copies, batch_id, attempt)
 
         new = new.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             _write(new.select("match_id", F.col("ingested_at").alias("first_ingested_at"),
-                              "batch_file"), out.keys, batch_id)
+                              "batch_file"), out.keys, batch_id, attempt)
             docs = ingest.documents_table(new.withColumn(
                 "accepted_for", F.array(F.lit(ingest.acceptance_key((queue_id,))))))
             parts = (ingest.participants_table(docs)
@@ -131,7 +157,7 @@ def process_batch(batch: DataFrame, batch_id: int, out: StreamOutputs,
                              F.col("ingested_at").alias("first_ingested_at")))
             parts = parts.persist(StorageLevel.MEMORY_AND_DISK)
             try:
-                _write(parts, out.participants, batch_id)
+                _write(parts, out.participants, batch_id, attempt)
                 window_start = F.date_trunc("hour", F.col("game_creation"))
                 deadline = window_start + F.expr("INTERVAL 1 HOUR") + F.expr(
                     f"INTERVAL {LATE_AFTER_HOUR}")
@@ -141,13 +167,15 @@ def process_batch(batch: DataFrame, batch_id: int, out: StreamOutputs,
                        .agg(F.count_if(on_time).alias("games"),
                             F.count_if(on_time & F.col("win")).alias("wins"),
                             F.count_if(~on_time).alias("late_rows")),
-                       out.hourly, batch_id)
+                       out.hourly, batch_id, attempt)
             finally:
                 parts.unpersist()
         finally:
             new.unpersist()
     finally:
         classified.unpersist()
+    spark.createDataFrame([(batch_id, attempt)], "batch int, attempt string").write.mode(
+        "errorifexists").parquet(f"{out.commits}/batch={batch_id}/attempt={attempt}")
 
 
 def run_ingest_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
@@ -177,18 +205,18 @@ def run_ingest_stream(spark: SparkSession, landing_dir: str, out_dir: str, check
 
 def ingested_participants(spark: SparkSession, out_dir: str) -> DataFrame:
     """The participant table appended by the stream."""
-    return spark.read.parquet(StreamOutputs(out_dir).participants).select(
+    out = StreamOutputs(out_dir)
+    return _read(spark, out, out.participants).select(
         "match_id", "participant_id", "puuid", "champion_name", "team_position", "win",
         "first_ingested_at")
 
 
 def dead_letters(spark: SparkSession, out_dir: str) -> DataFrame:
     """The dead-letter log: one line per rejected raw row."""
-    reader = (spark.read.schema("req_type string, request_id string, error_msg string, "
-                                "batch_file string, ingested_at timestamp_ntz, batch int")
-              .option("timestampFormat", JSON_TIME_FORMAT)
-              .option("timestampNTZFormat", JSON_LOCAL_TIME_FORMAT))
-    return reader.json(StreamOutputs(out_dir).dead_letter).select(
+    out = StreamOutputs(out_dir)
+    schema = ("req_type string, request_id string, error_msg string, batch_file string, "
+              "ingested_at timestamp_ntz, batch int, attempt string")
+    return _read(spark, out, out.dead_letter, "json", schema).select(
         "req_type", "request_id", "error_msg", "batch_file", "ingested_at")
 
 
@@ -196,8 +224,8 @@ def dedup_report(spark: SparkSession, out_dir: str,
                  horizon_days: int = DEDUP_HORIZON_DAYS) -> DataFrame:
     """Per ingested match: first arrival, copies within the horizon and late copies."""
     out = StreamOutputs(out_dir)
-    keys = spark.read.parquet(out.keys).select("match_id", "first_ingested_at", "batch_file")
-    copies = spark.read.parquet(out.copies).select("match_id", "ingested_at")
+    keys = _read(spark, out, out.keys).select("match_id", "first_ingested_at", "batch_file")
+    copies = _read(spark, out, out.copies).select("match_id", "ingested_at")
     horizon = F.col("first_ingested_at") + F.expr(f"INTERVAL {horizon_days} DAYS")
     counts = (copies.join(keys.select("match_id", "first_ingested_at"), "match_id")
               .groupBy("match_id")
@@ -212,7 +240,8 @@ def dedup_report(spark: SparkSession, out_dir: str,
 
 def hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Hourly games per champion-role by game start, with the late rows reported beside."""
-    h = spark.read.parquet(StreamOutputs(out_dir).hourly)
+    out = StreamOutputs(out_dir)
+    h = _read(spark, out, out.hourly)
     return (h.groupBy("window_start", "champion_name", "team_position")
             .agg(F.sum("games").cast("long").alias("games"),
                  F.sum("wins").cast("long").alias("wins"),
