@@ -239,3 +239,13 @@ def merged_fact(participants: DataFrame) -> DataFrame:
             .withColumn("_team", F.explode_outer("team_rows"))
             .select("*", F.col("_team").isNotNull().alias("has_team_row"), *obj_cols)
             .drop("_team", "team_rows"))
+
+
+def slim_array(col: str, fields: Iterable[str]) -> Column:
+    """An array of structs narrowed to `fields`.
+
+    Extracting each field as an array (`participants.kills`) lets Parquet read
+    only those nested columns; higher-order functions over the whole struct
+    array would read every field of every element.
+    """
+    return F.arrays_zip(*[F.col(f"{col}.{f}").alias(f) for f in fields])

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.functions.text import trim_ws
+from matchlens.operators.ingest import slim_array
 
 OPPONENT_ERROR = "Opp Champ Error"
 
@@ -26,9 +27,12 @@ def _role_rows(participants: Column) -> Column:
         p["champion_name"].alias("champion_name"), p["win"].alias("win"))))
 
 
+PAIR_FIELDS = ["team_id", "team_position", "champion_name", "win", "participant_id"]
+
+
 def lane_pairs(documents: DataFrame) -> DataFrame:
     """One row per ordered pair of rows of the same match and role on different teams."""
-    rows = _role_rows(F.col("participants"))
+    rows = _role_rows(slim_array("participants", PAIR_FIELDS))
 
     def opponents(a):
         return F.transform(
@@ -60,7 +64,7 @@ def lane_opponents(documents: DataFrame) -> DataFrame:
     In a (match, role) group of exactly two rows the opponent is the other
     row's champion; any other group size gives OPPONENT_ERROR for every row.
     """
-    with_role = F.filter("participants", lambda p: F.coalesce(
+    with_role = F.filter(slim_array("participants", PAIR_FIELDS), lambda p: F.coalesce(
         F.length(trim_ws(p["team_position"])) > 0, F.lit(False)))
     indexed = F.transform(with_role, lambda p, i: F.struct(i.alias("i"), p.alias("p")))
 

@@ -229,3 +229,9 @@ SELECT match_id, team_id, win, baron_first, baron_kills, champion_first, champio
   rift_herald_first, rift_herald_kills, tower_first, tower_kills
 FROM teams
 """
+
+QUARANTINE_LOG_SQL = ACCEPTED_MATCHES_SQL + """
+SELECT 'match_data' AS req_type, match_id AS request_id, status AS error_msg, batch_file,
+  ingested_at
+FROM checked WHERE status <> 'pass'
+"""

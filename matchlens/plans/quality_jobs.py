@@ -28,7 +28,11 @@ def match_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     Participant conditions are counted inside each document with higher-order
     functions, so the whole summary is one narrow scan plus a global sum.
     """
-    d = accepted_documents(spark, base_dir)
+    d = accepted_documents(spark, base_dir).select(
+        ingest.slim_array("participants", [
+            "team_position", "individual_position", "magic_damage_dealt_to_champions",
+            "physical_damage_dealt_to_champions", "true_damage_dealt_to_champions",
+            "total_damage_dealt_to_champions", "challenges"]).alias("participants"))
 
     def count_where(cond) -> F.Column:
         return F.sum(F.size(F.filter("participants", lambda p: F.coalesce(cond(p), F.lit(False)))))
@@ -58,8 +62,11 @@ def match_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def match_cardinality_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted matches without ten participants and two teams (narrow, per document)."""
     d = accepted_documents(spark, base_dir)
-    return (d.select("match_id", F.size("participants").alias("participants"),
-                     F.size("teams").alias("teams"))
+    # Sizes of one-field arrays: the scan reads a single nested column per array.
+    return (d.select("match_id",
+                     F.coalesce(F.size("participants.participant_id"), F.lit(0))
+                     .alias("participants"),
+                     F.coalesce(F.size("teams.team_id"), F.lit(0)).alias("teams"))
             .filter((F.col("participants") != 10) | (F.col("teams") != 2)))
 
 
@@ -72,7 +79,9 @@ def first_event_holder_check(spark: SparkSession, base_dir: str) -> DataFrame:
     Holders are counted inside each document with higher-order functions, so
     the check is a narrow scan of the documents table.
     """
-    d = accepted_documents(spark, base_dir)
+    d = accepted_documents(spark, base_dir).select(
+        "match_id", ingest.slim_array("participants", PARTICIPANT_FLAGS).alias("participants"),
+        ingest.slim_array("teams", ["objectives"]).alias("teams"))
 
     def holder(flag):
         return lambda p: F.coalesce(p[flag], F.lit(False))
