@@ -472,3 +472,42 @@ FROM groups g CROSS JOIN tag_list t
 LEFT JOIN counts c ON c.champion_name = g.champion_name AND c.team_position = g.team_position
   AND c.tag = t.tag
 """
+
+
+def write_aggregation_outputs(spark: SparkSession, base_dir: str, out_dir: str,
+                              patch: str = ingest.CURRENT_PATCH,
+                              mode: str = "errorifexists") -> None:
+    """Write the champion x role, champion x role x player and matchup tables.
+
+    All three land in one table partitioned by patch, granularity and role, so
+    readers prune to exactly the slice they need. The job fails with a clear
+    message, before writing, when a role has no participant rows.
+    """
+    from matchlens.plans.player_jobs import matchup_stats
+
+    counts = {r[0]: r[1] for r in participants(spark, base_dir, patch=patch)
+              .groupBy("team_position").count().collect()}
+    aggregate.require_roles(counts)
+    outputs = {
+        "champion_x_role": champion_role_aggregation(spark, base_dir),
+        "champion_x_role_x_user": champion_role_player_aggregation(spark, base_dir),
+        "matchups": matchup_stats(spark, base_dir),
+    }
+    for granularity, df in outputs.items():
+        (df.withColumn("patch", F.lit(patch)).withColumn("granularity", F.lit(granularity))
+         .withColumn("role", F.col("team_position"))
+         .write.mode(mode).partitionBy("patch", "granularity", "role")
+         .parquet(f"{out_dir}/{granularity}"))
+
+
+def write_item_tag_lookup(spark: SparkSession, base_dir: str, path: str,
+                          mode: str = "errorifexists") -> None:
+    """The finished-item lookup as one JSON object from item id to tag list.
+
+    The catalogue is small and bounded, so the object is assembled by one
+    aggregation into a single row.
+    """
+    lookup = item_lookup(spark, base_dir)
+    obj = lookup.agg(F.to_json(F.map_from_entries(F.collect_list(
+        F.struct(F.col("item_id").cast("string"), "tags")))).alias("value"))
+    obj.coalesce(1).write.mode(mode).text(path)

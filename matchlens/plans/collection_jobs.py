@@ -230,3 +230,16 @@ SELECT match_id, row_number, batch_no,
     || max(row_number) OVER (PARTITION BY batch_no) || '.csv' AS file_name
 FROM batched
 """
+
+
+def write_batch_files(spark: SparkSession, base_dir: str, out_dir: str,
+                      rows_per_file: int = 100, mode: str = "errorifexists") -> None:
+    """One CSV per roll-over batch, in a folder named by the batch's file name."""
+    numbered = batch_file_rollover(spark, base_dir, rows_per_file)
+    docs = read_table(spark, base_dir, "match_batches")
+    keys = accepted_documents(spark, base_dir).select("match_id", "batch_file", "ingested_at")
+    rows = (docs.join(keys, ["match_id", "batch_file", "ingested_at"], "left_semi")
+            .dropDuplicates(["match_id"]).join(numbered, "match_id"))
+    (rows.select("summoner_id", "puuid", "match_id", "match_data", "file_name")
+     .repartition("file_name").write.mode(mode).partitionBy("file_name")
+     .option("header", True).option("quoteAll", True).option("escape", '"').csv(out_dir))

@@ -368,15 +368,34 @@ def recommend_all_players(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def recommendation_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One nested JSON payload per player and role: seeds, recommendations, win rates."""
-    recs = recommend_all_players(spark, base_dir)
-    item = F.struct("rank", "champion_name", "score", "source", "player_win_rate", "player_games")
+    """One nested JSON payload per player and role: seeds, recommendations, win rates.
+
+    Each recommendation carries its parsed entity label (description, tags)
+    and its cluster with the cluster's label when those exist.
+    """
+    from matchlens.plans.cluster_jobs import assignment
+    from matchlens.plans.label_jobs import parse_label_lines
+
+    labels = parse_label_lines(spark, base_dir)
+    entity = labels.filter(F.col("kind") == "entity").select(
+        F.col("role").alias("team_position"), F.col("champion_key").alias("champion_name"),
+        F.col("description"), F.col("tags"))
+    cluster_labels = labels.filter(F.col("kind") == "cluster").select(
+        F.col("role").alias("team_position"), "cluster",
+        F.col("description").alias("cluster_description"), F.col("tags").alias("cluster_tags"))
+    recs = (recommend_all_players(spark, base_dir)
+            .join(entity, ["team_position", "champion_name"], "left")
+            .join(assignment(spark, base_dir), ["team_position", "champion_name"], "left")
+            .join(cluster_labels, ["team_position", "cluster"], "left"))
+    item = F.struct("rank", "champion_name", "score", "source", "player_win_rate", "player_games",
+                    "description", "tags", "cluster", "cluster_description", "cluster_tags")
     return (recs.groupBy("puuid", "team_position")
             .agg(F.first("seeds").alias("seeds"),
                  F.array_sort(F.collect_list(item)).alias("recommendations"))
             .select("puuid", "team_position",
                     F.to_json(F.struct("puuid", F.col("team_position").alias("role"), "seeds",
-                                       "recommendations")).alias("payload")))
+                                       "recommendations"),
+                              {"ignoreNullFields": "false"}).alias("payload")))
 
 
 
@@ -549,3 +568,12 @@ UNION ALL SELECT 'Draft', champion_name, q400 FROM g WHERE q400 >= 1
 UNION ALL SELECT 'All Queues', champion_name, q400 + q420 + q440 FROM g
   WHERE q400 + q420 + q440 >= 1
 """
+
+
+def write_counter_matrices(spark: SparkSession, base_dir: str, out_dir: str,
+                           mode: str = "errorifexists") -> None:
+    """Per role, the win-rate and game-count matrices as CSV with a header."""
+    for role in ("TOP", "JUNGLE", "MIDDLE", "BOTTOM", "UTILITY"):
+        win, games = counter_matrices(spark, base_dir, role)
+        win.write.mode(mode).option("header", True).csv(f"{out_dir}/{role}/win_rate")
+        games.write.mode(mode).option("header", True).csv(f"{out_dir}/{role}/games")
