@@ -157,6 +157,9 @@ def full_measure_catalogue_aggregation(spark: SparkSession, base_dir: str) -> Da
     aggs = aggregate.catalogue_aggregates(numeric, flags, CHALLENGE_COLUMNS,
                                           ingest.SNAKE_OBJECTIVES,
                                           list(lookups.SUMMONER_SPELLS.values()), tags, extra)
+    # A fully stacked item in time counts as 1 when the challenge value is positive.
+    stacked = F.when(F.col("challenges_mejais_full_stack_in_time") > 0, 1).otherwise(0)
+    aggs.append(("pct_of_games_with_fully_stacked_mejais", F.avg(stacked) * 100.0))
     return aggregate.catalogue_measures(e, aggs, tags)
 
 
@@ -511,3 +514,22 @@ def write_item_tag_lookup(spark: SparkSession, base_dir: str, path: str,
     obj = lookup.agg(F.to_json(F.map_from_entries(F.collect_list(
         F.struct(F.col("item_id").cast("string"), "tags")))).alias("value"))
     obj.coalesce(1).write.mode(mode).text(path)
+
+
+def read_aggregation(spark: SparkSession, out_dir: str, granularity: str,
+                     role: str | None = None, patch: str | None = None) -> DataFrame:
+    """Read one granularity of the written aggregation outputs, pruned to a role and patch."""
+    df = spark.read.parquet(f"{out_dir}/{granularity}")
+    if patch is not None:
+        df = df.filter(F.col("patch") == patch)
+    if role is not None:
+        df = df.filter(F.col("role") == role)
+    return df
+
+
+def read_item_tag_lookup(spark: SparkSession, path: str) -> DataFrame:
+    """Read a written item lookup object back into (item_id, tags) rows."""
+    text = spark.read.text(path)
+    parsed = text.select(F.from_json("value", "map<string,array<string>>").alias("m"))
+    return parsed.select(F.explode("m").alias("item_id", "tags")).select(
+        F.col("item_id").cast("int"), "tags")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from matchlens.functions.text import normalise_name, snake_case_col, spelling_similarity
@@ -224,3 +226,26 @@ def test_spelling_similarity_counts_code_points(spark):
     row = spark.range(1).select(spelling_similarity(F.lit("日本"), F.lit("日")).alias("s"),
                                 normalise_name(F.lit("  Miss\t Fortune ")).alias("n")).first()
     assert row.s == 50.0 and row.n == "miss fortune"
+
+
+def test_column_helpers(spark):
+    from matchlens.operators import columns
+    df = spark.createDataFrame([("TOP", "Aar", 5, "5000.0", None), ("TOP", "Sir", 3, "2500", 2.0),
+                                ("MID", "You", 1, "x", 4.0)],
+                               "teamPosition string, championName string, games int, "
+                               "winrate string, v double")
+    out, mapping = columns.normalize_schema(df, ["role", "champion", "win_rate", "cluster_id"])
+    assert mapping == {"role": "teamPosition", "champion": "championName",
+                       "win_rate": "winrate", "cluster_id": None}
+    assert {"role", "champion", "win_rate"} <= set(out.columns)
+    with pytest.raises(ValueError, match="cluster_id, user_id"):
+        columns.require_columns(out, ["role", "cluster_id", "user_id"], "recommend")
+    rates = {r.champion: r.win_rate for r in columns.normalize_rate(out, "win_rate").collect()}
+    assert rates == {"Aar": 50.0, "Sir": 25.0, "You": None}
+    filled = {r.champion: r.v for r in columns.impute_mean(out, ["v"], ["role"]).collect()}
+    assert filled == {"Aar": 2.0, "Sir": 2.0, "You": 4.0}
+    row = spark.range(1).select(
+        columns.format_feature_name(F.lit("avg_gold_per_minute")).alias("a"),
+        columns.format_feature_name(F.lit("pct_first_blood")).alias("b"),
+        columns.team_from_participant(F.lit(6)).alias("t")).first()
+    assert (row.a, row.b, row.t) == ("Gold Per Minute", "% First Blood", 200)

@@ -23,6 +23,9 @@ def test_aggregation_outputs_partitioned_by_patch_granularity_role(spark):
         aggregation_jobs.champion_role_aggregation(spark, d)
         .filter(F.col("team_position") == "TOP").count())
     assert spark.read.parquet(f"{out}/matchups").select("granularity").first()[0] == "matchups"
+    top = aggregation_jobs.read_aggregation(spark, out, "champion_x_role_x_user", "TOP", "15.6")
+    assert top.count() > 0 and {r[0] for r in top.select("team_position").distinct().collect()} == {
+        "TOP"}
     with pytest.raises(Exception):
         aggregation_jobs.write_aggregation_outputs(spark, d, out)
 
@@ -40,6 +43,8 @@ def test_item_lookup_json_object(spark):
     obj = json.loads(text)
     assert obj["0"] == []
     assert len(obj) == aggregation_jobs.item_tag_lookup(spark, d).count()
+    back = {r.item_id: r.tags for r in aggregation_jobs.read_item_tag_lookup(spark, path).collect()}
+    assert back == {r.item_id: r.tags for r in aggregation_jobs.item_tag_lookup(spark, d).collect()}
 
 
 def test_batch_files_and_counter_matrices(spark):
