@@ -99,3 +99,53 @@ WITH s AS (
 SELECT *, row_number() OVER (PARTITION BY batch_no ORDER BY score DESC, response_id)::INTEGER
   AS rank FROM s
 """
+
+CHAMPION_ALIAS_MAP_SQL = r"""
+WITH c AS (
+  SELECT champion_id::INTEGER AS champion_id, champion_key, display_name,
+    array_to_string(list_transform(
+      list_filter(regexp_split_to_array(strip_accents(display_name), '[^A-Za-z0-9]+'),
+                  lambda p: p <> ''),
+      lambda p: upper(p[1]) || p[2:]), '') AS compact_name
+  FROM champion_catalog
+)
+SELECT champion_id, champion_key, display_name, compact_name,
+  compact_name = champion_key AS key_matches
+FROM c
+"""
+
+PARSE_LABEL_LINES_SQL = r"""
+WITH split AS (
+  SELECT kind, role, response_id, received_at, string_split(response_text, chr(10)) AS l
+  FROM label_responses WHERE kind IN ('entity', 'cluster')
+), lines AS (
+  SELECT kind, role, response_id, received_at, i AS line_no,
+    try(regexp_replace(l[i + 1], '^\s+|\s+$', '', 'g')::JSON) AS j
+  FROM split, range(len(l)) AS t(i)
+), objs AS (
+  SELECT *, j->>'$.id' AS id FROM lines
+  WHERE j IS NOT NULL AND json_type(j) = 'OBJECT'
+    AND coalesce(json_type(j, '$.id'), '') = 'VARCHAR' AND length(j->>'$.id') > 0
+), labelled AS (
+  SELECT kind, role, id, response_id, received_at, line_no,
+    CASE WHEN coalesce(json_type(j, '$.description'), '') = 'VARCHAR'
+         THEN j->>'$.description' ELSE '' END AS description,
+    CASE WHEN coalesce(json_type(j, '$.tags'), '') = 'ARRAY'
+         THEN coalesce(list_transform(
+                list_filter(json_extract(j, '$.tags[*]'), lambda x: json_type(x) = 'VARCHAR'),
+                lambda x: x->>'$'), [])[1:7]
+         ELSE [] END AS tags
+  FROM objs
+), best AS (
+  SELECT *, row_number() OVER (PARTITION BY kind, role, id
+                               ORDER BY received_at DESC, response_id DESC, line_no DESC) AS r
+  FROM labelled
+)
+SELECT kind, role, id,
+  CASE WHEN kind = 'entity' AND contains(id, '__') THEN split_part(id, '__', 1) END
+    AS champion_key,
+  CASE WHEN kind = 'cluster' THEN TRY_CAST(regexp_extract(id, '(\d+)', 1) AS INTEGER) END
+    AS cluster,
+  description, tags, response_id
+FROM best WHERE r = 1
+"""

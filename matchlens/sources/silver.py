@@ -89,8 +89,8 @@ def _new_build(folder: str) -> str:
 
 
 def _mark_complete(spark: SparkSession, build: str) -> None:
-    spark.createDataFrame([(build,)], "build string").coalesce(1).write.mode(
-        "errorifexists").text(f"{build}/complete")
+    spark.range(1).select(F.lit(build).alias("build")).write.mode("errorifexists").text(
+        f"{build}/complete")
 
 
 _SESSION_CACHE: dict[tuple[int, str], Silver] = {}

@@ -81,6 +81,8 @@ CASES = [
      ["champion_name"]),
     ("player_queue_eligibility", P.player_queue_eligibility, P.PLAYER_QUEUE_ELIGIBILITY_SQL,
      ["queue_type", "champion_name"]),
+    ("champion_alias_map", L.champion_alias_map, L.CHAMPION_ALIAS_MAP_SQL, ["champion_id"]),
+    ("parse_label_lines", L.parse_label_lines, L.PARSE_LABEL_LINES_SQL, ["kind", "role", "id"]),
 ]
 
 
