@@ -1,11 +1,13 @@
 """Approximate nearest player-champion profiles with random-hyperplane LSH.
 
 Profiles (standardized per role) are unit-normalised; each of B bands hashes
-a profile to R sign bits of random hyperplanes, so profiles with a small
-angle share a band bucket with high probability. Each bucket is ranked in
-its own task (exact cosine within the bucket, processed in blocks, top k per
-member), candidates from all bands are merged, and the k best are kept. R
-grows with the number of profiles of a role so buckets stay small; the
+a profile to sign bits of random hyperplanes, so profiles with a small angle
+share a band bucket with high probability. The number of bits grows with the
+role's size, and a bucket that is still large (many near-identical profiles)
+is split further with more bits of the same band, so buckets stay small
+however skewed the profiles are. Each bucket is ranked in its own task (exact
+cosine within the bucket, in memory-bounded blocks, top k per member),
+candidates from all bands are merged, and the k best are kept; the
 similarity of every returned pair is exact.
 """
 
@@ -26,7 +28,8 @@ from matchlens.plans.player_jobs import standardized_profiles
 BANDS = 24
 MAX_BITS = 20
 TARGET_BUCKET = 128
-BLOCK = 512
+# Largest similarity block held in memory by one bucket task (matrix cells).
+BLOCK_CELLS = 4_000_000
 
 
 def _hyperplanes(dim: int, seed: int) -> np.ndarray:
@@ -43,8 +46,9 @@ def _bucket_kernel(k: int):
             return pd.DataFrame(columns=["team_position", "puuid", "champion_name",
                                          "other_puuid", "other_champion", "similarity"])
         role = pdf["team_position"].iloc[0]
-        for start in range(0, n, BLOCK):
-            block = x[start:start + BLOCK]
+        rows_per_block = max(1, BLOCK_CELLS // n)
+        for start in range(0, n, rows_per_block):
+            block = x[start:start + rows_per_block]
             sims = block @ x.T
             for i in range(len(block)):
                 row = start + i
@@ -60,25 +64,30 @@ def _bucket_kernel(k: int):
     return kernel
 
 
-def _signature_udf(planes: np.ndarray, bits_by_role: dict[str, int]):
-    """Band keys of unit vectors: sign bits of random hyperplanes, vectorised per batch."""
+def _signature_udf(planes: np.ndarray):
+    """All MAX_BITS sign bits of each band as one integer per band, vectorised per batch."""
 
     @F.pandas_udf(T.ArrayType(T.LongType()))
-    def signatures(roles: pd.Series, units: pd.Series) -> pd.Series:
+    def signatures(units: pd.Series) -> pd.Series:
         x = np.array([np.asarray(u, dtype=float) for u in units])
         if len(x) == 0:
             return pd.Series([], dtype=object)
         signs = (x @ planes.T >= 0).reshape(len(x), BANDS, MAX_BITS)
-        out = []
-        for i, role in enumerate(roles):
-            r = bits_by_role.get(role, 1)
-            weights = 1 << np.arange(r - 1, -1, -1)
-            out.append((signs[i, :, :r] * weights).sum(axis=1).astype(np.int64).tolist())
-        return pd.Series(out)
+        weights = 1 << np.arange(MAX_BITS - 1, -1, -1)
+        return pd.Series(list((signs * weights).sum(axis=2).astype(np.int64).tolist()))
 
     return signatures
 
 
+def _prefix(sig: str, bits: str):
+    """The first `bits` of a band signature of MAX_BITS bits."""
+    return F.expr(f"shiftright({sig}, {MAX_BITS} - {bits})")
+
+
+def _bits_for(n: float) -> int:
+    return max(1, min(MAX_BITS, int(math.log2(max(n / TARGET_BUCKET, 1.0))) + 1))
+
+
 def similar_profiles(profiles: DataFrame, k: int = 10, seed: int = 7) -> DataFrame:
     """For every profile, up to k other profiles of its role with high cosine similarity."""
     nrm = norm(F.col("vec"))
@@ -91,13 +100,25 @@ def similar_profiles(profiles: DataFrame, k: int = 10, seed: int = 7) -> DataFra
             [], "team_position string, puuid string, champion_name string, rank int, "
                 "other_puuid string, other_champion string, similarity double")
     counts = {r[0]: r[1] for r in unit.groupBy("team_position").count().collect()}
-    bits = {role: max(1, min(MAX_BITS, int(math.log2(max(n / TARGET_BUCKET, 1.0))) + 1))
-            for role, n in counts.items()}
+    base_bits = F.create_map(*[x for role, n in counts.items()
+                               for x in (F.lit(role), F.lit(_bits_for(n)))])
     planes = np.asarray(_hyperplanes(dim_row[0], seed))
-    keys = _signature_udf(planes, bits)(F.col("team_position"), F.col("unit"))
     hashed = (unit.select("team_position", "puuid", "champion_name", "unit",
-                          F.posexplode(keys).alias("band", "key")))
-    cands = hashed.groupBy("team_position", "band", "key").applyInPandas(
+                          F.posexplode(_signature_udf(planes)(F.col("unit")))
+                          .alias("band", "sig"))
+              .withColumn("bits", F.try_element_at(base_bits, F.col("team_position")))
+              .withColumn("key", _prefix("sig", "bits")))
+    # Buckets still larger than the target take more bits of their band.
+    sizes = hashed.groupBy("team_position", "band", "bits", "key").agg(
+        F.count(F.lit(1)).alias("_n"))
+    extra = F.least(F.lit(MAX_BITS) - F.col("bits"),
+                    F.greatest(F.lit(0), F.ceil(F.log2(F.col("_n") / TARGET_BUCKET)).cast("int")))
+    split = sizes.select("team_position", "band", "key", extra.alias("_extra"))
+    buckets = (hashed.join(split, ["team_position", "band", "key"])
+               .withColumn("bits", F.col("bits") + F.col("_extra"))
+               .withColumn("key", _prefix("sig", "bits"))
+               .select("team_position", "puuid", "champion_name", "unit", "band", "bits", "key"))
+    cands = buckets.groupBy("team_position", "band", "bits", "key").applyInPandas(
         _bucket_kernel(k), "team_position string, puuid string, champion_name string, "
                            "other_puuid string, other_champion string, similarity double")
     best = (cands.groupBy("team_position", "puuid", "champion_name", "other_puuid",

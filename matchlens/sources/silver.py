@@ -93,7 +93,7 @@ def _mark_complete(spark: SparkSession, build: str) -> None:
         f"{build}/complete")
 
 
-_SESSION_CACHE: dict[tuple[int, str], Silver] = {}
+_SESSION_CACHE: dict[tuple[int, str, str], Silver] = {}
 
 
 def silver(spark: SparkSession, base_dir: str, queue_ids=(ingest.RANKED_SOLO_QUEUE,),
@@ -107,15 +107,17 @@ def silver(spark: SparkSession, base_dir: str, queue_ids=(ingest.RANKED_SOLO_QUE
     if ingest.acceptance_key(queue_ids) not in {ingest.acceptance_key(q) for q in sets}:
         sets = (tuple(queue_ids),)
     rules = patch + "|" + ";".join(ingest.acceptance_key(q) for q in sets)
-    raw = read_table(spark, base_dir, "match_batches")
-    key = (id(spark), _fingerprint(raw, base_dir, rules))
+    # The input files are listed once per session and input folder, not per job.
+    key = (id(spark), base_dir, rules)
     if key in _SESSION_CACHE:
         return _SESSION_CACHE[key]
+    raw = read_table(spark, base_dir, "match_batches")
     root = checkpoint_root(spark)
     if root is None:
         result = _build_lazy(raw, sets, patch)
     else:
-        result = _build_materialised(spark, raw, f"{root}/{key[1]}", sets, patch)
+        folder = f"{root}/{_fingerprint(raw, base_dir, rules)}"
+        result = _build_materialised(spark, raw, folder, sets, patch)
     _SESSION_CACHE[key] = result
     return result
 
@@ -171,13 +173,13 @@ def derived_table(spark: SparkSession, base_dir: str, name: str, version: str,
     root = checkpoint_root(spark)
     if root is None:
         return build()
-    h = hashlib.sha1(f"{LAYOUT_VERSION}|{name}|{version}|{base_dir}".encode())
-    for t in inputs:
-        for f in sorted(read_table(spark, base_dir, t).inputFiles()):
-            h.update(f.encode())
-    folder = f"{root}/derived/{name}-{h.hexdigest()[:20]}"
-    key = (id(spark), folder)
+    key = (id(spark), f"{base_dir}|{name}|{version}")
     if key not in _DERIVED_CACHE:
+        h = hashlib.sha1(f"{LAYOUT_VERSION}|{name}|{version}|{base_dir}".encode())
+        for t in inputs:
+            for f in sorted(read_table(spark, base_dir, t).inputFiles()):
+                h.update(f.encode())
+        folder = f"{root}/derived/{name}-{h.hexdigest()[:20]}"
         path = _complete_build(spark, folder)
         if path is None:
             path = _new_build(folder)

@@ -166,3 +166,26 @@ def test_approx_similar_players_recall(spark):
         [got.team_position, got.puuid, got.champion_name]).max().clip(upper=10),
         got["rank"].groupby([got.team_position, got.puuid, got.champion_name]).count(),
         check_names=False, check_dtype=False)
+
+
+def test_similar_profiles_with_a_hot_bucket(spark):
+    # Made-up profiles: a third are near copies of one vector, the rest random.
+    rng = np.random.default_rng(3)
+    hot = rng.standard_normal(8) + rng.standard_normal((500, 8)) * 0.01
+    rest = rng.standard_normal((1000, 8))
+    vecs = np.vstack([hot, rest])
+    rows = [("TOP", f"p{i}", "C", [float(v) for v in vecs[i]]) for i in range(len(vecs))]
+    prof = spark.createDataFrame(rows, "team_position string, puuid string, "
+                                       "champion_name string, vec array<double>")
+    got = similarity_jobs.similar_profiles(prof, k=10).toPandas()
+    u = vecs / np.linalg.norm(vecs, axis=1)[:, None]
+    sim = u @ u.T
+    np.fill_diagonal(sim, -np.inf)
+    exact = {f"p{i}": {f"p{j}" for j in np.argsort(-sim[i])[:10]} for i in range(len(vecs))}
+    found = got.groupby("puuid")["other_puuid"].apply(set).to_dict()
+    recall = np.mean([len(exact[p] & found.get(p, set())) / 10 for p in exact])
+    assert recall >= 0.9
+    pairs = got.merge(pd.DataFrame({"puuid": [f"p{i}" for i in range(len(vecs))], "i": range(len(vecs))}))
+    pairs = pairs.merge(pd.DataFrame({"other_puuid": [f"p{i}" for i in range(len(vecs))],
+                                      "j": range(len(vecs))}))
+    assert np.allclose(pairs["similarity"], sim[pairs["i"], pairs["j"]])
