@@ -237,8 +237,11 @@ def co_play_recommendation(spark: SparkSession, base_dir: str, k: int = 3) -> Da
         "puuid", "team_position", "champion_name",
         F.col("total_games_played_in_role").alias("games"))
     x = p.withColumn("_w", F.log1p("games"))
-    x = x.withColumn("weight", F.col("_w") / F.sum("_w").over(
-        Window.partitionBy("team_position", "champion_name")))
+    # Per-champion totals by aggregation (one row per champion and role), not a
+    # window: a popular champion's players never have to meet in one task.
+    totals = x.groupBy("team_position", "champion_name").agg(F.sum("_w").alias("_total"))
+    x = (x.join(totals, ["team_position", "champion_name"])
+         .withColumn("weight", F.col("_w") / F.col("_total")))
     y = p.select("puuid", "team_position", F.col("champion_name").alias("also_played"),
                  F.col("games").alias("other_games"))
     pairs = (x.join(y, ["puuid", "team_position"])
@@ -266,15 +269,20 @@ def standardized_profiles(spark: SparkSession, base_dir: str, min_games: int = 5
     p = _player_rows(spark, base_dir)
     feats = profile_features(p)
     g = p.filter(F.col("total_games_played_in_role") >= min_games)
-    role = Window.partitionBy("team_position")
+    vals = {c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in feats}
+    # Role means and deviations by aggregation (five rows), joined back: a
+    # role's profiles are never gathered into one task.
+    stats = g.groupBy("team_position").agg(
+        *[F.avg(v).alias(f"_m_{c}") for c, v in vals.items()],
+        *[F.stddev_pop(v).alias(f"_s_{c}") for c, v in vals.items()])
 
     def z(c: str) -> Column:
-        v = F.coalesce(F.col(c).cast("double"), F.lit(0.0))
-        sd = F.stddev_pop(v).over(role)
-        return F.when(sd > 0, (v - F.avg(v).over(role)) / sd).otherwise(F.lit(0.0))
+        sd = F.col(f"_s_{c}")
+        return F.when(sd > 0, (vals[c] - F.col(f"_m_{c}")) / sd).otherwise(F.lit(0.0))
 
-    return g.select("team_position", "puuid", "champion_name",
-                    F.array(*[z(c) for c in feats]).alias("vec"))
+    return (g.join(F.broadcast(stats), "team_position")
+            .select("team_position", "puuid", "champion_name",
+                    F.array(*[z(c) for c in feats]).alias("vec")))
 
 
 def similar_playstyle_players(spark: SparkSession, base_dir: str, puuid: str | None = None,
