@@ -50,6 +50,16 @@ def structural_status(text: Column, doc: Column) -> Column:
             .otherwise(F.lit("parsed")))
 
 
+def utc_from_millis(ms: Column) -> Column:
+    """Epoch milliseconds as a UTC wall-clock timestamp (TIMESTAMP_NTZ).
+
+    Computed by interval arithmetic, so the result does not depend on the
+    session time zone, like the other timestamps of the tables.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MILLISECOND", ms, epoch)
+
+
 def patch_of(version: Column) -> Column:
     """`major.minor` of a game version such as 15.6.680.3482."""
     return F.concat_ws(".", F.slice(F.split(version, r"\."), 1, 2))
@@ -161,7 +171,7 @@ def documents_table(first: DataFrame) -> DataFrame:
         "patch", "queue_id", "game_version", "accepted_for",
         F.col("doc.metadata").alias("metadata"),
         info["end_of_game_result"].alias("end_of_game_result"),
-        F.timestamp_millis(info["game_creation"]).alias("game_creation"),
+        utc_from_millis(info["game_creation"]).alias("game_creation"),
         info["game_duration"].alias("game_duration"),
         info["game_end_timestamp"].alias("game_end_timestamp"),
         info["game_id"].alias("game_id"),
