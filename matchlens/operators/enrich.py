@@ -64,13 +64,15 @@ def role_only(role: Column) -> list[Column]:
 def enrich(participants: DataFrame, tag_map: Column) -> DataFrame:
     """Add the enrichment columns to participant rows.
 
-    `tag_map` maps item id -> tag list (see lookups.lookup_map); unknown ids
-    and the empty slot add no tags and do not count as completed items.
+    `tag_map` maps the item id as text -> tag list (see lookups.lookup_map);
+    unknown ids and the empty slot add no tags and do not count as completed
+    items.
     """
     slots = F.array(*[F.col(s) for s in ITEM_SLOTS])
-    known = F.filter(slots, lambda x: (x != EMPTY_SLOT) & F.map_contains_key(tag_map, x))
+    known = F.filter(slots, lambda x: (x != EMPTY_SLOT)
+                     & F.map_contains_key(tag_map, x.cast("string")))
     tags = F.flatten(F.transform(slots, lambda x: F.coalesce(
-        F.try_element_at(tag_map, x), F.array().cast("array<string>"))))
+        F.try_element_at(tag_map, x.cast("string")), F.array().cast("array<string>"))))
     return participants.select(
         "*",
         *dragon_flags(F.col("challenges_earliest_dragon_takedown")),

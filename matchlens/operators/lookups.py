@@ -9,6 +9,8 @@ rather than shipped to every task.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,25 +56,27 @@ def tag_universe(lookup: DataFrame) -> DataFrame:
 
 
 def _checked_rows(df: DataFrame, what: str) -> list:
-    n = df.count()
-    if n > MAX_LOOKUP_ROWS:
-        raise ValueError(f"{what} has {n} rows, more than the {MAX_LOOKUP_ROWS} allowed "
+    """Collect a small table, refusing it when it has more than MAX_LOOKUP_ROWS rows.
+
+    One bounded job: at most MAX_LOOKUP_ROWS + 1 rows ever reach the driver.
+    """
+    rows = df.limit(MAX_LOOKUP_ROWS + 1).collect()
+    if len(rows) > MAX_LOOKUP_ROWS:
+        raise ValueError(f"{what} has more than the {MAX_LOOKUP_ROWS} rows allowed "
                          "for an in-plan lookup")
-    return df.collect()
+    return rows
 
 
 def lookup_map(lookup: DataFrame, key: str, value: str) -> Column:
-    """A map literal key -> value from a small, size-checked lookup table."""
+    """A map literal str(key) -> value from a small, size-checked lookup table.
+
+    The map is shipped inside the plan as one JSON text literal that the
+    optimizer folds into a constant map; look keys up as strings.
+    """
     rows = _checked_rows(lookup.select(key, value), "lookup")
-    if not rows:
-        return F.create_map().cast(
-            f"map<{lookup.schema[key].dataType.simpleString()},"
-            f"{lookup.schema[value].dataType.simpleString()}>")
-    args = []
-    for r in rows:
-        args += [F.lit(r[0]), F.lit(r[1]) if r[1] is None or not isinstance(r[1], list)
-                 else F.array(*[F.lit(x) for x in r[1]]).cast("array<string>")]
-    return F.create_map(*args)
+    text = json.dumps({str(r[0]): r[1] for r in rows})
+    vtype = lookup.schema[value].dataType.simpleString()
+    return F.from_json(F.lit(text), f"map<string,{vtype}>")
 
 
 def tag_list(lookup: DataFrame) -> list[str]:

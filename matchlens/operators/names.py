@@ -60,10 +60,9 @@ def _choices(catalogue: DataFrame) -> Column:
     the small, bounded catalogue inside the plan keeps this a narrow
     projection instead of a join.
     """
-    n = catalogue.count()
-    if n > MAX_CATALOGUE_ROWS:
-        raise ValueError(f"catalogue of {n} rows is too large to embed")
-    rows = catalogue.select("champion_key", "display_name").collect()
+    rows = catalogue.select("champion_key", "display_name").limit(MAX_CATALOGUE_ROWS + 1).collect()
+    if len(rows) > MAX_CATALOGUE_ROWS:
+        raise ValueError(f"catalogue of more than {MAX_CATALOGUE_ROWS} rows is too large to embed")
     return F.array(*[F.struct(F.lit(r[0]).alias("key"), normalise_name(F.lit(r[1])).alias("name"))
                      for r in sorted(rows, key=lambda r: r[0])])
 

@@ -27,11 +27,21 @@ def item_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     return lookups.item_tag_lookup(read_table(spark, base_dir, "item_catalog"))
 
 
+_TAG_MAPS: dict[tuple[int, str], object] = {}
+
+
+def item_tag_map(spark: SparkSession, base_dir: str):
+    """The item id -> tags lookup as a map literal, collected once per session and folder."""
+    key = (id(spark), base_dir)
+    if key not in _TAG_MAPS:
+        _TAG_MAPS[key] = lookups.lookup_map(item_lookup(spark, base_dir), "item_id", "tags")
+    return _TAG_MAPS[key]
+
+
 def enriched(spark: SparkSession, base_dir: str, queue_ids=(ingest.RANKED_SOLO_QUEUE,),
              patch: str = ingest.CURRENT_PATCH) -> DataFrame:
     """Merged fact plus the enrichment columns."""
-    tag_map = lookups.lookup_map(item_lookup(spark, base_dir), "item_id", "tags")
-    return enrich.enrich(fact(spark, base_dir, queue_ids, patch), tag_map)
+    return enrich.enrich(fact(spark, base_dir, queue_ids, patch), item_tag_map(spark, base_dir))
 
 
 def champion_role_aggregation(spark: SparkSession, base_dir: str) -> DataFrame:
