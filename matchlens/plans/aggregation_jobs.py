@@ -30,6 +30,17 @@ def item_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
 _TAG_MAPS: dict[tuple[int, str], object] = {}
 
 
+_TAG_LISTS: dict[tuple[int, str], list[str]] = {}
+
+
+def item_tags(spark: SparkSession, base_dir: str) -> list[str]:
+    """Sorted distinct tags of the finished-item lookup, collected once per session."""
+    key = (id(spark), base_dir)
+    if key not in _TAG_LISTS:
+        _TAG_LISTS[key] = lookups.tag_list(item_lookup(spark, base_dir))
+    return _TAG_LISTS[key]
+
+
 def item_tag_map(spark: SparkSession, base_dir: str):
     """The item id -> tags lookup as a map literal, collected once per session and folder."""
     key = (id(spark), base_dir)
@@ -104,7 +115,7 @@ def item_tag_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per champion-role and tag: mean tag count, mean completed items and their ratio."""
     e = enriched(spark, base_dir).select("champion_name", "team_position", "item_tags",
                                          "items_completed")
-    tags = lookups.tag_list(item_lookup(spark, base_dir))
+    tags = item_tags(spark, base_dir)
     groups = e.groupBy("champion_name", "team_position").agg(
         F.count(F.lit(1)).alias("_games"), F.avg("items_completed").alias("avg_items_completed"))
     counts = (e.select("champion_name", "team_position", F.explode("item_tags").alias("tag"))
@@ -158,7 +169,7 @@ def champion_role_game_volume(spark: SparkSession, base_dir: str) -> DataFrame:
 def full_measure_catalogue_aggregation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every per champion-role measure of the catalogue (about 250 columns) in one pass."""
     e = enriched(spark, base_dir)
-    tags = lookups.tag_list(item_lookup(spark, base_dir))
+    tags = item_tags(spark, base_dir)
     types = dict((f.name, f.dataType.typeName()) for f in e.schema.fields)
     numeric = [c for c in PARTICIPANT_COLUMNS if types.get(c) in ("integer", "long", "double")]
     flags = [c for c in PARTICIPANT_COLUMNS if types.get(c) == "boolean" and c != "win"]

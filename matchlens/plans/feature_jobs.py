@@ -97,8 +97,9 @@ def _similar_kernel(k: int):
 def similar_champions_of(agg: DataFrame, k: int = 5) -> DataFrame:
     """Per role, each champion's k most similar champions by cosine over its top features."""
     top = variance_topk(agg).select("team_position", "feature", "rank")
-    numeric = [r for r in top.select("feature").distinct().collect()]
-    cols = sorted({r[0] for r in numeric})
+    cols = [f.name for f in agg.schema.fields
+            if f.dataType.typeName() in ("double", "long", "integer")
+            and f.name not in ("champion_id", "total_games_played_in_role")]
     long = agg.select("team_position", "champion_name", F.explode(F.array(*[
         F.struct(F.lit(c).alias("feature"),
                  F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias("value")) for c in cols

@@ -264,6 +264,11 @@ def profile_features(df: DataFrame) -> list[str]:
             and f.name not in ("total_games_played_in_role", "champion_id")]
 
 
+def profile_feature_names(spark: SparkSession, base_dir: str) -> list[str]:
+    """The playstyle features of a player profile, in vector order."""
+    return profile_features(_player_rows(spark, base_dir))
+
+
 def standardized_profiles(spark: SparkSession, base_dir: str, min_games: int = 5) -> DataFrame:
     """Player-champion profiles with >= min_games games and their per-role z-score vectors."""
     p = _player_rows(spark, base_dir)

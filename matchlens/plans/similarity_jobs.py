@@ -13,8 +13,6 @@ similarity of every returned pair is exact.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,11 +21,11 @@ from pyspark.sql import types as T
 
 from matchlens.functions.numeric import sort_key
 from matchlens.functions.vectors import norm
-from matchlens.plans.player_jobs import standardized_profiles
+from matchlens.plans.player_jobs import profile_feature_names, standardized_profiles
 
-BANDS = 24
+BANDS = 16
 MAX_BITS = 20
-TARGET_BUCKET = 128
+TARGET_BUCKET = 512
 # Largest similarity block held in memory by one bucket task (matrix cells).
 BLOCK_CELLS = 4_000_000
 
@@ -84,30 +82,31 @@ def _prefix(sig: str, bits: str):
     return F.expr(f"shiftright({sig}, {MAX_BITS} - {bits})")
 
 
-def _bits_for(n: float) -> int:
-    return max(1, min(MAX_BITS, int(math.log2(max(n / TARGET_BUCKET, 1.0))) + 1))
-
+def similar_profiles(profiles: DataFrame, dim: int, k: int = 10, seed: int = 7) -> DataFrame:
+    """For every profile, up to k other profiles of its role with high cosine similarity.
 
-def similar_profiles(profiles: DataFrame, k: int = 10, seed: int = 7) -> DataFrame:
-    """For every profile, up to k other profiles of its role with high cosine similarity."""
+    `profiles` has team_position, puuid, champion_name and `vec`, an array of
+    `dim` doubles.
+    """
     nrm = norm(F.col("vec"))
     unit = profiles.filter(nrm > 0).select(
         "team_position", "puuid", "champion_name",
         F.transform("vec", lambda v: v / nrm).alias("unit"))
-    dim_row = unit.select(F.size("unit")).first()
-    if dim_row is None:
-        return unit.sparkSession.createDataFrame(
-            [], "team_position string, puuid string, champion_name string, rank int, "
-                "other_puuid string, other_champion string, similarity double")
-    counts = {r[0]: r[1] for r in unit.groupBy("team_position").count().collect()}
-    base_bits = F.create_map(*[x for role, n in counts.items()
-                               for x in (F.lit(role), F.lit(_bits_for(n)))])
-    planes = np.asarray(_hyperplanes(dim_row[0], seed))
+    # Bits per role from the role's size, computed in the plan (one row per role).
+    role_bits = unit.groupBy("team_position").agg(F.count(F.lit(1)).alias("_size")).select(
+        "team_position",
+        F.least(F.lit(MAX_BITS), F.greatest(F.lit(1), F.floor(F.log2(F.greatest(
+            F.col("_size") / TARGET_BUCKET, F.lit(1.0)))).cast("int") + 1)).alias("bits"))
+    planes = np.asarray(_hyperplanes(dim, seed))
     hashed = (unit.select("team_position", "puuid", "champion_name", "unit",
                           F.posexplode(_signature_udf(planes)(F.col("unit")))
                           .alias("band", "sig"))
-              .withColumn("bits", F.try_element_at(base_bits, F.col("team_position")))
+              .join(F.broadcast(role_bits), "team_position")
               .withColumn("key", _prefix("sig", "bits")))
+    if unit.sparkSession.sparkContext.getCheckpointDir():
+        # Bucket sizes and bucket members both read the signatures: compute
+        # them once and cut the lineage in the shared checkpoint folder.
+        hashed = hashed.checkpoint(eager=True)
     # Buckets still larger than the target take more bits of their band.
     sizes = hashed.groupBy("team_position", "band", "bits", "key").agg(
         F.count(F.lit(1)).alias("_n"))
@@ -132,4 +131,5 @@ def similar_profiles(profiles: DataFrame, k: int = 10, seed: int = 7) -> DataFra
 
 def approx_similar_players(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """For every player-champion profile (>= 5 games), its ten most similar profiles."""
-    return similar_profiles(standardized_profiles(spark, base_dir), k)
+    profiles = standardized_profiles(spark, base_dir)
+    return similar_profiles(profiles, len(profile_feature_names(spark, base_dir)), k)

@@ -177,7 +177,7 @@ def test_similar_profiles_with_a_hot_bucket(spark):
     rows = [("TOP", f"p{i}", "C", [float(v) for v in vecs[i]]) for i in range(len(vecs))]
     prof = spark.createDataFrame(rows, "team_position string, puuid string, "
                                        "champion_name string, vec array<double>")
-    got = similarity_jobs.similar_profiles(prof, k=10).toPandas()
+    got = similarity_jobs.similar_profiles(prof, 8, k=10).toPandas()
     u = vecs / np.linalg.norm(vecs, axis=1)[:, None]
     sim = u @ u.T
     np.fill_diagonal(sim, -np.inf)
