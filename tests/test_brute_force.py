@@ -275,3 +275,44 @@ def test_label_items_and_budget(spark):
     over = per.index[per["run"] > 100_000]
     first = over.min() if len(over) else None
     assert list(per["kept"]) == [first is None or b < first for b in per.index]
+
+
+def test_nearest_farthest_and_residual_similarity(spark):
+    d = data_dir("sf0.01")
+    m = feature_jobs.role_feature_matrix(spark, d).toPandas()
+    nf = feature_jobs.champion_nearest_farthest(spark, d).toPandas()
+    for role, g in m.groupby("team_position"):
+        x = g.pivot(index="champion_name", columns="feature", values="scaled_value")[
+            feature_jobs.FEATURES].sort_index()
+        names = list(x.index)
+        v = x.to_numpy()
+        dist = np.linalg.norm(v[:, None] - v[None], axis=2)
+        for i, n in enumerate(names[:15]):
+            others = [(round(dist[i, j], 10), names[j]) for j in range(len(names)) if j != i]
+            near = [b for _, b in sorted(others)[:3]]
+            far = [b for _, b in sorted(others, key=lambda t: (-t[0], t[1]))[:3]]
+            mine = nf[(nf.team_position == role) & (nf.champion_name == n)]
+            assert list(mine[mine.kind == "nearest"].sort_values("rank")["other_champion"]) == near
+            assert list(mine[mine.kind == "farthest"].sort_values("rank")["other_champion"]) == far
+    rows = cluster_jobs.role_clustering_job(spark, d).toPandas()
+    sims = cluster_jobs.residual_similarity(spark, d).toPandas()
+    for role, g in rows.groupby("team_position"):
+        prof = {}
+        for n, s, w in zip(g["champion_name"], g["strengths"], g["weaknesses"]):
+            p = {e["name"]: e["value"] for e in w}
+            p.update({e["name"]: e["value"] for e in s})
+            prof[n] = p
+        names = sorted(prof)[:8]
+        got = sims[sims.team_position == role].set_index(["champion_name", "other_champion"])
+        for a in names:
+            for b in names:
+                if a == b:
+                    continue
+                keys = sorted(set(prof[a]) | set(prof[b]))
+                va = np.array([np.sign(prof[a].get(k, 0)) * np.log1p(abs(prof[a].get(k, 0)))
+                               for k in keys])
+                vb = np.array([np.sign(prof[b].get(k, 0)) * np.log1p(abs(prof[b].get(k, 0)))
+                               for k in keys])
+                na, nb = np.linalg.norm(va), np.linalg.norm(vb)
+                want = 0.0 if na == 0 or nb == 0 else (va @ vb / (na * nb) + 1) / 2
+                assert abs(got.loc[(a, b), "similarity"] - want) < 1e-9
