@@ -316,3 +316,50 @@ def test_nearest_farthest_and_residual_similarity(spark):
                 na, nb = np.linalg.norm(va), np.linalg.norm(vb)
                 want = 0.0 if na == 0 or nb == 0 else (va @ vb / (na * nb) + 1) / 2
                 assert abs(got.loc[(a, b), "similarity"] - want) < 1e-9
+
+
+def test_full_catalogue_agrees_with_core_measures(spark):
+    from matchlens.plans import aggregation_jobs
+    d = data_dir("odd")
+    full = aggregation_jobs.full_measure_catalogue_aggregation(spark, d).toPandas()
+    core = aggregation_jobs.champion_role_aggregation(spark, d).toPandas()
+    assert len(full.columns) >= 190
+    m = full.merge(core, on=["champion_id", "champion_name", "team_position"],
+                   suffixes=("_full", "_core"))
+    assert len(m) == len(core) == len(full)
+    for c in ["total_games_played_in_role", "win_rate", "kda", "avg_kills", "avg_cs",
+              "avg_vision_score", "pct_of_games_team_took_first_dragon", "role_play_rate"]:
+        assert np.allclose(m[f"{c}_full"].astype(float), m[f"{c}_core"].astype(float),
+                           equal_nan=True), c
+
+
+def test_legacy_aggregation_columns(spark):
+    from matchlens.plans import aggregation_jobs
+    d = data_dir("sf0.01")
+    got = aggregation_jobs.legacy_champion_aggregation(spark, d).toPandas()
+    want = duck(d, ingest_jobs.ACCEPTED_MATCHES_SQL + """
+        , champ AS (SELECT champion_id, count(DISTINCT match_id) AS cm FROM participants GROUP BY 1)
+        , role AS (SELECT champion_id, team_position, count(DISTINCT match_id) AS rm
+                   FROM participants GROUP BY 1, 2)
+        , valid AS (SELECT r.champion_id, r.team_position FROM role r JOIN champ c USING (champion_id)
+                    WHERE 100.0 * rm / cm >= 5)
+        SELECT p.champion_id AS "championId", p.team_position AS "teamPosition",
+          count(*) AS total_games_played_in_role, round(avg(kills), 2) AS avg_kills,
+          round(sum(win::INTEGER) / count(*), 2) AS winrate,
+          round(100.0 * avg(((summoner1_id = 4) OR (summoner2_id = 4))::INTEGER), 2)
+            AS pct_games_w_flash
+        FROM participants p JOIN valid v ON v.champion_id = p.champion_id
+          AND v.team_position = p.team_position
+        GROUP BY ALL""")
+    m = got.merge(want, on=["championId", "teamPosition"], suffixes=("", "_sql"))
+    assert len(m) == len(got) == len(want)
+    for c in ["total_games_played_in_role", "avg_kills", "winrate", "pct_games_w_flash"]:
+        assert np.allclose(m[c].astype(float), m[f"{c}_sql"].astype(float), atol=0.0101)
+
+
+def test_factor_scores_properties(spark):
+    d = data_dir("sf0.01")
+    f = feature_jobs.factor_scores(spark, d).toPandas()
+    assert f["factor"].max() <= 8
+    comm = f.groupby(["team_position", "feature"])["loading"].apply(lambda x: float((x ** 2).sum()))
+    assert (comm <= 1 + 1e-6).all()
