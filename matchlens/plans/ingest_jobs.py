@@ -106,7 +106,8 @@ def write_ingest_tables(spark: SparkSession, base_dir: str, out_dir: str,
 
 def snake_case_batch_rewrite(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every raw batch row with all JSON keys of its document renamed to snake_case."""
-    return batch_files.snake_case_rewrite(read_table(spark, base_dir, "match_batches"))
+    raw = ingest.spread_for_parsing(read_table(spark, base_dir, "match_batches"))
+    return batch_files.snake_case_rewrite(raw)
 
 
 # Reference SQL (DuckDB, over the input tables as views) used to test the jobs above.
