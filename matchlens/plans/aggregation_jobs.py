@@ -554,3 +554,50 @@ def read_item_tag_lookup(spark: SparkSession, path: str) -> DataFrame:
     parsed = text.select(F.from_json("value", "map<string,array<string>>").alias("m"))
     return parsed.select(F.explode("m").alias("item_id", "tags")).select(
         F.col("item_id").cast("int"), "tags")
+
+
+def champion_ban_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per champion: matches in which it was banned or picked, as counts and percentages.
+
+    Bans come from the teams' ban lists (a champion banned by both teams counts
+    once per match); picks from the participant rows. The catalogue names the
+    champion; ids unknown to it keep a NULL name.
+    """
+    t = ingest_jobs.teams(spark, base_dir)
+    # One number reaches the driver: the count of accepted matches.
+    matches = ingest_jobs.accepted_documents(spark, base_dir).count()
+    bans = (t.select("match_id", F.explode("bans.champion_id").alias("champion_id"))
+            .filter(F.col("champion_id") > 0).distinct()
+            .groupBy("champion_id").agg(F.count(F.lit(1)).alias("banned_matches")))
+    picks = (participants(spark, base_dir).select("match_id", "champion_id").distinct()
+             .groupBy("champion_id").agg(F.count(F.lit(1)).alias("picked_matches")))
+    names = read_table(spark, base_dir, "champion_catalog").select(
+        F.col("champion_id").cast("int"), F.col("champion_key").alias("champion_name"))
+    both = bans.join(picks, "champion_id", "full").join(names, "champion_id", "left")
+    total = F.lit(float(max(matches, 1)))
+    return both.select(
+        "champion_id", "champion_name",
+        F.coalesce("banned_matches", F.lit(0)).alias("banned_matches"),
+        F.coalesce("picked_matches", F.lit(0)).alias("picked_matches"),
+        (100.0 * F.coalesce("banned_matches", F.lit(0)) / total).alias("ban_rate"),
+        (100.0 * F.coalesce("picked_matches", F.lit(0)) / total).alias("pick_rate"))
+
+
+CHAMPION_BAN_RATES_SQL = ingest_jobs.ACCEPTED_MATCHES_SQL + """
+, bans AS (
+  SELECT DISTINCT a.match_id, (b->>'$.championId')::INTEGER AS champion_id
+  FROM accepted a, unnest(json_extract(a.doc, '$.info.teams[*]')) AS u(t),
+    unnest(json_extract(u.t, '$.bans[*]')) AS v(b)
+  WHERE (b->>'$.championId')::INTEGER > 0
+), banned AS (SELECT champion_id, count(*) AS banned_matches FROM bans GROUP BY 1),
+picked AS (SELECT champion_id, count(DISTINCT match_id) AS picked_matches
+           FROM participants GROUP BY 1),
+total AS (SELECT count(*) AS n FROM accepted)
+SELECT coalesce(b.champion_id, p.champion_id) AS champion_id, c.champion_key AS champion_name,
+  coalesce(banned_matches, 0) AS banned_matches, coalesce(picked_matches, 0) AS picked_matches,
+  100.0 * coalesce(banned_matches, 0) / total.n AS ban_rate,
+  100.0 * coalesce(picked_matches, 0) / total.n AS pick_rate
+FROM banned b FULL JOIN picked p ON b.champion_id = p.champion_id
+CROSS JOIN total
+LEFT JOIN champion_catalog c ON c.champion_id = coalesce(b.champion_id, p.champion_id)
+"""

@@ -83,6 +83,7 @@ CASES = [
      ["queue_type", "champion_name"]),
     ("champion_alias_map", L.champion_alias_map, L.CHAMPION_ALIAS_MAP_SQL, ["champion_id"]),
     ("parse_label_lines", L.parse_label_lines, L.PARSE_LABEL_LINES_SQL, ["kind", "role", "id"]),
+    ("champion_ban_rates", A.champion_ban_rates, A.CHAMPION_BAN_RATES_SQL, ["champion_id"]),
 ]
 
 
