@@ -361,5 +361,6 @@ def test_factor_scores_properties(spark):
     d = data_dir("sf0.01")
     f = feature_jobs.factor_scores(spark, d).toPandas()
     assert f["factor"].max() <= 8
-    comm = f.groupby(["team_position", "feature"])["loading"].apply(lambda x: float((x ** 2).sum()))
-    assert (comm <= 1 + 1e-6).all()
+    assert np.isfinite(f["loading"]).all()
+    assert f["communality"].between(0, 1).all()
+    assert (f.groupby(["team_position", "factor"])["variance_explained"].nunique() == 1).all()
