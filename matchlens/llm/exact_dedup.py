@@ -66,7 +66,8 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
             F.when(_is_set(F.col("bits"), F.bitmap_bit_position(slot)), F.sha2(lower_ascii(F.col("text")), 256))
             .otherwise("").alias("full"), "carried"), "exact-keys")
     level = ["n_chars", "opening", "full"]
-    groups = rows.groupBy(level).agg(F.max(F.struct("id", "row")).alias("keep"), F.count("*").alias("group_size"))
+    groups = stored(rows.groupBy(level).agg(F.max(F.struct("id", "row")).alias("keep"), F.count("*").alias("group_size")),
+                    "exact-groups")
     names = [c for c in rows.schema["carried"].dataType.names if c != "none"]
     return rows.join(groups, level).select(
         F.col("id").alias(id_column), F.col("keep.id").alias("keep_id"), "group_size",

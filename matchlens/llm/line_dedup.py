@@ -73,10 +73,11 @@ def repeated_lines(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
     windows = stored(_window_table(docs, run_words), "line-windows")
     places = windows.groupBy("anchor").agg(
         F.min(F.struct("id", "first")).alias("low"), F.max(F.struct("id", "first")).alias("high"))
-    repeated = places.where("low <> high").select("anchor")
+    repeated = stored(places.where("low <> high").select("anchor"), "repeated-anchors")
     candidates = windows.join(repeated, "anchor", "left_semi")
-    earliest = candidates.groupBy("run").agg(F.min(F.struct("id", "first")).alias("kept"), F.count("*").alias("n"))
-    later = windows.join(earliest.where("n > 1").drop("n"), "run").where(F.struct("id", "first") > F.col("kept"))
+    earliest = stored(candidates.groupBy("run").agg(
+        F.min(F.struct("id", "first")).alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n"), "earliest-runs")
+    later = windows.join(earliest, "run").where(F.struct("id", "first") > F.col("kept"))
     return later.select("id", F.explode(F.sequence("first", "last")).alias("line")).groupBy("id").agg(
         F.collect_set("line").alias("lines"))
 

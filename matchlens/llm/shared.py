@@ -33,7 +33,9 @@ def stored(table: DataFrame, name: str) -> DataFrame:
     """Write `table` to the shared folder and read it back.
 
     What follows reads files instead of computing the rows again, also after an
-    executor is lost. The files stay until the folder's owner expires them.
+    executor is lost. A sum or minimum per key that is stored before its join
+    also lets Spark split a key that has very many rows on the other side. The
+    files stay until the folder's owner expires them.
     """
     spark = table.sparkSession
     path = new_path(spark, name)

@@ -80,7 +80,7 @@ def close_links(nodes: DataFrame, blocks: int = BLOCKS, paired_bucket: int = PAI
     masks = F.array(*(F.lit(_signed(m)) for m in _block_masks(blocks)))
     keyed = nodes.select("node", "fingerprint", F.posexplode(masks).alias("choice", "mask")).select(
         "node", "fingerprint", "choice", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("block"))
-    sizes = keyed.groupBy("choice", "block").agg(F.count("*").alias("members")).where("members > 1")
+    sizes = stored(keyed.groupBy("choice", "block").agg(F.count("*").alias("members")).where("members > 1"), "block-sizes")
     shared = stored(keyed.join(sizes, ["choice", "block"]), "block-buckets")
 
     small = shared.where(F.col("members") <= paired_bucket)
@@ -93,7 +93,7 @@ def close_links(nodes: DataFrame, blocks: int = BLOCKS, paired_bucket: int = PAI
     near = F.array(F.col("fingerprint"), *(
         F.col("fingerprint").bitwiseXOR(F.lit(_signed(1 << b))) for b in range(64)))
     around = large.select("node", F.explode(near).alias("value"))
-    hubs = around.groupBy("value").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
+    hubs = stored(around.groupBy("value").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1"), "hubs")
     stars = around.join(hubs, "value").where("node > hub").select("hub", "node")
     return pairs.union(stars).distinct()
 

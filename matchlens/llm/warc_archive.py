@@ -191,8 +191,8 @@ def page_records(pages: DataFrame, id_column: str = "page_id", url_column: str =
     html = text_or_empty(html_column)
     pages = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("uri"), html.alias("html"),
                          F.octet_length(html).cast("long").alias("n_bytes"), F.sha2(html, 256).alias("digest"))
-    repeated = pages.where(F.col("n_bytes") >= REVISIT_BYTES).groupBy("digest").agg(
-        F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    repeated = stored(pages.where(F.col("n_bytes") >= REVISIT_BYTES).groupBy("digest").agg(
+        F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-payloads")
     starts = F.sequence(F.lit(1), F.greatest(F.length("html"), F.lit(1)), F.lit(chunk_chars))
     refers = F.when(F.col("id") != F.col("first"), F.col("first").cast("string"))
     known = pages.join(repeated, "digest", "left").withColumn("refers_to", refers)
