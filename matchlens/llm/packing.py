@@ -23,7 +23,7 @@ from matchlens.sources.tables import read_table
 SEQUENCE_TOKENS = 4096
 SEPARATOR_ID = 2
 OPEN_SEQUENCES = 1024
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 ID_BYTES = 4
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
@@ -33,11 +33,11 @@ class WordIds(dict):
     """Token ids of words, as little-endian unsigned 32-bit numbers, found when first asked for.
 
     The tokenizer never joins characters across a blank, so the ids of a text are
-    those of its words in a row. Plain words go to the vocabulary's merge model
-    directly, everything else through the whole tokenizer.
+    those of its words in a row. Words of plain Latin letters go to the
+    vocabulary's merge model directly, everything else through the whole tokenizer.
     """
 
-    plain = re.compile(r"([A-Za-z]+)([!-/:-@\[-`{-~]*)")
+    plain = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 
     def __init__(self, path: str):
         super().__init__()
@@ -53,7 +53,8 @@ class WordIds(dict):
             self[word] = found = self[parts[1].lower()] + (self[parts[2]] if parts[2] else b"")
             return found
         else:
-            ids = [t.id for t in self.merges.tokenize(word)]
+            [(spelled, _)] = [(word, None)] if word.isascii() else self.tokenizer.pre_tokenizer.pre_tokenize_str(word)
+            ids = [t.id for t in self.merges.tokenize(spelled)]
         self[word] = found = np.array(ids, "<u4").tobytes()
         return found
 
