@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from sys import intern
 
 import numpy as np
 import pandas as pd
@@ -16,36 +17,65 @@ from matchlens.llm.shared import text_or_empty
 from matchlens.sources.tables import read_table
 
 TOXIC_SCORE = 0.7
-TRAINING_DOCUMENTS = 6000
+TRAINING_DOCUMENTS = 3000
 WINDOW_WORDS = 21
 CLEAN_WINDOWS = 4
-EPOCHS = 150
+EPOCHS = 60
+MARK_RATIO = 10
+DENSE_WORDS = 50
+STEM_CHARS = (4, 5, 6)
+CACHED_WORDS = 500_000
 PADDED_CELLS = 1 << 20
 
 WORD = re.compile(r"[^\W\d_]+")
 
 
+def word_features(word: str) -> list[str]:
+    """The word itself and its beginnings, so that other forms of a word share what is learnt about it."""
+    return [word, *(f"{word[:n]}-" for n in STEM_CHARS)]
+
+
+class WordOdds(dict):
+    """Log-odds of words, summed from their features when first asked for."""
+
+    def __init__(self, weights: dict[str, float], bias: float):
+        super().__init__()
+        self.weights, self.bias = weights, bias
+
+    def __missing__(self, word: str) -> float:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        self[word] = odds = self.bias + sum(self.weights.get(f, 0.0) for f in word_features(word))
+        return odds
+
+    def __reduce__(self):
+        return WordOdds, (self.weights, self.bias)
+
+
 @dataclass
 class ToxicityModel:
     """Log-odds of a word to be toxic, links between neighbouring words, and the scale of document scores."""
 
-    words: dict[str, float] = field(default_factory=dict)
-    unknown: float = -8.0
+    odds: WordOdds = field(default_factory=lambda: WordOdds({}, -8.0))
     links: np.ndarray = field(default_factory=lambda: np.zeros((2, 2)))  # [label of a word, label of the next]
-    slope: float = 0.0
-    base: float = -2.0
+    scale: np.ndarray = field(default_factory=lambda: np.array([-2.0, 0.0, 0.0]))
 
     def emissions(self, words: Sequence[str]) -> np.ndarray:
-        get, unknown = self.words.get, self.unknown
-        return np.fromiter((get(w, unknown) for w in words), np.float64, len(words))
+        return np.fromiter(map(self.odds.__getitem__, words), np.float64, len(words))
+
+    def document_score(self, chances: list[np.ndarray]) -> np.ndarray:
+        """Probability of a toxic document from the probabilities of its words."""
+        return 1 / (1 + np.exp(-document_evidence(chances) @ self.scale))
+
 
-    def document_score(self, strongest: np.ndarray) -> np.ndarray:
-        """Probability of a toxic document from the largest probability among its words."""
-        return 1 / (1 + np.exp(-(self.base + self.slope * strongest)))
+def document_evidence(chances: list[np.ndarray]) -> np.ndarray:
+    """Per document a constant, its largest word probability, and how dense toxic words are (1 from one in 50)."""
+    return np.array([[1.0, p.max(initial=0.0), min(1.0, DENSE_WORDS * p.sum() / max(1, len(p)))] for p in chances]
+                    ).reshape(-1, 3)
 
 
 def text_words(text: str) -> list[str]:
-    return [w.lower() for w in WORD.findall(text)]
+    return [intern(w.lower()) for w in WORD.findall(text)]
 
 
 def _step(odds: np.ndarray, links: np.ndarray) -> np.ndarray:
@@ -87,32 +117,35 @@ def word_probabilities(emissions: list[np.ndarray], links: np.ndarray) -> list[n
     return found
 
 
-def toxic_vocabulary(texts: Sequence[list[str]], toxic: Sequence[int]) -> set[str]:
-    """Words that mark toxic texts: labels of documents carried over to words.
+def toxic_marks(texts: Sequence[list[str]], toxic: Sequence[int]) -> set[str]:
+    """Features of words that mark toxic texts: labels of documents carried over to words.
 
-    A text counts for a word only if the word stands between neighbours that no
-    earlier text had, so copies of one text count once. A word is kept when its
+    A text counts for a feature only if the word stands between neighbours that no
+    earlier text had, so copies of one text count once. A feature is kept when its
     texts are toxic so much more often than others that chance doesn't explain it
-    for any of all the words tried (a likelihood ratio test).
+    for any of all the features tried (a likelihood ratio test).
     """
-    seen: set[tuple[str, str, str]] = set()
+    seen: set[int] = set()
     counts: tuple[Counter, Counter] = Counter(), Counter()
+    sizes = [0, 0]
     for words, label in zip(texts, toxic):
-        places = set(zip(["", *words], words, [*words[1:], ""])) - seen
-        seen |= places
-        counts[label].update({w for _, w, _ in places})
-    share = sum(counts[1].values()) / max(1, sum(map(sum, (c.values() for c in counts))))
+        places = {hash(p): p[1] for p in zip(["", *words], words, [*words[1:], ""])}
+        new = {w for place, w in places.items() if place not in seen}
+        seen.update(places)
+        counts[label].update({f for w in new for f in word_features(w)})
+        sizes[label] += len(new)
+    share = sizes[1] / max(1, sum(sizes))
     needed = 2 * np.log(max(2, len(counts[1]))) + 4
     found = set()
-    for word, bad in counts[1].items():
-        good = counts[0][word]
-        if bad <= share * (bad + good):
+    for feature, bad in counts[1].items():
+        good = counts[0][feature]
+        if bad < MARK_RATIO * good:
             continue
         ratio = bad * np.log(bad / (share * (bad + good)))
         if good:
             ratio += good * np.log(good / ((1 - share) * (bad + good)))
-        if 2 * ratio > needed and bad > good:
-            found.add(word)
+        if 2 * ratio > needed:
+            found.add(feature)
     return found
 
 
@@ -120,26 +153,27 @@ def _windows(texts: Sequence[list[str]], toxic: Sequence[int], marks: set[str])
     """Stretches of labelled words: around each marked word, and spread over the clean texts."""
     rows = []
     for words, label in zip(texts, toxic):
-        if label:
-            at = [k for k, w in enumerate(words) if w in marks]
-        else:
-            at = range(0, len(words), max(1, len(words) // CLEAN_WINDOWS))
-        rows += [(words[max(0, k - WINDOW_WORDS // 2):][:WINDOW_WORDS], label) for k in at]
-    rows = [(w, y) for w, y in rows if len(w) == WINDOW_WORDS]
-    labels = np.array([[float(y and w in marks) for w in words] for words, y in rows])
-    return [w for w, _ in rows], labels
+        marked = [not marks.isdisjoint(word_features(w)) for w in words]
+        at = {k for k, m in enumerate(marked) if m}
+        if not label:
+            at.update(range(0, len(words), max(1, len(words) // CLEAN_WINDOWS)))
+        for k in sorted(at):
+            part = slice(max(0, k - WINDOW_WORDS // 2), max(0, k - WINDOW_WORDS // 2) + WINDOW_WORDS)
+            if len(words[part]) == WINDOW_WORDS:
+                rows.append((words[part], [float(label and m) for m in marked[part]]))
+    return [w for w, _ in rows], np.array([y for _, y in rows])
 
 
 def fit_chain(windows: list[list[str]], labels: np.ndarray, epochs: int = EPOCHS) -> ToxicityModel:
-    """Fit word weights and links to labelled windows of equal length, by gradient steps on the likelihood."""
-    counts = Counter(w for words in windows for w in set(words))
-    names = {w: k + 1 for k, w in enumerate(w for w, n in counts.items() if n > 1)}
-    ids = np.array([[names.get(w, 0) for w in words] for words in windows])
+    """Fit feature weights and links to labelled windows of equal length, by gradient steps on the likelihood."""
+    counts = Counter(f for words in windows for w in set(words) for f in word_features(w))
+    names = {f: k + 1 for k, f in enumerate(f for f, n in counts.items() if n > 1)}
+    ids = np.array([[[names.get(f, 0) for f in word_features(w)] for w in words] for words in windows])
     bias, weights, links = 0.0, np.zeros(len(names) + 1), np.zeros((2, 2))
     squares = [1e-6, np.full(len(weights), 1e-6), np.full((2, 2), 1e-6)]
     lengths = np.full(len(ids), ids.shape[1])
     for _ in range(epochs):
-        emissions = bias + weights[ids]
+        emissions = bias + weights[ids].sum(-1)
         forward, backward = chain_log_odds(emissions, lengths, links)
         chance = 1 / (1 + np.exp(-(forward + backward)))
         gap = labels - chance
@@ -151,32 +185,30 @@ def fit_chain(windows: list[list[str]], labels: np.ndarray, epochs: int = EPOCHS
         joint = (joint / joint.sum(0)).sum((1, 2)).reshape(2, 2)
         a, b = labels[:, :-1], labels[:, 1:]
         true = np.array([[((1 - a) * (1 - b)).sum(), ((1 - a) * b).sum()], [(a * (1 - b)).sum(), (a * b).sum()]])
-        steps = [gap.sum(), np.bincount(ids.ravel(), gap.ravel(), len(weights)) - 0.01 * weights,
+        steps = [gap.sum(), np.bincount(ids.ravel(), np.repeat(gap.ravel(), ids.shape[2]), len(weights)) - 0.01 * weights,
                  true - joint - 0.01 * links]
-        steps[1][0] = 0.0  # rare words have the common weight
+        steps[1][0] = 0.0  # features seen once say nothing
         squares = [s + g * g for s, g in zip(squares, steps)]
         bias, weights, links = (x + 0.5 * g / np.sqrt(s) for x, g, s in zip((bias, weights, links), steps, squares))
-    return ToxicityModel({w: bias + weights[k] for w, k in names.items()}, bias, links)
+    return ToxicityModel(WordOdds({f: float(weights[k]) for f, k in names.items()}, float(bias)), links)
 
 
 def fit_toxicity(texts: Sequence[str], toxic: Sequence[int]) -> ToxicityModel:
     """Learn from labelled documents. Without any toxic words, every document gets the base rate."""
     words = [text_words(t) for t in texts]
     rate = (sum(toxic) + 0.5) / (len(toxic) + 10)
-    marks = toxic_vocabulary(words, toxic)
+    marks = toxic_marks(words, toxic)
     windows, labels = _windows(words, toxic, marks)
     if not labels.any():
-        return ToxicityModel(base=float(np.log(rate / (1 - rate))))
+        return ToxicityModel(scale=np.array([np.log(rate / (1 - rate)), 0.0, 0.0]))
     model = fit_chain(windows, labels)
-    strongest = np.array([p.max(initial=0.0) for p in word_probabilities([model.emissions(w) for w in words], model.links)])
-    target = np.asarray(toxic, dtype=float)
-    scale = np.zeros(2)
-    inputs = np.column_stack([np.ones_like(strongest), strongest])
+    inputs = document_evidence(word_probabilities([model.emissions(w) for w in words], model.links))
+    target, scale = np.asarray(toxic, dtype=float), np.zeros(inputs.shape[1])
     for _ in range(25):  # Newton steps, held back a little so that separable labels stay finite
         chance = 1 / (1 + np.exp(-inputs @ scale))
-        curve = (inputs * (chance * (1 - chance))[:, None]).T @ inputs + 0.1 * np.eye(2)
+        curve = (inputs * (chance * (1 - chance))[:, None]).T @ inputs + 0.1 * np.eye(len(scale))
         scale += np.linalg.solve(curve, inputs.T @ (target - chance) - 0.1 * scale)
-    model.base, model.slope = map(float, scale)
+    model.scale = scale
     return model
 
 
@@ -210,13 +242,12 @@ def toxicity(text_column: str, model: ToxicityModel) -> Column:
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             chances = word_probabilities([shared.emissions(text_words(t)) for t in texts], shared.links)
-            strongest = np.array([p.max(initial=0.0) for p in chances])
             spans = []
             for text, chance in zip(texts, chances):
                 toxic = set(np.flatnonzero(chance >= 0.5).tolist())
                 spans.append([{"begin": m.start(), "end": m.end(), "probability": float(chance[k])}
                               for k, m in enumerate(WORD.finditer(text)) if k in toxic] if toxic else [])
-            yield pd.DataFrame({"score": shared.document_score(strongest), "spans": spans})
+            yield pd.DataFrame({"score": shared.document_score(chances), "spans": spans})
 
     return judge(text_or_empty(text_column))
 
