@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import isqrt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -61,12 +62,27 @@ def signature_text(signature: Column) -> Column:
     return F.lower(F.array_join(digits, ""))
 
 
-def word_terms(texts: DataFrame, keys: list[str], text_column: str) -> DataFrame:
-    """Terms of each text: the hash of every different word, weighted by how often it occurs."""
-    words = F.array_remove(F.split(lower_ascii(F.col(text_column)), r"[ \t-\r]+"), "")
-    each = texts.select(*keys, F.explode_outer(words).alias("word"))
-    return each.groupBy(*keys, F.when(F.col("word").isNotNull(), F.xxhash64("word")).alias("term")).agg(
-        F.count("*").alias("weight"))
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Apply `use` to a value that is computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def word_terms(text: Column) -> Column:
+    """Array of (term, weight): the hash of every different word and how often it occurs; null without words.
+
+    Hashes are sorted, so that each term is a run whose length is its weight.
+    """
+    words = F.array_remove(F.split(lower_ascii(text), r"[ \t-\r]+"), "")
+
+    def runs(hashes: Column) -> Column:
+        first = F.filter(F.sequence(F.lit(0), F.size(hashes) - 1),
+                         lambda k: (k == 0) | (F.get(hashes, k) != F.get(hashes, k - 1)))
+        return _with(first, lambda starts: F.transform(starts, lambda start, k: F.struct(
+            F.get(hashes, start).alias("term"),
+            (F.coalesce(F.get(starts, k + 1), F.size(hashes)) - start).alias("weight"))))
+
+    return _with(F.sort_array(F.transform(words, lambda w: F.xxhash64(w))),
+                 lambda hashes: F.when(F.size(hashes) > 0, runs(hashes)))
 
 
 def _range_number(value: Column, bounds: list[int]) -> Column:
@@ -119,22 +135,23 @@ def edit_fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: s
     table of one row, that row is its own next.
     """
     spark = docs.sparkSession
-    ranges = ranges or 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = ranges or 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     pairs = with_next_text(docs.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text")), ranges)
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half),
                       F.substring(F.coalesce("next_text", F.lit("")), F.lit(1), half))
-    texts = pairs.select("range", "place", "guest", "id", "text", edited.alias("edited"))
-    keys = ["range", "place", "version"]
-    versions = texts.select("range", "place", F.posexplode(F.array("text", F.when(~F.col("guest"), F.col("edited"))))
-                            .alias("version", "text")).where("text IS NOT NULL")
-    signed = signatures(word_terms(versions, keys, "text"), keys).groupBy("range", "place").agg(
+    own = F.struct("text", F.length("text").cast("long").alias("n_chars"), F.lit("").alias("digest"))
+    changed = F.struct(edited.alias("text"), F.lit(0).cast("long").alias("n_chars"), F.sha2(edited, 256).alias("digest"))
+    versions = pairs.select("range", "place", "guest", "id", F.posexplode(F.array(own, changed)).alias("version", "of"))
+    keys = ["range", "place", "guest", "id", "version", "n_chars", "digest"]
+    terms = versions.select(*keys[:5], "of.n_chars", "of.digest", F.explode_outer(word_terms(F.col("of.text"))).alias("t")
+                            ).select(*keys, "t.term", "t.weight")
+    both = signatures(terms, keys).groupBy("range", "place", "guest", "id").agg(
+        F.max("n_chars").alias("n_chars"), F.max("digest").alias("edited_sha256"),
         F.max(F.when(F.col("version") == 0, F.col("signature"))).alias("own"),
         F.max(F.when(F.col("version") == 1, F.col("signature"))).alias("edited"))
-    signed = signed.withColumn("next", F.lead("own").over(Window.partitionBy("range").orderBy("place")))
-    facts = texts.where("NOT guest").select(
-        "range", "place", "id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
-    return facts.join(signed, ["range", "place"]).select(
+    beside = both.withColumn("next", F.lead("own").over(Window.partitionBy("range").orderBy("place")))
+    return beside.where("NOT guest").select(
         F.col("id").alias(id_column), "n_chars", "edited_sha256", signature_text(F.col("own")).alias("fingerprint"),
         signature_text(F.col("edited")).alias("edited_fingerprint"),
         likeness(F.col("own"), F.col("edited")).alias("near_edited"),
