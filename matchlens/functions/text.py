@@ -11,6 +11,18 @@ def trim_ws(col: Column) -> Column:
     return F.regexp_replace(col, r"^\s+|\s+$", "")
 
 
+END_MARK = "matchlens_end"
+
+
+def enclosed(text: Column) -> Column:
+    """JSON text as the `document` of an object that ends with END_MARK.
+
+    Spark's JSON functions stop reading after the first value. Inside an object
+    they must read on, so the mark is found only if nothing else follows the value.
+    """
+    return F.concat(F.lit('{"document":'), text, F.lit(f',"{END_MARK}":true}}'))
+
+
 def snake_case_col(col: Column) -> Column:
     """camelCase to snake_case of a string column (`timeCCingOthers` -> `time_c_cing_others`)."""
     first = F.regexp_replace(col, r"(.)([A-Z][a-z]+)", "$1_$2")

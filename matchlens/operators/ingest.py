@@ -14,8 +14,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from matchlens.functions.text import trim_ws
+from matchlens.functions.text import END_MARK, enclosed, trim_ws
 from matchlens.sources.match_schema import (
     CHALLENGE_COLUMNS,
     MATCH_SCHEMA,
@@ -36,8 +37,13 @@ REJECT_STATUSES = STATUS_ORDER[:6]
 
 
 def parse_match(text: Column) -> Column:
-    """JSON text to the snake_case match struct; NULL or all-NULL for unparsable text."""
-    return F.from_json(text, MATCH_SCHEMA, {"mode": "PERMISSIVE"}).cast(SNAKE_MATCH_SCHEMA)
+    """JSON text to the snake_case match struct; NULL or all-NULL for unparsable text.
+
+    Text after the document makes it unparsable, see `enclosed`.
+    """
+    schema = T.StructType([T.StructField("document", MATCH_SCHEMA), T.StructField(END_MARK, T.BooleanType())])
+    parsed = F.from_json(enclosed(text), schema, {"mode": "PERMISSIVE"})
+    return F.when(parsed[END_MARK], parsed["document"]).cast(SNAKE_MATCH_SCHEMA)
 
 
 def structural_status(text: Column, doc: Column) -> Column:

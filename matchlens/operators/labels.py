@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlens.functions.text import trim_ws
+from matchlens.functions.text import END_MARK, enclosed, trim_ws
 
 MAX_TAGS = 7
 BATCH_SIZE = 12
@@ -35,7 +35,8 @@ def parse_lines(responses: DataFrame) -> DataFrame:
     lines = responses.select(
         "kind", "role", "response_id", "received_at",
         F.posexplode(F.split("response_text", "\n")).alias("line_no", "line"))
-    v = F.try_parse_json(trim_ws(F.col("line")))
+    whole = F.try_parse_json(enclosed(trim_ws(F.col("line"))))
+    v = F.when(F.try_variant_get(whole, f"$.{END_MARK}", "boolean"), F.try_variant_get(whole, "$.document", "variant"))
     id_v = F.try_variant_get(v, "$.id", "variant")
     desc_v = F.try_variant_get(v, "$.description", "variant")
     tags_v = F.try_variant_get(v, "$.tags", "array<variant>")

@@ -10,6 +10,7 @@ from matchlens.operators import ingest
 from matchlens.operators.topk import top_k_per_group
 from matchlens.plans import ingest_jobs
 from matchlens.plans.ingest_jobs import accepted_documents
+from matchlens.sources.silver import stored_once
 from matchlens.sources.tables import read_table
 
 # Request failures that will not succeed on retry.
@@ -47,19 +48,17 @@ def collection_resume_worklist(spark: SparkSession, base_dir: str) -> DataFrame:
 def global_position(df: DataFrame, order: list[str]) -> DataFrame:
     """1-based position of each row in the total order `order`, fully distributed.
 
-    Rows are range-partitioned and sorted on the order key; each partition's
-    offset is the count of rows in earlier partitions (one small aggregate),
-    so no single task ever holds all rows.
+    Rows are range-partitioned on the order key and stored with their range's
+    number. Numbers within a range and the counts of earlier ranges then come
+    from the same boundaries, however Spark sampled them, and no single task
+    ever holds all rows.
     """
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # An explicit partition count keeps adaptive execution from coalescing the
-    # range partitions differently for the two consumers below.
-    sorted_df = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    with_pid = sorted_df.withColumn("_pid", F.spark_partition_id())
-    local = with_pid.withColumn(
+    ranged = stored_once(df.repartitionByRange(parts, *order).withColumn("_pid", F.spark_partition_id()),
+                         "positions")
+    local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
-    sizes = with_pid.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
+    offsets = ranged.groupBy("_pid").agg(F.count("*").alias("_size")).select(
         "_pid",
         (F.sum("_size").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_offset"))

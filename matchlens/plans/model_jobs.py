@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from matchlens.functions.numeric import sort_key
 from matchlens.operators import role_models
 from matchlens.plans import cluster_jobs
-from matchlens.plans.feature_jobs import points, role_feature_matrix
+from matchlens.plans.feature_jobs import points
 
 K_RANGE = range(3, 9)
 # Task-side kernels only reference plain values and role_models, never job
@@ -34,8 +34,7 @@ def _sweep_kernel(pdf: pd.DataFrame) -> pd.DataFrame:
         rows.append([role, k, sil, ch, role_models.inertia_of(x, labels), bic])
     out = pd.DataFrame(rows, columns=["team_position", "k", "silhouette", "calinski_harabasz",
                                       "inertia", "gmm_bic"])
-    # Combined score: silhouette plus a scaled Calinski-Harabasz index.
-    score = out["silhouette"].fillna(-1) + out["calinski_harabasz"].fillna(0) / 1000.0
+    score = out["silhouette"].fillna(-1)
     out["score"] = score
     out["chosen"] = False
     if len(out):
@@ -170,14 +169,13 @@ def _flow_kernel(pdf: pd.DataFrame) -> pd.DataFrame:
     ratio = (s ** 2) / max((s ** 2).sum(), 1e-12)
     comps = int(np.searchsorted(np.cumsum(ratio), 0.80) + 1)
     z = xc @ vt[:comps].T
-    # 3. sweep k by silhouette + CH/1000, 4. compare methods at that k, 5. keep the best
+    # 3. sweep k by silhouette, 4. compare methods at that k, 5. keep the best
     best_k, best_score = 2, -np.inf
     for k in K_RANGE:
         if k >= n:
             break
         lab = role_models.kmeans(z, k, starts=5)
-        score = ((role_models.silhouette(z, lab) or -1.0)
-                 + (role_models.calinski_harabasz(z, lab) or 0.0) / 1000.0)
+        score = role_models.silhouette(z, lab) or -1.0
         if score > best_score:
             best_k, best_score = k, score
     fits = {"kmeans": role_models.kmeans(z, best_k), "gmm": role_models.gmm(z, best_k)[0],
@@ -206,32 +204,24 @@ def role_clustering_flow(spark: SparkSession, base_dir: str) -> DataFrame:
         "method string, cluster int, valid boolean, preview array<string>")
 
 
-# Thresholds on cluster means (unscaled feature values) and the trait each signals.
-ARCHETYPE_RULES = [
-    ("avg_kills", 7.0, "High kill potential"),
-    ("avg_assists", 12.0, "Team-oriented"),
-    ("avg_cs_per_minute", 7.0, "Farm-focused"),
-    ("avg_vision_score", 30.0, "Vision-focused"),
-    ("pct_of_games_first_blood_kill", 20.0, "Early game aggressor"),
-]
+TRAIT_Z = 1.0
+MAX_TRAITS = 4
 
 
 def archetype_labels(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rule-based archetype text per cluster from thresholds on cluster mean features."""
-    c = cluster_jobs.centres(role_feature_matrix(spark, base_dir),
-                             cluster_jobs.assignment(spark, base_dir))
-    wide = c.groupBy("team_position", "cluster").agg(
-        F.map_from_entries(F.collect_list(F.struct("feature", "mean_value"))).alias("m"),
-        F.max("size").alias("size"))
-    traits = [F.when(F.col("m")[f] > t, F.lit(label)) for f, t, label in ARCHETYPE_RULES]
-    damage = (F.when(F.col("m")["pct_magic_damage"] > F.col("m")["pct_physical_damage"],
-                     F.lit("Magic damage"))
-              .when(F.col("m")["pct_physical_damage"].isNotNull(), F.lit("Physical damage"))
-              .otherwise(F.lit("Mixed damage")))
-    text = F.concat(F.concat_ws(", ", *traits), F.lit(" ("), damage, F.lit(" focused)"))
-    return wide.select("team_position", "cluster", "size",
-                       F.filter(F.array(*traits), lambda t: t.isNotNull()).alias("traits"),
-                       damage.alias("damage_profile"), F.ltrim(text).alias("archetype"))
+    """What sets each cluster of a role apart: the features in which it deviates most.
+
+    A feature is a trait when the cluster's centre lies at least TRAIT_Z standard
+    deviations from the mean of the role's clusters, so traits adapt to the role
+    and the patch. The largest deviations come first.
+    """
+    z = F.coalesce("z_among_clusters", F.lit(0.0))
+    title = F.regexp_replace(F.regexp_replace("feature", "^(avg|pct_of_games|pct|total)_", ""), "_", " ")
+    trait = F.when(F.abs(z) >= TRAIT_Z, F.struct(
+        (-F.abs(z)).alias("rank"), F.concat(F.when(z > 0, "high ").otherwise("low "), title).alias("text")))
+    found = cluster_jobs.cluster_feature_profile(spark, base_dir).groupBy("team_position", "cluster").agg(
+        F.slice(F.sort_array(F.collect_list(trait)), 1, MAX_TRAITS)["text"].alias("traits"))
+    return found.withColumn("archetype", F.when(F.size("traits") > 0, F.array_join("traits", ", ")).otherwise("balanced"))
 
 
 DEFAULT_PREFERENCE_ROLE = "MIDDLE"
@@ -272,43 +262,29 @@ FEATURE_GROUPS = {
     "aggression": ["avg_kills", "pct_of_games_first_blood_kill"],
 }
 DEFAULT_LEVELS = {"damage": "high", "utility": "medium", "survivability": "low"}
+LEVEL_TARGETS = {"high": 1.0, "medium": 0.0, "low": -1.0}
 
 
 def preference_level_recommendation(spark: SparkSession, base_dir: str,
                                     role: str = DEFAULT_PREFERENCE_ROLE,
                                     levels: Mapping[str, str] | None = None,
                                     top_n: int = 5) -> DataFrame:
-    """Champions from the clusters that best match high/medium/low group preferences.
+    """Champions of the clusters that lie closest to high, medium or low levels of feature groups.
 
-    A group's cluster value is the mean z_among_clusters of its features; 'high'
-    adds positive values, 'low' adds the size of negative ones, 'medium' adds
-    1 - |z| when |z| < 0.5. The best three clusters each contribute up to
-    top_n // 3 + 1 members closest to their centre, best cluster first.
+    A level is a target for the cluster's mean z-score in the group. Clusters are
+    ranked by their root mean square distance to the targets. Each gives at most
+    half of the list, rounded up, its most typical members first.
     """
     levels = levels or DEFAULT_LEVELS
-    groups = [(g, f) for g, feats in FEATURE_GROUPS.items() if g in levels for f in feats]
-    group_of = F.create_map(*[x for g, f in groups for x in (F.lit(f), F.lit(g))])
-    level_of = F.create_map(*[x for g, lv in levels.items() for x in (F.lit(g), F.lit(lv))])
-    prof = (cluster_jobs.cluster_feature_profile(spark, base_dir)
-            .filter(F.col("team_position") == role)
-            .withColumn("grp", F.try_element_at(group_of, F.col("feature")))
-            .filter(F.col("grp").isNotNull()))
-    g = prof.groupBy("cluster", "grp").agg(F.avg(F.coalesce("z_among_clusters", F.lit(0.0)))
-                                           .alias("z"))
-    lv = F.try_element_at(level_of, F.col("grp"))
-    contrib = (F.when((lv == "high") & (F.col("z") > 0), F.col("z"))
-               .when((lv == "low") & (F.col("z") < 0), F.abs("z"))
-               .when((lv == "medium") & (F.abs("z") < 0.5), 1 - F.abs("z"))
-               .otherwise(F.lit(0.0)))
-    scores = g.groupBy("cluster").agg(F.sum(contrib).alias("cluster_score"))
-    best = (scores.withColumn("cluster_rank", F.row_number().over(
-        Window.orderBy(F.col("cluster_score").desc(), "cluster")))
-        .filter(F.col("cluster_rank") <= 3))
-    quota = top_n // 3 + 1
-    reps = (cluster_jobs.cluster_representatives_all(spark, base_dir)
-            .filter(F.col("team_position") == role))
-    picks = (reps.join(best, "cluster").filter(F.col("rank") <= quota))
-    final = Window.orderBy("cluster_rank", "rank")
-    return (picks.withColumn("position", F.row_number().over(final)).filter(F.col("position") <= top_n)
-            .select(F.col("position").cast("int").alias("rank"), "champion_name", "cluster",
-                    "cluster_score"))
+    wanted = spark.createDataFrame(
+        [(group, feature, LEVEL_TARGETS[level]) for group, level in levels.items() for feature in FEATURE_GROUPS[group]],
+        "feature_group string, feature string, target double")
+    groups = (cluster_jobs.cluster_feature_profile(spark, base_dir).filter(F.col("team_position") == role)
+              .join(F.broadcast(wanted), "feature").groupBy("cluster", "feature_group")
+              .agg((F.avg(F.coalesce("z_among_clusters", F.lit(0.0))) - F.first("target")).alias("gap")))
+    clusters = groups.groupBy("cluster").agg(F.sqrt(F.avg(F.col("gap") * F.col("gap"))).alias("distance"))
+    members = (cluster_jobs.cluster_representatives_all(spark, base_dir).filter(F.col("team_position") == role)
+               .filter(F.col("rank") <= (top_n + 1) // 2).withColumnRenamed("rank", "member_rank"))
+    order = Window.orderBy("distance", "cluster", "member_rank")
+    return (members.join(clusters, "cluster").withColumn("rank", F.row_number().over(order))
+            .filter(F.col("rank") <= top_n).select("rank", "champion_name", "cluster", "distance"))

@@ -17,6 +17,7 @@ setting the same DataFrames are returned unmaterialised.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -27,9 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from matchlens.operators import ingest
-from matchlens.sources.tables import read_table
+from matchlens.sources.tables import read_table, table_path
 
-LAYOUT_VERSION = "silver-v5"
+LAYOUT_VERSION = "silver-v6"
 
 # Acceptance rules prepared in every build: ranked solo queue, and the queue
 # sets a player profile may draw on (draft, ranked with flex, all three).
@@ -59,14 +60,31 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return f"{root.rstrip('/')}/matchlens" if root else None
 
 
-def _fingerprint(raw: DataFrame, base_dir: str, rules: str) -> str:
-    files = sorted(raw.inputFiles())
-    h = hashlib.sha1(LAYOUT_VERSION.encode())
-    h.update(base_dir.encode())
-    h.update(rules.encode())
-    for f in files:
-        h.update(f.encode())
-    return h.hexdigest()[:20]
+def stored_once(df: DataFrame, name: str) -> DataFrame:
+    """Write a DataFrame to a new folder below the silver root and read it back.
+
+    Every later use sees the same rows. Without a root, as in local runs, a
+    temporary folder serves.
+    """
+    spark = df.sparkSession
+    root = checkpoint_root(spark) or tempfile.mkdtemp(prefix="matchlens-")
+    path = f"{root}/stored/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _table_state(spark: SparkSession, base_dir: str, table: str) -> str:
+    """Digest of a table's files: names, sizes and times of change. Reads no content."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .load(table_path(base_dir, table)).select("path", "length", "modificationTime"))
+    digest = files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")),
+                       F.count("*")).first()
+    return f"{digest[0]}-{digest[1]}"
+
+
+def _fingerprint(spark: SparkSession, base_dir: str, rules: str) -> str:
+    state = _table_state(spark, base_dir, "match_batches")
+    return hashlib.sha1("|".join([LAYOUT_VERSION, base_dir, rules, state]).encode()).hexdigest()[:20]
 
 
 def _complete_build(spark: SparkSession, folder: str) -> str | None:
@@ -107,8 +125,9 @@ def silver(spark: SparkSession, base_dir: str, queue_ids=(ingest.RANKED_SOLO_QUE
     if ingest.acceptance_key(queue_ids) not in {ingest.acceptance_key(q) for q in sets}:
         sets = (tuple(queue_ids),)
     rules = patch + "|" + ";".join(ingest.acceptance_key(q) for q in sets)
-    # The input files are listed once per session and input folder, not per job.
-    key = (id(spark), base_dir, rules)
+    # Files that were added or rewritten since the last call lead to a new build.
+    state = _fingerprint(spark, base_dir, rules)
+    key = (id(spark), base_dir, state)
     if key in _SESSION_CACHE:
         return _SESSION_CACHE[key]
     raw = read_table(spark, base_dir, "match_batches")
@@ -116,7 +135,7 @@ def silver(spark: SparkSession, base_dir: str, queue_ids=(ingest.RANKED_SOLO_QUE
     if root is None:
         result = _build_lazy(raw, sets, patch)
     else:
-        folder = f"{root}/{_fingerprint(raw, base_dir, rules)}"
+        folder = f"{root}/{state}"
         result = _build_materialised(spark, raw, folder, sets, patch)
     _SESSION_CACHE[key] = result
     return result
@@ -173,12 +192,11 @@ def derived_table(spark: SparkSession, base_dir: str, name: str, version: str,
     root = checkpoint_root(spark)
     if root is None:
         return build()
-    key = (id(spark), f"{base_dir}|{name}|{version}")
+    h = hashlib.sha1(f"{LAYOUT_VERSION}|{name}|{version}|{base_dir}".encode())
+    for t in inputs:
+        h.update(_table_state(spark, base_dir, t).encode())
+    key = (id(spark), h.hexdigest())
     if key not in _DERIVED_CACHE:
-        h = hashlib.sha1(f"{LAYOUT_VERSION}|{name}|{version}|{base_dir}".encode())
-        for t in inputs:
-            for f in sorted(read_table(spark, base_dir, t).inputFiles()):
-                h.update(f.encode())
         folder = f"{root}/derived/{name}-{h.hexdigest()[:20]}"
         path = _complete_build(spark, folder)
         if path is None:

@@ -48,7 +48,11 @@ def test_model_study_outputs(spark):
     arche = model_jobs.archetype_labels(spark, d).toPandas()
     clusters = cluster_jobs.assignment(spark, d).toPandas()
     assert len(arche) == len(clusters.groupby(["team_position", "cluster"]))
-    assert arche["archetype"].str.endswith("focused)").all()
+    profile = cluster_jobs.cluster_feature_profile(spark, d).toPandas().set_index(["team_position", "cluster"])
+    for row in arche.itertuples():
+        z = profile.loc[(row.team_position, row.cluster)]["z_among_clusters"].fillna(0)
+        assert len(row.traits) == min(model_jobs.MAX_TRAITS, (z.abs() >= model_jobs.TRAIT_Z).sum())
+        assert row.archetype == (", ".join(row.traits) or "balanced")
 
 
 def test_preference_jobs(spark):
@@ -62,7 +66,8 @@ def test_preference_jobs(spark):
         assert list(members) == sorted(mid[mid.cluster == c]["champion_name"])
     picks = model_jobs.preference_level_recommendation(spark, d).toPandas()
     assert 0 < len(picks) <= 5
-    assert (picks.groupby("cluster").size() <= 5 // 3 + 1).all()
+    assert (picks.groupby("cluster").size() <= 3).all()
+    assert picks.sort_values("rank")["distance"].is_monotonic_increasing
 
 
 def test_label_generation_round_trip(spark):
