@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlens.functions.numeric import pct
@@ -60,6 +60,18 @@ def champion_role_aggregation(spark: SparkSession, base_dir: str) -> DataFrame:
     return aggregate.core_measures(fact(spark, base_dir))
 
 
+def role_top_champions(spark: SparkSession, base_dir: str, n: int = 3, min_games: int = 5) -> DataFrame:
+    """The n most played champions of each role, as seeds for players without a history.
+
+    Ranks run over the aggregated rows, a few hundred per role however many games there are.
+    """
+    games = F.col("total_games_played_in_role")
+    order = Window.partitionBy("team_position").orderBy(games.desc(), "champion_name", "champion_id")
+    return (champion_role_aggregation(spark, base_dir).filter(games >= min_games)
+            .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= n)
+            .select("team_position", "rank", "champion_name", games.alias("games"), "win_rate"))
+
+
 def champion_role_player_aggregation(spark: SparkSession, base_dir: str) -> DataFrame:
     """The same measures per champion, role and player."""
     out = aggregate.core_measures(fact(spark, base_dir), PLAYER_KEYS, PLAYER_CHAMPION_KEYS)

@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from matchlens.operators import ingest, labels
+from matchlens.plans.aggregation_jobs import champion_role_aggregation, role_top_champions
 from matchlens.plans.collection_jobs import global_position
 from matchlens.plans.ingest_jobs import match_ingest
 from tests.support import data_dir
@@ -49,3 +50,13 @@ def test_appended_files_show_up_in_the_same_session(spark):
     first = match_ingest(spark, folder).count()
     rows.where(F.xxhash64("match_id") >= cut).write.mode("append").parquet(f"{folder}/match_batches.parquet")
     assert first < match_ingest(spark, folder).count() == match_ingest(spark, data_dir("sf0.001")).count()
+
+
+def test_top_champions_of_each_role(spark):
+    rows = champion_role_aggregation(spark, data_dir("sf0.01")).collect()
+    want = set()
+    for role in {r.team_position for r in rows}:
+        own = sorted((r for r in rows if r.team_position == role and r.total_games_played_in_role >= 5),
+                     key=lambda r: (-r.total_games_played_in_role, r.champion_name, r.champion_id))
+        want |= {(role, k + 1, r.champion_name, r.total_games_played_in_role, r.win_rate) for k, r in enumerate(own[:3])}
+    assert {tuple(r) for r in role_top_champions(spark, data_dir("sf0.01")).collect()} == want
