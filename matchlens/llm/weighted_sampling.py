@@ -12,6 +12,8 @@ from matchlens.llm.shared import lower_ascii, text_or_empty
 from matchlens.sources.tables import read_table
 
 SAMPLES = 32
+# The first arrival of a text comes after this many mean waits once in 4e15 samples.
+LATEST_WAITS = 36.0
 SMALLEST_ID = -(1 << 63)
 
 
@@ -21,32 +23,47 @@ def _uniform(bits: Column, shift: int, width: int) -> Column:
     return (part.cast("double") + 0.5) / float(1 << width)
 
 
-def _sample(term: Column, log_weight: Column, number: int) -> Column:
+def _sample(term: Column, weight: Column, log_weight: Column, number: int, total: Column | None) -> Column:
     """The logarithm of the term's arrival in sample `number`; the smallest arrival wins.
 
     With r and c drawn from Gamma(2, 1) and b from the unit interval, all fixed
     by term and sample number, t = floor(ln(weight) / r + b), and the arrival is
     c * exp(-r * (t - b + 1)). The same term wins with the same t in two texts at
     a rate equal to their generalised Jaccard similarity.
+
+    The first arrival among weights that add up to `total` is exponential with
+    mean 1 / total. A term that a bound without logarithms shows to arrive much
+    later than that can't win, and gets null.
     """
     first = F.xxhash64(term, F.lit(number))
     second = F.xxhash64(term, F.lit(-1 - number))
-    r = -F.log(_uniform(first, 0, 21) * _uniform(first, 21, 21))
+    r_odds = _uniform(first, 0, 21) * _uniform(first, 21, 21)
     b = _uniform(first, 42, 22)
-    c = -F.log(_uniform(second, 0, 31) * _uniform(second, 31, 31))
-    return F.log(c) - r * (F.floor(log_weight / r + b) - b + 1)
-
-
-def signatures(terms: DataFrame, keys: list[str], samples: int = SAMPLES) -> DataFrame:
+    c_odds = _uniform(second, 0, 31) * _uniform(second, 31, 31)
+    r = -F.log(r_odds)
+    # Most words occur once. For them t = 0, which saves a logarithm.
+    waited = F.when(weight == 1, r * (1 - b)).otherwise(r * (F.floor(log_weight / r + b) - b + 1))
+    arrival = F.log(-F.log(c_odds)) - waited
+    if total is None:
+        return arrival
+    # -ln(x) >= 2(1 - x)/(1 + x), and exp(-r(t - b + 1)) >= exp(-r)/weight; for weight 1, where t = 0,
+    # it is a weighted geometric mean of exp(-r) and 1, which is at least their harmonic mean.
+    shrunk = F.when(weight == 1, r_odds / (1 - b + b * r_odds)).otherwise(r_odds / weight)
+    return F.when(2 * (1 - c_odds) * shrunk * total <= LATEST_WAITS * (1 + c_odds), arrival)
+
+
+def signatures(terms: DataFrame, keys: list[str], samples: int = SAMPLES, total: str | None = None) -> DataFrame:
     """One row per `keys` with `signature`, an array of `samples` winning arrivals.
 
     `terms` has the keys, `term` (long) and `weight` (above 0). An arrival is
     different for every term and t, so equal arrivals mean the same winner. A key
-    whose terms are all null has a signature of zeros.
+    whose terms are all null has a signature of zeros. `total` names a column with
+    the sum of the key's weights, where it is known; it saves most of the work.
     """
-    log_weight = F.log(F.col("weight").cast("double"))
+    terms = terms.withColumn("weight", F.col("weight").cast("double")).withColumn("log_weight", F.log("weight"))
     lowest = terms.groupBy(keys).agg(*(
-        F.min(_sample(F.col("term"), log_weight, k)).alias(f"s{k}") for k in range(samples)))
+        F.min(_sample(F.col("term"), F.col("weight"), F.col("log_weight"), k, F.col(total) if total else None)
+              ).alias(f"s{k}") for k in range(samples)))
     return lowest.select(*keys, F.array(*(F.coalesce(f"s{k}", F.lit(0.0)) for k in range(samples))).alias("signature"))
 
 
@@ -68,9 +85,9 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def word_terms(text: Column) -> Column:
-    """Array of (term, weight): the hash of every different word and how often it occurs; null without words.
+    """Array of (term, weight, total): every different word's hash, how often it occurs, and the number of all words.
 
-    Hashes are sorted, so that each term is a run whose length is its weight.
+    Null without words. Hashes are sorted, so that each term is a run whose length is its weight.
     """
     words = F.array_remove(F.split(lower_ascii(text), r"[ \t-\r]+"), "")
 
@@ -79,7 +96,8 @@ def word_terms(text: Column) -> Column:
                          lambda k: (k == 0) | (F.get(hashes, k) != F.get(hashes, k - 1)))
         return _with(first, lambda starts: F.transform(starts, lambda start, k: F.struct(
             F.get(hashes, start).alias("term"),
-            (F.coalesce(F.get(starts, k + 1), F.size(hashes)) - start).alias("weight"))))
+            (F.coalesce(F.get(starts, k + 1), F.size(hashes)) - start).alias("weight"),
+            F.size(hashes).alias("total"))))
 
     return _with(F.sort_array(F.transform(words, lambda w: F.xxhash64(w))),
                  lambda hashes: F.when(F.size(hashes) > 0, runs(hashes)))
@@ -145,8 +163,8 @@ def edit_fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: s
     versions = pairs.select("range", "place", "guest", "id", F.posexplode(F.array(own, changed)).alias("version", "of"))
     keys = ["range", "place", "guest", "id", "version", "n_chars", "digest"]
     terms = versions.select(*keys[:5], "of.n_chars", "of.digest", F.explode_outer(word_terms(F.col("of.text"))).alias("t")
-                            ).select(*keys, "t.term", "t.weight")
-    both = signatures(terms, keys).groupBy("range", "place", "guest", "id").agg(
+                            ).select(*keys, "t.term", "t.weight", "t.total")
+    both = signatures(terms, keys, total="total").groupBy("range", "place", "guest", "id").agg(
         F.max("n_chars").alias("n_chars"), F.max("digest").alias("edited_sha256"),
         F.max(F.when(F.col("version") == 0, F.col("signature"))).alias("own"),
         F.max(F.when(F.col("version") == 1, F.col("signature"))).alias("edited"))

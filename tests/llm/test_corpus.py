@@ -144,3 +144,12 @@ def test_packer_fills_gaps_before_opening_sequences():
     for k, n in enumerate([7, 3, 6, 4, 5, 5] * 200):
         packer.place(packing.Piece(k, 0, bytes(4 * n), n))
     assert len(packer.closed) >= 590 and all(sum(p.length for p in s) == 10 for s in packer.closed)
+
+
+def test_terms_skipped_for_their_late_arrival_never_win(spark):
+    texts = ["", "one", "a a a b", " ".join(f"w{k % 70}" for k in range(200)), " ".join(f"v{k}" for k in range(900))]
+    terms = spark.createDataFrame(list(enumerate(texts)), "id int, text string").select(
+        "id", F.explode_outer(weighted_sampling.word_terms(F.col("text"))).alias("t")).select("id", "t.*")
+    whole, quick = ({r.id: r.signature for r in weighted_sampling.signatures(terms, ["id"], 200, total).collect()}
+                    for total in (None, "total"))
+    assert whole == quick and set(whole[0]) == {0.0}
