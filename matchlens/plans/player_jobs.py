@@ -189,6 +189,29 @@ def counter_matrices(spark: SparkSession, base_dir: str, role: str) -> tuple[Dat
     return win, games
 
 
+def counter_matrix_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The counter matrices of all roles, one matrix row per champion with its cells as arrays.
+
+    All rows of a role share the sorted list `opponents`; a cell is NULL where the
+    two never met. Lists are as long as the champion catalogue at most.
+    """
+    met = matchups.lane_opponents(accepted_documents(spark, base_dir)).select(
+        "team_position", F.concat("champion_name", F.lit("_"), "team_position").alias("name_role"),
+        "opp_champion_name", "win").dropna(subset=["name_role", "opp_champion_name"])
+    cells = met.groupBy("team_position", "name_role", "opp_champion_name").agg(
+        F.avg(F.col("win").cast("int")).alias("win_rate"), F.count(F.lit(1)).alias("number_of_games"))
+    opponents = cells.groupBy("team_position").agg(F.sort_array(F.collect_set("opp_champion_name")).alias("opponents"))
+    rows = cells.groupBy("team_position", "name_role").agg(F.map_from_entries(F.collect_list(F.struct(
+        "opp_champion_name", F.struct("win_rate", "number_of_games")))).alias("cells"))
+
+    def values(field: str) -> Column:
+        return F.transform("opponents", lambda o: F.try_element_at("cells", o)[field])
+
+    return rows.join(opponents, "team_position").select(
+        "team_position", "name_role", "opponents", values("win_rate").alias("win_rates"),
+        values("number_of_games").alias("game_counts"))
+
+
 def _alternatives_kernel(pdf: pd.DataFrame) -> pd.DataFrame:
     import numpy as np
     role = str(pdf["team_position"].iloc[0])

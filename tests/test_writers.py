@@ -65,3 +65,17 @@ def test_recommendation_payloads_are_json(spark):
     obj = json.loads(row.payload)
     assert obj["puuid"] == row.puuid and obj["recommendations"]
     assert {"description", "cluster"} <= set(obj["recommendations"][0])
+
+
+def test_counter_matrix_rows_hold_every_cell_once(spark):
+    d = data_dir("sf0.001")
+    cells, lists = {}, {}
+    for r in player_jobs.counter_matrix_rows(spark, d).collect():
+        assert len(r.opponents) == len(r.win_rates) == len(r.game_counts)
+        assert lists.setdefault(r.team_position, r.opponents) == r.opponents == sorted(r.opponents)
+        for opponent, rate, games in zip(r.opponents, r.win_rates, r.game_counts):
+            assert (rate is None) == (games is None)
+            if games:
+                cells[r.name_role, opponent] = (rate, games)
+    stats = player_jobs.counter_stats_job(spark, d).dropna(subset=["name_role", "opp_champion_name"]).collect()
+    assert cells == {(r.name_role, r.opp_champion_name): (r.win_rate, r.number_of_games) for r in stats}
