@@ -55,9 +55,10 @@ def enriched(spark: SparkSession, base_dir: str, queue_ids=(ingest.RANKED_SOLO_Q
     return enrich.enrich(fact(spark, base_dir, queue_ids, patch), item_tag_map(spark, base_dir))
 
 
-def champion_role_aggregation(spark: SparkSession, base_dir: str) -> DataFrame:
+def champion_role_aggregation(spark: SparkSession, base_dir: str,
+                              patch: str = ingest.CURRENT_PATCH) -> DataFrame:
     """Per champion and role: games, rates and average performance measures."""
-    return aggregate.core_measures(fact(spark, base_dir))
+    return aggregate.core_measures(fact(spark, base_dir, patch=patch))
 
 
 def role_top_champions(spark: SparkSession, base_dir: str, n: int = 3, min_games: int = 5) -> DataFrame:
@@ -72,9 +73,10 @@ def role_top_champions(spark: SparkSession, base_dir: str, n: int = 3, min_games
             .select("team_position", "rank", "champion_name", games.alias("games"), "win_rate"))
 
 
-def champion_role_player_aggregation(spark: SparkSession, base_dir: str) -> DataFrame:
+def champion_role_player_aggregation(spark: SparkSession, base_dir: str,
+                                     patch: str = ingest.CURRENT_PATCH) -> DataFrame:
     """The same measures per champion, role and player."""
-    out = aggregate.core_measures(fact(spark, base_dir), PLAYER_KEYS, PLAYER_CHAMPION_KEYS)
+    out = aggregate.core_measures(fact(spark, base_dir, patch=patch), PLAYER_KEYS, PLAYER_CHAMPION_KEYS)
     return out.select("puuid", *aggregate.ROLE_KEYS, *aggregate.CORE_COLUMNS)
 
 
@@ -517,7 +519,8 @@ def write_aggregation_outputs(spark: SparkSession, base_dir: str, out_dir: str,
 
     All three land in one table partitioned by patch, granularity and role, so
     readers prune to exactly the slice they need. The job fails with a clear
-    message, before writing, when a role has no participant rows.
+    message, before writing, when a role has no participant rows. With
+    mode="overwrite" only the partitions of this patch are replaced.
     """
     from matchlens.plans.player_jobs import matchup_stats
 
@@ -525,14 +528,15 @@ def write_aggregation_outputs(spark: SparkSession, base_dir: str, out_dir: str,
               .groupBy("team_position").count().collect()}
     aggregate.require_roles(counts)
     outputs = {
-        "champion_x_role": champion_role_aggregation(spark, base_dir),
-        "champion_x_role_x_user": champion_role_player_aggregation(spark, base_dir),
-        "matchups": matchup_stats(spark, base_dir),
+        "champion_x_role": champion_role_aggregation(spark, base_dir, patch),
+        "champion_x_role_x_user": champion_role_player_aggregation(spark, base_dir, patch),
+        "matchups": matchup_stats(spark, base_dir, patch=patch),
     }
     for granularity, df in outputs.items():
         (df.withColumn("patch", F.lit(patch)).withColumn("granularity", F.lit(granularity))
          .withColumn("role", F.col("team_position"))
-         .write.mode(mode).partitionBy("patch", "granularity", "role")
+         .write.mode(mode).option("partitionOverwriteMode", "dynamic")
+         .partitionBy("patch", "granularity", "role")
          .parquet(f"{out_dir}/{granularity}"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlens.functions.numeric import pct, ratio, round_half_away, sort_key
-from matchlens.operators import matchups, role_models
+from matchlens.operators import ingest, matchups, role_models
 from matchlens.plans import aggregation_jobs, ingest_jobs
 from matchlens.plans.aggregation_jobs import (
     champion_role_aggregation,
@@ -163,9 +163,10 @@ def player_queue_eligibility(spark: SparkSession, base_dir: str, puuid: str | No
                     F.col("t.games").cast("long").alias("games")))
 
 
-def matchup_stats(spark: SparkSession, base_dir: str, min_games: int = 10) -> DataFrame:
+def matchup_stats(spark: SparkSession, base_dir: str, min_games: int = 10,
+                  patch: str = ingest.CURRENT_PATCH) -> DataFrame:
     """Head-to-head games, wins and win rate per role, champion and opposing champion."""
-    return matchups.matchup_stats(accepted_documents(spark, base_dir), min_games).select(
+    return matchups.matchup_stats(accepted_documents(spark, base_dir, patch=patch), min_games).select(
         "team_position", "champion_name", "opp_champion_name", "number_of_games", "wins",
         "win_rate")
 
