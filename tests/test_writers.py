@@ -79,3 +79,17 @@ def test_counter_matrix_rows_hold_every_cell_once(spark):
                 cells[r.name_role, opponent] = (rate, games)
     stats = player_jobs.counter_stats_job(spark, d).dropna(subset=["name_role", "opp_champion_name"]).collect()
     assert cells == {(r.name_role, r.opp_champion_name): (r.win_rate, r.number_of_games) for r in stats}
+
+
+def test_rerun_of_one_patch_leaves_others(spark):
+    d = data_dir("sf0.01")
+    out = tempfile.mkdtemp(prefix="run-")
+    # A made-up row stands for the tables of an earlier patch.
+    spark.sql("SELECT 'Older' AS champion_name, '15.5' AS patch, 'champion_x_role' AS granularity, 'TOP' AS role"
+              ).write.partitionBy("patch", "granularity", "role").parquet(f"{out}/champion_x_role")
+    for _ in range(2):
+        aggregation_jobs.write_aggregation_outputs(spark, d, out, mode="overwrite")
+    older = spark.read.parquet(f"{out}/champion_x_role/patch=15.5")
+    assert [r.champion_name for r in older.collect()] == ["Older"]
+    assert aggregation_jobs.read_aggregation(spark, out, "champion_x_role", patch="15.6").count() == (
+        aggregation_jobs.champion_role_aggregation(spark, d).count())
