@@ -221,12 +221,26 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, documents: int = TRAINING
     """Fit the model on up to `documents` labelled texts outside the held-out part, picked by the hash of their id.
 
     `docs` has doc_id and text, `labels` doc_id and toxic (0 or 1). Rows without a label are passed over.
+    The texts meet in one task, which returns the model; the driver never holds them.
     """
     chosen = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out()).select(
         "doc_id", F.col("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(documents)
-    rows = docs.select("doc_id", text_or_empty("text").alias("text")).join(F.broadcast(chosen), "doc_id").toPandas()
-    rows = rows.sort_values(["doc_id", "toxic", "text"])
-    return fit_toxicity(list(rows["text"]), list(rows["toxic"]))
+    rows = docs.select("doc_id", text_or_empty("text").alias("text")).join(F.broadcast(chosen), "doc_id")
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        texts = sorted((key, toxic, text) for batch in batches
+                       for key, toxic, text in zip(batch["doc_id"], batch["toxic"], batch["text"]))
+        model = fit_toxicity([t for _, _, t in texts], [y for _, y, _ in texts])
+        yield pd.DataFrame({"weights": [list(model.odds.weights.items())], "bias": [model.odds.bias],
+                            "links": [model.links.ravel().tolist()], "scale": [model.scale.tolist()]})
+
+    fitted = rows.repartition(1).mapInPandas(
+        fit, "weights array<struct<feature:string,weight:double>>, bias double, links array<double>, scale array<double>"
+    ).first()
+    if fitted is None:
+        return ToxicityModel()
+    return ToxicityModel(WordOdds({w.feature: w.weight for w in fitted.weights}, fitted.bias),
+                         np.array(fitted.links).reshape(2, 2), np.array(fitted.scale))
 
 
 def toxicity(text_column: str, model: ToxicityModel) -> Column:
