@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlens.llm.shared import lower_ascii, stored, text_or_empty
@@ -37,9 +37,9 @@ def target_shares(cells: DataFrame, flattening: dict[str, float]) -> dict[str, D
     """
     shares = {}
     for name, power in flattening.items():
-        sums = cells.groupBy(name).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("part"))
-        total = sums.agg(F.sum("part").alias("whole"))
-        shares[name] = sums.join(F.broadcast(total)).select(name, (F.col("part") / F.col("whole")).alias("share"))
+        sums = stored(cells.groupBy(name).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("part")), "share-parts")
+        whole = F.lit(sums.agg(F.sum("part")).first()[0]).cast("double")
+        shares[name] = sums.select(name, (F.col("part") / whole).alias("share"))
     return shares
 
 
@@ -48,26 +48,25 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOL
     """Add `weight`: the cells' tokens scaled until every marginal has its target share.
 
     `cells` has the dimensions and `tokens`; each target has a dimension and
-    `share`, which add up to 1. A pass scales one dimension after the other.
-    Passes end when no marginal is off by more than `tolerance` of the whole, or
+    `share`, which add up to 1. A pass scales one dimension after the other;
+    its windows hold cells, one row for each combination of values. Passes end when no marginal is off by more than `tolerance` of the whole, or
     after `max_passes`. Values without a target, or with a share of 0, get weight 0.
     """
-    weighted = cells.withColumn("weight", F.col("tokens").cast("double"))
+    total = float(cells.agg(F.sum("tokens")).first()[0] or 1)
+    weighted = cells.withColumn("weight", F.col("tokens") / F.lit(total))
+    for name, target in targets.items():
+        weighted = weighted.join(target.withColumnRenamed("share", f"{name}_share"), name, "left")
+    weighted = stored(weighted.fillna(0.0, [f"{name}_share" for name in targets]), "raked-cells")
     for _ in range(max_passes):
-        off = []
-        for name, target in targets.items():
-            total = weighted.agg(F.sum("weight").alias("total"))
-            now = weighted.groupBy(name).agg(F.sum("weight").alias("now"))
-            factors = now.join(target, name, "left").join(F.broadcast(total)).select(
-                name, F.coalesce(F.try_divide(F.col("share") * F.col("total"), "now"), F.lit(0.0)).alias("factor"),
-                F.abs(F.try_divide("now", "total") - F.coalesce("share", F.lit(0.0))).alias(f"{name}_off"))
-            weighted = weighted.drop(f"{name}_off").join(factors, name).withColumn(
-                "weight", F.col("weight") * F.col("factor")).drop("factor")
-            off.append(F.max(f"{name}_off"))
+        for name in targets:
+            now, share = F.col(f"{name}_now"), F.col(f"{name}_share")
+            weighted = weighted.withColumn(f"{name}_now", F.sum("weight").over(Window.partitionBy(name))).withColumn(
+                "weight", F.coalesce(F.try_divide(F.col("weight") * share, now), F.lit(0.0)))
         weighted = stored(weighted, "raked-cells")
-        if (weighted.agg(F.greatest(*off, F.lit(0.0))).first()[0] or 0.0) <= tolerance:
+        off = F.greatest(*(F.max(F.abs(F.col(f"{name}_now") - F.col(f"{name}_share"))) for name in targets), F.lit(0.0))
+        if (weighted.agg(off).first()[0] or 0.0) <= tolerance:
             break
-    return weighted.select(*cells.columns, "weight")
+    return weighted.select(*cells.columns, (F.col("weight") * total).alias("weight"))
 
 
 def _scale(raked: DataFrame, sampled_share: float) -> float:
