@@ -1,9 +1,11 @@
-"""Remove runs of lines that occur earlier in the corpus, found by winnowing line hashes."""
+"""Remove passages that occur earlier in the corpus, found by winnowing hashes of words."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -13,100 +15,186 @@ from matchlens.llm.shared import stored, text_or_empty
 from matchlens.sources.tables import read_table
 
 RUN_WORDS = 50
+CACHED_WORDS = 500_000
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-WINDOWS = "id long, anchor long, run long, first int, last int"
+WORD = re.compile(r"\S+")
 
 
-def _signed_hash(data: bytes) -> int:
-    value = xxhash.xxh64_intdigest(data)
-    return value - (1 << 64) if value >> 63 else value
+class WordHashes(dict):
+    """Hashes of words, computed when first asked for."""
 
+    def __missing__(self, word: str) -> int:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        self[word] = value = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"))
+        return value
 
-def line_windows(text: str, run_words: int) -> set[tuple[int, int, int, int]]:
-    """Windows (anchor, run, first, last) of a text: the shortest runs of lines with `run_words` words.
 
-    For every line there is the window that starts with it and the one that ends
-    with it. `anchor` is the smallest line hash inside, `run` the hash of all of
-    them. Blank lines are passed over; blanks around a line don't count.
+def _mixed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    value = left * MULTIPLIER + right
+    return value ^ (value >> np.uint64(29))
+
+
+def _folded(values: np.ndarray, size: int, join: Callable) -> np.ndarray:
+    """One value for every `size` consecutive ones, joined from halves that may overlap."""
+    done = 1
+    while done < size:
+        step = min(done, size - done)
+        values = join(values[:-step], values[step:])
+        done += step
+    return values
+
+
+def _word_hashes(text: str, known: WordHashes) -> np.ndarray:
+    words = text.split()
+    return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+
+
+def text_stretches(hashes: np.ndarray, run_words: int) -> tuple[np.ndarray, ...]:
+    """Stretches of a text as arrays (first, last, anchor, content, again).
+
+    Every `run_words` consecutive words are a run, numbered by its first word. The
+    anchor of a run is the smallest hash of a third of its length inside it, so
+    equal runs have equal anchors. A stretch is all neighbouring runs, `first` to
+    `last`, with one anchor; `content` is the sum of their hashes. `again` tells
+    whether one of them stands further up in the same text.
     """
-    lines = [(k, line.strip(), len(line.split())) for k, line in enumerate(text.split("\n"))]
-    lines = [(k, xxhash.xxh64_digest(line.encode("utf-8", "surrogatepass")), n) for k, line, n in lines if n]
-    found, start, total = set(), 0, 0
-    spans = set()
-    for end, (_, _, n) in enumerate(lines):
-        total += n
-        while total - lines[start][2] >= run_words:
-            # The run also holds enough words without its first line: each such start has its own shortest window.
-            spans.add((start, end))
-            total -= lines[start][2]
-            start += 1
-        if total >= run_words:
-            spans.add((start, end))
-    for first, last in spans:
-        hashes = [h for _, h, _ in lines[first:last + 1]]
-        found.add((_signed_hash(min(hashes)), _signed_hash(b"".join(hashes)), lines[first][0], lines[last][0]))
-    return found
-
-
-def _window_table(docs: DataFrame, run_words: int) -> DataFrame:
-    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    runs = _folded(hashes, run_words, _mixed)
+    part = max(1, run_words // 3)
+    anchors = _folded(_folded(hashes, part, _mixed), run_words - part + 1, np.minimum)
+    first = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
+    new = np.zeros(len(runs), bool)
+    new[np.unique(runs, return_index=True)[1]] = True
+    return (first, np.append(first[1:], len(runs)) - 1, anchors[first].view(np.int64),
+            np.add.reduceat(runs, first).view(np.int64), ~np.logical_and.reduceat(new, first))
+
+
+def _table(rows: list[tuple], columns: list[str]) -> Iterator[pd.DataFrame]:
+    """One frame from (id, array, array, ...) of many texts."""
+    if rows:
+        ids = np.repeat([r[0] for r in rows], [len(r[1]) for r in rows])
+        yield pd.DataFrame(dict(zip(columns, [ids, *(np.concatenate(c) for c in list(zip(*rows))[1:])])))
+
+
+def _stretch_table(docs: DataFrame, run_words: int) -> DataFrame:
+    def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = WordHashes()
         for batch in batches:
-            rows = [(key, *w) for key, text in zip(batch["id"], batch["text"]) for w in line_windows(text, run_words)]
-            yield pd.DataFrame(rows, columns=["id", "anchor", "run", "first", "last"])
+            hashed = ((key, _word_hashes(text, known)) for key, text in zip(batch["id"], batch["text"]))
+            yield from _table([(key, *text_stretches(h, run_words)) for key, h in hashed if len(h) >= run_words],
+                              ["id", "first", "last", "anchor", "content", "again"])
 
-    return docs.mapInPandas(windows, WINDOWS)
+    return docs.mapInPandas(stretches, "id long, first int, last int, anchor long, content long, again boolean")
 
 
-def repeated_lines(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
-    """Rows (id, lines): numbers of the lines, from 0, that repeat an earlier run.
+def _run_table(docs: DataFrame, run_words: int) -> DataFrame:
+    """Rows (id, first, run) for the runs in the stretches `parts` of each text."""
+    def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = WordHashes()
+        for batch in batches:
+            rows = []
+            for key, text, parts in zip(batch["id"], batch["text"], batch["parts"]):
+                hashes = _word_hashes(text, known)
+                if len(hashes) >= run_words:
+                    found = _folded(hashes, run_words, _mixed).view(np.int64)
+                    at = np.concatenate([np.arange(p["first"], min(p["last"] + 1, len(found))) for p in parts])
+                    rows.append((key, at, found[at]))
+            yield from _table(rows, ["id", "first", "run"])
+
+    return docs.select("id", "text", "parts").mapInPandas(runs, "id long, first int, run long")
+
+
+def repeated_runs(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
+    """Rows (id, runs): ranges (first, last) of the runs of words that occur earlier.
+
+    `docs` has id (long, not null) and text. A run is `run_words` consecutive
+    words, whatever white space is between them, and has the number of its first
+    word, from 0. It occurs earlier if it starts in a document with a smaller id,
+    or further up in the same one. Together the runs cover every repeated passage
+    to its last word, wherever in a line it begins or ends.
+
+    Only stretches whose anchor stands in another place too are looked at. Of
+    stretches with equal content the earliest is kept and the others are repeated
+    throughout. Where different ones share an anchor, as at the ends of a passage,
+    their runs are compared one by one. For each run only the earliest place is
+    kept beside it: a passage in very many documents gives a few rows for each.
+    """
+    stretches = stored(_stretch_table(docs, run_words), "stretches")
+    repeated = stored(stretches.groupBy("anchor").agg(F.count("*").alias("n"), F.max("again").alias("again")).where(
+        "n > 1 OR again").select("anchor"), "repeated-anchors")
+    candidates = stored(stretches.join(repeated, "anchor", "left_semi"), "repeated-stretches")
+    place = F.struct("id", "first", "last")
+    earliest = stored(candidates.groupBy("content").agg(
+        F.min("anchor").alias("anchor"), F.min(place).alias("kept"), F.max("again").alias("again"),
+        F.count("*").alias("n")), "earliest-stretches")
+    whole = candidates.join(earliest.where("n > 1").select("content", "kept"), "content").where(
+        place > F.col("kept")).select("id", "first", "last")
+
+    mixed = stored(earliest.groupBy("anchor").agg(
+        F.min("content").alias("low"), F.max("content").alias("high"), F.max("again").alias("again")).where(
+        "low <> high OR again").select("anchor"), "mixed-anchors")
+    parts = earliest.join(mixed, "anchor", "left_semi").select("kept.*").groupBy("id").agg(
+        F.collect_list(F.struct("first", "last")).alias("parts"))
+    runs = stored(_run_table(docs.join(parts, "id"), run_words), "runs")
+    first_runs = stored(runs.groupBy("run").agg(
+        F.min(F.struct("id", "first")).alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n"), "earliest-runs")
+    single = runs.join(first_runs, "run").where(F.struct("id", "first") > F.col("kept")).select(
+        "id", "first", F.col("first").alias("last"))
+    return whole.unionByName(single).groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+
 
-    `docs` has id (long, not null) and text. A run is consecutive lines with at
-    least `run_words` words together. It is earlier if it stands in a document
-    with a smaller id, or further up in the same one; so one copy always stays.
+def without_runs(text: str, runs: Iterable[dict], run_words: int) -> str:
+    """The text without the words of these runs.
 
-    Every window has its smallest line hash as fingerprint, so two texts that
-    share a run share a fingerprint. Only windows whose fingerprint stands in
-    another place too are compared whole, to both sides of it. For each run only
-    the earliest place is kept beside it: a passage in very many documents gives
-    one row for each of them.
+    Between the words on both sides stays the white space before the gap, or that
+    after it if only that one breaks the line.
     """
-    windows = stored(_window_table(docs, run_words), "line-windows")
-    places = windows.groupBy("anchor").agg(
-        F.min(F.struct("id", "first")).alias("low"), F.max(F.struct("id", "first")).alias("high"))
-    repeated = stored(places.where("low <> high").select("anchor"), "repeated-anchors")
-    candidates = windows.join(repeated, "anchor", "left_semi")
-    earliest = stored(candidates.groupBy("run").agg(
-        F.min(F.struct("id", "first")).alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n"), "earliest-runs")
-    later = windows.join(earliest, "run").where(F.struct("id", "first") > F.col("kept"))
-    return later.select("id", F.explode(F.sequence("first", "last")).alias("line")).groupBy("id").agg(
-        F.collect_set("line").alias("lines"))
+    words = [m.span() for m in WORD.finditer(text)]
+    gone = np.zeros(len(words) + 1, int)
+    for r in runs:
+        gone[min(r["first"], len(words))] += 1
+        gone[min(r["last"] + run_words, len(words))] -= 1
+    edges = np.flatnonzero(np.diff(np.cumsum(gone) > 0, prepend=False, append=False))
+    kept, at = [], 0
+    for first, end in zip(edges[::2].tolist(), edges[1::2].tolist()):
+        before = text[words[first - 1][1] if first else 0:words[first][0]]
+        after = text[words[end - 1][1]:words[end][0] if end < len(words) else len(text)]
+        kept.append(text[at:words[first][0] - len(before)])
+        kept.append(after if first and (end == len(words) or "\n" in after and "\n" not in before) else before)
+        at = words[end - 1][1] + len(after)
+    return "".join([*kept, text[at:]])
 
 
 def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                         run_words: int = RUN_WORDS) -> DataFrame:
-    """The same rows and columns, without the lines that repeat an earlier run.
+    """The same rows and columns, without the passages of `run_words` words or more that occur earlier.
 
     A text that repeats others throughout becomes empty; its row stays. Texts
     without repeats are returned as they are, null ones too. Rows that share an id
-    are told apart only by their text: lines found in one go from all of them.
+    are told apart only by their text: passages found in one go from all of them.
     Rows with a null id are compared with nothing.
     """
-    found = repeated_lines(docs.where(F.col(id_column).isNotNull()).select(
+    found = repeated_runs(docs.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).cast("long").alias("id"), text_or_empty(text_column).alias("text")), run_words)
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, runs: pd.Series) -> pd.Series:
+        return pd.Series([None if r is None else without_runs(t, r, run_words) for t, r in zip(texts, runs)], dtype=object)
+
     packed = docs.select(F.col(id_column).cast("long").alias("id"), F.struct(*docs.columns).alias("doc"))
-    lines = F.split(F.col("doc")[text_column], "\n")
-    kept = F.filter(lines, lambda _, k: ~F.array_contains("lines", k))
-    text = F.when(F.col("lines").isNull(), F.col("doc")[text_column]).otherwise(F.array_join(kept, "\n"))
-    return packed.join(found, "id", "left").select(*(
-        text.alias(c) if c == text_column else F.col("doc")[c].alias(c) for c in docs.columns))
+    joined = packed.join(found, "id", "left")
+    changed = cut(F.when(F.col("runs").isNotNull(), text_or_empty(F.col("doc")[text_column])), F.col("runs"))
+    text = F.when(F.col("runs").isNull(), F.col("doc")[text_column]).otherwise(changed)
+    return joined.select(*(text.alias(c) if c == text_column else F.col("doc")[c].alias(c) for c in docs.columns))
 
 
 def document_line_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All documents with their text after repeated runs of lines are removed."""
+    """All documents with their text after repeated passages are removed."""
     docs = read_table(spark, base_dir, "documents")
     return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The documents without repeated runs of lines, their length brought up to date."""
+    """The documents without repeated passages, their length brought up to date."""
     return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)

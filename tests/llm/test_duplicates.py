@@ -125,10 +125,47 @@ def test_line_runs_equal_brute_force(spark):
     draw = random.Random(3)
     lines = [prose(100 + k, draw.randint(1, 9), 99) for k in range(14)] + ["", "  "]
     texts = [(k, "\n".join(draw.choices(lines, k=draw.randint(0, 14)))) for k in range(60)]
-    got = line_dedup.repeated_lines(spark.createDataFrame(texts, "id long, text string"), run_words=10)
+    got = line_dedup.repeated_runs(spark.createDataFrame(texts, "id long, text string"), run_words=10)
+    gone = {r.id: {w for a, b in r.runs for w in range(a, b + 10)} for r in got.collect()}
+    line_of = {k: [n for n, line in enumerate(t.split("\n")) for _ in line.split()] for k, t in texts}
     blank = {k: {n for n, line in enumerate(t.split("\n")) if not line.strip()} for k, t in texts}
-    assert {r.id: s for r in got.collect() if (s := set(r.lines) - blank[r.id])} == {
+    assert {k: {line_of[k][w] for w in v} for k, v in gone.items()} == {
         k: s for k, v in brute_line_dedup(texts, 10).items() if (s := v - blank[k])}
+    # Lines go as a whole.
+    assert all(w in v for k, v in gone.items() for w, n in enumerate(line_of[k]) if n in {line_of[k][x] for x in v})
+
+
+def test_passages_inside_lines_equal_brute_force(spark):
+    draw = random.Random(4)
+    source = [prose(200 + k, 30, 30).split() for k in range(6)] + [["ha"] * 30, ["one", "two", "three"] * 10]
+    texts = []
+    for k in range(80):
+        words = []
+        for _ in range(draw.randint(0, 5)):
+            part, start = draw.choice(source), draw.randint(0, 20)
+            words += part[start:start + draw.randint(1, 30)] + [f"w{draw.randrange(10**6)}"] * draw.randint(0, 2)
+        texts.append((k, "".join(w + draw.choice(["  ", " ", " ", "\n"]) for w in words)))
+    seen, want = set(), {}
+    for key, text in texts:
+        words = text.split()
+        for k in range(len(words) - 9):
+            run = tuple(words[k:k + 10])
+            if run in seen:
+                want.setdefault(key, set()).update(range(k, k + 10))
+            seen.add(run)
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    after = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs, run_words=10).collect()}
+    for key, text in texts:
+        assert after[key].split() == [w for k, w in enumerate(text.split()) if k not in want.get(key, ())]
+        assert key in want or after[key] == text
+
+
+def test_passage_in_the_middle_of_a_line_goes(spark):
+    passage = prose(60, 52, 52)
+    docs = spark.createDataFrame([(1, f"so it began {passage} and\nwent on"), (2, f"first line\nhere {passage} there\nlast"),
+                                  (3, f"above\n{passage}\nbelow"), (4, f"top\n{passage}")], "doc_id long, text string")
+    after = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert after == {1: docs.first().text, 2: "first line\nhere there\nlast", 3: "above\nbelow", 4: "top"}
 
 
 def test_repeated_passage_stays_once_and_other_rows_are_untouched(spark):
