@@ -19,11 +19,16 @@ MAX_TEMPLATE_WORDS = 1000
 
 @dataclass(frozen=True)
 class Template:
-    """A notice to look for. A phrase counts only where its words stand consecutively."""
+    """A notice to look for. A phrase counts only where its words stand consecutively.
+
+    `deciding` are patterns for what tells this license from similar ones. Each must
+    be found among the words, which have one blank before and after them.
+    """
 
     label: str
     text: str
     phrase: bool = False
+    deciding: tuple[str, ...] = ()
 
     @property
     def words(self) -> list[str]:
@@ -36,15 +41,22 @@ PHRASES = (
     Template("cc-by-nc", "cc by nc", phrase=True),
 )
 
+# The GPL itself, not a license named after it; and its version, not that of another license beside it.
+GPL = r"(?<! (lesser|library|affero)( general)?) (general|public) "
+GPL_VERSION = r"(?<! (apache|mozilla public)( license)?) (versions?|v|license|gpl)( \d+ (or|and))? %d "
+
 NOTICES = (
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    Template("apache-2", "licensed under the apache license version 2 0"),
-    Template("cc-by-nc", "creative commons attribution noncommercial international license"),
-    Template("cc-by-sa", "creative commons attribution sharealike international license"),
-    Template("gpl-2", "gnu general public license version 2"),
-    Template("gpl-3", "gnu general public license version 3"),
-    Template("lgpl", "gnu lesser general public license version"),
-    Template("mpl-2", "subject to the terms of the mozilla public license v 2 0"),
+    Template("apache-2", "licensed under the apache license version 2 0", deciding=(" apache ", " 2 ")),
+    Template("cc-by-nc", "creative commons attribution noncommercial international license",
+             deciding=(" non ?commercial ",)),
+    Template("cc-by-sa", "creative commons attribution sharealike international license",
+             deciding=(" share ?alike ",)),
+    Template("gpl-2", "gnu general public license version 2", deciding=(GPL, GPL_VERSION % 2)),
+    Template("gpl-3", "gnu general public license version 3", deciding=(GPL, GPL_VERSION % 3)),
+    Template("lgpl", "gnu lesser general public license version", deciding=(" lesser ",)),
+    Template("mpl-2", "subject to the terms of the mozilla public license v 2 0",
+             deciding=(" mozilla ", " 2 ")),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
 )
 
@@ -74,7 +86,8 @@ def license_notices(docs: DataFrame, id_column: str = "doc_id", text_column: str
     template, so each place lies whole in the one block that owns its first
     word. A block matches a template when it holds at least the share
     `containment` of the template's distinct words; a phrase needs all of them,
-    and then a look at their order. `score` is the largest share found among
+    and then a look at their order. A notice also needs its deciding words, so that
+    the share left out is never what tells two licenses apart. `score` is the largest share found among
     matches, 0 without one.
 
     Words are ordered from rare to frequent over the whole corpus. A template is
@@ -98,11 +111,11 @@ def license_notices(docs: DataFrame, id_column: str = "doc_id", text_column: str
     listed = []
     for t in templates:
         own = sorted(set(t.words), key=rank.get)
-        listed += [(own[k], t.label, t.phrase, t.words, own, needed[t], len(own) - k)
+        listed += [(own[k], t.label, t.phrase, t.words, own, list(t.deciding), needed[t], len(own) - k)
                    for k in range(len(own) - needed[t] + 1)]
     index = docs.sparkSession.createDataFrame(
         listed, "word string, label string, phrase boolean, template array<string>, own array<string>, "
-                "needed int, rest int")
+                "deciding array<string>, needed int, rest int")
 
     n_words = F.size("words")
     starts = F.when(n_words > 0, F.sequence(F.lit(0), n_words - 1, F.lit(BLOCK_WORDS)))
@@ -116,7 +129,9 @@ def license_notices(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.broadcast(index), "word", "left")
     overlap = F.size(F.array_intersect("own", "known"))
     possible = F.least(F.size("known") - F.col("position"), "rest") >= F.col("needed")
-    found = F.when(possible, F.when(overlap >= F.col("needed"), overlap / F.size("own")))
+    spaced = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))
+    decided = F.forall("deciding", lambda pattern: F.rlike(spaced, pattern))
+    found = F.when(possible, F.when(overlap >= F.col("needed"), F.when(decided, overlap / F.size("own"))))
 
     # Only the first BLOCK_WORDS words of a block start places of its own.
     own_starts = F.sequence(F.lit(0), F.least(F.size("words"), F.lit(BLOCK_WORDS)) - 1)

@@ -52,6 +52,26 @@ def test_containment_finds_notices_across_block_ends(spark):
     assert license_scan.license_notices(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_notices_get_the_labels_of_their_own_license_only(spark):
+    gpl, creative = "GNU General Public License", "Creative Commons Attribution"
+    notices = {
+        f"under the {gpl}, version 3": ["gpl-3"], f"licensed under the {gpl} version 2.0": ["gpl-2"],
+        f"version 2 of the {gpl}": ["gpl-2"], f"{gpl}, version 2 or 3": ["gpl-2", "gpl-3"],
+        f"{gpl}, version 3, see section 2": ["gpl-3"], "GNU Lesser General Public License version 3": ["lgpl"],
+        "GNU Affero General Public License version 3": [],
+        f"{gpl} version 3 or the Apache License, version 2": ["apache-2", "gpl-3"],
+        f"{creative}-ShareAlike 4.0 International License": ["cc-by-sa"],
+        f"{creative}-NonCommercial 4.0 International License": ["cc-by-nc"],
+        f"{creative}-Non-Commercial 4.0 International License": ["cc-by-nc"],
+        f"{creative} 4.0 International License": [],
+        "Licensed under the Apache License, Version 2.0": ["apache-2"], "Licensed under the Apache License, Version 1.1": [],
+        "subject to the terms of the Mozilla Public License, v. 2.0": ["mpl-2"],
+        "subject to the terms of the Mozilla Public License, v. 1.1": [],
+    }
+    got = {r.doc_id: r.labels for r in license_scan.license_notices(documents(spark, list(enumerate(notices)))).collect()}
+    assert {text: got[k] for k, text in enumerate(notices)} == notices
+
+
 # URLs made up for the test.
 URLS = {
     1: ("http://A.Example.com/en/x?q=/es/", "a.example.com", "/en/x", "example.com/en/", "block"),
