@@ -1,9 +1,10 @@
 """Approximate nearest player-champion profiles with random-hyperplane LSH.
 
-Profiles (standardized per role) are unit-normalised; each of B bands hashes
-a profile to sign bits of random hyperplanes, so profiles with a small angle
+Profiles (standardized per role) are unit-normalised; each band hashes a
+profile to sign bits of random hyperplanes, so profiles with a small angle
 share a band bucket with high probability. The number of bits grows with the
-role's size, and a bucket that is still large (many near-identical profiles)
+role's size, and the number of bands with the bits, so that neighbours are found
+as surely among many profiles as among few. A bucket that is still large (many near-identical profiles)
 is split further with more bits of the same band, so buckets stay small
 however skewed the profiles are. Each bucket is ranked in its own task (exact
 cosine within the bucket, in memory-bounded blocks, top k per member),
@@ -13,6 +14,8 @@ similarity of every returned pair is exact.
 
 from __future__ import annotations
 
+from math import ceil, log
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,15 +26,26 @@ from matchlens.functions.numeric import sort_key
 from matchlens.functions.vectors import norm
 from matchlens.plans.player_jobs import profile_feature_names, standardized_profiles
 
-BANDS = 16
+MIN_BANDS = 16
 MAX_BITS = 20
+# Profiles at this angle (degrees) share a bucket of some band with at least this chance.
+NEIGHBOUR_ANGLE = 30
+NEIGHBOUR_CHANCE = 0.98
+# Rows whose signatures are computed at once.
+SIGNED_ROWS = 1000
 TARGET_BUCKET = 512
 # Largest similarity block held in memory by one bucket task (matrix cells).
 BLOCK_CELLS = 4_000_000
 
 
+def bands_for(bits: int) -> int:
+    """Number of bands with buckets of `bits` bits that finds neighbours with NEIGHBOUR_CHANCE."""
+    shared = (1 - NEIGHBOUR_ANGLE / 180) ** bits
+    return max(MIN_BANDS, ceil(log(1 - NEIGHBOUR_CHANCE) / log(1 - shared)))
+
+
 def _hyperplanes(dim: int, seed: int) -> np.ndarray:
-    return np.random.default_rng(seed).standard_normal((BANDS * MAX_BITS, dim))
+    return np.random.default_rng(seed).standard_normal((bands_for(MAX_BITS) * MAX_BITS, dim))
 
 
 def _bucket_kernel(k: int):
@@ -63,16 +77,18 @@ def _bucket_kernel(k: int):
 
 
 def _signature_udf(planes: np.ndarray):
-    """All MAX_BITS sign bits of each band as one integer per band, vectorised per batch."""
+    """All MAX_BITS sign bits of each of the first `bands` bands as one integer per band, vectorised."""
 
     @F.pandas_udf(T.ArrayType(T.LongType()))
-    def signatures(units: pd.Series) -> pd.Series:
-        x = np.array([np.asarray(u, dtype=float) for u in units])
-        if len(x) == 0:
-            return pd.Series([], dtype=object)
-        signs = (x @ planes.T >= 0).reshape(len(x), BANDS, MAX_BITS)
+    def signatures(units: pd.Series, bands: pd.Series) -> pd.Series:
         weights = 1 << np.arange(MAX_BITS - 1, -1, -1)
-        return pd.Series(list((signs * weights).sum(axis=2).astype(np.int64).tolist()))
+        found = []
+        for start in range(0, len(units), SIGNED_ROWS):
+            x = np.array([np.asarray(u, dtype=float) for u in units[start:start + SIGNED_ROWS]])
+            counts = bands[start:start + SIGNED_ROWS].to_numpy()
+            signs = (x @ planes[:counts.max() * MAX_BITS].T >= 0).reshape(len(x), -1, MAX_BITS)
+            found += [row[:n].tolist() for row, n in zip(signs @ weights, counts)]
+        return pd.Series(found, dtype=object)
 
     return signatures
 
@@ -96,12 +112,13 @@ def similar_profiles(profiles: DataFrame, dim: int, k: int = 10, seed: int = 7)
     role_bits = unit.groupBy("team_position").agg(F.count(F.lit(1)).alias("_size")).select(
         "team_position",
         F.least(F.lit(MAX_BITS), F.greatest(F.lit(1), F.floor(F.log2(F.greatest(
-            F.col("_size") / TARGET_BUCKET, F.lit(1.0)))).cast("int") + 1)).alias("bits"))
+            F.col("_size") / TARGET_BUCKET, F.lit(1.0)))).cast("int") + 1)).alias("bits")
+    ).withColumn("bands", F.element_at(F.lit([bands_for(b) for b in range(1, MAX_BITS + 1)]), F.col("bits")))
     planes = np.asarray(_hyperplanes(dim, seed))
-    hashed = (unit.select("team_position", "puuid", "champion_name", "unit",
-                          F.posexplode(_signature_udf(planes)(F.col("unit")))
-                          .alias("band", "sig"))
-              .join(F.broadcast(role_bits), "team_position")
+    hashed = (unit.join(F.broadcast(role_bits), "team_position")
+              .select("team_position", "puuid", "champion_name", "unit", "bits",
+                      F.posexplode(_signature_udf(planes)(F.col("unit"), F.col("bands")))
+                      .alias("band", "sig"))
               .withColumn("key", _prefix("sig", "bits")))
     if unit.sparkSession.sparkContext.getCheckpointDir():
         # Bucket sizes and bucket members both read the signatures: compute

@@ -168,6 +168,20 @@ def test_approx_similar_players_recall(spark):
         check_names=False, check_dtype=False)
 
 
+def test_neighbours_share_a_bucket_however_many_bits_it_has():
+    rng = np.random.default_rng(6)
+    planes = similarity_jobs._hyperplanes(24, 7)
+    one, across = rng.standard_normal((2, 500, 24))
+    one /= np.linalg.norm(one, axis=1)[:, None]
+    across -= (across * one).sum(1)[:, None] * one
+    across /= np.linalg.norm(across, axis=1)[:, None]
+    other = np.cos(np.radians(30)) * one + np.sin(np.radians(30)) * across
+    equal = ((one @ planes.T >= 0) == (other @ planes.T >= 0)).reshape(500, -1, similarity_jobs.MAX_BITS)
+    for bits in (8, 12, 15, 20):
+        bands = similarity_jobs.bands_for(bits)
+        assert equal[:, :bands, :bits].all(2).any(1).mean() >= 0.9
+
+
 def test_similar_profiles_with_a_hot_bucket(spark):
     # Made-up profiles: a third are near copies of one vector, the rest random.
     rng = np.random.default_rng(3)
