@@ -50,3 +50,12 @@ def text_or_empty(text: str | Column) -> Column:
 def lower_ascii(text: Column) -> Column:
     """Lower-case A-Z only; every other character stays as it is."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def term_bytes(joined: str) -> bytes:
+    """A table for bytes.translate that leaves a UTF-8 text's terms, with one blank for every other byte.
+
+    Terms are runs of the ASCII characters in `joined` and of all characters beyond ASCII. A-Z become a-z.
+    """
+    kept = {ord(c): ord(c.lower()) for c in joined} | {b: b for b in range(128, 256)}
+    return bytes(kept.get(b, ord(" ")) for b in range(256))
