@@ -19,7 +19,7 @@ from matchlens.sources.tables import read_table
 
 TERM_BYTES = term_bytes(string.ascii_letters)
 MIN_DOCUMENTS = 10
-PREFIX_BYTES = (4, 8, 16)
+PREFIX_BYTES = (4, 12)
 FILTER_BITS = 1 << 25
 HELD_COUNTS = 2_000_000
 PAGE_BITS = 8 * 4096  # what bitmap_construct_agg puts in one row
