@@ -12,9 +12,9 @@ from collections.abc import Iterator
 from itertools import chain, islice
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.llm.shared import text_or_empty
@@ -29,7 +29,8 @@ SPLIT_PATTERN = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{
 PARTS = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 # A blank inside a longer stretch of white space, before which a text can't be cut.
 INNER_BLANK = re.compile(rf"[{SPACE}] (?:[{SPACE}]|\Z)")
-REMEMBERED_PARTS = 1_000_000
+REMEMBERED_PARTS = 300_000
+BLOCK_TEXTS = 1000
 ID_BYTES = 4
 
 
@@ -115,6 +116,10 @@ class Merges:
         ids = row[row != none].astype("<u4").tobytes()
         return [ids[start:stop] for start, stop in zip([0, *stops], stops)]
 
+    def decode(self, ids: bytes) -> bytes:
+        """The bytes that ids stand for; an unknown id is an error."""
+        return b"".join(map(self.joined.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
 
 class Encoder:
     """Encodes blocks of texts, and remembers their parts for later blocks.
@@ -163,44 +168,31 @@ def _encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
-def encode(text: Column, ranks_path: str) -> Column:
-    """Token ids of a text as binary: little-endian unsigned 32-bit numbers. Null for null.
-
-    `ranks_path` names a file with a base64 token and its rank in every line. Each
-    batch of rows is a block whose different words are merged together, so a word
-    costs its merges once, however often it occurs. No special tokens are used.
-    """
-    @F.pandas_udf("binary")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _encoder(ranks_path)
-        for texts in batches:
-            ids = pd.Series([None] * len(texts), index=texts.index, dtype=object)
-            known = texts[texts.notna()]
-            ids[known.index] = encoder.encode(known.tolist())
-            yield ids
-
-    return encoded(text)
-
-
-def decode(ids: Column, ranks_path: str) -> Column:
-    """The bytes that binary token ids stand for. Null for null; an unknown id is an error."""
-    @F.pandas_udf("binary")
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token = _encoder(ranks_path).merges.joined.tokens.__getitem__
-        for rows in batches:
-            yield rows.map(lambda x: None if x is None else b"".join(map(token, np.frombuffer(x, "<u4").tolist())))
-
-    return decoded(ids)
-
-
 def encode_documents(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Per row: its id, `ids` (see `encode`) and `decoded`, the bytes that these ids give back.
+    """Per row: its id, `ids` and `decoded`, the UTF-8 text that these ids give back.
+
+    `ids` holds the text's token ids as little-endian unsigned 32-bit numbers.
+    `ranks_path` names a file with a base64 token and its rank in every line; no
+    special tokens are used. Each task merges the different words of a block of texts
+    together and remembers them, so a word costs its merges once, however often it
+    occurs.
 
     A null text counts as empty and has no ids. Rows are neither shuffled nor
     merged, so repeated rows and null ids come out as they went in.
     """
-    encoded = docs.select(id_column, encode(text_or_empty(text_column), ranks_path).alias("ids"))
-    return encoded.withColumn("decoded", decode(F.col("ids"), ranks_path))
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(ranks_path)
+        for batch in batches:
+            for at in range(0, batch.num_rows, BLOCK_TEXTS):
+                block = batch.slice(at, BLOCK_TEXTS)
+                ids = encoder.encode(block["text"].to_pylist())
+                yield pa.RecordBatch.from_arrays(
+                    [block["id"], pa.array(ids, pa.binary()), pa.array(map(encoder.merges.decode, ids), pa.binary())],
+                    [id_column, "ids", "decoded"])
+
+    id_type = docs.schema[id_column].dataType.simpleString()
+    return docs.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text")).mapInArrow(
+        encoded, f"`{id_column}` {id_type}, ids binary, decoded binary")
 
 
 def default_ranks() -> str:
