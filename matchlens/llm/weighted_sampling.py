@@ -23,7 +23,8 @@ def _uniform(bits: Column, shift: int, width: int) -> Column:
     return (part.cast("double") + 0.5) / float(1 << width)
 
 
-def _sample(term: Column, weight: Column, log_weight: Column, number: int, total: Column | None) -> Column:
+def _sample(term: Column, weight: Column, log_weight: Column, number: int | Column,
+            total: Column | None) -> Column:
     """The logarithm of the term's arrival in sample `number`; the smallest arrival wins.
 
     With r and c drawn from Gamma(2, 1) and b from the unit interval, all fixed
@@ -59,10 +60,23 @@ def signatures(terms: DataFrame, keys: list[str], samples: int = SAMPLES, total:
     different for every term and t, so equal arrivals mean the same winner. A key
     whose terms are all null has a signature of zeros. `total` names a column with
     the sum of the key's weights, where it is known; it saves most of the work.
+
+    More than SAMPLES samples are taken as several rows of a key, so that the plan
+    stays as short as for SAMPLES.
     """
     terms = terms.withColumn("weight", F.col("weight").cast("double")).withColumn("log_weight", F.log("weight"))
+    if samples <= SAMPLES:
+        return _lowest(terms, keys, samples, 0, total)
+    parts = terms.withColumn("first_sample", F.explode(F.sequence(F.lit(0), F.lit(samples - 1), F.lit(SAMPLES))))
+    signed = _lowest(parts, [*keys, "first_sample"], SAMPLES, F.col("first_sample"), total)
+    in_order = F.array_sort(F.collect_list(F.struct("first_sample", "signature")))["signature"]
+    return signed.groupBy(keys).agg(F.slice(F.flatten(in_order), 1, samples).alias("signature"))
+
+
+def _lowest(terms: DataFrame, keys: list[str], samples: int, first: int | Column, total: str | None) -> DataFrame:
+    """The smallest arrivals of each key in `samples` samples from number `first` on."""
     lowest = terms.groupBy(keys).agg(*(
-        F.min(_sample(F.col("term"), F.col("weight"), F.col("log_weight"), k, F.col(total) if total else None)
+        F.min(_sample(F.col("term"), F.col("weight"), F.col("log_weight"), first + k, F.col(total) if total else None)
               ).alias(f"s{k}") for k in range(samples)))
     return lowest.select(*keys, F.array(*(F.coalesce(f"s{k}", F.lit(0.0)) for k in range(samples))).alias("signature"))
 
