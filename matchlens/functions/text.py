@@ -15,12 +15,12 @@ END_MARK = "matchlens_end"
 
 
 def enclosed(text: Column) -> Column:
-    """JSON text as the `document` of an object that ends with END_MARK.
+    """JSON text as the first of two elements of an array; the second is an object with END_MARK.
 
-    Spark's JSON functions stop reading after the first value. Inside an object
-    they must read on, so the mark is found only if nothing else follows the value.
+    Spark's JSON functions stop reading after the first value. Inside an array they
+    must read on, so the mark is the second element only if the text is a single value.
     """
-    return F.concat(F.lit('{"document":'), text, F.lit(f',"{END_MARK}":true}}'))
+    return F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":true}}]'))
 
 
 def snake_case_col(col: Column) -> Column:

@@ -26,6 +26,7 @@ from matchlens.sources.match_schema import (
 )
 
 PATCH_ERROR_PATTERN = r"Patch Error: Patch \d+(\.\d+)?"
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 MIN_PAYLOAD_LENGTH = 10
 RANKED_SOLO_QUEUE = 420
 CURRENT_PATCH = "15.6"
@@ -39,11 +40,13 @@ REJECT_STATUSES = STATUS_ORDER[:6]
 def parse_match(text: Column) -> Column:
     """JSON text to the snake_case match struct; NULL or all-NULL for unparsable text.
 
-    Text after the document makes it unparsable, see `enclosed`.
+    Only JSON itself is accepted: no single quotes, no numbers such as NaN, and no
+    text after the document, see `enclosed`.
     """
-    schema = T.StructType([T.StructField("document", MATCH_SCHEMA), T.StructField(END_MARK, T.BooleanType())])
-    parsed = F.from_json(enclosed(text), schema, {"mode": "PERMISSIVE"})
-    return F.when(parsed[END_MARK], parsed["document"]).cast(SNAKE_MATCH_SCHEMA)
+    element = T.StructType([*MATCH_SCHEMA.fields, T.StructField(END_MARK, T.BooleanType())])
+    parsed = F.from_json(enclosed(text), T.ArrayType(element), JSON_OPTIONS)
+    document = F.struct(*(F.get(parsed, F.lit(0))[f.name].alias(f.name) for f in MATCH_SCHEMA.fields))
+    return F.when(F.get(parsed, F.lit(1))[END_MARK], document).cast(SNAKE_MATCH_SCHEMA)
 
 
 def structural_status(text: Column, doc: Column) -> Column:

@@ -36,7 +36,7 @@ def parse_lines(responses: DataFrame) -> DataFrame:
         "kind", "role", "response_id", "received_at",
         F.posexplode(F.split("response_text", "\n")).alias("line_no", "line"))
     whole = F.try_parse_json(enclosed(trim_ws(F.col("line"))))
-    v = F.when(F.try_variant_get(whole, f"$.{END_MARK}", "boolean"), F.try_variant_get(whole, "$.document", "variant"))
+    v = F.when(F.try_variant_get(whole, f"$[1].{END_MARK}", "boolean"), F.try_variant_get(whole, "$[0]", "variant"))
     id_v = F.try_variant_get(v, "$.id", "variant")
     desc_v = F.try_variant_get(v, "$.description", "variant")
     tags_v = F.try_variant_get(v, "$.tags", "array<variant>")

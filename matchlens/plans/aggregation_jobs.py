@@ -11,16 +11,16 @@ from matchlens.plans import ingest_jobs
 from matchlens.plans.ingest_jobs import participants
 from matchlens.functions.numeric import ratio
 from matchlens.sources.match_schema import CHALLENGE_COLUMNS, PARTICIPANT_COLUMNS
-from matchlens.sources.tables import read_table
+from matchlens.sources.tables import BATCH_TABLE, read_table
 
 PLAYER_KEYS = ["puuid", *aggregate.ROLE_KEYS]
 PLAYER_CHAMPION_KEYS = ["puuid", *aggregate.CHAMPION_KEYS]
 
 
 def fact(spark: SparkSession, base_dir: str, queue_ids=(ingest.RANKED_SOLO_QUEUE,),
-         patch: str = ingest.CURRENT_PATCH) -> DataFrame:
+         patch: str = ingest.CURRENT_PATCH, table: str = BATCH_TABLE) -> DataFrame:
     """Participants left-joined to their team rows (narrow: teams ride in each row)."""
-    return ingest.merged_fact(participants(spark, base_dir, queue_ids, patch))
+    return ingest.merged_fact(participants(spark, base_dir, queue_ids, patch, table))
 
 
 def item_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -56,9 +56,9 @@ def enriched(spark: SparkSession, base_dir: str, queue_ids=(ingest.RANKED_SOLO_Q
 
 
 def champion_role_aggregation(spark: SparkSession, base_dir: str,
-                              patch: str = ingest.CURRENT_PATCH) -> DataFrame:
+                              patch: str = ingest.CURRENT_PATCH, table: str = BATCH_TABLE) -> DataFrame:
     """Per champion and role: games, rates and average performance measures."""
-    return aggregate.core_measures(fact(spark, base_dir, patch=patch))
+    return aggregate.core_measures(fact(spark, base_dir, patch=patch, table=table))
 
 
 def role_top_champions(spark: SparkSession, base_dir: str, n: int = 3, min_games: int = 5) -> DataFrame:
@@ -74,9 +74,9 @@ def role_top_champions(spark: SparkSession, base_dir: str, n: int = 3, min_games
 
 
 def champion_role_player_aggregation(spark: SparkSession, base_dir: str,
-                                     patch: str = ingest.CURRENT_PATCH) -> DataFrame:
+                                     patch: str = ingest.CURRENT_PATCH, table: str = BATCH_TABLE) -> DataFrame:
     """The same measures per champion, role and player."""
-    out = aggregate.core_measures(fact(spark, base_dir, patch=patch), PLAYER_KEYS, PLAYER_CHAMPION_KEYS)
+    out = aggregate.core_measures(fact(spark, base_dir, patch=patch, table=table), PLAYER_KEYS, PLAYER_CHAMPION_KEYS)
     return out.select("puuid", *aggregate.ROLE_KEYS, *aggregate.CORE_COLUMNS)
 
 

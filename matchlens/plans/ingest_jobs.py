@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matchlens.operators import ingest
 from matchlens.sources import batch_files
 from matchlens.sources.silver import silver
-from matchlens.sources.tables import read_table
+from matchlens.sources.tables import BATCH_TABLE, read_table
 
 MATCH_INGEST_COLUMNS = [
     "match_id", "participant_id", "team_id", "puuid", "handle_name", "champion_id",
@@ -25,24 +25,24 @@ PROMOTED_CHALLENGES = {"kill_participation": "challenges_kill_participation",
 
 def all_participants(spark: SparkSession, base_dir: str,
                      queue_ids=(ingest.RANKED_SOLO_QUEUE,),
-                     patch: str = ingest.CURRENT_PATCH) -> DataFrame:
+                     patch: str = ingest.CURRENT_PATCH, table: str = BATCH_TABLE) -> DataFrame:
     """Every participant of the accepted documents, blank roles included."""
-    return ingest.select_matches(silver(spark, base_dir, queue_ids, patch).participants,
+    return ingest.select_matches(silver(spark, base_dir, queue_ids, patch, table).participants,
                                  queue_ids, patch)
 
 
 def participants(spark: SparkSession, base_dir: str,
                  queue_ids=(ingest.RANKED_SOLO_QUEUE,),
-                 patch: str = ingest.CURRENT_PATCH) -> DataFrame:
+                 patch: str = ingest.CURRENT_PATCH, table: str = BATCH_TABLE) -> DataFrame:
     """The full participant table: accepted matches, participants with a role."""
-    return all_participants(spark, base_dir, queue_ids, patch).filter(
+    return all_participants(spark, base_dir, queue_ids, patch, table).filter(
         ingest.has_role(F.col("team_position")))
 
 
 def accepted_documents(spark: SparkSession, base_dir: str,
                        queue_ids=(ingest.RANKED_SOLO_QUEUE,),
-                       patch: str = ingest.CURRENT_PATCH) -> DataFrame:
-    return ingest.select_matches(silver(spark, base_dir, queue_ids, patch).documents,
+                       patch: str = ingest.CURRENT_PATCH, table: str = BATCH_TABLE) -> DataFrame:
+    return ingest.select_matches(silver(spark, base_dir, queue_ids, patch, table).documents,
                                  queue_ids, patch)
 
 

@@ -21,6 +21,7 @@ from matchlens.plans.aggregation_jobs import (
 )
 from matchlens.plans.feature_jobs import SIMILAR_CHAMPIONS_SQL, similar_champions_of
 from matchlens.plans.ingest_jobs import accepted_documents, participants
+from matchlens.sources.tables import BATCH_TABLE
 
 # Queue types a player profile can be built for, and the queue ids each covers.
 QUEUE_TYPES = {
@@ -164,9 +165,9 @@ def player_queue_eligibility(spark: SparkSession, base_dir: str, puuid: str | No
 
 
 def matchup_stats(spark: SparkSession, base_dir: str, min_games: int = 10,
-                  patch: str = ingest.CURRENT_PATCH) -> DataFrame:
+                  patch: str = ingest.CURRENT_PATCH, table: str = BATCH_TABLE) -> DataFrame:
     """Head-to-head games, wins and win rate per role, champion and opposing champion."""
-    return matchups.matchup_stats(accepted_documents(spark, base_dir, patch=patch), min_games).select(
+    return matchups.matchup_stats(accepted_documents(spark, base_dir, patch=patch, table=table), min_games).select(
         "team_position", "champion_name", "opp_champion_name", "number_of_games", "wins",
         "win_rate")
 

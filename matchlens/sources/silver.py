@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from matchlens.operators import ingest
-from matchlens.sources.tables import read_table, table_path
+from matchlens.sources.tables import BATCH_TABLE, read_table, table_path
 
-LAYOUT_VERSION = "silver-v6"
+LAYOUT_VERSION = "silver-v7"
 
 # Acceptance rules prepared in every build: ranked solo queue, and the queue
 # sets a player profile may draw on (draft, ranked with flex, all three).
@@ -82,9 +82,9 @@ def _table_state(spark: SparkSession, base_dir: str, table: str) -> str:
     return f"{digest[0]}-{digest[1]}"
 
 
-def _fingerprint(spark: SparkSession, base_dir: str, rules: str) -> str:
-    state = _table_state(spark, base_dir, "match_batches")
-    return hashlib.sha1("|".join([LAYOUT_VERSION, base_dir, rules, state]).encode()).hexdigest()[:20]
+def _fingerprint(spark: SparkSession, base_dir: str, table: str, rules: str) -> str:
+    state = _table_state(spark, base_dir, table)
+    return hashlib.sha1("|".join([LAYOUT_VERSION, base_dir, table, rules, state]).encode()).hexdigest()[:20]
 
 
 def _complete_build(spark: SparkSession, folder: str) -> str | None:
@@ -115,8 +115,8 @@ _SESSION_CACHE: dict[tuple[int, str, str], Silver] = {}
 
 
 def silver(spark: SparkSession, base_dir: str, queue_ids=(ingest.RANKED_SOLO_QUEUE,),
-           patch: str = ingest.CURRENT_PATCH) -> Silver:
-    """Silver tables for the match_batches table of `base_dir`, built on first use.
+           patch: str = ingest.CURRENT_PATCH, table: str = BATCH_TABLE) -> Silver:
+    """Silver tables for a table of delivered batches in `base_dir`, built on first use.
 
     One build serves the default acceptance rules for `patch`; a rule outside
     them (another queue set) gets a build of its own.
@@ -126,11 +126,11 @@ def silver(spark: SparkSession, base_dir: str, queue_ids=(ingest.RANKED_SOLO_QUE
         sets = (tuple(queue_ids),)
     rules = patch + "|" + ";".join(ingest.acceptance_key(q) for q in sets)
     # Files that were added or rewritten since the last call lead to a new build.
-    state = _fingerprint(spark, base_dir, rules)
+    state = _fingerprint(spark, base_dir, table, rules)
     key = (id(spark), base_dir, state)
     if key in _SESSION_CACHE:
         return _SESSION_CACHE[key]
-    raw = read_table(spark, base_dir, "match_batches")
+    raw = read_table(spark, base_dir, table)
     root = checkpoint_root(spark)
     if root is None:
         result = _build_lazy(raw, sets, patch)

@@ -8,8 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+BATCH_TABLE = "match_batches"
+PRIOR_BATCH_TABLE = "prior_match_batches"  # what was delivered while the patch before was current
+
 TABLES = (
-    "match_batches",
+    BATCH_TABLE,
+    PRIOR_BATCH_TABLE,
     "match_ids",
     "league_entries",
     "request_failures",

@@ -11,7 +11,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["match_batches", "match_ids", "league_entries", "request_failures", "label_responses",
+TABLES = ["match_batches", "prior_match_batches", "match_ids", "league_entries", "request_failures", "label_responses",
           "champion_catalog", "item_catalog"]
 
 

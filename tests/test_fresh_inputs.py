@@ -28,15 +28,17 @@ def test_positions_are_gapless_when_ranges_are_sampled(spark):
 def test_text_after_a_document_is_malformed(spark):
     # Made-up documents, some deliberately followed by other text.
     good = '{"metadata":{"matchId":"NA1_1"},"info":{"queueId":420,"participants":[{"puuid":"a"}]}}'
-    texts = [good, f" {good}\n", good + " x", good + good, good + "] x", good + "} x", good + ","]
+    texts = [good, f" {good}\n", good + " x", good + good, good + "] x", good + "} x", good + ",",
+             good + ',"a":1', good + ',{"a":1}', good.replace('"', "'"), good.replace("420", "NaN"), f"[{good}]"]
     rows = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
     status = ingest.structural_status(F.col("text"), ingest.parse_match(F.col("text")))
-    assert [r.s for r in rows.orderBy("n").select(status.alias("s")).collect()] == ["parsed"] * 2 + ["malformed"] * 5
+    assert [r.s for r in rows.orderBy("n").select(status.alias("s")).collect()] == ["parsed"] * 2 + ["malformed"] * 10
 
 
 def test_answer_lines_with_more_text_are_skipped(spark):
     # Made-up answers of a labelling model.
-    lines = ['{"id":"A__TOP","description":"d","tags":["x"]}', '{"id":"B__TOP"},', '{"id":"C__TOP"} ok', ' {"id":"D__TOP"} ']
+    lines = ['{"id":"A__TOP","description":"d","tags":["x"]}', '{"id":"B__TOP"},', '{"id":"C__TOP"} ok', ' {"id":"D__TOP"} ',
+             '{"id":"E__TOP"},"a":1', "{'id':'F__TOP'}", '{"id":"G__TOP"},{"id":"H__TOP"}']
     answers = spark.createDataFrame([("entity", "TOP", 1, None, "\n".join(lines))],
                                     "kind string, role string, response_id long, received_at timestamp, response_text string")
     assert {r.id for r in labels.parse_lines(answers).collect()} == {"A__TOP", "D__TOP"}
