@@ -7,10 +7,20 @@ each micro-batch in `foreachBatch`:
 * every row is parsed once and classified like the batch ingest;
 * rejected rows go to an append-only dead-letter log (JSON lines);
 * passing rows are reduced to the first copy of each match inside the batch
-  and anti-joined against the keys of matches already ingested; new matches
-  append their participants and their key, later copies are recorded;
-* hourly per champion-role counts of the new participants are appended, each
-  row flagged on time when it arrived within three days after its hour closed.
+  and compared with the keys of matches already ingested; new matches append
+  their participants and their key, later copies are recorded;
+* participants that arrive more than three days after their hour closed are
+  counted apart.
+
+Keys are stored by the day of the game. All copies of a match have the same day,
+so a micro-batch reads the keys of the days that its own rows are from and no
+others: what it must know stays bounded however long the stream runs, and a copy is
+still recognised after months.
+
+A second query counts the games of every hour from the appended participants. It
+keeps the open hours in Spark's state store, and a watermark drops an hour three
+days after it closed. It also drops the rows of a replayed batch, which stand twice
+in the participant files.
 
 Every output of micro-batch `b` goes to a fresh `batch=b/attempt=<id>`
 folder, and a commit marker for (b, attempt) is written last. Readers keep
@@ -22,13 +32,15 @@ stops and restarts.
 
 from __future__ import annotations
 
+import datetime
 import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from matchlens.operators import ingest
@@ -43,8 +55,14 @@ RAW_SCHEMA = T.StructType([
 ])
 
 LATE_AFTER_HOUR = "3 days"
+STATE_KEPT = "73 hours"  # from the start of an hour until its last row may arrive
 DEDUP_HORIZON_DAYS = 7
 
+MATCH_KEYS = ("match_id string, first_ingested_at timestamp_ntz, batch_file string, game_day date, batch int, "
+              "attempt string")
+PARTICIPANT_ROWS = ("match_id string, participant_pos int, champion_name string, team_position string, win boolean, "
+                    "game_creation timestamp_ntz, first_ingested_at timestamp_ntz, batch int, attempt string")
+
 
 @dataclass
 class StreamOutputs:
@@ -72,10 +90,18 @@ class StreamOutputs:
     def hourly(self) -> str:
         return f"{self.root}/hourly_counts"
 
+    @property
+    def late(self) -> str:
+        return f"{self.root}/late_rows"
+
     @property
     def commits(self) -> str:
         return f"{self.root}/commits"
 
+    @property
+    def hourly_commits(self) -> str:
+        return f"{self.root}/hourly_commits"
+
 
 # Microsecond timestamps in the JSON lines of the dead-letter log.
 JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -88,30 +114,41 @@ def _write(df: DataFrame, path: str, batch_id: int, attempt: str, fmt: str = "pa
      .format(fmt).save(f"{path}/batch={batch_id}/attempt={attempt}"))
 
 
-def _committed(spark: SparkSession, out: StreamOutputs) -> DataFrame:
+def _commit(spark: SparkSession, commits: str, batch_id: int, attempt: str) -> None:
+    spark.createDataFrame([(batch_id, attempt)], "batch int, attempt string").write.mode(
+        "errorifexists").parquet(f"{commits}/batch={batch_id}/attempt={attempt}")
+
+
+def _committed(spark: SparkSession, commits: str) -> DataFrame:
     """One committed attempt per micro-batch (the first, if a replay committed again)."""
     try:
-        commits = spark.read.parquet(out.commits)
+        entries = spark.read.parquet(commits)
     except AnalysisException:
         return spark.createDataFrame([], "batch int, attempt string")
-    return commits.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    return entries.groupBy("batch").agg(F.min("attempt").alias("attempt"))
 
 
-def _read(spark: SparkSession, out: StreamOutputs, path: str, fmt: str = "parquet",
+def _read(spark: SparkSession, commits: str, path: str, fmt: str = "parquet",
           schema: str | None = None) -> DataFrame:
     reader = spark.read.format(fmt).option("timestampFormat", JSON_TIME_FORMAT).option(
         "timestampNTZFormat", JSON_LOCAL_TIME_FORMAT)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(path).join(_committed(spark, out), ["batch", "attempt"], "left_semi")
+    return reader.load(path).join(_committed(spark, commits), ["batch", "attempt"], "left_semi")
 
 
-def _earlier_keys(spark: SparkSession, out: StreamOutputs, batch_id: int) -> DataFrame:
+def _earlier_keys(spark: SparkSession, out: StreamOutputs, batch_id: int, days: list) -> DataFrame:
+    """Matches of earlier micro-batches whose games were played on one of the days."""
     try:
-        keys = _read(spark, out, out.keys)
+        keys = _read(spark, out.commits, out.keys, schema=MATCH_KEYS)
     except AnalysisException:
         return spark.createDataFrame([], "match_id string")
-    return keys.filter(F.col("batch") < batch_id).select("match_id")
+    return keys.filter(F.col("game_day").isin(days) & (F.col("batch") < batch_id)).select("match_id")
+
+
+def _closes(window_start: Column) -> Column:
+    """The last moment at which a row of an hour counts."""
+    return window_start + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {LATE_AFTER_HOUR}")
 
 
 def process_batch(batch: DataFrame, batch_id: int, out: StreamOutputs,
@@ -136,46 +173,43 @@ def process_batch(batch: DataFrame, batch_id: int, out: StreamOutputs,
 
         passing = rows.filter(F.col("status") == "pass")
         ranked = passing.withColumn("_copy", ingest.copy_rank())
-        firsts = ranked.filter(F.col("_copy") == 1).drop("_copy")
-        earlier = _earlier_keys(spark, out, batch_id)
+        played = ingest.utc_from_millis(F.col("doc.info.game_creation"))
+        firsts = ranked.filter(F.col("_copy") == 1).drop("_copy").withColumn(
+            "game_day", F.coalesce(F.to_date(played), F.lit(datetime.date(1970, 1, 1))))
+        days = [r.game_day for r in firsts.select("game_day").distinct().collect()]
+        earlier = _earlier_keys(spark, out, batch_id, days)
         new = firsts.join(earlier, "match_id", "left_anti")
         seen_before = firsts.join(earlier, "match_id", "left_semi")
-        copies = ranked.filter(F.col("_copy") > 1).unionByName(
-            seen_before.withColumn("_copy", F.lit(1))).select("match_id", "ingested_at")
+        copies = ranked.filter(F.col("_copy") > 1).select("match_id", "ingested_at").union(
+            seen_before.select("match_id", "ingested_at"))
         _write(copies, out.copies, batch_id, attempt)
 
         new = new.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            _write(new.select("match_id", F.col("ingested_at").alias("first_ingested_at"),
-                              "batch_file"), out.keys, batch_id, attempt)
+            (new.select("match_id", F.col("ingested_at").alias("first_ingested_at"), "batch_file", "game_day",
+                        F.lit(batch_id).alias("batch"), F.lit(attempt).alias("attempt"))
+             .write.mode("append").partitionBy("game_day", "batch", "attempt").parquet(out.keys))
             docs = ingest.documents_table(new.withColumn(
                 "accepted_for", F.array(F.lit(ingest.acceptance_key((queue_id,))))))
             parts = (ingest.participants_table(docs)
                      .filter(ingest.has_role(F.col("team_position")))
-                     .select("match_id", "participant_id", "puuid", "champion_name",
+                     .select("match_id", "participant_pos", "participant_id", "puuid", "champion_name",
                              "team_position", "win", "game_creation",
                              F.col("ingested_at").alias("first_ingested_at")))
             parts = parts.persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 _write(parts, out.participants, batch_id, attempt)
                 window_start = F.date_trunc("hour", F.col("game_creation"))
-                deadline = window_start + F.expr("INTERVAL 1 HOUR") + F.expr(
-                    f"INTERVAL {LATE_AFTER_HOUR}")
-                on_time = F.col("first_ingested_at") <= deadline
-                _write(parts.groupBy(window_start.alias("window_start"), "champion_name",
-                                     "team_position")
-                       .agg(F.count_if(on_time).alias("games"),
-                            F.count_if(on_time & F.col("win")).alias("wins"),
-                            F.count_if(~on_time).alias("late_rows")),
-                       out.hourly, batch_id, attempt)
+                _write(parts.filter(F.col("first_ingested_at") > _closes(window_start))
+                       .groupBy(window_start.alias("window_start"), "champion_name", "team_position")
+                       .agg(F.count("*").alias("late_rows")), out.late, batch_id, attempt)
             finally:
                 parts.unpersist()
         finally:
             new.unpersist()
     finally:
         classified.unpersist()
-    spark.createDataFrame([(batch_id, attempt)], "batch int, attempt string").write.mode(
-        "errorifexists").parquet(f"{out.commits}/batch={batch_id}/attempt={attempt}")
+    _commit(spark, out.commits, batch_id, attempt)
 
 
 def run_ingest_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
@@ -203,10 +237,42 @@ def run_ingest_stream(spark: SparkSession, landing_dir: str, out_dir: str, check
     return query
 
 
+def run_hourly_counts(spark: SparkSession, out_dir: str, checkpoint_dir: str, files_per_trigger: int = 1000,
+                      once: bool = True) -> StreamingQuery:
+    """Count the games of every hour from the participants that the ingest stream appended.
+
+    Each micro-batch writes the totals of the hours that it changed. A row is counted
+    if it arrived up to three days after its hour closed; then the hour leaves the state.
+    With `once` the query takes what is there and stops, otherwise it goes on.
+    """
+    out = StreamOutputs(out_dir)
+    window_start = F.date_trunc("hour", F.col("game_creation"))
+    since_epoch = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', game_creation)")
+    rows = (spark.readStream.schema(PARTICIPANT_ROWS).option("maxFilesPerTrigger", files_per_trigger)
+            .parquet(out.participants)
+            .where(F.col("first_ingested_at") <= _closes(window_start))
+            .withColumn("played_at", F.timestamp_micros(since_epoch))
+            .withWatermark("played_at", STATE_KEPT)
+            .dropDuplicates(["match_id", "participant_pos", "played_at"]))
+    counts = rows.groupBy(F.window("played_at", "1 hour"), window_start.alias("window_start"), "champion_name",
+                          "team_position").agg(F.count("*").alias("games"), F.count_if("win").alias("wins"))
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        attempt = "a" + uuid.uuid4().hex
+        _write(changed.drop("window"), out.hourly, batch_id, attempt)
+        _commit(changed.sparkSession, out.hourly_commits, batch_id, attempt)
+
+    writer = counts.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint_dir)
+    query = (writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")).start()
+    if once:
+        query.awaitTermination()
+    return query
+
+
 def ingested_participants(spark: SparkSession, out_dir: str) -> DataFrame:
     """The participant table appended by the stream."""
     out = StreamOutputs(out_dir)
-    return _read(spark, out, out.participants).select(
+    return _read(spark, out.commits, out.participants).select(
         "match_id", "participant_id", "puuid", "champion_name", "team_position", "win",
         "first_ingested_at")
 
@@ -216,7 +282,7 @@ def dead_letters(spark: SparkSession, out_dir: str) -> DataFrame:
     out = StreamOutputs(out_dir)
     schema = ("req_type string, request_id string, error_msg string, batch_file string, "
               "ingested_at timestamp_ntz, batch int, attempt string")
-    return _read(spark, out, out.dead_letter, "json", schema).select(
+    return _read(spark, out.commits, out.dead_letter, "json", schema).select(
         "req_type", "request_id", "error_msg", "batch_file", "ingested_at")
 
 
@@ -224,8 +290,8 @@ def dedup_report(spark: SparkSession, out_dir: str,
                  horizon_days: int = DEDUP_HORIZON_DAYS) -> DataFrame:
     """Per ingested match: first arrival, copies within the horizon and late copies."""
     out = StreamOutputs(out_dir)
-    keys = _read(spark, out, out.keys).select("match_id", "first_ingested_at", "batch_file")
-    copies = _read(spark, out, out.copies).select("match_id", "ingested_at")
+    keys = _read(spark, out.commits, out.keys, schema=MATCH_KEYS).select("match_id", "first_ingested_at", "batch_file")
+    copies = _read(spark, out.commits, out.copies).select("match_id", "ingested_at")
     horizon = F.col("first_ingested_at") + F.expr(f"INTERVAL {horizon_days} DAYS")
     counts = (copies.join(keys.select("match_id", "first_ingested_at"), "match_id")
               .groupBy("match_id")
@@ -241,10 +307,10 @@ def dedup_report(spark: SparkSession, out_dir: str,
 def hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Hourly games per champion-role by game start, with the late rows reported beside."""
     out = StreamOutputs(out_dir)
-    h = _read(spark, out, out.hourly)
-    return (h.groupBy("window_start", "champion_name", "team_position")
-            .agg(F.sum("games").cast("long").alias("games"),
-                 F.sum("wins").cast("long").alias("wins"),
-                 F.sum("late_rows").cast("long").alias("late_rows"))
-            .filter(F.col("games") > 0))
-
+    hour = ["window_start", "champion_name", "team_position"]
+    latest = _read(spark, out.hourly_commits, out.hourly).groupBy(hour).agg(
+        F.max_by(F.struct("games", "wins"), "batch").alias("last"))
+    late = _read(spark, out.commits, out.late).groupBy(hour).agg(F.sum("late_rows").alias("late_rows"))
+    same = [latest[c].eqNullSafe(late[c]) for c in hour]
+    return latest.join(late, same, "left").select(
+        *(latest[c] for c in hour), "last.games", "last.wins", F.coalesce("late_rows", F.lit(0)).alias("late_rows"))

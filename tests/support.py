@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["match_batches", "prior_match_batches", "match_ids", "league_entries", "request_failures", "label_responses",
-          "champion_catalog", "item_catalog"]
+          "champion_catalog", "item_catalog", "documents"]
 
 
 def data_dir(name: str) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+import json
 import os
 import tempfile
 
@@ -40,6 +42,7 @@ def test_stream_with_restart_equals_batch(spark):
         clock = _stage(spark, folder, landing, part, clock)
         ingest_stream.run_ingest_stream(spark, landing, out, ckpt, files_per_trigger=4,
                                         schema=SCHEMA)
+        counts = ingest_stream.run_hourly_counts(spark, out, f"{root}/counts", files_per_trigger=20)
     streamed = ingest_stream.ingested_participants(spark, out)
     batch = ingest_jobs.participants(spark, folder).select(
         "match_id", "participant_id", "puuid", "champion_name", "team_position", "win",
@@ -55,8 +58,39 @@ def test_stream_with_restart_equals_batch(spark):
     assert report.count() == triage["accepted"]
     copies = report.agg(F.sum("copies_within_horizon") + F.sum("late_copies")).first()[0]
     assert copies == triage["duplicate"]
-    hourly = ingest_stream.hourly_counts(spark, out).agg(F.sum("games")).first()[0]
+    hours = ingest_stream.hourly_counts(spark, out).cache()
+    hourly = hours.agg(F.sum("games")).first()[0]
     start = F.date_trunc("hour", F.col("game_creation"))
     on_time = ingest_jobs.participants(spark, folder).filter(
         F.col("ingested_at") <= start + F.expr("INTERVAL 1 HOUR") + F.expr("INTERVAL 3 DAYS"))
     assert hourly == on_time.count()
+    # Hours that closed more than three days ago have left the state.
+    kept = counts.lastProgress["stateOperators"][0]["numRowsTotal"]
+    assert 0 < kept < hours.count()
+
+
+def _match(number: int, played: datetime.datetime) -> str:
+    """A made-up match document with one participant."""
+    millis = int(played.replace(tzinfo=datetime.UTC).timestamp() * 1000)
+    player = {"participantId": 1, "puuid": "p", "championName": "Ahri", "teamPosition": "MIDDLE", "teamId": 100, "win": True}
+    return json.dumps({"metadata": {"matchId": f"NA1_{number}"}, "info": {
+        "queueId": 420, "gameVersion": "15.6.1", "gameCreation": millis, "participants": [player], "teams": []}})
+
+
+def test_copies_are_recognised_long_after_their_match(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    landing, out, ckpt = f"{root}/landing", f"{root}/out", f"{root}/ckpt"
+    start = datetime.datetime(2025, 3, 1, 12, 30)
+    day = datetime.timedelta(days=1)
+    # Match, days from its game to its arrival. Match 1 comes again after 2 and 40 days; 3 is late for its hour.
+    for step in ([(1, 0), (2, 0)], [(1, 2), (3, 5)], [(1, 40), (4, 40), (4, 41)]):
+        rows = [(f"NA1_{n}", "s", "p", _match(n, start + (0 if n < 4 else 40) * day), "f.csv", start + after * day) for n, after in step]
+        spark.createDataFrame(rows, ingest_stream.RAW_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        ingest_stream.run_ingest_stream(spark, landing, out, ckpt)
+        ingest_stream.run_hourly_counts(spark, out, f"{root}/counts")
+    got = {r.match_id: tuple(r)[3:] for r in ingest_stream.dedup_report(spark, out).collect()}
+    assert got == {"NA1_1": (1, 1), "NA1_2": (0, 0), "NA1_3": (0, 0), "NA1_4": (1, 0)}
+    assert ingest_stream.ingested_participants(spark, out).count() == 4
+    hours = {(r.window_start.replace(tzinfo=None), r.games, r.wins, r.late_rows) for r in ingest_stream.hourly_counts(spark, out).collect()}
+    first = start.replace(minute=0)
+    assert hours == {(first, 2, 2, 1), (first + 40 * day, 1, 1, 0)}
