@@ -147,20 +147,22 @@ def acceptance_key(queue_ids: Iterable[int]) -> str:
 
 def first_copies(classified: DataFrame, queue_sets: Iterable[Iterable[int]],
                  patch: str) -> DataFrame:
-    """Parsed rows that are the chosen copy of their match under some acceptance rule.
+    """Rows (row_id, accepted_for) that are the chosen copy of their match under some acceptance rule.
 
     For every rule (a set of queues and the patch) the chosen copy of a match is
     its earliest passing row (ingested_at, then batch_file). All rules are
     ranked in one pass over the rows partitioned by match_id, and
     `accepted_for` lists the rules a row was chosen for; rows chosen by none
     are dropped. Copies of one match may differ (another queue, patch or a
-    truncated text), so ranking happens after the checks, never before.
+    truncated text), so ranking happens after the checks, never before. Only narrow
+    columns are shuffled, no documents.
     """
-    rows = classified.filter(F.col("pre_status") == "parsed")
+    rows = classified.filter(F.col("pre_status") == "parsed").select(
+        "row_id", "match_id", "ingested_at", "batch_file", "pre_status", "queue_id", "game_version")
     # One window (one sort) serves every rule: a row is a rule's chosen copy when
     # it passes the rule and no earlier row of its match does.
     earlier = Window.partitionBy("match_id").orderBy(
-        F.col("ingested_at").asc_nulls_last(), F.col("batch_file").asc_nulls_last()
+        F.col("ingested_at").asc_nulls_last(), F.col("batch_file").asc_nulls_last(), "row_id"
     ).rowsBetween(Window.unboundedPreceding, -1)
     flags = []
     for qs in queue_sets:
@@ -168,7 +170,7 @@ def first_copies(classified: DataFrame, queue_sets: Iterable[Iterable[int]],
         before = F.coalesce(F.sum(ok.cast("int")).over(earlier), F.lit(0))
         flags.append(F.when(ok & (before == 0), F.lit(acceptance_key(qs))))
     chosen = F.filter(F.array(*flags), lambda x: x.isNotNull())
-    return rows.withColumn("accepted_for", chosen).filter(F.size("accepted_for") > 0)
+    return rows.select("row_id", chosen.alias("accepted_for")).filter(F.size("accepted_for") > 0)
 
 
 def documents_table(first: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from functools import reduce
 
@@ -43,8 +42,7 @@ def patch_repository_build(spark: SparkSession, base_dir: str, out_dir: str | No
 
     `out_dir` is the repository's folder; without it a new one below the shared folder is used.
     """
-    shared = checkpoint_root(spark) or tempfile.mkdtemp(prefix="matchlens-")
-    repository = PatchRepository(spark, out_dir or f"{shared}/repository-{uuid.uuid4().hex}")
+    repository = PatchRepository(spark, out_dir or f"{checkpoint_root(spark)}/repository-{uuid.uuid4().hex}")
     for patch in PATCH_TABLES:
         publish_patch(repository, base_dir, patch)
     return reduce(DataFrame.unionByName, (_contents(repository, p, g) for p in PATCH_TABLES for g in GRANULARITIES))

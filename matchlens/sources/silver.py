@@ -1,36 +1,38 @@
 """The silver layer: raw batch rows parsed once and stored as Parquet.
 
-Parsing 40 KB JSON documents is the dominant cost of every job, so it runs
-once per input snapshot: the parsed rows are persisted, the light status of
-every raw row is written, the first copy of each match is chosen by one
-shuffle on match_id, and documents, participants and teams are written as
-Parquet partitioned by patch (and role key for participants). Later jobs read
-these tables with column pruning and partition pruning, and the written files
-cut the lineage, so a lost executor never forces a re-parse.
-
-The tables live under the cluster's shared `spark.checkpoint.dir` (or the
-folder named by `matchlens.silver.dir`), in a folder named by a fingerprint of
-the input files, the acceptance rules and the layout version. Without either
-setting the same DataFrames are returned unmaterialised.
+Parsing 40 KB JSON documents is the dominant cost of every job, so every input
+file is parsed once: its rows are stored with their documents, and a ledger lists
+which files that was done for. When files are added, only those are parsed. Then
+the first copy of each match is chosen from narrow columns of all rows, and
+documents, participants and teams are written as Parquet partitioned by patch (and
+role key for participants). Later jobs read these tables with column pruning and
+partition pruning, and the written files cut the lineage, so a lost executor never
+forces a re-parse.
+
+The tables live under the cluster's shared `spark.checkpoint.dir` (or the folder
+named by `matchlens.silver.dir`), in a folder named by a fingerprint of the input
+files, the acceptance rules and the layout version.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import json
 import tempfile
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from matchlens.operators import ingest
 from matchlens.sources.tables import BATCH_TABLE, read_table, table_path
 
-LAYOUT_VERSION = "silver-v7"
+LAYOUT_VERSION = "silver-v8"
 
 # Acceptance rules prepared in every build: ranked solo queue, and the queue
 # sets a player profile may draw on (draft, ranked with flex, all three).
@@ -48,37 +50,59 @@ class Silver:
 
 
 SILVER_DIR_CONF = "matchlens.silver.dir"
+BROADCAST_ROWS = 1_000_000  # of about 60 bytes
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """Folder of the silver tables: `matchlens.silver.dir` if set, else a folder in the
-    shared spark.checkpoint.dir of the cluster; None when neither is set."""
+@functools.cache
+def _own_folder() -> str:
+    return tempfile.mkdtemp(prefix="matchlens-")
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """Folder of the stored tables: `matchlens.silver.dir` if set, else one in the shared spark.checkpoint.dir.
+
+    With neither, a local session uses a temporary folder. On a cluster its executors
+    would not see one another's files there, so that is an error.
+    """
     own = spark.conf.get(SILVER_DIR_CONF, None)
     if own:
         return own.rstrip("/")
     root = spark.conf.get("spark.checkpoint.dir", None)
-    return f"{root.rstrip('/')}/matchlens" if root else None
+    if root:
+        return f"{root.rstrip('/')}/matchlens"
+    if spark.sparkContext.master.startswith("local"):
+        return _own_folder()
+    raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors reach")
+
+
+def _written(table: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Write a table and read it back; a table without rows keeps its columns."""
+    table.write.partitionBy(*partition_by).parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
 def stored_once(df: DataFrame, name: str) -> DataFrame:
     """Write a DataFrame to a new folder below the silver root and read it back.
 
-    Every later use sees the same rows. Without a root, as in local runs, a
-    temporary folder serves.
+    Every later use sees the same rows.
     """
-    spark = df.sparkSession
-    root = checkpoint_root(spark) or tempfile.mkdtemp(prefix="matchlens-")
-    path = f"{root}/stored/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _written(df, f"{checkpoint_root(df.sparkSession)}/stored/{name}-{uuid.uuid4().hex}")
+
+
+FILE_STATE = ["file_path", "file_size", "file_modification_time"]
+
+
+def _files(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
+    """Path, size and time of change of a table's files. Reads no content."""
+    found = (spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
+             .load(table_path(base_dir, table)))
+    return found.select(*(F.col(f"_metadata.{c}").alias(c) for c in FILE_STATE))
 
 
 def _table_state(spark: SparkSession, base_dir: str, table: str) -> str:
-    """Digest of a table's files: names, sizes and times of change. Reads no content."""
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
-             .load(table_path(base_dir, table)).select("path", "length", "modificationTime"))
-    digest = files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")),
-                       F.count("*")).first()
+    """Digest of the names, sizes and times of change of a table's files."""
+    digest = _files(spark, base_dir, table).agg(
+        F.sum(F.xxhash64(*FILE_STATE).cast("decimal(38,0)")), F.count("*")).first()
     return f"{digest[0]}-{digest[1]}"
 
 
@@ -130,52 +154,71 @@ def silver(spark: SparkSession, base_dir: str, queue_ids=(ingest.RANKED_SOLO_QUE
     key = (id(spark), base_dir, state)
     if key in _SESSION_CACHE:
         return _SESSION_CACHE[key]
-    raw = read_table(spark, base_dir, table)
-    root = checkpoint_root(spark)
-    if root is None:
-        result = _build_lazy(raw, sets, patch)
-    else:
-        folder = f"{root}/{state}"
-        result = _build_materialised(spark, raw, folder, sets, patch)
+    result = _build(spark, base_dir, table, f"{checkpoint_root(spark)}/{state}", sets, patch)
     _SESSION_CACHE[key] = result
     return result
 
 
-def _frames(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    classified = ingest.classify_raw(ingest.spread_for_parsing(raw))
-    statuses = classified.select("batch_file", "match_id", "ingested_at", "pre_status",
-                                 "queue_id", "game_version")
-    return classified, statuses
-
-
-def _build_lazy(raw: DataFrame, sets, patch: str) -> Silver:
-    classified, statuses = _frames(raw)
-    documents = ingest.documents_table(ingest.first_copies(classified, sets, patch))
-    return Silver(statuses, documents, ingest.participants_table(documents),
-                  ingest.teams_table(documents))
-
+def parsed_rows(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
+    """Every raw row of a table with its parsed document and `row_id`; only files that are new get parsed.
 
-def _build_materialised(spark: SparkSession, raw: DataFrame, folder: str, sets,
-                        patch: str) -> Silver:
-    names = ["statuses", "documents", "participants", "teams"]
+    The ledger has an entry for every parsed file, with the part that holds its rows. It
+    is written after the part, so the files of an interrupted run are parsed again. A
+    file that was rewritten counts as new; rows of files that are gone stay stored but
+    are not returned.
+    """
+    name = hashlib.sha1("|".join([LAYOUT_VERSION, base_dir, table]).encode()).hexdigest()[:20]
+    folder = f"{checkpoint_root(spark)}/parsed/{table}-{name}"
+    files = _files(spark, base_dir, table)
+    try:
+        ledger = spark.read.parquet(f"{folder}/ledger")
+    except AnalysisException:
+        ledger = spark.createDataFrame([], T.StructType([*files.schema.fields, T.StructField("part", T.StringType())]))
+    new = files.join(ledger, FILE_STATE, "left_anti").collect()
+    raw = read_table(spark, base_dir, table)
+    source = raw.select("*", F.col("_metadata.file_path").alias("file_path"))
+    if new:
+        whole = ledger.isEmpty()
+        part = uuid.uuid4().hex
+        fresh = source if whole else spark.read.schema(raw.schema).parquet(*(f.file_path for f in new)).select(
+            "*", F.col("_metadata.file_path").alias("file_path"))
+        (ingest.classify_raw(ingest.spread_for_parsing(fresh)).drop("match_data")
+         .withColumn("row_id", F.concat(F.lit(part), F.lit("-"), F.monotonically_increasing_id()))
+         .write.parquet(f"{folder}/rows/part={part}"))
+        entries = spark.createDataFrame(new, files.schema).withColumn("part", F.lit(part))
+        entries.coalesce(1).write.mode("append").parquet(f"{folder}/ledger")
+        ledger = ledger.unionByName(entries)
+    schema = T.StructType([*ingest.classify_raw(source).drop("match_data").schema.fields,
+                           T.StructField("row_id", T.StringType()), T.StructField("part", T.StringType())])
+    if not new and ledger.isEmpty():
+        return spark.createDataFrame([], schema)
+    current = ledger.join(files, FILE_STATE, "left_semi").select("file_path", "part").distinct()
+    return spark.read.schema(schema).parquet(f"{folder}/rows").join(current, ["file_path", "part"], "left_semi")
+
+
+def _build(spark: SparkSession, base_dir: str, table: str, folder: str, sets, patch: str) -> Silver:
+    """Read the complete build in `folder`, or make one from the parsed rows."""
     path = _complete_build(spark, folder)
     if path is None:
         path = _new_build(folder)
-        classified, statuses = _frames(raw)
-        classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            statuses.write.mode("errorifexists").parquet(f"{path}/statuses")
-            (ingest.documents_table(ingest.first_copies(classified, sets, patch))
-             .write.mode("errorifexists").partitionBy("patch").parquet(f"{path}/documents"))
-        finally:
-            classified.unpersist()
-        documents = spark.read.parquet(f"{path}/documents")
-        (ingest.participants_table(documents).write.mode("errorifexists")
-         .partitionBy("patch", "role_key").parquet(f"{path}/participants"))
-        ingest.teams_table(documents).write.mode("errorifexists").partitionBy("patch").parquet(
-            f"{path}/teams")
+        rows = parsed_rows(spark, base_dir, table)
+        statuses = _written(rows.select("batch_file", "match_id", "ingested_at", "pre_status", "queue_id", "game_version"),
+                            f"{path}/statuses")
+        chosen = _written(ingest.first_copies(rows, sets, patch), f"{path}/chosen")
+        # Row ids are far smaller than documents, which stay where they are unless very many are chosen.
+        few = chosen.count() <= BROADCAST_ROWS
+        documents = _written(ingest.documents_table(rows.join(F.broadcast(chosen) if few else chosen, "row_id")),
+                             f"{path}/documents", "patch")
+        tables = {"statuses": statuses, "documents": documents,
+                  "participants": _written(ingest.participants_table(documents), f"{path}/participants", "patch", "role_key"),
+                  "teams": _written(ingest.teams_table(documents), f"{path}/teams", "patch")}
+        spark.createDataFrame([(n, t.schema.json()) for n, t in tables.items()], "name string, columns string").coalesce(
+            1).write.json(f"{path}/schemas")
         _mark_complete(spark, path)
-    return Silver(*(spark.read.parquet(f"{path}/{n}") for n in names))
+    schemas = {r.name: T.StructType.fromJson(json.loads(r["columns"]))
+               for r in spark.read.schema("name string, columns string").json(f"{path}/schemas").collect()}
+    return Silver(*(spark.read.schema(schemas[n]).parquet(f"{path}/{n}")
+                    for n in ("statuses", "documents", "participants", "teams")))
 
 
 _DERIVED_CACHE: dict[tuple[int, str], DataFrame] = {}
@@ -187,11 +230,9 @@ def derived_table(spark: SparkSession, base_dir: str, name: str, version: str,
 
     Used for results that many jobs consume (a clustering assignment): they are
     computed once, survive executor loss as files, and every consumer sees
-    the same rows. Without a silver folder the DataFrame is returned as built.
+    the same rows.
     """
     root = checkpoint_root(spark)
-    if root is None:
-        return build()
     h = hashlib.sha1(f"{LAYOUT_VERSION}|{name}|{version}|{base_dir}".encode())
     for t in inputs:
         h.update(_table_state(spark, base_dir, t).encode())

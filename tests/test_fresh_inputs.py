@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from matchlens.operators import ingest, labels
 from matchlens.plans.aggregation_jobs import champion_role_aggregation, role_top_champions
 from matchlens.plans.collection_jobs import global_position
-from matchlens.plans.ingest_jobs import match_ingest
+from matchlens.plans.ingest_jobs import match_ingest, match_teams, raw_row_triage
+from matchlens.sources import silver
 from tests.support import data_dir
 
 
@@ -62,3 +63,30 @@ def test_top_champions_of_each_role(spark):
                      key=lambda r: (-r.total_games_played_in_role, r.champion_name, r.champion_id))
         want |= {(role, k + 1, r.champion_name, r.total_games_played_in_role, r.win_rate) for k, r in enumerate(own[:3])}
     assert {tuple(r) for r in role_top_champions(spark, data_dir("sf0.01")).collect()} == want
+
+
+def test_an_added_file_is_the_only_one_parsed(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    path = f"{folder}/match_batches.parquet"
+    rows = spark.read.parquet(f"{data_dir('sf0.001')}/match_batches.parquet")
+    order = F.xxhash64("match_id", "batch_file") % 3
+    rows.where(order != 0).repartition(2).write.parquet(path)
+    match_ingest(spark, folder)
+    before = {r.row_id for r in silver.parsed_rows(spark, folder, "match_batches").select("row_id").collect()}
+    rows.where(order == 0).coalesce(1).write.mode("append").parquet(path)
+    grown = match_ingest(spark, folder)
+    after = silver.parsed_rows(spark, folder, "match_batches").select("row_id", "part", "match_id", "batch_file").cache()
+    assert before < {r.row_id for r in after.collect()} and after.count() == rows.count()
+    added = after.where(~F.col("row_id").isin(list(before)))
+    assert added.select("part").distinct().count() == 1 and added.count() == rows.where(order == 0).count()
+    whole = match_ingest(spark, data_dir("sf0.001"))
+    assert grown.exceptAll(whole).isEmpty() and whole.exceptAll(grown).isEmpty()
+
+
+def test_empty_batches_give_empty_results(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    for name in ("match_batches", "item_catalog"):
+        table = spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet")
+        (table.limit(0) if name == "match_batches" else table).write.parquet(f"{folder}/{name}.parquet")
+    for job in (match_ingest, match_teams, raw_row_triage, champion_role_aggregation):
+        assert job(spark, folder).count() == 0

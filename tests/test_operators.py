@@ -58,6 +58,12 @@ def test_snake_case_column_matches_python(spark):
     assert got == [snake_case(w) for w in words]
 
 
+def first_copies(classified):
+    """The chosen copies of ranked solo matches, with all their columns."""
+    rows = classified.withColumn("row_id", F.concat_ws("|", "match_id", "batch_file", "ingested_at"))
+    return rows.join(ingest.first_copies(rows, [(420,)], "15.6"), "row_id")
+
+
 def test_status_order_and_first_copy(spark):
     rows = [
         ("M1", "s", "u", None, "b1", T0),
@@ -82,7 +88,7 @@ def test_status_order_and_first_copy(spark):
         ("M4", "b1", "malformed"), ("M5", "b1", "wrong_queue"), ("M6", "b1", "wrong_patch"),
         ("M7", "b1", "accepted"), ("M7", "b2", "duplicate"), ("M7", "b0", "duplicate"),
         ("M8", "b1", "wrong_queue"), ("M8", "b2", "accepted")])
-    first = ingest.first_copies(classified, [(420,)], "15.6")
+    first = first_copies(classified)
     chosen = sorted((r.match_id, r.batch_file) for r in first.collect())
     assert chosen == [("M7", "b1"), ("M8", "b2")]
 
@@ -91,7 +97,7 @@ def test_participants_keep_team_rows_and_blank_roles(spark):
     parts = [participant(1, 100, "A", "TOP", True), participant(2, 100, "C", "  ", True),
              participant(6, 300, "B", "TOP", False)]
     classified = ingest.classify_raw(raw_rows(spark, [("M", "s", "u", doc(parts=parts), "b", T0)]))
-    docs = ingest.documents_table(ingest.first_copies(classified, [(420,)], "15.6"))
+    docs = ingest.documents_table(first_copies(classified))
     p = ingest.participants_table(docs)
     assert p.count() == 3
     fact = ingest.merged_fact(p.filter(ingest.has_role(F.col("team_position"))))
@@ -137,7 +143,7 @@ def test_matchup_pairs_and_lane_opponents(spark):
              participant(6, 200, "B", "TOP", False), participant(7, 200, "J", "JUNGLE", False),
              participant(3, 100, "K", "JUNGLE", True)]
     classified = ingest.classify_raw(raw_rows(spark, [("M", "s", "u", doc(parts=parts), "b", T0)]))
-    docs = ingest.documents_table(ingest.first_copies(classified, [(420,)], "15.6"))
+    docs = ingest.documents_table(first_copies(classified))
     pairs = sorted((r.team_position, r.champion_name, r.opp_champion_name)
                    for r in matchups.lane_pairs(docs).collect())
     assert pairs == sorted([("TOP", "A", "B"), ("TOP", "A2", "B"), ("TOP", "B", "A"),
