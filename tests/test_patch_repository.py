@@ -38,3 +38,10 @@ def test_building_one_patch_leaves_the_other(spark):
         repository.table("15.6", "by_day")
     with pytest.raises(ValueError, match="lacks"):
         repository.publish("15.6", {"champion_x_role": top})
+
+
+def test_changes_between_patches(spark):
+    for name in ("sf0.01", "odd"):
+        folder = data_dir(name)
+        assert_same_rows(repository_jobs.patch_over_patch_delta(spark, folder), duck(folder, repository_jobs.PATCH_DELTA_SQL),
+                         ["champion_id", "champion_name", "team_position"])
