@@ -29,7 +29,7 @@ SPLIT_PATTERN = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{
 PARTS = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 # A blank inside a longer stretch of white space, before which a text can't be cut.
 INNER_BLANK = re.compile(rf"[{SPACE}] (?:[{SPACE}]|\Z)")
-REMEMBERED_PARTS = 300_000
+REMEMBERED_PARTS = 700_000
 BLOCK_TEXTS = 1000
 ID_BYTES = 4
 
