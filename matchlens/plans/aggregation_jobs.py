@@ -11,6 +11,7 @@ from matchlens.plans import ingest_jobs
 from matchlens.plans.ingest_jobs import participants
 from matchlens.functions.numeric import ratio
 from matchlens.sources.match_schema import CHALLENGE_COLUMNS, PARTICIPANT_COLUMNS
+from matchlens.sources.silver import table_state
 from matchlens.sources.tables import BATCH_TABLE, read_table
 
 PLAYER_KEYS = ["puuid", *aggregate.ROLE_KEYS]
@@ -27,23 +28,25 @@ def item_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     return lookups.item_tag_lookup(read_table(spark, base_dir, "item_catalog"))
 
 
-_TAG_MAPS: dict[tuple[int, str], object] = {}
+_TAG_MAPS: dict[tuple[int, str, str], object] = {}
+_TAG_LISTS: dict[tuple[int, str, str], list[str]] = {}
 
 
-_TAG_LISTS: dict[tuple[int, str], list[str]] = {}
+def _catalogue_key(spark: SparkSession, base_dir: str) -> tuple[int, str, str]:
+    return id(spark), base_dir, table_state(spark, base_dir, "item_catalog")
 
 
 def item_tags(spark: SparkSession, base_dir: str) -> list[str]:
-    """Sorted distinct tags of the finished-item lookup, collected once per session."""
-    key = (id(spark), base_dir)
+    """Sorted distinct tags of the finished-item lookup, collected once for each state of the catalogue."""
+    key = _catalogue_key(spark, base_dir)
     if key not in _TAG_LISTS:
         _TAG_LISTS[key] = lookups.tag_list(item_lookup(spark, base_dir))
     return _TAG_LISTS[key]
 
 
 def item_tag_map(spark: SparkSession, base_dir: str):
-    """The item id -> tags lookup as a map literal, collected once per session and folder."""
-    key = (id(spark), base_dir)
+    """The item id -> tags lookup as a map literal, collected once for each state of the catalogue."""
+    key = _catalogue_key(spark, base_dir)
     if key not in _TAG_MAPS:
         _TAG_MAPS[key] = lookups.lookup_map(item_lookup(spark, base_dir), "item_id", "tags")
     return _TAG_MAPS[key]
@@ -164,9 +167,9 @@ def min_play_rate_filter(spark: SparkSession, base_dir: str, min_pct: float = 5.
 
 
 def approx_distinct_players(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Approximate distinct players (HyperLogLog++, 2 % rsd) and exact games per champion-role."""
+    """Approximate distinct players (HyperLogLog++, 1 % rsd) and exact games per champion-role."""
     return participants(spark, base_dir).groupBy("champion_name", "team_position").agg(
-        F.approx_count_distinct("puuid", 0.02).alias("players"),
+        F.approx_count_distinct("puuid", 0.01).alias("players"),
         F.count(F.lit(1)).alias("games"))
 
 

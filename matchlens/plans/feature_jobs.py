@@ -148,9 +148,10 @@ def _corr_kernel(pdf: pd.DataFrame) -> pd.DataFrame:
         xc = x - x.mean(axis=0)
         sd = np.sqrt((xc ** 2).sum(axis=0))
         corr = (xc.T @ xc) / np.outer(sd, sd)
+    varies = x.max(axis=0) > x.min(axis=0)  # rounding can leave a constant feature a deviation above 0
     for j in range(d):
         earlier = [(i, abs(corr[i, j])) for i in range(j)
-                   if n > 1 and sd[i] > 0 and sd[j] > 0 and np.isfinite(corr[i, j])]
+                   if varies[i] and varies[j] and np.isfinite(corr[i, j])]
         high = [i for i, r in earlier if r > 0.95]
         rows.append((role, features[j], not high, features[high[0]] if high else None,
                      max((r for _, r in earlier), default=None)))
@@ -170,10 +171,7 @@ def correlation_prune(spark: SparkSession, base_dir: str) -> DataFrame:
 def _pca_kernel(pdf: pd.DataFrame) -> pd.DataFrame:
     role, names, features, x = role_models.unpack(pdf)
     n, d = x.shape
-    if n < 2:
-        return pd.DataFrame(columns=["team_position", "component", "explained_variance_ratio",
-                                     "cumulative_ratio", "needed_for_80"])
-    cov = np.cov(x, rowvar=False, ddof=1).reshape(d, d)
+    cov = np.cov(x, rowvar=False, ddof=1).reshape(d, d) if n > 1 else np.zeros((d, d))
     every = np.sort(np.clip(np.linalg.eigvalsh(cov), 0.0, None))[::-1]
     total = every.sum()
     eig = every[:min(d, n)]

@@ -35,7 +35,7 @@ def match_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
             "total_damage_dealt_to_champions", "challenges"]).alias("participants"))
 
     def count_where(cond) -> F.Column:
-        return F.sum(F.size(F.filter("participants", lambda p: F.coalesce(cond(p), F.lit(False)))))
+        return F.coalesce(F.sum(F.size(F.filter("participants", lambda p: F.coalesce(cond(p), F.lit(False))))), F.lit(0))
 
     def has_role(p):
         return F.length(trim_ws(p["team_position"])) > 0
@@ -46,7 +46,7 @@ def match_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
     return d.select(
         F.count(F.lit(1)).alias("accepted_matches"),
-        F.sum(F.size("participants")).cast("long").alias("participant_rows"),
+        F.coalesce(F.sum(F.size("participants")), F.lit(0)).cast("long").alias("participant_rows"),
         count_where(lambda p: ~F.coalesce(has_role(p), F.lit(False))).cast("long")
         .alias("blank_role_rows"),
         count_where(lambda p: has_role(p) & ~p["team_position"].eqNullSafe(

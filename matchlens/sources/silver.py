@@ -99,7 +99,7 @@ def _files(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     return found.select(*(F.col(f"_metadata.{c}").alias(c) for c in FILE_STATE))
 
 
-def _table_state(spark: SparkSession, base_dir: str, table: str) -> str:
+def table_state(spark: SparkSession, base_dir: str, table: str) -> str:
     """Digest of the names, sizes and times of change of a table's files."""
     digest = _files(spark, base_dir, table).agg(
         F.sum(F.xxhash64(*FILE_STATE).cast("decimal(38,0)")), F.count("*")).first()
@@ -107,7 +107,7 @@ def _table_state(spark: SparkSession, base_dir: str, table: str) -> str:
 
 
 def _fingerprint(spark: SparkSession, base_dir: str, table: str, rules: str) -> str:
-    state = _table_state(spark, base_dir, table)
+    state = table_state(spark, base_dir, table)
     return hashlib.sha1("|".join([LAYOUT_VERSION, base_dir, table, rules, state]).encode()).hexdigest()[:20]
 
 
@@ -235,7 +235,7 @@ def derived_table(spark: SparkSession, base_dir: str, name: str, version: str,
     root = checkpoint_root(spark)
     h = hashlib.sha1(f"{LAYOUT_VERSION}|{name}|{version}|{base_dir}".encode())
     for t in inputs:
-        h.update(_table_state(spark, base_dir, t).encode())
+        h.update(table_state(spark, base_dir, t).encode())
     key = (id(spark), h.hexdigest())
     if key not in _DERIVED_CACHE:
         folder = f"{root}/derived/{name}-{h.hexdigest()[:20]}"

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import tempfile
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from matchlens.operators import ingest, labels
-from matchlens.plans.aggregation_jobs import champion_role_aggregation, role_top_champions
+from matchlens.plans import feature_jobs
+from matchlens.plans.aggregation_jobs import champion_role_aggregation, item_tags, role_top_champions
 from matchlens.plans.collection_jobs import global_position
 from matchlens.plans.ingest_jobs import match_ingest, match_teams, raw_row_triage
+from matchlens.plans.quality_jobs import match_quality_summary
 from matchlens.sources import silver
 from tests.support import data_dir
 
@@ -88,5 +91,30 @@ def test_empty_batches_give_empty_results(spark):
     for name in ("match_batches", "item_catalog"):
         table = spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet")
         (table.limit(0) if name == "match_batches" else table).write.parquet(f"{folder}/{name}.parquet")
+    assert tuple(match_quality_summary(spark, folder).first()) == (0,) * 7
     for job in (match_ingest, match_teams, raw_row_triage, champion_role_aggregation):
         assert job(spark, folder).count() == 0
+
+
+def test_a_changed_item_catalogue_is_noticed(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    items = spark.read.parquet(f"{data_dir('sf0.001')}/item_catalog.parquet")
+    items.where("item_id % 2 = 0").write.parquet(f"{folder}/item_catalog.parquet")
+    before = item_tags(spark, folder)
+    # A made-up item with a tag of its own.
+    new = items.where("builds_into IS NULL OR size(builds_into) = 0").limit(1).withColumn(
+        "item_id", F.lit(99_999)).withColumn("tags", F.array(F.lit("BrandNew")))
+    new.write.mode("append").parquet(f"{folder}/item_catalog.parquet")
+    assert set(item_tags(spark, folder)) - set(before) == {"brand_new"}
+
+
+def test_constant_features_and_single_champions():
+    def role(vectors):
+        return pd.DataFrame([{"team_position": "TOP", "champion_name": f"c{k}", "features": ["a", "b", "c"], "vec": v}
+                             for k, v in enumerate(vectors)])
+
+    # Means of 0.1 are not exact, which leaves the constant feature a tiny deviation.
+    pruned = feature_jobs._corr_kernel(role([[0.1, k * 0.1, 2.0 * k] for k in range(11)]))
+    assert pruned["kept"].tolist() == [True, True, False] and pruned["correlated_with"].tolist()[2] == "b"
+    single = feature_jobs._pca_kernel(role([[1.0, 2.0, 3.0]]))
+    assert single.values.tolist() == [["TOP", 1, 0.0, 0.0, True]]
