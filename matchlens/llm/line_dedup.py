@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Iterable, Iterator
+import functools
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,24 +14,22 @@ from matchlens.llm.shared import stored, text_or_empty
 from matchlens.sources.tables import read_table
 
 RUN_WORDS = 50
-CACHED_WORDS = 500_000
-MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+BLOCK_CHARS = 1 << 19
+MULTIPLIER = 0x9E3779B97F4A7C15
 
-WORD = re.compile(r"\S+")
+# Whether a character is white space; none is beyond U+3000.
+BLANK = np.array([chr(c).isspace() for c in range(0x3002)])
 
 
-class WordHashes(dict):
-    """Hashes of words, computed when first asked for."""
-
-    def __missing__(self, word: str) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"))
-        return value
+@functools.lru_cache(maxsize=2)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of MULTIPLIER from 0, and those of its inverse, modulo 2 ** 64."""
+    bases = MULTIPLIER, pow(MULTIPLIER, -1, 1 << 64)
+    return tuple(np.multiply.accumulate(np.r_[np.uint64(1), np.full(size - 1, base, np.uint64)]) for base in bases)
 
 
 def _mixed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    value = left * MULTIPLIER + right
+    value = left * np.uint64(MULTIPLIER) + right
     return value ^ (value >> np.uint64(29))
 
 
@@ -46,44 +43,70 @@ def _folded(values: np.ndarray, size: int, join: Callable) -> np.ndarray:
     return values
 
 
-def _word_hashes(text: str, known: WordHashes) -> np.ndarray:
-    words = text.split()
-    return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-
-
-def text_stretches(hashes: np.ndarray, run_words: int) -> tuple[np.ndarray, ...]:
-    """Stretches of a text as arrays (first, last, anchor, content, again).
-
-    Every `run_words` consecutive words are a run, numbered by its first word. The
-    anchor of a run is the smallest hash of a third of its length inside it, so
-    equal runs have equal anchors. A stretch is all neighbouring runs, `first` to
-    `last`, with one anchor; `content` is the sum of their hashes. `again` tells
-    whether one of them stands further up in the same text.
+def _word_edges(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Code points of a text, with 0 for white space, and where its words begin and end."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    blank = BLANK[np.minimum(codes, len(BLANK) - 1)]
+    edges = np.flatnonzero(np.diff(blank, prepend=True, append=True))
+    return np.where(blank, np.uint32(0), codes), edges[::2], edges[1::2]
+
+
+def _word_hashes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts in a row, and the number of words before each text and after the last."""
+    codes, begins, _ = _word_edges("\n".join(texts))
+    ends = np.cumsum([len(t) + 1 for t in texts])
+    bounds = np.concatenate([[0], np.searchsorted(begins, ends)])
+    if not len(begins):
+        return np.zeros(0, np.uint64), bounds
+    powers, inverse = _powers(1 << len(codes).bit_length())
+    # A word's sum of codes times powers, brought back to the power 0 at its first letter.
+    sums = np.add.reduceat(codes * powers[:len(codes)], begins) * inverse[begins]
+    return _mixed(sums, sums >> np.uint64(32)), bounds
+
+
+def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows with about BLOCK_CHARS characters of text each time; a longer text comes alone or last."""
+    for batch in batches:
+        before = batch["text"].str.len().cumsum().shift(fill_value=0)
+        for _, block in batch.groupby(before // BLOCK_CHARS):
+            yield block
+
+
+def text_stretches(hashes: np.ndarray, bounds: np.ndarray, run_words: int) -> tuple[np.ndarray, ...]:
+    """Stretches of texts as arrays (text, first, last, anchor, content, again).
+
+    `hashes` and `bounds` are those of `_word_hashes`. Every `run_words` consecutive
+    words of a text are a run, numbered by its first word. The anchor of a run is
+    the smallest hash of a third of its length inside it, so equal runs have equal
+    anchors. A stretch is all neighbouring runs, `first` to `last`, with one anchor;
+    `content` is the sum of their hashes. `again` tells whether one of them stands
+    in another place of the same text too.
     """
-    runs = _folded(hashes, run_words, _mixed)
+    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    at = np.flatnonzero(owner[run_words - 1:] == owner[:len(owner) - run_words + 1]) if len(owner) >= run_words else []
+    if not len(at):
+        return tuple(np.zeros(0, t) for t in (int, int, int, np.int64, np.int64, bool))
     part = max(1, run_words // 3)
-    anchors = _folded(_folded(hashes, part, _mixed), run_words - part + 1, np.minimum)
-    first = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
-    new = np.zeros(len(runs), bool)
-    new[np.unique(runs, return_index=True)[1]] = True
-    return (first, np.append(first[1:], len(runs)) - 1, anchors[first].view(np.int64),
-            np.add.reduceat(runs, first).view(np.int64), ~np.logical_and.reduceat(new, first))
-
-
-def _table(rows: list[tuple], columns: list[str]) -> Iterator[pd.DataFrame]:
-    """One frame from (id, array, array, ...) of many texts."""
-    if rows:
-        ids = np.repeat([r[0] for r in rows], [len(r[1]) for r in rows])
-        yield pd.DataFrame(dict(zip(columns, [ids, *(np.concatenate(c) for c in list(zip(*rows))[1:])])))
+    runs = _folded(hashes, run_words, _mixed)[at]
+    anchors = _folded(_folded(hashes, part, _mixed), run_words - part + 1, np.minimum)[at]
+    owner = owner[at]
+    first = np.flatnonzero(np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (owner[1:] != owner[:-1])]))
+    last = np.append(first[1:], len(at)) - 1
+    own = _mixed(runs, owner.astype(np.uint64))
+    ordered = np.sort(own)
+    twice = ordered[1:][ordered[1:] == ordered[:-1]]
+    again = np.isin(own, twice) if len(twice) else np.zeros(len(own), bool)
+    text = owner[first]
+    return (text, at[first] - bounds[text], at[last] - bounds[text], anchors[first].view(np.int64),
+            np.add.reduceat(runs, first).view(np.int64), np.logical_or.reduceat(again, first))
 
 
 def _stretch_table(docs: DataFrame, run_words: int) -> DataFrame:
     def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = WordHashes()
-        for batch in batches:
-            hashed = ((key, _word_hashes(text, known)) for key, text in zip(batch["id"], batch["text"]))
-            yield from _table([(key, *text_stretches(h, run_words)) for key, h in hashed if len(h) >= run_words],
-                              ["id", "first", "last", "anchor", "content", "again"])
+        for block in _blocks(batches):
+            text, *columns = text_stretches(*_word_hashes(block["text"].tolist()), run_words)
+            yield pd.DataFrame(dict(zip(["id", "first", "last", "anchor", "content", "again"],
+                                        [block["id"].to_numpy()[text], *columns])))
 
     return docs.mapInPandas(stretches, "id long, first int, last int, anchor long, content long, again boolean")
 
@@ -91,18 +114,20 @@ def _stretch_table(docs: DataFrame, run_words: int) -> DataFrame:
 def _run_table(docs: DataFrame, run_words: int) -> DataFrame:
     """Rows (id, first, run) for the runs in the stretches `parts` of each text."""
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = WordHashes()
-        for batch in batches:
-            rows = []
-            for key, text, parts in zip(batch["id"], batch["text"], batch["parts"]):
-                hashes = _word_hashes(text, known)
-                if len(hashes) >= run_words:
-                    found = _folded(hashes, run_words, _mixed).view(np.int64)
-                    at = np.concatenate([np.arange(p["first"], min(p["last"] + 1, len(found))) for p in parts])
-                    rows.append((key, at, found[at]))
-            yield from _table(rows, ["id", "first", "run"])
-
-    return docs.select("id", "text", "parts").mapInPandas(runs, "id long, first int, run long")
+        for block in _blocks(batches):
+            hashes, bounds = _word_hashes(block["text"].tolist())
+            if len(hashes) < run_words:
+                continue
+            text = np.repeat(np.arange(len(block)), block["first"].str.len())
+            first, last = (np.concatenate(block[c].tolist()) for c in ("first", "last"))
+            # Texts that share an id also get each other's stretches, which may lie beyond their end.
+            last = np.minimum(last, np.diff(bounds)[text] - run_words)
+            sizes = np.maximum(last - first + 1, 0)
+            text, first = np.repeat(text, sizes), np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            yield pd.DataFrame({"id": block["id"].to_numpy()[text], "first": first,
+                                "run": _folded(hashes, run_words, _mixed).view(np.int64)[bounds[text] + first]})
+
+    return docs.select("id", "text", "parts.first", "parts.last").mapInPandas(runs, "id long, first int, run long")
 
 
 def repeated_runs(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
@@ -144,25 +169,24 @@ def repeated_runs(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
     return whole.unionByName(single).groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
 
 
-def without_runs(text: str, runs: Iterable[dict], run_words: int) -> str:
-    """The text without the words of these runs.
+def without_runs(text: str, first: np.ndarray, last: np.ndarray, run_words: int) -> str:
+    """The text without the words of the runs in these ranges.
 
     Between the words on both sides stays the white space before the gap, or that
     after it if only that one breaks the line.
     """
-    words = [m.span() for m in WORD.finditer(text)]
-    gone = np.zeros(len(words) + 1, int)
-    for r in runs:
-        gone[min(r["first"], len(words))] += 1
-        gone[min(r["last"] + run_words, len(words))] -= 1
-    edges = np.flatnonzero(np.diff(np.cumsum(gone) > 0, prepend=False, append=False))
+    _, begins, ends = _word_edges(text)
+    n = len(begins)
+    gone = np.cumsum(np.bincount(np.minimum(first, n), minlength=n + 1)
+                     - np.bincount(np.minimum(last + run_words, n), minlength=n + 1)) > 0
+    edges = np.flatnonzero(np.diff(gone, prepend=False, append=False))
     kept, at = [], 0
-    for first, end in zip(edges[::2].tolist(), edges[1::2].tolist()):
-        before = text[words[first - 1][1] if first else 0:words[first][0]]
-        after = text[words[end - 1][1]:words[end][0] if end < len(words) else len(text)]
-        kept.append(text[at:words[first][0] - len(before)])
-        kept.append(after if first and (end == len(words) or "\n" in after and "\n" not in before) else before)
-        at = words[end - 1][1] + len(after)
+    for start, end in zip(edges[::2].tolist(), edges[1::2].tolist()):
+        before = text[ends[start - 1] if start else 0:begins[start]]
+        after = text[ends[end - 1]:begins[end] if end < n else len(text)]
+        kept.append(text[at:begins[start] - len(before)])
+        kept.append(after if start and (end == n or "\n" in after and "\n" not in before) else before)
+        at = ends[end - 1] + len(after)
     return "".join([*kept, text[at:]])
 
 
@@ -179,12 +203,13 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
         F.col(id_column).cast("long").alias("id"), text_or_empty(text_column).alias("text")), run_words)
 
     @F.pandas_udf("string")
-    def cut(texts: pd.Series, runs: pd.Series) -> pd.Series:
-        return pd.Series([None if r is None else without_runs(t, r, run_words) for t, r in zip(texts, runs)], dtype=object)
+    def cut(texts: pd.Series, first: pd.Series, last: pd.Series) -> pd.Series:
+        return pd.Series([None if a is None else without_runs(t, a, b, run_words)
+                          for t, a, b in zip(texts, first, last)], dtype=object)
 
     packed = docs.select(F.col(id_column).cast("long").alias("id"), F.struct(*docs.columns).alias("doc"))
     joined = packed.join(found, "id", "left")
-    changed = cut(F.when(F.col("runs").isNotNull(), text_or_empty(F.col("doc")[text_column])), F.col("runs"))
+    changed = cut(F.when(F.col("runs").isNotNull(), text_or_empty(F.col("doc")[text_column])), F.col("runs.first"), F.col("runs.last"))
     text = F.when(F.col("runs").isNull(), F.col("doc")[text_column]).otherwise(changed)
     return joined.select(*(text.alias(c) if c == text_column else F.col("doc")[c].alias(c) for c in docs.columns))
 
