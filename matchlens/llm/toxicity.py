@@ -17,10 +17,10 @@ from matchlens.llm.shared import text_or_empty
 from matchlens.sources.tables import read_table
 
 TOXIC_SCORE = 0.7
-TRAINING_DOCUMENTS = 3000
+TRAINING_DOCUMENTS = 6000
 WINDOW_WORDS = 21
 CLEAN_WINDOWS = 4
-EPOCHS = 60
+EPOCHS = 150
 MARK_RATIO = 10
 DENSE_WORDS = 50
 STEM_CHARS = (4, 5, 6)
@@ -149,41 +149,48 @@ def toxic_marks(texts: Sequence[list[str]], toxic: Sequence[int]) -> set[str]:
     return found
 
 
-def _windows(texts: Sequence[list[str]], toxic: Sequence[int], marks: set[str]) -> tuple[list[list[str]], np.ndarray]:
-    """Stretches of labelled words: around each marked word, and spread over the clean texts."""
+def _windows(texts: Sequence[list[str]], toxic: Sequence[int],
+             marks: set[str]) -> list[tuple[list[str], list[float]]]:
+    """Words and their labels, longest first: around each marked word, and spread over the clean texts.
+
+    Near the end of a text a window is moved back into it; a text shorter than a window is taken whole.
+    """
     rows = []
     for words, label in zip(texts, toxic):
         marked = [not marks.isdisjoint(word_features(w)) for w in words]
         at = {k for k, m in enumerate(marked) if m}
         if not label:
             at.update(range(0, len(words), max(1, len(words) // CLEAN_WINDOWS)))
-        for k in sorted(at):
-            part = slice(max(0, k - WINDOW_WORDS // 2), max(0, k - WINDOW_WORDS // 2) + WINDOW_WORDS)
-            if len(words[part]) == WINDOW_WORDS:
-                rows.append((words[part], [float(label and m) for m in marked[part]]))
-    return [w for w, _ in rows], np.array([y for _, y in rows])
+        for start in sorted({max(0, min(k - WINDOW_WORDS // 2, len(words) - WINDOW_WORDS)) for k in at}):
+            part = slice(start, start + WINDOW_WORDS)
+            rows.append((words[part], [float(label and m) for m in marked[part]]))
+    return sorted(rows, key=lambda row: -len(row[0]))
 
 
-def fit_chain(windows: list[list[str]], labels: np.ndarray, epochs: int = EPOCHS) -> ToxicityModel:
-    """Fit feature weights and links to labelled windows of equal length, by gradient steps on the likelihood."""
-    counts = Counter(f for words in windows for w in set(words) for f in word_features(w))
+def fit_chain(windows: list[tuple[list[str], list[float]]], epochs: int = EPOCHS) -> ToxicityModel:
+    """Fit feature weights and links to windows of labelled words, longest first, by gradient steps on the likelihood."""
+    counts = Counter(f for words, _ in windows for w in set(words) for f in word_features(w))
     names = {f: k + 1 for k, f in enumerate(f for f, n in counts.items() if n > 1)}
-    ids = np.array([[[names.get(f, 0) for f in word_features(w)] for w in words] for words in windows])
+    lengths = np.array([len(words) for words, _ in windows])
+    inside = np.arange(lengths[0]) < lengths[:, None]
+    ids, labels = np.zeros((*inside.shape, len(word_features(""))), int), np.zeros(inside.shape)
+    ids[inside] = [[names.get(f, 0) for f in word_features(w)] for words, _ in windows for w in words]
+    labels[inside] = [y for _, marked in windows for y in marked]
+    pairs = inside[:, 1:]
     bias, weights, links = 0.0, np.zeros(len(names) + 1), np.zeros((2, 2))
     squares = [1e-6, np.full(len(weights), 1e-6), np.full((2, 2), 1e-6)]
-    lengths = np.full(len(ids), ids.shape[1])
     for _ in range(epochs):
         emissions = bias + weights[ids].sum(-1)
         forward, backward = chain_log_odds(emissions, lengths, links)
         chance = 1 / (1 + np.exp(-(forward + backward)))
-        gap = labels - chance
+        gap = np.where(inside, labels - chance, 0.0)
         # Probability of both labels of neighbours, from the messages that meet between them.
         left, right = forward[:, :-1], (backward + emissions)[:, 1:]
         joint = np.stack([np.zeros_like(left) + links[0, 0], right + links[0, 1], left + links[1, 0],
                           left + right + links[1, 1]])
         joint = np.exp(joint - joint.max(0))
-        joint = (joint / joint.sum(0)).sum((1, 2)).reshape(2, 2)
-        a, b = labels[:, :-1], labels[:, 1:]
+        joint = (joint / joint.sum(0) * pairs).sum((1, 2)).reshape(2, 2)
+        a, b = labels[:, :-1][pairs], labels[:, 1:][pairs]
         true = np.array([[((1 - a) * (1 - b)).sum(), ((1 - a) * b).sum()], [(a * (1 - b)).sum(), (a * b).sum()]])
         steps = [gap.sum(), np.bincount(ids.ravel(), np.repeat(gap.ravel(), ids.shape[2]), len(weights)) - 0.01 * weights,
                  true - joint - 0.01 * links]
@@ -198,10 +205,10 @@ def fit_toxicity(texts: Sequence[str], toxic: Sequence[int]) -> ToxicityModel:
     words = [text_words(t) for t in texts]
     rate = (sum(toxic) + 0.5) / (len(toxic) + 10)
     marks = toxic_marks(words, toxic)
-    windows, labels = _windows(words, toxic, marks)
-    if not labels.any():
+    windows = _windows(words, toxic, marks)
+    if not any(any(marked) for _, marked in windows):
         return ToxicityModel(scale=np.array([np.log(rate / (1 - rate)), 0.0, 0.0]))
-    model = fit_chain(windows, labels)
+    model = fit_chain(windows)
     inputs = document_evidence(word_probabilities([model.emissions(w) for w in words], model.links))
     target, scale = np.asarray(toxic, dtype=float), np.zeros(inputs.shape[1])
     for _ in range(25):  # Newton steps, held back a little so that separable labels stay finite

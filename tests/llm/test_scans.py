@@ -125,6 +125,17 @@ def toxic_corpus(n: int, seed: int) -> list[tuple[int, str, int]]:
     return rows
 
 
+def test_short_texts_teach_toxic_words():
+    # Made-up comments of 3 to 12 words; the last word of toxic ones is a made-up insult.
+    draw = random.Random(3)
+    plain = prose(9, 300).split()
+    rows = [(draw.choices(plain, k=draw.randint(2, 11)) + [draw.choice(["zorgling", "quarbnit"] if k % 5 == 0 else plain)],
+             int(k % 5 == 0)) for k in range(900)]
+    model = toxicity.fit_toxicity([" ".join(words) for words, _ in rows[:600]], [y for _, y in rows[:600]])
+    scores = model.document_score(toxicity.word_probabilities([model.emissions(w) for w, _ in rows[600:]], model.links))
+    assert [int(s >= toxicity.TOXIC_SCORE) for s in scores] == [y for _, y in rows[600:]]
+
+
 def test_toxic_documents_are_found_with_their_words(spark):
     rows = toxic_corpus(900, 1)
     docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
