@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlens.functions.numeric import sort_key
-from matchlens.operators import role_models
+from matchlens.operators import pairs, role_models
 from matchlens.plans.feature_jobs import points, role_feature_matrix
 from matchlens.sources.silver import derived_table
 
@@ -254,42 +254,20 @@ def cluster_representatives(spark: SparkSession, base_dir: str,
             .select("team_position", "cluster", "rank", "champion_name", "score"))
 
 
-def _residual_similarity_kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("champion_name", kind="mergesort")
-    role = str(pdf["team_position"].iloc[0])
-    names = list(pdf["champion_name"])
-    if len(names) > role_models.MAX_POINTS_PER_ROLE:
-        raise ValueError("too many champions in one role for pairwise residual similarity")
-    profiles = []
-    for s, w in zip(pdf["strengths"], pdf["weaknesses"]):
-        prof = {p["name"]: p["value"] for p in w}
-        prof.update({p["name"]: p["value"] for p in s})
-        profiles.append(prof)
-    vocab = sorted({k for p in profiles for k in p})
-    idx = {k: i for i, k in enumerate(vocab)}
-    x = np.zeros((len(names), len(vocab)))
-    for i, p in enumerate(profiles):
-        for k, v in p.items():
-            x[i, idx[k]] = np.sign(v) * np.log1p(abs(v))
-    nrm = np.linalg.norm(x, axis=1)
-    rows = []
-    for i in range(len(names)):
-        for j in range(len(names)):
-            if i == j:
-                continue
-            if nrm[i] == 0 or nrm[j] == 0:
-                sim = 0.0
-            else:
-                sim = (float(x[i] @ x[j]) / (nrm[i] * nrm[j]) + 1.0) / 2.0
-            rows.append((role, names[i], names[j], sim))
-    return pd.DataFrame(rows, columns=["team_position", "champion_name", "other_champion",
-                                       "similarity"])
-
-
 def residual_similarity(spark: SparkSession, base_dir: str) -> DataFrame:
-    """0..1 similarity of every ordered champion pair of a role from log-scaled residuals."""
-    jobs = role_clustering_job(spark, base_dir).select(
-        "team_position", "champion_name", "strengths", "weaknesses")
-    return jobs.groupBy("team_position").applyInPandas(
-        _residual_similarity_kernel,
-        "team_position string, champion_name string, other_champion string, similarity double")
+    """0..1 similarity of every ordered champion pair of a role from log-scaled residuals.
+
+    A name among both strengths and weaknesses counts with its value as a
+    strength. A champion whose residuals are all 0 has similarity 0 to all others.
+    """
+    found = role_clustering_job(spark, base_dir).select("team_position", "champion_name", F.explode(F.concat(
+        F.transform("strengths", lambda p: F.struct(p["name"].alias("feature"), p["value"].alias("strength"),
+                                                    F.lit(None).cast("double").alias("weakness"))),
+        F.transform("weaknesses", lambda p: F.struct(p["name"].alias("feature"), F.lit(None).cast("double").alias("strength"),
+                                                     p["value"].alias("weakness"))))).alias("r"))
+    residual = F.coalesce(F.max("r.strength"), F.max("r.weakness"))
+    profiles = found.groupBy("team_position", "champion_name", F.col("r.feature").alias("feature")).agg(
+        (F.signum(residual) * F.log1p(F.abs(residual))).alias("value"))
+    return pairs.dot_products(pairs.unit_length(pairs.with_presence(profiles)), "cosine").select(
+        "team_position", "champion_name", "other_champion",
+        F.coalesce((F.col("cosine") + 1) / 2, F.lit(0.0)).alias("similarity"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlens.functions.numeric import ratio
-from matchlens.operators import aggregate, role_models
+from matchlens.operators import aggregate, pairs, role_models
 from matchlens.plans.aggregation_jobs import (
     CHAMPION_ROLE_AGGREGATION_SQL,
     champion_role_aggregation,
@@ -83,17 +83,6 @@ def feature_variance_topk(spark: SparkSession, base_dir: str) -> DataFrame:
     return variance_topk(champion_role_aggregation(spark, base_dir))
 
 
-def _similar_kernel(k: int):
-    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        role, names, _, x = role_models.unpack(pdf)
-        sim = role_models.cosine_matrix(x)
-        rows = [(role, names[i], r, names[j], s)
-                for i, r, j, s in role_models.rank_pairs(names, sim, k, descending=True)]
-        return pd.DataFrame(rows, columns=["team_position", "champion_name", "rank",
-                                           "similar_champion", "similarity"])
-    return kernel
-
-
 def similar_champions_of(agg: DataFrame, k: int = 5) -> DataFrame:
     """Per role, each champion's k most similar champions by cosine over its top features."""
     top = variance_topk(agg).select("team_position", "feature", "rank")
@@ -104,16 +93,10 @@ def similar_champions_of(agg: DataFrame, k: int = 5) -> DataFrame:
         F.struct(F.lit(c).alias("feature"),
                  F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias("value")) for c in cols
     ])).alias("kv")).select("team_position", "champion_name", "kv.feature", "kv.value")
-    chosen = long.join(top, ["team_position", "feature"])
-    vecs = (chosen.groupBy("team_position", "champion_name")
-            .agg(F.array_sort(F.collect_list(F.struct("rank", "feature", "value"))).alias("_s"))
-            .select("team_position", "champion_name",
-                    F.transform("_s", lambda s: s["feature"]).alias("features"),
-                    F.transform("_s", lambda s: s["value"]).alias("vec")))
-    return role_models.per_role(
-        vecs, _similar_kernel(k),
-        "team_position string, champion_name string, rank int, similar_champion string, "
-        "similarity double")
+    chosen = long.join(top.drop("rank"), ["team_position", "feature"])
+    similar = pairs.dot_products(pairs.unit_length(chosen, 1e-12), "similarity")
+    return pairs.ranked(similar, "similarity", k, descending=True).select(
+        "team_position", "champion_name", "rank", F.col("other_champion").alias("similar_champion"), "similarity")
 
 
 def similar_champions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -121,23 +104,17 @@ def similar_champions(spark: SparkSession, base_dir: str) -> DataFrame:
     return similar_champions_of(champion_role_aggregation(spark, base_dir))
 
 
-def _nearest_farthest_kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-    role, names, _, x = role_models.unpack(pdf)
-    d = role_models.euclidean_matrix(x)
-    rows = []
-    for kind, desc in (("nearest", False), ("farthest", True)):
-        rows += [(role, names[i], kind, r, names[j], dist)
-                 for i, r, j, dist in role_models.rank_pairs(names, d, 3, descending=desc)]
-    return pd.DataFrame(rows, columns=["team_position", "champion_name", "kind", "rank",
-                                       "other_champion", "distance"])
-
-
 def champion_nearest_farthest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per role, each champion's three nearest and three farthest by playstyle distance."""
-    return role_models.per_role(
-        points(spark, base_dir), _nearest_farthest_kernel,
-        "team_position string, champion_name string, kind string, rank int, "
-        "other_champion string, distance double")
+    scaled = role_feature_matrix(spark, base_dir).select(
+        "team_position", "champion_name", "feature", F.col("scaled_value").alias("value"))
+    gap = F.col("value") - F.col("other_value")
+    distances = pairs.pair_sums(scaled, gap * gap, "squares").withColumn("distance", F.sqrt("squares"))
+    nearest, farthest = (
+        pairs.ranked(distances, "distance", 3, descending=kind == "farthest").withColumn("kind", F.lit(kind))
+        for kind in ("nearest", "farthest"))
+    return nearest.unionByName(farthest).select(
+        "team_position", "champion_name", "kind", "rank", "other_champion", "distance")
 
 
 def _corr_kernel(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -8,12 +8,11 @@ for the most active players. Raw participant rows are only ever aggregated
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlens.functions.numeric import pct, ratio, round_half_away, sort_key
-from matchlens.operators import ingest, matchups, role_models
+from matchlens.operators import ingest, matchups, pairs
 from matchlens.plans import aggregation_jobs, ingest_jobs
 from matchlens.plans.aggregation_jobs import (
     champion_role_aggregation,
@@ -214,41 +213,30 @@ def counter_matrix_rows(spark: SparkSession, base_dir: str) -> DataFrame:
         values("number_of_games").alias("game_counts"))
 
 
-def _alternatives_kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-    import numpy as np
-    role = str(pdf["team_position"].iloc[0])
-    names = sorted(set(pdf["champion_name"]) | set(pdf["opp_champion_name"]))
-    if len(names) > role_models.MAX_POINTS_PER_ROLE:
-        raise ValueError("too many champions in one role for matchup profiles")
-    idx = {n: i for i, n in enumerate(names)}
-    n = len(names)
-    z = np.full((n, n), np.nan)
-    for a, b, v in zip(pdf["champion_name"], pdf["opp_champion_name"], pdf["z"]):
-        if v is not None and not (isinstance(v, float) and np.isnan(v)):
-            z[idx[a], idx[b]] = v
-    filled = np.where(np.isnan(z), z.T, z)
-    filled = np.nan_to_num(filled, nan=0.0)
-    nrm = np.linalg.norm(filled, axis=1)
-    with np.errstate(invalid="ignore", divide="ignore"):
-        cos = (filled @ filled.T) / np.outer(nrm, nrm)
-    dist = np.where(np.outer(nrm, nrm) == 0, 1.0, 1.0 - cos)
-    rows = [(role, names[i], r, names[j], d)
-            for i, r, j, d in role_models.rank_pairs(names, dist, 3, descending=True)]
-    return pd.DataFrame(rows, columns=["team_position", "champion_name", "rank", "alternative",
-                                       "cosine_distance"])
+def matchup_profiles(cells: DataFrame) -> DataFrame:
+    """One value per champion and opponent: its z-scored win rate, else that of the opposite matchup, else 0.
+
+    Opponents without rows of their own get a profile too.
+    """
+    row = Window.partitionBy("team_position", "champion_name")
+    sd = F.stddev_samp("win_rate").over(row)
+    z = F.when(sd > 0, (F.col("win_rate") - F.avg("win_rate").over(row)) / sd)
+    own = cells.select("team_position", "champion_name", F.col("opp_champion_name").alias("feature"), z.alias("z"))
+    opposite = own.select("team_position", F.col("feature").alias("champion_name"),
+                          F.col("champion_name").alias("feature"), F.col("z").alias("opposite_z"))
+    return (own.unionByName(opposite, allowMissingColumns=True)
+            .groupBy("team_position", "champion_name", "feature")
+            .agg(F.coalesce(F.max("z"), F.max("opposite_z"), F.lit(0.0)).alias("value")))
 
 
 def counter_pick_alternatives(spark: SparkSession, base_dir: str, min_games: int = 10) -> DataFrame:
     """For every champion in a role, the three champions whose matchup profile differs most."""
     cells = matchup_stats(spark, base_dir, min_games).filter(F.col("number_of_games") >= min_games)
-    row = Window.partitionBy("team_position", "champion_name")
-    sd = F.stddev_samp("win_rate").over(row)
-    z = F.when(sd > 0, (F.col("win_rate") - F.avg("win_rate").over(row)) / sd)
-    cells = cells.select("team_position", "champion_name", "opp_champion_name", z.alias("z"))
-    return cells.groupBy("team_position").applyInPandas(
-        _alternatives_kernel,
-        "team_position string, champion_name string, rank int, alternative string, "
-        "cosine_distance double")
+    profiles = pairs.unit_length(pairs.with_presence(matchup_profiles(cells)))
+    distances = pairs.dot_products(profiles, "cosine").withColumn(
+        "cosine_distance", 1 - F.coalesce("cosine", F.lit(0.0)))
+    return pairs.ranked(distances, "cosine_distance", 3, descending=True).select(
+        "team_position", "champion_name", "rank", F.col("other_champion").alias("alternative"), "cosine_distance")
 
 
 def co_play_recommendation(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
@@ -269,9 +257,9 @@ def co_play_recommendation(spark: SparkSession, base_dir: str, k: int = 3) -> Da
          .withColumn("weight", F.col("_w") / F.col("_total")))
     y = p.select("puuid", "team_position", F.col("champion_name").alias("also_played"),
                  F.col("games").alias("other_games"))
-    pairs = (x.join(y, ["puuid", "team_position"])
+    together = (x.join(y, ["puuid", "team_position"])
              .filter(F.col("champion_name") != F.col("also_played")))
-    agg = pairs.groupBy("team_position", "champion_name", "also_played").agg(
+    agg = together.groupBy("team_position", "champion_name", "also_played").agg(
         F.sum("weight").alias("weighted_score"),
         F.count_distinct("puuid").alias("players"),
         F.avg("other_games").alias("avg_games"))
