@@ -43,29 +43,43 @@ def target_shares(cells: DataFrame, flattening: dict[str, float]) -> dict[str, D
     return shares
 
 
+def given_shares(cells: DataFrame, weights: dict[str, float]) -> DataFrame:
+    """Target shares (value, share) in proportion to a caller's weights."""
+    whole = sum(weights.values())
+    return cells.sparkSession.createDataFrame([(value, w / whole) for value, w in weights.items()], "value string, share double")
+
+
 def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOLERANCE,
-         max_passes: int = MAX_PASSES) -> DataFrame:
+         max_passes: int = MAX_PASSES, sampled_share: float = 0.0) -> DataFrame:
     """Add `weight`: the cells' tokens scaled until every marginal has its target share.
 
     `cells` has the dimensions and `tokens`; each target has a dimension and
     `share`, which add up to 1. A pass scales one dimension after the other;
-    its windows hold cells, one row for each combination of values. Passes end when no marginal is off by more than `tolerance` of the whole, or
-    after `max_passes`. Values without a target, or with a share of 0, get weight 0.
+    its windows hold cells, one row for each combination of values. No cell gets
+    more than a sample of `sampled_share` of all tokens can take from it, so that
+    others make up for it in the next pass. Passes end when no marginal is off by
+    more than `tolerance` of the whole, when a pass no longer brings them nearer
+    (targets that the cells can't reach), or after `max_passes`. Values without a
+    target, or with a share of 0, get weight 0.
     """
+    before = float("inf")
     total = float(cells.agg(F.sum("tokens")).first()[0] or 1)
     weighted = cells.withColumn("weight", F.col("tokens") / F.lit(total))
     for name, target in targets.items():
         weighted = weighted.join(target.withColumnRenamed("share", f"{name}_share"), name, "left")
     weighted = stored(weighted.fillna(0.0, [f"{name}_share" for name in targets]), "raked-cells")
+    most = F.col("tokens") / F.lit(total * sampled_share) if sampled_share else F.lit(float("inf"))
     for _ in range(max_passes):
         for name in targets:
             now, share = F.col(f"{name}_now"), F.col(f"{name}_share")
             weighted = weighted.withColumn(f"{name}_now", F.sum("weight").over(Window.partitionBy(name))).withColumn(
-                "weight", F.coalesce(F.try_divide(F.col("weight") * share, now), F.lit(0.0)))
+                "weight", F.least(F.coalesce(F.try_divide(F.col("weight") * share, now), F.lit(0.0)), most))
         weighted = stored(weighted, "raked-cells")
         off = F.greatest(*(F.max(F.abs(F.col(f"{name}_now") - F.col(f"{name}_share"))) for name in targets), F.lit(0.0))
-        if (weighted.agg(off).first()[0] or 0.0) <= tolerance:
+        gap = weighted.agg(off).first()[0] or 0.0
+        if gap <= tolerance or abs(before - gap) <= tolerance / 100:
             break
+        before = gap
     return weighted.select(*cells.columns, (F.col("weight") * total).alias("weight"))
 
 
@@ -89,10 +103,12 @@ def _scale(raked: DataFrame, sampled_share: float) -> float:
 
 
 def sampling_plan(docs: DataFrame, flattening: dict[str, float] | None = None, sampled_share: float = SAMPLED_SHARE,
-                  seed: int = 7) -> DataFrame:
+                  seed: int = 7, targets: dict[str, dict[str, float]] | None = None) -> DataFrame:
     """Per row: tokens, weight, probability and sampled, next to the row's id and dimensions.
 
-    `docs` has doc_id, text and the dimensions that `flattening` names. `weight` is
+    `docs` has doc_id, text and the dimensions that `flattening` or `targets` name.
+    `targets` gives a dimension's values their weights in the sample; values that it
+    leaves out are not sampled. Other dimensions follow `flattening`. `weight` is
     the cell's raked weight per token. The probability is in proportion to it, up
     to 1, and such that the sample is expected to hold `sampled_share` of all
     tokens. A row is sampled when the hash of its id falls below its probability,
@@ -100,13 +116,15 @@ def sampling_plan(docs: DataFrame, flattening: dict[str, float] | None = None, s
     source, language or topic is a value of its own (an empty string); texts
     without tokens fall outside the shares and are sampled with probability 1.
     """
-    flattening = flattening or FLATTENING
-    names = list(flattening)
+    targets = targets or {}
+    flattening = {n: power for n, power in (flattening or ({} if targets else FLATTENING)).items() if n not in targets}
+    names = [*targets, *flattening]
     tokens = F.size(F.array_remove(F.split(text_or_empty("text"), r"\s+"), "")).cast("long")
     rows = stored(docs.select("doc_id", *(F.coalesce(n, F.lit("")).alias(n) for n in names), tokens.alias("tokens")),
                   "token-counts")
     cells = stored(rows.where("tokens > 0").groupBy(names).agg(F.sum("tokens").alias("tokens")), "token-cells")
-    raked = rake(cells, target_shares(cells, flattening))
+    shares = {n: given_shares(cells, weights).withColumnRenamed("value", n) for n, weights in targets.items()}
+    raked = rake(cells, shares | target_shares(cells, flattening), sampled_share=sampled_share)
     per_token = F.col("weight") / F.col("tokens")
     chances = raked.select(*names, per_token.alias("weight"),
                            F.least(per_token * _scale(raked, sampled_share), F.lit(1.0)).alias("probability"))
@@ -117,6 +135,17 @@ def sampling_plan(docs: DataFrame, flattening: dict[str, float] | None = None, s
         F.coalesce("c.probability", F.lit(1.0)).alias("probability")).withColumn("sampled", draw < F.col("probability"))
 
 
+def expected_shares(plan: DataFrame, dimension: str) -> DataFrame:
+    """Per value of a dimension: the share of the sample's tokens that a sampling plan is expected to take from it.
+
+    Where a source has too few tokens for its target, this share is smaller.
+    """
+    taken = F.sum(F.col("tokens") * F.col("probability"))
+    sums = plan.groupBy(dimension).agg(taken.alias("expected"))
+    whole = F.lit(sums.agg(F.sum("expected")).first()[0]).cast("double")
+    return sums.select(dimension, F.try_divide("expected", whole).alias("share"))
+
+
 def document_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every document its calibrated weight and probability, and whether the mixture takes it."""
     docs = read_table(spark, base_dir, "documents")

@@ -153,3 +153,17 @@ def test_terms_skipped_for_their_late_arrival_never_win(spark):
     whole, quick = ({r.id: r.signature for r in weighted_sampling.signatures(terms, ["id"], 200, total).collect()}
                     for total in (None, "total"))
     assert whole == quick and set(whole[0]) == {0.0}
+
+
+def test_mixture_meets_given_targets_or_shows_what_it_can_reach(spark):
+    docs = spark.createDataFrame([(k, "ten words " * 5, "small" if k % 10 == 0 else "large") for k in range(2000)],
+                                 "doc_id long, text string, source string")
+
+    def shares(**options):
+        plan = source_mixing.sampling_plan(docs, **options)
+        return {r.source: round(r.share, 3) for r in source_mixing.expected_shares(plan, "source").collect()}
+
+    even = {"source": {"small": 1, "large": 1}}
+    assert shares(targets=even, sampled_share=0.15) == {"small": 0.5, "large": 0.5}
+    assert shares(targets=even, sampled_share=0.4) == {"small": 0.25, "large": 0.75}  # all of the small source
+    assert shares(targets={"source": {"large": 3}}, sampled_share=0.4) == {"small": 0.0, "large": 1.0}
