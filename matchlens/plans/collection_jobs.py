@@ -10,6 +10,7 @@ from matchlens.operators import ingest
 from matchlens.operators.topk import top_k_per_group
 from matchlens.plans import ingest_jobs
 from matchlens.plans.ingest_jobs import accepted_documents
+from matchlens.sources.batch_files import write_named_files
 from matchlens.sources.silver import stored_once
 from matchlens.sources.tables import read_table
 
@@ -231,14 +232,11 @@ FROM batched
 """
 
 
-def write_batch_files(spark: SparkSession, base_dir: str, out_dir: str,
-                      rows_per_file: int = 100, mode: str = "errorifexists") -> None:
-    """One CSV per roll-over batch, in a folder named by the batch's file name."""
+def write_batch_files(spark: SparkSession, base_dir: str, out_dir: str, rows_per_file: int = 100) -> None:
+    """One CSV file per roll-over batch, under the batch's file name in the new folder `out_dir`."""
     numbered = batch_file_rollover(spark, base_dir, rows_per_file)
     docs = read_table(spark, base_dir, "match_batches")
     keys = accepted_documents(spark, base_dir).select("match_id", "batch_file", "ingested_at")
     rows = (docs.join(keys, ["match_id", "batch_file", "ingested_at"], "left_semi")
             .dropDuplicates(["match_id"]).join(numbered, "match_id"))
-    (rows.select("summoner_id", "puuid", "match_id", "match_data", "file_name")
-     .repartition("file_name").write.mode(mode).partitionBy("file_name")
-     .option("header", True).option("quoteAll", True).option("escape", '"').csv(out_dir))
+    write_named_files(rows.select("summoner_id", "puuid", "match_id", "match_data", "file_name"), "file_name", out_dir)

@@ -110,6 +110,11 @@ def snake_case_batch_rewrite(spark: SparkSession, base_dir: str) -> DataFrame:
     return batch_files.snake_case_rewrite(raw)
 
 
+def write_snake_case_batches(spark: SparkSession, base_dir: str, out_dir: str) -> None:
+    """The rewritten rows as one CSV file per input batch file, under the same name in the new folder `out_dir`."""
+    batch_files.write_named_files(snake_case_batch_rewrite(spark, base_dir), "batch_file", out_dir)
+
+
 # Reference SQL (DuckDB, over the input tables as views) used to test the jobs above.
 # Common part: raw row statuses, the chosen copy of each accepted match, its
 # participants (all, and with a role) and teams.

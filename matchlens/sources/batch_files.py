@@ -12,8 +12,11 @@ from __future__ import annotations
 import functools
 import json
 import re
+import uuid
+from urllib.parse import unquote
 
 import pandas as pd
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,7 +72,39 @@ def snake_case_rewrite(raw: DataFrame) -> DataFrame:
                       snake_json(F.col("match_data")).alias("match_data"), "ingested_at")
 
 
-def write_per_file(df: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
-    """One quoted CSV with header per input batch file, under a folder named by it."""
-    (df.repartition("batch_file").write.mode(mode).partitionBy("batch_file")
-     .option("header", True).option("quoteAll", True).option("escape", '"').csv(out_dir))
+def write_named_files(df: DataFrame, name_column: str, out_dir: str) -> None:
+    """One quoted CSV file with a header per value of `name_column`, under exactly that name in the new folder `out_dir`.
+
+    Spark writes the files to a folder beside `out_dir`, with one task for each.
+    Only when all are complete do they get their names, and the folder its own in
+    one step: a job that fails leaves no `out_dir`. A null or empty name,
+    or one with a slash or colon, which Hadoop's file names can't hold, fails the
+    job. Without any rows the folder is empty.
+    """
+    spark = df.sparkSession
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path
+    target = path(out_dir.rstrip("/"))
+    files = target.getFileSystem(conf)
+    if files.exists(target):
+        raise FileExistsError(f"{out_dir} exists already")
+    staged = path(f"{target}-{uuid.uuid4().hex}.staged")
+    name = F.col(name_column)
+    checked = F.when(name.isNull() | name.isin("", ".", "..") | name.rlike("[/:]"),
+                     F.raise_error(F.concat(F.lit("not a file name: "), F.coalesce(name, F.lit("NULL"))))).otherwise(name)
+    (df.withColumn("_file", checked).drop(name_column).repartition("_file").write.partitionBy("_file")
+     .option("header", True).option("quoteAll", True).option("escape", '"').option("maxRecordsPerFile", 0)
+     .csv(path(staged, "parts").toString()))
+    ready = path(staged, "ready")
+    files.mkdirs(ready)
+    for folder in files.listStatus(path(staged, "parts")):
+        if folder.isDirectory():
+            part, = (f.getPath() for f in files.listStatus(folder.getPath()) if f.getPath().getName().startswith("part-"))
+            _rename(files, part, path(ready, unquote(folder.getPath().getName().removeprefix("_file="))))
+    _rename(files, ready, target)
+    files.delete(staged, True)
+
+
+def _rename(files: JavaObject, old: JavaObject, new: JavaObject) -> None:
+    if not files.rename(old, new):
+        raise OSError(f"could not rename {old} to {new}")

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import json
+import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from matchlens.operators import aggregate
-from matchlens.plans import aggregation_jobs, collection_jobs, player_jobs
+from matchlens.plans import aggregation_jobs, collection_jobs, ingest_jobs, player_jobs
+from matchlens.sources import batch_files
+from matchlens.sources.tables import read_table
 from tests.support import data_dir
 
 
@@ -51,8 +54,9 @@ def test_batch_files_and_counter_matrices(spark):
     d = data_dir("sf0.01")
     out = tempfile.mkdtemp(prefix="run-")
     collection_jobs.write_batch_files(spark, d, f"{out}/batches")
-    files = spark.read.option("header", True).csv(f"{out}/batches")
-    assert files.count() == collection_jobs.batch_file_rollover(spark, d).count()
+    files = batch_files.read_batch_csv(spark, f"{out}/batches")
+    want = collection_jobs.batch_file_rollover(spark, d).select("match_id", "file_name")
+    assert sorted(map(tuple, files.select("match_id", "batch_file").collect())) == sorted(map(tuple, want.collect()))
     player_jobs.write_counter_matrices(spark, d, f"{out}/counters")
     top = spark.read.option("header", True).csv(f"{out}/counters/TOP/win_rate")
     assert "name_role" in top.columns and top.count() > 0
@@ -93,3 +97,32 @@ def test_rerun_of_one_patch_leaves_others(spark):
     assert [r.champion_name for r in older.collect()] == ["Older"]
     assert aggregation_jobs.read_aggregation(spark, out, "champion_x_role", patch="15.6").count() == (
         aggregation_jobs.champion_role_aggregation(spark, d).count())
+
+
+def test_rewritten_batches_keep_their_file_names(spark):
+    d = data_dir("sf0.001")
+    out = tempfile.mkdtemp(prefix="run-") + "/snake"
+    ingest_jobs.write_snake_case_batches(spark, d, out)
+    names = {r[0] for r in read_table(spark, d, "match_batches").select("batch_file").distinct().collect()}
+    assert {f for f in os.listdir(out) if not f.startswith(".")} == names
+    columns = ["batch_file", "match_id", "match_data"]
+    back = batch_files.read_batch_csv(spark, out).select(columns)
+    want = ingest_jobs.snake_case_batch_rewrite(spark, d).select(columns)
+    assert sorted(map(str, back.collect())) == sorted(map(str, want.collect()))
+
+
+def test_named_files_appear_together_or_not_at_all(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    rows = spark.createDataFrame([("a b%1=é.csv", 'say "hi",\nthere'), ("b.csv", None), ("b.csv", "x")], "name string, text string")
+    batch_files.write_named_files(rows, "name", f"{folder}/out")
+    assert {f for f in os.listdir(f"{folder}/out") if not f.startswith(".")} == {"a b%1=é.csv", "b.csv"}
+    with open(f"{folder}/out/a b%1=é.csv") as file:
+        assert file.read() == '"text"\n"say ""hi"",\nthere"\n'
+    with pytest.raises(FileExistsError):
+        batch_files.write_named_files(rows, "name", f"{folder}/out")
+    for wrong in ("../b.csv", "a:b.csv", "", None):
+        with pytest.raises(Exception, match="not a file name"):
+            batch_files.write_named_files(rows.limit(1).union(spark.createDataFrame([(wrong, "x")], rows.schema)), "name", f"{folder}/bad")
+    assert not os.path.exists(f"{folder}/bad")
+    batch_files.write_named_files(rows.limit(0), "name", f"{folder}/none")
+    assert os.listdir(f"{folder}/none") == []
