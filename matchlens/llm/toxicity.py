@@ -80,12 +80,14 @@ def text_words(text: str) -> list[str]:
 
 def _step(odds: np.ndarray, links: np.ndarray) -> np.ndarray:
     """Log-odds that a word's neighbour passes on: of its being toxic against clean."""
-    return np.logaddexp(odds + links[1, 1], links[0, 1]) - np.logaddexp(odds + links[1, 0], links[0, 0])
+    ratio, link = np.exp(np.clip(odds, -600, 600)), np.exp(links)
+    return np.log((ratio * link[1, 1] + link[0, 1]) / (ratio * link[1, 0] + link[0, 0]))
 
 
 def chain_log_odds(emissions: np.ndarray, lengths: np.ndarray, links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Forward and backward messages for chains in rows, longest first; their sum is each word's log-odds."""
-    forward, backward = emissions.copy(), np.zeros_like(emissions)
+    forward = np.array(emissions, order="F")  # the words at one place in all chains lie together
+    backward = np.zeros_like(forward)
     active = [int(np.searchsorted(-lengths, -t)) for t in range(emissions.shape[1] + 1)]  # chains longer than t
     for t in range(1, emissions.shape[1]):
         n = active[t]
@@ -156,8 +158,9 @@ def _windows(texts: Sequence[list[str]], toxic: Sequence[int],
     Near the end of a text a window is moved back into it; a text shorter than a window is taken whole.
     """
     rows = []
+    marked_words = {w for w in set().union(*texts) if not marks.isdisjoint(word_features(w))}
     for words, label in zip(texts, toxic):
-        marked = [not marks.isdisjoint(word_features(w)) for w in words]
+        marked = [w in marked_words for w in words]
         at = {k for k, m in enumerate(marked) if m}
         if not label:
             at.update(range(0, len(words), max(1, len(words) // CLEAN_WINDOWS)))
@@ -171,29 +174,31 @@ def fit_chain(windows: list[tuple[list[str], list[float]]], epochs: int = EPOCHS
     """Fit feature weights and links to windows of labelled words, longest first, by gradient steps on the likelihood."""
     counts = Counter(f for words, _ in windows for w in set(words) for f in word_features(w))
     names = {f: k + 1 for k, f in enumerate(f for f, n in counts.items() if n > 1)}
+    vocabulary = {w: k for k, w in enumerate(dict.fromkeys(w for words, _ in windows for w in words))}
+    features = np.array([[names.get(f, 0) for f in word_features(w)] for w in vocabulary])
     lengths = np.array([len(words) for words, _ in windows])
     inside = np.arange(lengths[0]) < lengths[:, None]
-    ids, labels = np.zeros((*inside.shape, len(word_features(""))), int), np.zeros(inside.shape)
-    ids[inside] = [[names.get(f, 0) for f in word_features(w)] for words, _ in windows for w in words]
+    ids, labels = np.zeros(inside.shape, int), np.zeros(inside.shape)
+    ids[inside] = [vocabulary[w] for words, _ in windows for w in words]
     labels[inside] = [y for _, marked in windows for y in marked]
+    ids, labels, inside = (np.asfortranarray(x) for x in (ids, labels, inside))
     pairs = inside[:, 1:]
+    a, b = labels[:, :-1][pairs], labels[:, 1:][pairs]
+    true = np.array([[((1 - a) * (1 - b)).sum(), ((1 - a) * b).sum()], [(a * (1 - b)).sum(), (a * b).sum()]])
     bias, weights, links = 0.0, np.zeros(len(names) + 1), np.zeros((2, 2))
     squares = [1e-6, np.full(len(weights), 1e-6), np.full((2, 2), 1e-6)]
     for _ in range(epochs):
-        emissions = bias + weights[ids].sum(-1)
-        forward, backward = chain_log_odds(emissions, lengths, links)
-        chance = 1 / (1 + np.exp(-(forward + backward)))
-        gap = np.where(inside, labels - chance, 0.0)
-        # Probability of both labels of neighbours, from the messages that meet between them.
-        left, right = forward[:, :-1], (backward + emissions)[:, 1:]
-        joint = np.stack([np.zeros_like(left) + links[0, 0], right + links[0, 1], left + links[1, 0],
-                          left + right + links[1, 1]])
-        joint = np.exp(joint - joint.max(0))
-        joint = (joint / joint.sum(0) * pairs).sum((1, 2)).reshape(2, 2)
-        a, b = labels[:, :-1][pairs], labels[:, 1:][pairs]
-        true = np.array([[((1 - a) * (1 - b)).sum(), ((1 - a) * b).sum()], [(a * (1 - b)).sum(), (a * b).sum()]])
-        steps = [gap.sum(), np.bincount(ids.ravel(), np.repeat(gap.ravel(), ids.shape[2]), len(weights)) - 0.01 * weights,
-                 true - joint - 0.01 * links]
+        odds = bias + weights[features].sum(1)
+        forward, backward = chain_log_odds(odds[ids.T].T, lengths, links)
+        chance = inside / (1 + np.exp(-(forward + backward)))
+        gap = labels - chance
+        # A word is toxic together with the next: the next one's chance times this one's, given the next.
+        both = chance[:, 1:] / (1 + np.exp(-(forward[:, :-1] + links[1, 1] - links[0, 1])))
+        right, left, toxic = chance[:, 1:].sum(), (chance[:, :-1] * pairs).sum(), both.sum()
+        expected = np.array([[len(a) - left - right + toxic, right - toxic], [left - toxic, toxic]])
+        by_word = np.bincount(ids.T.ravel(), gap.T.ravel(), len(vocabulary))
+        by_feature = np.bincount(features.ravel(), np.repeat(by_word, features.shape[1]), len(weights))
+        steps = [gap.sum(), by_feature - 0.01 * weights, true - expected - 0.01 * links]
         steps[1][0] = 0.0  # features seen once say nothing
         squares = [s + g * g for s, g in zip(squares, steps)]
         bias, weights, links = (x + 0.5 * g / np.sqrt(s) for x, g, s in zip((bias, weights, links), steps, squares))
