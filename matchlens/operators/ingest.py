@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from matchlens.functions.text import END_MARK, enclosed, trim_ws
 from matchlens.sources.match_schema import (
     CHALLENGE_COLUMNS,
+    OCCASIONAL_CHALLENGE_COLUMNS,
     MATCH_SCHEMA,
     PARTICIPANT_COLUMNS,
     SNAKE_MATCH_SCHEMA,
@@ -208,7 +209,7 @@ def participants_table(documents: DataFrame) -> DataFrame:
         "batch_file", "accepted_for",
         F.posexplode("participants").alias("participant_pos", "p"), "teams")
     cols = [F.col("p")[c].alias(c) for c in PARTICIPANT_COLUMNS]
-    chal = [F.col("p.challenges")[c].alias(f"challenges_{c}") for c in CHALLENGE_COLUMNS]
+    chal = [F.col("p.challenges")[c].alias(f"challenges_{c}") for c in CHALLENGE_COLUMNS + OCCASIONAL_CHALLENGE_COLUMNS]
     team_rows = F.filter("teams", lambda t: t["team_id"] == F.col("p.team_id"))
     role = F.coalesce(F.nullif(trim_ws(F.col("p.team_position")), F.lit("")), F.lit("NONE"))
     return exploded.select(

@@ -168,6 +168,9 @@ CHALLENGE_FIELDS: list[tuple[str, T.DataType]] = [
     ("mejaisFullStackInTime", _INT),
 ]
 
+# Keys that many patches leave out of all documents. They are parsed, but missing-value reports pass them over.
+OCCASIONAL_CHALLENGE_FIELDS = [("highestWardKills", _INT)]
+
 PERKS_TYPE = T.StructType([
     T.StructField("statPerks", T.StructType([
         T.StructField("defense", _INT),
@@ -186,7 +189,7 @@ PERKS_TYPE = T.StructType([
     ]))),
 ])
 
-CHALLENGES_TYPE = T.StructType([T.StructField(n, t) for n, t in CHALLENGE_FIELDS])
+CHALLENGES_TYPE = T.StructType([T.StructField(n, t) for n, t in CHALLENGE_FIELDS + OCCASIONAL_CHALLENGE_FIELDS])
 
 PARTICIPANT_TYPE = T.StructType(
     [T.StructField(n, t) for n, t in PARTICIPANT_FIELDS]
@@ -264,3 +267,4 @@ SNAKE_TEAM_TYPE = snake_type(TEAM_TYPE)
 SNAKE_OBJECTIVES = [snake_case(o) for o in OBJECTIVES]
 PARTICIPANT_COLUMNS = [snake_case(n) for n, _ in PARTICIPANT_FIELDS]
 CHALLENGE_COLUMNS = [snake_case(n) for n, _ in CHALLENGE_FIELDS]
+OCCASIONAL_CHALLENGE_COLUMNS = [snake_case(n) for n, _ in OCCASIONAL_CHALLENGE_FIELDS]

@@ -32,7 +32,7 @@ from pyspark.sql.utils import AnalysisException
 from matchlens.operators import ingest
 from matchlens.sources.tables import BATCH_TABLE, read_table, table_path
 
-LAYOUT_VERSION = "silver-v8"
+LAYOUT_VERSION = "silver-v9"
 
 # Acceptance rules prepared in every build: ranked solo queue, and the queue
 # sets a player profile may draw on (draft, ranked with flex, all three).

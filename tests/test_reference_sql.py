@@ -10,8 +10,10 @@ from matchlens.plans import (
     feature_jobs as FJ,
     ingest_jobs as I,
     label_jobs as L,
+    meta_jobs as M,
     player_jobs as P,
     quality_jobs as Q,
+    report_jobs as R,
 )
 from tests.support import assert_same_rows, data_dir, duck
 
@@ -84,6 +86,13 @@ CASES = [
     ("champion_alias_map", L.champion_alias_map, L.CHAMPION_ALIAS_MAP_SQL, ["champion_id"]),
     ("parse_label_lines", L.parse_label_lines, L.PARSE_LABEL_LINES_SQL, ["kind", "role", "id"]),
     ("champion_ban_rates", A.champion_ban_rates, A.CHAMPION_BAN_RATES_SQL, ["champion_id"]),
+    ("game_leader_shares", M.game_leader_shares, M.GAME_LEADER_SHARES_SQL, ["champion_id", "champion_name", "team_position"]),
+    ("duo_synergy_stats", M.duo_synergy_stats, M.DUO_SYNERGY_SQL, ["position_a", "champion_a", "position_b", "champion_b"]),
+    ("champion_build_guide", M.champion_build_guide, M.CHAMPION_BUILD_GUIDE_SQL,
+     ["champion_name", "team_position", "component", "option"]),
+    ("ladder_tier_meta", M.ladder_tier_meta, M.LADDER_TIER_META_SQL, ["tier", "champion_name", "team_position"]),
+    ("pool_counter_picks", R.pool_counter_picks, R.POOL_COUNTER_PICKS_SQL,
+     ["puuid", "team_position", "opp_champion_name", "rank"]),
 ]
 
 
