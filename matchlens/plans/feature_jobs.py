@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.feature import PCA
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from matchlens.plans.aggregation_jobs import (
     CHAMPION_ROLE_AGGREGATION_SQL,
     champion_role_aggregation,
 )
+from matchlens.sources.silver import stored_once
 
 DERIVED_FEATURES = ["popularity_in_role", "pct_magic_damage", "pct_physical_damage",
                     "pct_true_damage"]
@@ -23,6 +26,7 @@ EXCLUDED_FROM_FEATURES = {"total_games_per_champion", "total_wins",
 FEATURES = [c for c in aggregate.CORE_COLUMNS if c not in EXCLUDED_FROM_FEATURES] + DERIVED_FEATURES
 MIN_ROLE_PLAY_RATE = 10.0
 SIMILARITY_FEATURES = 12
+MAX_CORRELATION = 0.95
 
 
 def with_derived(agg: DataFrame) -> DataFrame:
@@ -117,55 +121,69 @@ def champion_nearest_farthest(spark: SparkSession, base_dir: str) -> DataFrame:
         "team_position", "champion_name", "kind", "rank", "other_champion", "distance")
 
 
-def _corr_kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-    role, _, features, x = role_models.unpack(pdf)
-    n, d = x.shape
-    rows = []
-    with np.errstate(invalid="ignore", divide="ignore"):
-        xc = x - x.mean(axis=0)
-        sd = np.sqrt((xc ** 2).sum(axis=0))
-        corr = (xc.T @ xc) / np.outer(sd, sd)
-    varies = x.max(axis=0) > x.min(axis=0)  # rounding can leave a constant feature a deviation above 0
-    for j in range(d):
-        earlier = [(i, abs(corr[i, j])) for i in range(j)
-                   if varies[i] and varies[j] and np.isfinite(corr[i, j])]
-        high = [i for i, r in earlier if r > 0.95]
-        rows.append((role, features[j], not high, features[high[0]] if high else None,
-                     max((r for _, r in earlier), default=None)))
-    return pd.DataFrame(rows, columns=["team_position", "feature", "kept", "correlated_with",
-                                       "max_abs_corr"])
+def feature_correlations(matrix: DataFrame) -> DataFrame:
+    """Pearson correlation `r` of each feature with every earlier one, over the champions of a role.
+
+    Features meet on the champions that have them, and only partial sums are
+    shuffled. A feature with a single value in its role has no correlation.
+    """
+    span = Window.partitionBy("team_position", "feature")
+    position = F.array_position(F.array(*map(F.lit, FEATURES)), F.col("feature"))
+    varied = matrix.where(F.col("feature").isin(FEATURES)).withColumn(
+        "varies", F.max("value").over(span) > F.min("value").over(span)).where("varies").select(
+        "team_position", "champion_name", "feature", position.alias("position"), "value")
+    earlier = varied.select("team_position", "champion_name", F.struct("position", "feature").alias("earlier"),
+                            F.col("value").alias("earlier_value"))
+    return varied.join(earlier, ["team_position", "champion_name"]).where(F.col("earlier.position") < F.col("position")).groupBy(
+        "team_position", "feature", "earlier").agg(F.corr("earlier_value", "value").alias("r"))
+
+
+def pruned_features(matrix: DataFrame, limit: float = MAX_CORRELATION) -> DataFrame:
+    """Per role and feature of a long matrix: whether it stays, and the earliest feature that it follows too closely."""
+    strength = F.abs("r")
+    first = F.min(F.when(strength > limit, F.col("earlier")))["feature"]
+    found = feature_correlations(matrix).groupBy("team_position", "feature").agg(
+        first.alias("correlated_with"), F.max(strength).alias("max_abs_corr"))
+    return matrix.select("team_position", "feature").distinct().join(found, ["team_position", "feature"], "left").select(
+        "team_position", "feature", F.col("correlated_with").isNull().alias("kept"), "correlated_with", "max_abs_corr")
 
 
 def correlation_prune(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per role, drop features correlating above 0.95 in absolute value with an earlier one."""
-    vals = role_models.role_vectors(role_feature_matrix(spark, base_dir), FEATURES, "value")
-    return role_models.per_role(
-        vals, _corr_kernel,
-        "team_position string, feature string, kept boolean, correlated_with string, "
-        "max_abs_corr double")
-
-
-def _pca_kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-    role, names, features, x = role_models.unpack(pdf)
-    n, d = x.shape
-    cov = np.cov(x, rowvar=False, ddof=1).reshape(d, d) if n > 1 else np.zeros((d, d))
-    every = np.sort(np.clip(np.linalg.eigvalsh(cov), 0.0, None))[::-1]
-    total = every.sum()
-    eig = every[:min(d, n)]
-    ratios = eig / total if total > 0 else np.zeros_like(eig)
-    cum = np.cumsum(ratios)
-    first = int(np.argmax(cum >= 0.80)) if np.any(cum >= 0.80) else len(cum) - 1
-    rows = [(role, i + 1, float(ratios[i]), float(cum[i]), i <= first) for i in range(len(eig))]
-    return pd.DataFrame(rows, columns=["team_position", "component", "explained_variance_ratio",
-                                       "cumulative_ratio", "needed_for_80"])
+    return pruned_features(role_feature_matrix(spark, base_dir))
+
+
+def _variance_ratios(vectors: DataFrame, size: int) -> list[float]:
+    """Share of the whole variance that each principal component explains; zeros where nothing varies."""
+    champions, varied = vectors.select(F.count("*"), F.count_distinct("vec") > 1).first()
+    shown = min(size, champions)
+    if not varied:
+        return [0.0] * shown
+    model = PCA(k=size, inputCol="features", outputCol="components").fit(
+        vectors.select(array_to_vector("vec").alias("features")))
+    return [float(x) for x in model.explainedVariance.toArray()[:shown]]
+
+
+def explained_variance(vectors: DataFrame, size: int, wanted: float = 0.8) -> DataFrame:
+    """Per role, the variance that each principal component of its vectors explains, and which are needed for `wanted`.
+
+    Spark sums each role's covariance over all tasks; the driver sees a matrix of
+    features by features. A role has as many components as champions at most.
+    """
+    rows = []
+    for (role,) in vectors.select("team_position").distinct().collect():
+        before = 0.0
+        for k, ratio_ in enumerate(_variance_ratios(vectors.where(F.col("team_position") == role), size), 1):
+            rows.append((role, k, ratio_, before + ratio_, before < wanted))
+            before += ratio_
+    return vectors.sparkSession.createDataFrame(
+        rows, "team_position string, component int, explained_variance_ratio double, cumulative_ratio double, "
+              "needed_for_80 boolean")
 
 
 def pca_variance(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per role, explained variance of principal components and the 80 % cut."""
-    return role_models.per_role(
-        points(spark, base_dir), _pca_kernel,
-        "team_position string, component int, explained_variance_ratio double, "
-        "cumulative_ratio double, needed_for_80 boolean")
+    """Per role, explained variance of principal components, and which are needed for 80 percent."""
+    return explained_variance(stored_once(points(spark, base_dir), "role-points"), len(FEATURES))
 
 
 def _factor_kernel(n_factors: int):

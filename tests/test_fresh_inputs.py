@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import tempfile
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from matchlens.operators import ingest, labels
@@ -108,13 +107,13 @@ def test_a_changed_item_catalogue_is_noticed(spark):
     assert set(item_tags(spark, folder)) - set(before) == {"brand_new"}
 
 
-def test_constant_features_and_single_champions():
-    def role(vectors):
-        return pd.DataFrame([{"team_position": "TOP", "champion_name": f"c{k}", "features": ["a", "b", "c"], "vec": v}
-                             for k, v in enumerate(vectors)])
-
+def test_constant_features_and_single_champions(spark):
+    first, second, third = feature_jobs.FEATURES[:3]
     # Means of 0.1 are not exact, which leaves the constant feature a tiny deviation.
-    pruned = feature_jobs._corr_kernel(role([[0.1, k * 0.1, 2.0 * k] for k in range(11)]))
-    assert pruned["kept"].tolist() == [True, True, False] and pruned["correlated_with"].tolist()[2] == "b"
-    single = feature_jobs._pca_kernel(role([[1.0, 2.0, 3.0]]))
-    assert single.values.tolist() == [["TOP", 1, 0.0, 0.0, True]]
+    matrix = spark.createDataFrame([("TOP", f"c{k}", feature, value) for k in range(11) for feature, value in
+                                    ((first, 0.1), (second, k * 0.1), (third, 2.0 * k))],
+                                   "team_position string, champion_name string, feature string, value double")
+    pruned = {r.feature: (r.kept, r.correlated_with) for r in feature_jobs.pruned_features(matrix).collect()}
+    assert pruned == {first: (True, None), second: (True, None), third: (False, second)}
+    single = spark.createDataFrame([("TOP", [1.0, 2.0, 3.0])], "team_position string, vec array<double>")
+    assert [tuple(r) for r in feature_jobs.explained_variance(single, 3).collect()] == [("TOP", 1, 0.0, 0.0, True)]
