@@ -128,18 +128,29 @@ def _sizes(assign: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list("champion_name")).alias("members"))
 
 
-def _ch_kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-    role, names, _, x = role_models.unpack(pdf)
-    labels = np.array(pdf.sort_values("champion_name", kind="mergesort")["cluster"], dtype=int)
-    return pd.DataFrame([(role, role_models.calinski_harabasz(x, labels))],
-                        columns=["team_position", "calinski_harabasz"])
+def separation_index(matrix: DataFrame, assign: DataFrame) -> DataFrame:
+    """Calinski-Harabasz index per role: spread between clusters against spread within them; NULL where it is undefined.
 
-
-def validation_of(pts: DataFrame, assign: DataFrame) -> DataFrame:
+    Both spreads are sums over features of what each cluster's mean and variance
+    say, so only these are shuffled.
+    """
+    role_feature = Window.partitionBy("team_position", "feature")
+    parts = matrix.join(assign, ["team_position", "champion_name"]).groupBy("team_position", "feature", "cluster").agg(
+        F.count("*").alias("n"), F.avg("scaled_value").alias("mean"), F.var_pop("scaled_value").alias("variance"))
+    middle = F.sum(F.col("n") * F.col("mean")).over(role_feature) / F.sum("n").over(role_feature)
+    spreads = parts.withColumn("gap", F.col("mean") - middle).groupBy("team_position").agg(
+        F.sum(F.col("n") * F.col("gap") * F.col("gap")).alias("between"), F.sum(F.col("n") * F.col("variance")).alias("within"))
+    counts = assign.groupBy("team_position").agg(F.count("*").alias("n"), F.count_distinct("cluster").alias("k"))
+    index = F.try_divide(F.try_divide("between", F.col("k") - 1), F.try_divide(F.col("within"), F.col("n") - F.col("k")))
+    return spreads.join(counts, "team_position").select(
+        "team_position", F.when((F.col("k") > 1) & (F.col("within") > 0), index).alias("calinski_harabasz"))
+
+
+def validation_of(matrix: DataFrame, assign: DataFrame) -> DataFrame:
+    """Size, share and balance of each cluster, and its role's separation index."""
     sizes = _sizes(assign)
     role = Window.partitionBy("team_position")
-    labelled = pts.join(assign, ["team_position", "champion_name"])
-    ch = role_models.per_role(labelled, _ch_kernel, "team_position string, calinski_harabasz double")
+    ch = separation_index(matrix, assign)
     v = sizes.select(
         "team_position", "cluster", "size", "members",
         (F.col("size") / F.sum("size").over(role)).alias("share"),
@@ -153,7 +164,7 @@ def validation_of(pts: DataFrame, assign: DataFrame) -> DataFrame:
 
 def cluster_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per role and cluster: size, share, balance checks and the role's Calinski-Harabasz."""
-    return validation_of(points(spark, base_dir), assignment(spark, base_dir))
+    return validation_of(role_feature_matrix(spark, base_dir), assignment(spark, base_dir))
 
 
 def closest_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
