@@ -137,13 +137,15 @@ def _read(spark: SparkSession, commits: str, path: str, fmt: str = "parquet",
     return reader.load(path).join(_committed(spark, commits), ["batch", "attempt"], "left_semi")
 
 
-def _earlier_keys(spark: SparkSession, out: StreamOutputs, batch_id: int, days: list) -> DataFrame:
-    """Matches of earlier micro-batches whose games were played on one of the days."""
+def _earlier_keys(spark: SparkSession, out: StreamOutputs, batch_id: int, days: list[datetime.date]) -> DataFrame:
+    """Matches of earlier micro-batches whose games were played on one of the days. Only the folders of these days are listed."""
+    folders = f"{out.keys}/game_day={{{','.join(map(str, days))}}}"
     try:
-        keys = _read(spark, out.commits, out.keys, schema=MATCH_KEYS)
-    except AnalysisException:
+        keys = spark.read.schema(MATCH_KEYS).option("basePath", out.keys).parquet(folders)
+    except AnalysisException:  # no match of these days so far
         return spark.createDataFrame([], "match_id string")
-    return keys.filter(F.col("game_day").isin(days) & (F.col("batch") < batch_id)).select("match_id")
+    return keys.where(F.col("batch") < batch_id).join(
+        F.broadcast(_committed(spark, out.commits)), ["batch", "attempt"], "left_semi").select("match_id")
 
 
 def _closes(window_start: Column) -> Column:
@@ -157,58 +159,58 @@ def process_batch(batch: DataFrame, batch_id: int, out: StreamOutputs,
     """Route one micro-batch to the dead-letter, participant, key, copy and count sinks."""
     spark = batch.sparkSession
     attempt = "a" + uuid.uuid4().hex
-    classified = ingest.classify_raw(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    # Adaptive execution is off inside a stream, so the number of tasks, and of files that each sink gets, is set here.
+    tasks = spark.sparkContext.defaultParallelism
+    played = ingest.utc_from_millis(F.col("doc.info.game_creation"))
+    status = (F.when(F.col("pre_status") != "parsed", F.col("pre_status"))
+              .when(~F.coalesce(F.col("queue_id") == queue_id, F.lit(False)),
+                    F.lit("wrong_queue"))
+              .when(~ingest.version_matches(F.col("game_version"), patch),
+                    F.lit("wrong_patch"))
+              .otherwise(F.lit("pass")))
+    rows = (ingest.classify_raw(batch).drop("match_data")
+            .withColumn("status", status)
+            .withColumn("game_day", F.coalesce(F.to_date(played), F.lit(datetime.date(1970, 1, 1))))
+            .withColumn("row_id", F.monotonically_increasing_id())
+            .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        status = (F.when(F.col("pre_status") != "parsed", F.col("pre_status"))
-                  .when(~F.coalesce(F.col("queue_id") == queue_id, F.lit(False)),
-                        F.lit("wrong_queue"))
-                  .when(~ingest.version_matches(F.col("game_version"), patch),
-                        F.lit("wrong_patch"))
-                  .otherwise(F.lit("pass")))
-        rows = classified.withColumn("status", status)
         _write(rows.filter(F.col("status") != "pass").select(
             F.lit("match_data").alias("req_type"), F.col("match_id").alias("request_id"),
             F.col("status").alias("error_msg"), "batch_file", "ingested_at"),
             out.dead_letter, batch_id, attempt, "json")
 
-        passing = rows.filter(F.col("status") == "pass")
-        ranked = passing.withColumn("_copy", ingest.copy_rank())
-        played = ingest.utc_from_millis(F.col("doc.info.game_creation"))
-        firsts = ranked.filter(F.col("_copy") == 1).drop("_copy").withColumn(
-            "game_day", F.coalesce(F.to_date(played), F.lit(datetime.date(1970, 1, 1))))
-        days = [r.game_day for r in firsts.select("game_day").distinct().collect()]
-        earlier = _earlier_keys(spark, out, batch_id, days)
-        new = firsts.join(earlier, "match_id", "left_anti")
-        seen_before = firsts.join(earlier, "match_id", "left_semi")
-        copies = ranked.filter(F.col("_copy") > 1).select("match_id", "ingested_at").union(
-            seen_before.select("match_id", "ingested_at"))
-        _write(copies, out.copies, batch_id, attempt)
-
-        new = new.persist(StorageLevel.MEMORY_AND_DISK)
+        # Copies are told apart by narrow columns; the documents stay where they were parsed.
+        passing = rows.filter(F.col("status") == "pass").select("row_id", "match_id", "ingested_at", "batch_file", "game_day")
+        days = [r.game_day for r in passing.select("game_day").distinct().collect()]
+        earlier = _earlier_keys(spark, out, batch_id, days).repartition(tasks, "match_id").dropDuplicates(["match_id"])
+        is_new = (F.col("_copy") == 1) & F.col("_known").isNull()
+        matches = (passing.repartition(tasks, "match_id").withColumn("_copy", ingest.copy_rank())
+                   .join(earlier.withColumn("_known", F.lit(True)), "match_id", "left")
+                   .withColumn("is_new", is_new).persist(StorageLevel.MEMORY_AND_DISK))
         try:
+            _write(matches.filter(~F.col("is_new")).select("match_id", "ingested_at"), out.copies, batch_id, attempt)
+            new = matches.filter("is_new")
+            # One file for each day of games.
             (new.select("match_id", F.col("ingested_at").alias("first_ingested_at"), "batch_file", "game_day",
                         F.lit(batch_id).alias("batch"), F.lit(attempt).alias("attempt"))
+             .repartition(tasks, "game_day")
              .write.mode("append").partitionBy("game_day", "batch", "attempt").parquet(out.keys))
-            docs = ingest.documents_table(new.withColumn(
+            docs = ingest.documents_table(rows.join(F.broadcast(new.select("row_id")), "row_id").withColumn(
                 "accepted_for", F.array(F.lit(ingest.acceptance_key((queue_id,))))))
-            parts = (ingest.participants_table(docs)
-                     .filter(ingest.has_role(F.col("team_position")))
-                     .select("match_id", "participant_pos", "participant_id", "puuid", "champion_name",
-                             "team_position", "win", "game_creation",
-                             F.col("ingested_at").alias("first_ingested_at")))
-            parts = parts.persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                _write(parts, out.participants, batch_id, attempt)
-                window_start = F.date_trunc("hour", F.col("game_creation"))
-                _write(parts.filter(F.col("first_ingested_at") > _closes(window_start))
-                       .groupBy(window_start.alias("window_start"), "champion_name", "team_position")
-                       .agg(F.count("*").alias("late_rows")), out.late, batch_id, attempt)
-            finally:
-                parts.unpersist()
+            _write(ingest.participants_table(docs)
+                   .filter(ingest.has_role(F.col("team_position")))
+                   .select("match_id", "participant_pos", "participant_id", "puuid", "champion_name",
+                           "team_position", "win", "game_creation",
+                           F.col("ingested_at").alias("first_ingested_at")), out.participants, batch_id, attempt)
         finally:
-            new.unpersist()
+            matches.unpersist()
     finally:
-        classified.unpersist()
+        rows.unpersist()
+    parts = spark.read.schema(PARTICIPANT_ROWS).parquet(f"{out.participants}/batch={batch_id}/attempt={attempt}")
+    window_start = F.date_trunc("hour", F.col("game_creation"))
+    _write(parts.filter(F.col("first_ingested_at") > _closes(window_start))
+           .groupBy(window_start.alias("window_start"), "champion_name", "team_position")
+           .agg(F.count("*").alias("late_rows")).coalesce(tasks), out.late, batch_id, attempt)
     _commit(spark, out.commits, batch_id, attempt)
 
 

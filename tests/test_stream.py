@@ -10,6 +10,7 @@ import tempfile
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from matchlens.operators import ingest
 from matchlens.plans import ingest_jobs
 from matchlens.streaming import ingest_stream
 from tests.support import assert_same_rows, data_dir
@@ -94,3 +95,26 @@ def test_copies_are_recognised_long_after_their_match(spark):
     hours = {(r.window_start.replace(tzinfo=None), r.games, r.wins, r.late_rows) for r in ingest_stream.hourly_counts(spark, out).collect()}
     first = start.replace(minute=0)
     assert hours == {(first, 2, 2, 1), (first + 40 * day, 1, 1, 0)}
+
+
+def _files(folder: str) -> list[str]:
+    return [os.path.join(top, f) for top, _, found in os.walk(folder) for f in found if f.endswith(".parquet")]
+
+
+def _ingested(spark, matches: int) -> tuple[str, object]:
+    """Made-up matches of one day, ingested in two steps of which the second repeats the first."""
+    root = tempfile.mkdtemp(prefix="run-")
+    start = datetime.datetime(2025, 3, 1, 12, 30)
+    for step in range(2):
+        rows = [(f"NA1_{n}", "s", "p", _match(n, start), "f.csv", start + datetime.timedelta(days=step)) for n in range(matches)]
+        rows.append((f"NA1_bad{step}", "s", "p", "{}", "f.csv", start))
+        spark.createDataFrame(rows, ingest_stream.RAW_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        ingest_stream.run_ingest_stream(spark, f"{root}/landing", f"{root}/out", f"{root}/ckpt")
+    return f"{root}/out", ingest_stream.StreamOutputs(f"{root}/out")
+
+
+def test_keys_of_a_day_are_one_file_for_each_batch(spark):
+    folder, out = _ingested(spark, 40)
+    assert len(_files(out.keys)) == 1
+    report = ingest_stream.dedup_report(spark, folder).collect()
+    assert len(report) == 40 and all(r.copies_within_horizon == 1 for r in report)
