@@ -115,14 +115,14 @@ def _write(df: DataFrame, path: str, batch_id: int, attempt: str, fmt: str = "pa
 
 
 def _commit(spark: SparkSession, commits: str, batch_id: int, attempt: str) -> None:
-    spark.createDataFrame([(batch_id, attempt)], "batch int, attempt string").write.mode(
+    spark.createDataFrame([(batch_id, attempt)], "batch int, attempt string").coalesce(1).write.mode(
         "errorifexists").parquet(f"{commits}/batch={batch_id}/attempt={attempt}")
 
 
 def _committed(spark: SparkSession, commits: str) -> DataFrame:
     """One committed attempt per micro-batch (the first, if a replay committed again)."""
     try:
-        entries = spark.read.parquet(commits)
+        entries = spark.read.schema("batch int, attempt string").parquet(commits)
     except AnalysisException:
         return spark.createDataFrame([], "batch int, attempt string")
     return entries.groupBy("batch").agg(F.min("attempt").alias("attempt"))
@@ -134,7 +134,7 @@ def _read(spark: SparkSession, commits: str, path: str, fmt: str = "parquet",
         "timestampNTZFormat", JSON_LOCAL_TIME_FORMAT)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(path).join(_committed(spark, commits), ["batch", "attempt"], "left_semi")
+    return reader.load(path).join(F.broadcast(_committed(spark, commits)), ["batch", "attempt"], "left_semi")
 
 
 def _earlier_keys(spark: SparkSession, out: StreamOutputs, batch_id: int, days: list[datetime.date]) -> DataFrame:

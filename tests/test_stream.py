@@ -118,3 +118,9 @@ def test_keys_of_a_day_are_one_file_for_each_batch(spark):
     assert len(_files(out.keys)) == 1
     report = ingest_stream.dedup_report(spark, folder).collect()
     assert len(report) == 40 and all(r.copies_within_horizon == 1 for r in report)
+
+
+def test_a_commit_is_one_file(spark):
+    folder, out = _ingested(spark, 3)
+    assert len(_files(out.commits)) == 2
+    assert sorted(r.request_id for r in ingest_stream.dead_letters(spark, folder).collect()) == ["NA1_bad0", "NA1_bad1"]
