@@ -11,6 +11,7 @@ from matchlens.plans import feature_jobs, ingest_jobs, player_jobs
 from matchlens.plans.aggregation_jobs import champion_role_player_aggregation
 from matchlens.plans.ingest_jobs import participants
 from matchlens.plans.label_jobs import parse_label_lines
+from matchlens.sources.silver import stored_once
 
 PLAYER_ROLE = ["puuid", "team_position"]
 
@@ -62,14 +63,28 @@ def pool_counter_picks(spark: SparkSession, base_dir: str, k: int = 3, min_games
     pool = participants(spark, base_dir).dropna(subset=["puuid", "champion_name"]).groupBy(*PLAYER_ROLE, "champion_name").agg(
         F.count("*").alias("player_games"), (100.0 * F.count_if("win") / F.count("*")).alias("player_win_rate")).where(
         F.col("player_games") >= min_games)
-    against = player_jobs.matchup_stats(spark, base_dir).where("win_rate IS NOT NULL AND champion_name != opp_champion_name").select(
-        "team_position", "champion_name", "opp_champion_name", F.col("win_rate").alias("matchup_win_rate"),
-        F.col("number_of_games").alias("matchup_games"))
-    order = Window.partitionBy(*PLAYER_ROLE, "opp_champion_name").orderBy(
-        F.desc("matchup_win_rate"), F.desc("player_games"), "champion_name")
-    return pool.join(against, ["team_position", "champion_name"]).withColumn("rank", F.row_number().over(order)).where(
-        F.col("rank") <= k).select(*PLAYER_ROLE, "opp_champion_name", "rank", "champion_name", "matchup_win_rate",
-                                   "matchup_games", "player_games", "player_win_rate")
+    against = stored_once(player_jobs.matchup_stats(spark, base_dir).where(
+        "win_rate IS NOT NULL AND champion_name != opp_champion_name"), "matchups")
+    numbers = against.select("team_position", "champion_name").distinct().withColumn("number", F.row_number().over(
+        Window.partitionBy("team_position").orderBy("champion_name")))
+    # Per role and opponent, the figures of the role's champions stand in two arrays at the champion's number.
+    figures = against.join(F.broadcast(numbers), ["team_position", "champion_name"]).groupBy(
+        "team_position", "opp_champion_name").agg(F.map_from_entries(F.collect_list(
+            F.struct("number", F.struct("win_rate", "number_of_games")))).alias("cells"))
+    in_order = F.transform(F.sequence(F.lit(0), F.array_max(F.map_keys("cells"))), lambda n: F.try_element_at("cells", n))
+    figures = figures.withColumn("cells", in_order).select(
+        "team_position", "opp_champion_name", "cells.win_rate", "cells.number_of_games")
+
+    # A pool is one short array, so its picks are found in place: the rows for all opponents are never shuffled or sorted.
+    pools = pool.join(F.broadcast(numbers), ["team_position", "champion_name"]).groupBy(PLAYER_ROLE).agg(
+        F.collect_list(F.struct("number", "champion_name", "player_games", "player_win_rate")).alias("pool"))
+    candidates = F.transform("pool", lambda c: F.struct(
+        (-F.get("win_rate", c["number"])).alias("order"), (-c["player_games"]).alias("then"), c["champion_name"].alias("champion_name"),
+        F.get("number_of_games", c["number"]).alias("matchup_games"), c["player_win_rate"].alias("player_win_rate")))
+    picks = F.slice(F.array_sort(F.filter(candidates, lambda c: c["order"].isNotNull())), 1, k)
+    return pools.join(F.broadcast(figures), "team_position").select(*PLAYER_ROLE, "opp_champion_name", F.posexplode(picks)).select(
+        *PLAYER_ROLE, "opp_champion_name", (F.col("pos") + 1).alias("rank"), "col.champion_name", (-F.col("col.order")).alias("matchup_win_rate"),
+        "col.matchup_games", (-F.col("col.then")).alias("player_games"), "col.player_win_rate")
 
 
 # Reference SQL (DuckDB) used to test the job above.

@@ -48,3 +48,8 @@ def test_recommendation_report_follows_its_sources(spark):
     assert len(same)
     for _, r in same.iterrows():
         assert source[r.team_position, r.main_champion, r["rank"]] == r.champion_name
+
+
+def test_picks_of_all_opponents_are_not_shuffled(spark):
+    plan = report_jobs.pool_counter_picks(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Window" in line and "puuid" in line]
