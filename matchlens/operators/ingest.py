@@ -46,8 +46,13 @@ def parse_match(text: Column) -> Column:
     """
     element = T.StructType([*MATCH_SCHEMA.fields, T.StructField(END_MARK, T.BooleanType())])
     parsed = F.from_json(enclosed(text), T.ArrayType(element), JSON_OPTIONS)
-    document = F.struct(*(F.get(parsed, F.lit(0))[f.name].alias(f.name) for f in MATCH_SCHEMA.fields))
-    return F.when(F.get(parsed, F.lit(1))[END_MARK], document).cast(SNAKE_MATCH_SCHEMA)
+
+    def document(values: Column) -> Column:
+        first = F.get(values, F.lit(0))
+        return F.when(F.get(values, F.lit(1))[END_MARK], F.struct(*(first[f.name].alias(f.name) for f in MATCH_SCHEMA.fields)))
+
+    # As an argument of `document` the text is parsed once; written out there, it would be parsed for every use.
+    return F.get(F.transform(F.array(parsed), document), F.lit(0)).cast(SNAKE_MATCH_SCHEMA)
 
 
 def structural_status(text: Column, doc: Column) -> Column:

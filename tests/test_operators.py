@@ -255,3 +255,8 @@ def test_column_helpers(spark):
         columns.format_feature_name(F.lit("pct_first_blood")).alias("b"),
         columns.team_from_participant(F.lit(6)).alias("t")).first()
     assert (row.a, row.b, row.t) == ("Gold Per Minute", "% First Blood", 200)
+
+
+def test_documents_are_parsed_once(spark):
+    rows = ingest.classify_raw(raw_rows(spark, [("M", "s", "u", doc(), "b", T0)])).drop("match_data")
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
