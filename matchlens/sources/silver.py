@@ -193,7 +193,8 @@ def parsed_rows(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     if not new and ledger.isEmpty():
         return spark.createDataFrame([], schema)
     current = ledger.join(files, FILE_STATE, "left_semi").select("file_path", "part").distinct()
-    return spark.read.schema(schema).parquet(f"{folder}/rows").join(current, ["file_path", "part"], "left_semi")
+    # The list of files is short. Without the broadcast every document would be shuffled by its file.
+    return spark.read.schema(schema).parquet(f"{folder}/rows").join(F.broadcast(current), ["file_path", "part"], "left_semi")
 
 
 def _build(spark: SparkSession, base_dir: str, table: str, folder: str, sets, patch: str) -> Silver:

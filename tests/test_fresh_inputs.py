@@ -117,3 +117,8 @@ def test_constant_features_and_single_champions(spark):
     assert pruned == {first: (True, None), second: (True, None), third: (False, second)}
     single = spark.createDataFrame([("TOP", [1.0, 2.0, 3.0])], "team_position string, vec array<double>")
     assert [tuple(r) for r in feature_jobs.explained_variance(single, 3).collect()] == [("TOP", 1, 0.0, 0.0, True)]
+
+
+def test_stored_documents_are_not_shuffled_by_file(spark):
+    rows = silver.parsed_rows(spark, data_dir("sf0.001"), "match_batches")
+    assert "strategy=broadcast" in rows._jdf.queryExecution().optimizedPlan().toString()
