@@ -29,6 +29,9 @@ from matchlens.sources.match_schema import (
 PATCH_ERROR_PATTERN = r"Patch Error: Patch \d+(\.\d+)?"
 JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 MIN_PAYLOAD_LENGTH = 10
+# More characters than that from the first to the last that isn't white space. It stops at the first such place,
+# where trimming would search the whole text.
+LONG_ENOUGH_PATTERN = rf"(?s)\S.{{{MIN_PAYLOAD_LENGTH - 1},}}?\S"
 RANKED_SOLO_QUEUE = 420
 CURRENT_PATCH = "15.6"
 
@@ -58,7 +61,7 @@ def parse_match(text: Column) -> Column:
 def structural_status(text: Column, doc: Column) -> Column:
     """Status of the checks that do not depend on queue or patch; 'parsed' when all pass."""
     return (F.when(text.isNull(), F.lit("null"))
-            .when(F.length(trim_ws(text)) <= MIN_PAYLOAD_LENGTH, F.lit("short"))
+            .when(~text.rlike(LONG_ENOUGH_PATTERN), F.lit("short"))
             .when(text.rlike(PATCH_ERROR_PATTERN), F.lit("patch_error"))
             .when(doc.isNull() | doc["info"].isNull() | doc["info"]["participants"].isNull(),
                   F.lit("malformed"))

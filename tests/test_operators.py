@@ -260,3 +260,13 @@ def test_column_helpers(spark):
 def test_documents_are_parsed_once(spark):
     rows = ingest.classify_raw(raw_rows(spark, [("M", "s", "u", doc(), "b", T0)])).drop("match_data")
     assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+
+
+def test_length_of_a_text_is_told_without_trimming_it(spark):
+    # Made-up texts of 10 and 11 characters between white space, and one with a long gap.
+    texts = ["\n 0123456789\t ", "\n 01234 67890\t ", " ", "", "[" + " " * 100_000 + "]"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
+    status = ingest.structural_status(F.col("text"), ingest.parse_match(F.col("text")))
+    found = rows.select("n", status.alias("s"))
+    assert [r.s for r in found.orderBy("n").collect()] == ["short", "malformed", "short", "short", "malformed"]
+    assert "regexp_replace" not in found._jdf.queryExecution().optimizedPlan().toString()
