@@ -124,3 +124,9 @@ def test_a_commit_is_one_file(spark):
     folder, out = _ingested(spark, 3)
     assert len(_files(out.commits)) == 2
     assert sorted(r.request_id for r in ingest_stream.dead_letters(spark, folder).collect()) == ["NA1_bad0", "NA1_bad1"]
+
+
+def test_participants_of_a_batch_lie_in_few_files(spark):
+    _, out = _ingested(spark, 40)
+    # As many as the landing files at most, however many tasks a shuffle has.
+    assert len([f for f in _files(out.participants) if spark.read.parquet(f).count()]) == 1
