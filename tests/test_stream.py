@@ -130,3 +130,16 @@ def test_participants_of_a_batch_lie_in_few_files(spark):
     _, out = _ingested(spark, 40)
     # As many as the landing files at most, however many tasks a shuffle has.
     assert len([f for f in _files(out.participants) if spark.read.parquet(f).count()]) == 1
+
+
+def test_documents_are_not_shuffled_by_match(spark, monkeypatch):
+    plans = []
+    table = ingest.documents_table
+
+    def seen(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return table(rows)
+
+    monkeypatch.setattr(ingest, "documents_table", seen)
+    _ingested(spark, 3)
+    assert plans and all("strategy=broadcast" in p for p in plans)
