@@ -4,7 +4,7 @@ Collector batch files are CSV with a header, multi-line quoted fields and
 `"` as both quote and escape. The rewrite renames every JSON key of every
 document to snake_case (any depth, unknown keys included), so it works on the
 JSON text itself rather than on a declared schema: each document is checked and
-its keys are replaced in one pass, in an Arrow-batched pandas UDF.
+its keys are replaced in one pass, in a Python UDF that gets a few documents at a time.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ import re
 import uuid
 from urllib.parse import unquote
 
-import pandas as pd
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,10 +59,11 @@ def _snake_json(text: str | None) -> str | None:
     return STRING.sub(lambda m: _key_text(m[1]) + m[2] if m[2] else m[0], text.strip())
 
 
-@F.pandas_udf(T.StringType())
-def snake_json(texts: pd.Series) -> pd.Series:
+# Arrow would hand over 10,000 documents at a time, hundreds of megabytes; without it a worker gets 100.
+@F.udf(T.StringType(), useArrow=False)
+def snake_json(text: str | None) -> str | None:
     """JSON text with every object key renamed to snake_case; NULL for unusable text."""
-    return texts.map(_snake_json)
+    return _snake_json(text)
 
 
 def snake_case_rewrite(raw: DataFrame) -> DataFrame:

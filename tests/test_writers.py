@@ -126,3 +126,8 @@ def test_named_files_appear_together_or_not_at_all(spark):
     assert not os.path.exists(f"{folder}/bad")
     batch_files.write_named_files(rows.limit(0), "name", f"{folder}/none")
     assert os.listdir(f"{folder}/none") == []
+
+
+def test_documents_are_renamed_a_few_at_a_time(spark):
+    plan = ingest_jobs.snake_case_batch_rewrite(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
