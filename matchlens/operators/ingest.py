@@ -22,8 +22,8 @@ from matchlens.sources.match_schema import (
     OCCASIONAL_CHALLENGE_COLUMNS,
     MATCH_SCHEMA,
     PARTICIPANT_COLUMNS,
-    SNAKE_MATCH_SCHEMA,
     SNAKE_OBJECTIVES,
+    snake_type,
 )
 
 PATCH_ERROR_PATTERN = r"Patch Error: Patch \d+(\.\d+)?"
@@ -41,21 +41,23 @@ STATUS_ORDER = ["null", "short", "patch_error", "malformed", "wrong_queue", "wro
 REJECT_STATUSES = STATUS_ORDER[:6]
 
 
-def parse_match(text: Column) -> Column:
+def parse_match(text: Column, schema: T.StructType = MATCH_SCHEMA) -> Column:
     """JSON text to the snake_case match struct; NULL or all-NULL for unparsable text.
 
+    `schema` may be a part of the match schema, if no more of a document is needed.
+
     Only JSON itself is accepted: no single quotes, no numbers such as NaN, and no
     text after the document, see `enclosed`.
     """
-    element = T.StructType([*MATCH_SCHEMA.fields, T.StructField(END_MARK, T.BooleanType())])
+    element = T.StructType([*schema.fields, T.StructField(END_MARK, T.BooleanType())])
     parsed = F.from_json(enclosed(text), T.ArrayType(element), JSON_OPTIONS)
 
     def document(values: Column) -> Column:
         first = F.get(values, F.lit(0))
-        return F.when(F.get(values, F.lit(1))[END_MARK], F.struct(*(first[f.name].alias(f.name) for f in MATCH_SCHEMA.fields)))
+        return F.when(F.get(values, F.lit(1))[END_MARK], F.struct(*(first[f.name].alias(f.name) for f in schema.fields)))
 
     # As an argument of `document` the text is parsed once; written out there, it would be parsed for every use.
-    return F.get(F.transform(F.array(parsed), document), F.lit(0)).cast(SNAKE_MATCH_SCHEMA)
+    return F.get(F.transform(F.array(parsed), document), F.lit(0)).cast(snake_type(schema))
 
 
 def structural_status(text: Column, doc: Column) -> Column:
@@ -99,13 +101,14 @@ def spread_for_parsing(raw: DataFrame) -> DataFrame:
     return raw
 
 
-def classify_raw(raw: DataFrame) -> DataFrame:
+def classify_raw(raw: DataFrame, schema: T.StructType = MATCH_SCHEMA) -> DataFrame:
     """Parse every raw row once and attach its structural status.
 
     Output: the raw columns plus `doc` (parsed struct), `pre_status`,
-    `queue_id`, `game_version` and `patch` (NULL unless parsed).
+    `queue_id`, `game_version` and `patch` (NULL unless parsed). A `schema` narrower
+    than the match schema needs the queue, the version and the participants.
     """
-    doc = parse_match(F.col("match_data"))
+    doc = parse_match(F.col("match_data"), schema)
     return (raw
             .withColumn("doc", doc)
             .withColumn("pre_status", structural_status(F.col("match_data"), F.col("doc")))
@@ -183,26 +186,16 @@ def first_copies(classified: DataFrame, queue_sets: Iterable[Iterable[int]],
 
 
 def documents_table(first: DataFrame) -> DataFrame:
-    """Match-level silver rows: source row columns, info scalars and the nested arrays."""
-    info = F.col("doc.info")
+    """Match-level silver rows: source row columns, info scalars and the nested arrays, as far as they were parsed."""
+    parsed = first.schema["doc"].dataType
+    info = {name: F.col("doc.info")[name] for name in parsed["info"].dataType.names if name not in ("queue_id", "game_version")}
+    info["game_creation"] = utc_from_millis(info["game_creation"])
     return first.select(
         "match_id", "batch_file", "ingested_at", "summoner_id",
         F.col("puuid").alias("source_puuid"),
         "patch", "queue_id", "game_version", "accepted_for",
-        F.col("doc.metadata").alias("metadata"),
-        info["end_of_game_result"].alias("end_of_game_result"),
-        utc_from_millis(info["game_creation"]).alias("game_creation"),
-        info["game_duration"].alias("game_duration"),
-        info["game_end_timestamp"].alias("game_end_timestamp"),
-        info["game_id"].alias("game_id"),
-        info["game_mode"].alias("game_mode"),
-        info["game_type"].alias("game_type"),
-        info["map_id"].alias("map_id"),
-        info["platform_id"].alias("platform_id"),
-        info["tournament_code"].alias("tournament_code"),
-        info["participants"].alias("participants"),
-        info["teams"].alias("teams"),
-    )
+        *(F.col("doc")[name].alias(name) for name in parsed.names if name != "info"),
+        *(value.alias(name) for name, value in info.items()))
 
 
 def participants_table(documents: DataFrame) -> DataFrame:

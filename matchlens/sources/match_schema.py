@@ -9,6 +9,7 @@ which Spark resolves positionally and keeps inside arrays.
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 
 from pyspark.sql import types as T
 
@@ -261,7 +262,15 @@ def snake_type(dt: T.DataType) -> T.DataType:
     return dt
 
 
-SNAKE_MATCH_SCHEMA = snake_type(MATCH_SCHEMA)
+def narrowed(dt: T.DataType, names: Collection[str]) -> T.DataType:
+    """The same type with only those struct fields, at any depth, that `names` lists."""
+    if isinstance(dt, T.StructType):
+        return T.StructType([T.StructField(f.name, narrowed(f.dataType, names), f.nullable) for f in dt.fields if f.name in names])
+    if isinstance(dt, T.ArrayType):
+        return T.ArrayType(narrowed(dt.elementType, names), dt.containsNull)
+    return dt
+
+
 SNAKE_PARTICIPANT_TYPE = snake_type(PARTICIPANT_TYPE)
 SNAKE_TEAM_TYPE = snake_type(TEAM_TYPE)
 SNAKE_OBJECTIVES = [snake_case(o) for o in OBJECTIVES]

@@ -44,6 +44,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from matchlens.operators import ingest
+from matchlens.sources.match_schema import MATCH_SCHEMA, narrowed
 
 RAW_SCHEMA = T.StructType([
     T.StructField("match_id", T.StringType()),
@@ -54,6 +55,10 @@ RAW_SCHEMA = T.StructType([
     T.StructField("ingested_at", T.TimestampNTZType()),
 ])
 
+# What the stream keeps of a document. The rest is read too, to tell whether the text is valid, but not stored.
+PARTICIPANT_FIELDS = ("participantId", "puuid", "championName", "teamPosition", "win")
+STREAMED_SCHEMA = narrowed(MATCH_SCHEMA, {"info", "gameCreation", "gameVersion", "queueId", "participants", *PARTICIPANT_FIELDS})
+
 LATE_AFTER_HOUR = "3 days"
 STATE_KEPT = "73 hours"  # from the start of an hour until its last row may arrive
 DEDUP_HORIZON_DAYS = 7
@@ -168,7 +173,7 @@ def process_batch(batch: DataFrame, batch_id: int, out: StreamOutputs,
               .when(~ingest.version_matches(F.col("game_version"), patch),
                     F.lit("wrong_patch"))
               .otherwise(F.lit("pass")))
-    rows = (ingest.classify_raw(batch).drop("match_data")
+    rows = (ingest.classify_raw(batch, STREAMED_SCHEMA).drop("match_data")
             .withColumn("status", status)
             .withColumn("game_day", F.coalesce(F.to_date(played), F.lit(datetime.date(1970, 1, 1))))
             .withColumn("row_id", F.monotonically_increasing_id())
@@ -197,11 +202,11 @@ def process_batch(batch: DataFrame, batch_id: int, out: StreamOutputs,
              .write.mode("append").partitionBy("game_day", "batch", "attempt").parquet(out.keys))
             docs = ingest.documents_table(rows.join(F.broadcast(new.select("row_id")), "row_id").withColumn(
                 "accepted_for", F.array(F.lit(ingest.acceptance_key((queue_id,))))))
-            _write(ingest.participants_table(docs)
-                   .filter(ingest.has_role(F.col("team_position")))
-                   .select("match_id", "participant_pos", "participant_id", "puuid", "champion_name",
-                           "team_position", "win", "game_creation",
-                           F.col("ingested_at").alias("first_ingested_at")), out.participants, batch_id, attempt)
+            _write(docs.select("match_id", "game_creation", F.col("ingested_at").alias("first_ingested_at"),
+                               F.posexplode("participants").alias("participant_pos", "p"))
+                   .filter(ingest.has_role(F.col("p.team_position")))
+                   .select("match_id", "participant_pos", "p.*", "game_creation", "first_ingested_at"),
+                   out.participants, batch_id, attempt)
         finally:
             matches.unpersist()
     finally:

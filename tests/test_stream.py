@@ -143,3 +143,17 @@ def test_documents_are_not_shuffled_by_match(spark, monkeypatch):
     monkeypatch.setattr(ingest, "documents_table", seen)
     _ingested(spark, 3)
     assert plans and all("strategy=broadcast" in p for p in plans)
+
+
+def test_a_batch_keeps_only_the_fields_that_it_writes(spark, monkeypatch):
+    kept = []
+    table = ingest.documents_table
+
+    def seen(rows):
+        kept.append(rows.schema["doc"].dataType)
+        return table(rows)
+
+    monkeypatch.setattr(ingest, "documents_table", seen)
+    folder, _ = _ingested(spark, 3)
+    assert kept and all(doc.names == ["info"] and len(doc["info"].dataType["participants"].dataType.elementType) == 5 for doc in kept)
+    assert ingest_stream.ingested_participants(spark, folder).count() == 3
