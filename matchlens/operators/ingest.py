@@ -26,12 +26,14 @@ from matchlens.sources.match_schema import (
     snake_type,
 )
 
-PATCH_ERROR_PATTERN = r"Patch Error: Patch \d+(\.\d+)?"
+PATCH_ERROR_START = "Patch Error: Patch "
+PATCH_ERROR_PATTERN = rf"{PATCH_ERROR_START}\d+(\.\d+)?"
 JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 MIN_PAYLOAD_LENGTH = 10
 # More characters than that from the first to the last that isn't white space. It stops at the first such place,
 # where trimming would search the whole text.
 LONG_ENOUGH_PATTERN = rf"(?s)\S.{{{MIN_PAYLOAD_LENGTH - 1},}}?\S"
+START_LENGTH = 100
 RANKED_SOLO_QUEUE = 420
 CURRENT_PATCH = "15.6"
 
@@ -61,10 +63,14 @@ def parse_match(text: Column, schema: T.StructType = MATCH_SCHEMA) -> Column:
 
 
 def structural_status(text: Column, doc: Column) -> Column:
-    """Status of the checks that do not depend on queue or patch; 'parsed' when all pass."""
+    """Status of the checks that do not depend on queue or patch; 'parsed' when all pass.
+
+    A pattern is slow on a whole document, so it sees one only where its start or a plain search leaves the answer open.
+    """
+    long_enough = F.left(text, F.lit(START_LENGTH)).rlike(LONG_ENOUGH_PATTERN) | text.rlike(LONG_ENOUGH_PATTERN)
     return (F.when(text.isNull(), F.lit("null"))
-            .when(~text.rlike(LONG_ENOUGH_PATTERN), F.lit("short"))
-            .when(text.rlike(PATCH_ERROR_PATTERN), F.lit("patch_error"))
+            .when(~long_enough, F.lit("short"))
+            .when(text.contains(PATCH_ERROR_START) & text.rlike(PATCH_ERROR_PATTERN), F.lit("patch_error"))
             .when(doc.isNull() | doc["info"].isNull() | doc["info"]["participants"].isNull(),
                   F.lit("malformed"))
             .otherwise(F.lit("parsed")))

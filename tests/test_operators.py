@@ -270,3 +270,14 @@ def test_length_of_a_text_is_told_without_trimming_it(spark):
     found = rows.select("n", status.alias("s"))
     assert [r.s for r in found.orderBy("n").collect()] == ["short", "malformed", "short", "short", "malformed"]
     assert "regexp_replace" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_patterns_search_a_whole_document_only_where_its_start_or_a_word_leaves_it_open(spark):
+    # Made-up texts; most have a long blank start or end.
+    blank = " \n" * 200
+    texts = {blank + "01234 67890" + blank: "malformed", blank + "0123456789" + blank: "short", "0" + blank + "1": "malformed",
+             blank: "short", blank + "Patch Error: Patch 15.5": "patch_error", blank + "Patch Error: Patch x": "malformed"}
+    status = ingest.structural_status(F.col("text"), ingest.parse_match(F.col("text")))
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select("text", status.alias("status"))
+    assert {r.text: r.status for r in found.collect()} == texts
+    assert "Contains(text" in found._jdf.queryExecution().optimizedPlan().toString()
