@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import string
 import zlib
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,16 +22,13 @@ TERM_BYTES = term_bytes(string.ascii_letters)
 MIN_DOCUMENTS = 10
 PREFIX_BYTES = (4, 12)
 FILTER_BITS = 1 << 25
-HELD_COUNTS = 2_000_000
+BLOCK_BYTES = 1 << 24  # text whose terms a task counts in one go; that takes about seven times the memory
+ROWS_SENT = 1 << 16
 PAGE_BITS = 8 * 4096  # what bitmap_construct_agg puts in one row
 SHARE = 1_000_000_000  # shares are whole billionths
 TERMS_AT_ONCE = 1 << 20  # cells of the table of terms by sources that is compared in one go
 
 
-def _slot(lang: bytes, prefix: bytes) -> int:
-    return zlib.crc32(lang + b"\0" + prefix) % FILTER_BITS
-
-
 def _frequent_slots(prefixes: DataFrame, min_documents: int) -> bytes:
     """One bit for each slot with a prefix that enough documents hold, 4 MB whatever the corpus holds."""
     slot = F.crc32(F.concat("lang", F.lit(b"\0"), "prefix")) % FILTER_BITS + 1
@@ -45,11 +43,78 @@ def _frequent_slots(prefixes: DataFrame, min_documents: int) -> bytes:
     return bytes(bits)
 
 
-def _may_be_frequent(bits: bytes | None, lang: bytes, prefix: bytes) -> bool:
-    if bits is None:
-        return True
-    slot = _slot(lang, prefix)
-    return bits[slot >> 3] >> (slot & 7) & 1 == 1
+def _blocks(batches: Iterator[pa.RecordBatch], most: int = BLOCK_BYTES) -> Iterator[pa.Table]:
+    """The same documents in tables that end once they have `most` bytes of text, whatever the batches hold."""
+    held, size = [], 0
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
+        at = before = 0
+        while at < len(ends):
+            to = min(len(ends), int(np.searchsorted(ends, before + most - size)) + 1)
+            held.append(batch.slice(at, to - at))
+            size += int(ends[to - 1]) - before
+            at, before = to, int(ends[to - 1])
+            if size >= most:
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _split(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The terms of all texts in one array, and how many each text has."""
+    joined = b" ".join([b"", *texts, b""]).translate(TERM_BYTES)
+    edges = np.flatnonzero(np.diff(np.frombuffer(joined, np.uint8) != ord(" ")))  # before the first and at the last byte
+    starts = edges[::2]
+    offsets = np.zeros(len(starts) + 1, np.int64)
+    np.cumsum(edges[1::2] - starts, out=offsets[1:])
+    terms = pa.Array.from_buffers(pa.large_binary(), len(starts), [
+        None, pa.py_buffer(offsets), pa.py_buffer(joined.translate(None, b" "))])
+    text_ends = np.cumsum([len(text) + 1 for text in texts])
+    return terms, np.diff(np.searchsorted(starts, text_ends), prepend=0)
+
+
+def count_terms(docs: pa.Table, keys: Sequence[str], size: int | None = None) -> pa.Table:
+    """Uses and documents of every term, or of every first `size` bytes of terms, by the columns `keys`.
+
+    All terms are numbered at once. Documents are in the order of their keys, so in
+    the sorted pairs of term and document all uses of a term under the same keys are
+    neighbours.
+    """
+    rows = sorted(zip(*(docs[c].to_pylist() for c in (*keys, "text"))), key=lambda row: row[:-1])
+    groups = list(dict.fromkeys(row[:-1] for row in rows))
+    number = {group: k for k, group in enumerate(groups)}
+    group_of = np.array([number[row[:-1]] for row in rows], np.int64)
+
+    terms, n_terms = _split([row[-1] for row in rows])
+    coded = (pc.binary_slice(terms, 0, size) if size else terms).dictionary_encode()
+    del terms
+    pairs = coded.indices.to_numpy().astype(np.int64)
+    pairs *= len(rows)
+    pairs += np.repeat(np.arange(len(rows), dtype=np.int32), n_terms)
+    pairs.sort()
+    first_use = np.flatnonzero(np.diff(pairs, prepend=-1))
+    term, document = np.divmod(pairs[first_use], len(rows))
+    group = group_of[document]
+    first_document = np.flatnonzero(np.diff(term * len(groups) + group, prepend=-1))
+    group = pa.array(group[first_document])
+    return pa.table({
+        **{key: pa.array([g[k] for g in groups], pa.binary()).take(group) for k, key in enumerate(keys)},
+        "term": coded.dictionary.take(pa.array(term[first_document])).cast(pa.binary()),
+        "uses": np.diff(first_use[first_document], append=len(pairs)),
+        "documents": np.diff(first_document, append=len(first_use))})
+
+
+def _may_be_frequent(counts: pa.Table, size: int, passed: Broadcast | None) -> pa.Table:
+    """The rows whose term's first `size` bytes are in the bitmap for their language."""
+    if passed is None:
+        return counts
+    langs = counts["lang"].combine_chunks().dictionary_encode()
+    seeds = np.array([zlib.crc32(lang + b"\0") for lang in langs.dictionary.to_pylist()], np.int64)[langs.indices.to_numpy()]
+    prefixes = pc.binary_slice(counts["term"], 0, size).to_numpy()
+    slots = np.fromiter(map(zlib.crc32, prefixes, seeds.tolist()), np.int64, len(prefixes)) % FILTER_BITS
+    bits = np.frombuffer(passed.value, np.uint8)
+    return counts.filter(pa.array((bits[slots >> 3] >> (slots & 7) & 1).astype(bool)))
 
 
 def _prefix_counts(docs: DataFrame, size: int, shorter: int, passed: Broadcast | None) -> DataFrame:
@@ -58,23 +123,10 @@ def _prefix_counts(docs: DataFrame, size: int, shorter: int, passed: Broadcast |
     Only prefixes whose first `shorter` bytes passed the level before are sent on.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = passed.value if passed else None
-        documents: dict[bytes, Counter] = defaultdict(Counter)
-
-        def rows() -> pa.RecordBatch:
-            found = [(lang, prefix, n) for lang, counts in documents.items() for prefix, n in counts.items()
-                     if _may_be_frequent(bits, lang, prefix[:shorter])]
-            documents.clear()
-            return pa.RecordBatch.from_pydict({
-                "lang": pa.array([r[0] for r in found], pa.binary()), "prefix": pa.array([r[1] for r in found], pa.binary()),
-                "documents": pa.array([r[2] for r in found], pa.int64())})
-
-        for batch in batches:
-            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-                documents[lang].update({term[:size] for term in set(text.translate(TERM_BYTES).split())})
-            if sum(map(len, documents.values())) > HELD_COUNTS:
-                yield rows()
-        yield rows()
+        for block in _blocks(batches):
+            counts = _may_be_frequent(count_terms(block, ["lang"], size), shorter, passed)
+            yield from counts.select(["lang", "term", "documents"]).rename_columns(
+                ["lang", "prefix", "documents"]).to_batches(ROWS_SENT)
 
     return docs.select("lang", "text").mapInArrow(count, "lang binary, prefix binary, documents long")
 
@@ -82,27 +134,8 @@ def _prefix_counts(docs: DataFrame, size: int, shorter: int, passed: Broadcast |
 def _term_counts(docs: DataFrame, longest: int, passed: Broadcast | None) -> DataFrame:
     """Occurrences and documents of whole terms by language and source, for terms whose longest prefix passed."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = passed.value if passed else None
-        uses: dict[tuple[bytes, bytes], Counter] = defaultdict(Counter)
-        documents: dict[tuple[bytes, bytes], Counter] = defaultdict(Counter)
-
-        def rows() -> pa.RecordBatch:
-            found = [(*group, term, n, documents[group][term]) for group, counts in uses.items()
-                     for term, n in counts.items() if _may_be_frequent(bits, group[0], term[:longest])]
-            uses.clear()
-            documents.clear()
-            types = {"lang": pa.binary(), "source": pa.binary(), "term": pa.binary(), "uses": pa.int64(), "documents": pa.int64()}
-            return pa.RecordBatch.from_pydict(
-                {name: pa.array([r[k] for r in found], kind) for k, (name, kind) in enumerate(types.items())})
-
-        for batch in batches:
-            for lang, source, text in zip(*(batch[c].to_pylist() for c in ("lang", "source", "text"))):
-                terms = text.translate(TERM_BYTES).split()
-                uses[lang, source].update(terms)
-                documents[lang, source].update(set(terms))
-            if sum(map(len, uses.values())) > HELD_COUNTS:
-                yield rows()
-        yield rows()
+        for block in _blocks(batches):
+            yield from _may_be_frequent(count_terms(block, ["lang", "source"]), longest, passed).to_batches(ROWS_SENT)
 
     return docs.mapInArrow(count, "lang binary, source binary, term binary, uses long, documents long").groupBy(
         "lang", "source", "term").agg(F.sum("uses").alias("uses"), F.sum("documents").alias("documents"))

@@ -10,9 +10,11 @@ import random
 import re
 import string
 import struct
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -177,6 +179,57 @@ def test_odd_documents_have_source_differences(spark):
     assert {tuple(r) for r in got} == brute_divergence(docs, 2)
 
 
+def term_table(rows: list[tuple[bytes, bytes, bytes]]) -> pa.Table:
+    return pa.table({name: pa.array(column, pa.binary()) for name, column in zip(("lang", "source", "text"), zip(*rows))})
+
+
+def plain_counts(rows: list[tuple[bytes, bytes, bytes]], size: int | None) -> tuple[dict, dict]:
+    uses, held = defaultdict(Counter), defaultdict(Counter)
+    for lang, source, text in rows:
+        terms = text.translate(source_divergence.TERM_BYTES).split()
+        if size:
+            terms = [term[:size] for term in terms]
+        uses[lang, source].update(terms)
+        held[lang, source].update(set(terms))
+    return uses, held
+
+
+def test_terms_are_counted_in_blocks_of_any_size():
+    draw = random.Random(5)
+    words = ["a", "A", "ab", "abc", "é", "Éa", "1", "x2y", "\0", "𝒳", "-"]
+    rows = [(draw.choice([b"en", b"de", b""]), draw.choice([b"a", b"b"]), "  ".join(draw.choices(words, k=draw.randint(0, 9))).encode())
+            for _ in range(200)] + [(b"en", b"z", b""), (b"en", b"a", b"ab"), (b"en", b"a", b"c")]
+    table = term_table(rows)
+    for most in (1, 40, 1 << 20):
+        for size in (None, 2):
+            uses, held = Counter(), Counter()
+            blocks = list(source_divergence._blocks(iter(table.to_batches(max_chunksize=37)), most))
+            assert pa.concat_tables(blocks).equals(table)
+            for block in blocks:
+                for r in source_divergence.count_terms(block, ["lang", "source"], size).to_pylist():
+                    uses[r["lang"], r["source"], r["term"]] += r["uses"]
+                    held[r["lang"], r["source"], r["term"]] += r["documents"]
+            assert [uses, held] == [{(*group, term): n for group, counts in found.items() for term, n in counts.items()}
+                                    for found in plain_counts(rows, size)]
+
+
+def test_counting_terms_costs_less_than_a_look_at_each_word():
+    draw = random.Random(6)
+    words = ["".join(draw.choices("abcdefgh", k=draw.randint(4, 14))) for _ in range(100_000)]
+    rows = [(b"en", b"%d" % (k % 20), " ".join(draw.choices(words, k=500)).encode()) for k in range(2000)]
+    table = term_table(rows)
+
+    def seconds(count) -> float:
+        taken = []
+        for _ in range(3):
+            began = time.process_time()
+            count()
+            taken.append(time.process_time() - began)
+        return min(taken)
+
+    assert seconds(lambda: source_divergence.count_terms(table, ["lang", "source"])) < 0.8 * seconds(lambda: plain_counts(rows, None))
+
+
 def test_registered_columns(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     assert lexical_search.benchmark_documents(spark, folder).dtypes == [
