@@ -187,7 +187,11 @@ def process_batch(batch: DataFrame, batch_id: int, out: StreamOutputs,
         # Copies are told apart by narrow columns; the documents stay where they were parsed.
         passing = rows.filter(F.col("status") == "pass").select("row_id", "match_id", "ingested_at", "batch_file", "game_day")
         days = [r.game_day for r in passing.select("game_day").distinct().collect()]
-        earlier = _earlier_keys(spark, out, batch_id, days).repartition(tasks, "match_id").dropDuplicates(["match_id"])
+        # Only keys that this batch needs are shuffled, not all of its days, which grow with every batch of the same days.
+        # What is broadcast is one micro-batch's ids, however many matches were ingested before.
+        earlier = (_earlier_keys(spark, out, batch_id, days)
+                   .join(F.broadcast(passing.select("match_id")), "match_id", "left_semi")
+                   .repartition(tasks, "match_id").dropDuplicates(["match_id"]))
         is_new = (F.col("_copy") == 1) & F.col("_known").isNull()
         matches = (passing.repartition(tasks, "match_id").withColumn("_copy", ingest.copy_rank())
                    .join(earlier.withColumn("_known", F.lit(True)), "match_id", "left")

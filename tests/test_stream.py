@@ -132,6 +132,31 @@ def test_participants_of_a_batch_lie_in_few_files(spark):
     assert len([f for f in _files(out.participants) if spark.read.parquet(f).count()]) == 1
 
 
+def test_only_keys_of_arriving_matches_are_compared(spark, monkeypatch):
+    """Made-up matches of one day; a few of them, and one without an id, arrive again after many others."""
+    root = tempfile.mkdtemp(prefix="run-")
+    start = datetime.datetime(2025, 3, 1, 12, 30)
+    seen = []
+    frame = type(spark.range(0))
+    drop_duplicates = frame.dropDuplicates
+
+    def compared(df, subset=None):
+        if subset == ["match_id"]:
+            seen.append(sorted(str(r.match_id) for r in df.select("match_id").collect()))
+        return drop_duplicates(df, subset)
+
+    monkeypatch.setattr(frame, "dropDuplicates", compared)
+    for step, numbers in enumerate((range(40), (3, 3, 7, 50, None), (7, 50))):
+        rows = [(None if n is None else f"NA1_{n}", "s", "p", _match(n or 0, start), "f.csv", start + datetime.timedelta(days=step))
+                for n in numbers]
+        spark.createDataFrame(rows, ingest_stream.RAW_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        ingest_stream.run_ingest_stream(spark, f"{root}/landing", f"{root}/out", f"{root}/ckpt")
+    assert seen == [[], ["NA1_3", "NA1_7"], ["NA1_50", "NA1_7"]]
+    report = {r.match_id: r.copies_within_horizon for r in ingest_stream.dedup_report(spark, f"{root}/out").collect()}
+    assert len(report) == 42 and {k: v for k, v in report.items() if v} == {"NA1_3": 2, "NA1_7": 2, "NA1_50": 1}
+    assert report[None] == 0
+
+
 def test_documents_are_not_shuffled_by_match(spark, monkeypatch):
     plans = []
     table = ingest.documents_table
